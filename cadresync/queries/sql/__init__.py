@@ -1,0 +1,39 @@
+"""What the queries return, stated independently in DuckDB SQL under their default options.
+
+`NAME.sql` states the query NAME over the input tables. It may use the relations in `shared/`, each
+of which is named after its file.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def statement_names() -> list[str]:
+    """The queries that have a statement."""
+    return sorted(_texts(files(__name__)))
+
+
+def statement(name: str) -> str:
+    """One self-contained SELECT for the query, with the shared relations that it uses in front."""
+    shared = _texts(files(__name__) / "shared")
+    definitions: dict[str, str] = {}
+
+    def define_relations_of(sql: str) -> None:
+        for relation in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
+            if relation in shared and relation not in definitions:
+                define_relations_of(shared[relation])
+                definitions[relation] = f"{relation} AS MATERIALIZED (\n{shared[relation]})"
+
+    body = _texts(files(__name__))[name]
+    define_relations_of(body)
+    if not definitions:
+        return body
+    return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM (\n{body})"
+
+
+def _texts(folder: Traversable) -> dict[str, str]:
+    sql_files = (file for file in folder.iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in sql_files}
