@@ -12,6 +12,7 @@ from cadresync.operators.graphs import follow_chains, star_links, with_component
 from cadresync.operators.joins import absent_from, lookup
 from cadresync.operators.similarity import one_edit_links, similar_texts
 from cadresync.plans.employees import newest_agency_per_code, with_agency
+from cadresync.plans.training import course_ids
 from cadresync.workspace import materialize
 
 
@@ -63,11 +64,11 @@ def persons(employees: DataFrame) -> DataFrame:
 
 
 def course_suggestions(attendances: DataFrame, courses: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """For each course name that is not stored, the stored courses with a trigram `similarity` of `threshold` or more."""
+    """For each unseen course name, the stored courses with a trigram `similarity` of at least `threshold`."""
     folded = lower_ascii(F.col("kursus"))
     unseen = absent_from(attendances.select("kursus").dropna().distinct(), courses, ["kursus"])
     unseen = materialize(unseen.withColumn("left", folded))
-    stored = courses.select(F.col("id").alias("diklat_id"), F.col("kursus").alias("stored_kursus"), folded.alias("right"))
+    stored = course_ids(courses).withColumn("right", folded).withColumnRenamed("kursus", "stored_kursus")
     pairs = similar_texts(unseen.selectExpr("left AS text"), stored.selectExpr("right AS text"), threshold)
     named = lookup(lookup(pairs, unseen, ["left"]), stored, ["right"])
     return named.select("kursus", "diklat_id", "stored_kursus", "similarity")

@@ -1,0 +1,146 @@
+"""Synchronise personnel and training records, and run the ready-made queries."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import os
+import sys
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+from operator import or_
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from cadresync.errors import CadresyncError
+from cadresync.plans.run import DEFAULT_SOURCE_LABEL, Run
+from cadresync.plans.sync import Scope, summarize, sync
+from cadresync.queries.catalog import all_queries, run_query
+from cadresync.queries.options import Options
+from cadresync.schemas import EMPLOYEE_FEED, TRAINING_RESPONSES, UNITS
+from cadresync.session import build_session
+from cadresync.sources.database import Database
+from cadresync.sources.dataset import Dataset
+from cadresync.sources.http import HttpSettings
+from cadresync.sources.live import LiveClient
+from cadresync.sources.recorded import RecordedClient
+from cadresync.sources.services import Client, Endpoint
+from cadresync.sources.target import Target
+from cadresync.sources.warehouse import Warehouse
+from cadresync.streaming.inbox import read_inbox
+from cadresync.streaming.loads import employee_upsert, training_insert
+
+# Each continuous load, and the table whose files it takes.
+_STREAMS = {"employees": (employee_upsert, EMPLOYEE_FEED), "training": (training_insert, TRAINING_RESPONSES)}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("cadresync").setLevel(logging.INFO)
+    try:
+        args.command(args)
+    except CadresyncError as error:
+        print(f"cadresync: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="run time (default: now)")
+    common.add_argument("--run-folder", help="for responses, quarantine and reports; give it again to resume a run")
+    common.add_argument("--source-label", default=DEFAULT_SOURCE_LABEL, help="marks the courses that are inserted")
+    common.add_argument("--strict", action="store_true", help="fail on failed requests and unreadable service dates")
+
+    parser = argparse.ArgumentParser(prog="cadresync", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+
+    query = commands.add_parser("run", parents=[common], help="run a query on a folder of tables")
+    query.add_argument("query", choices=all_queries(), metavar="QUERY")
+    query.add_argument("data", metavar="DATA", help="folder of NAME.parquet tables, or a warehouse")
+    query.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
+    query.set_defaults(command=_run)
+
+    job = commands.add_parser("sync", parents=[common], help="crawl the services and load the tables")
+    job.add_argument("data", metavar="DATA", help="folder with the unit list, and the responses unless live")
+    job.add_argument("--only", nargs="+", choices=[part.name.lower() for part in Scope], help="default: all")
+    target = job.add_mutually_exclusive_group(required=True)
+    target.add_argument("--warehouse", help="folder of the stored tables; missing ones start as copies from DATA")
+    target.add_argument("--jdbc-url", help="database of the stored tables; login from CADRESYNC_DB_USER/_PASSWORD")
+    live = job.add_argument_group("live services", "The login comes from CADRESYNC_API_USER/_PASSWORD.")
+    live.add_argument("--endpoints", type=Path, help="JSON file with each service's url")
+    live.add_argument("--rate", type=float, default=HttpSettings.requests_per_second, help="requests per second")
+    live.add_argument("--connections", type=int, default=HttpSettings.connections, help="requests under way at once")
+    live.add_argument("--commit-every", type=int, metavar="N", help="land responses in portions of about N")
+    job.set_defaults(command=_sync)
+
+    stream = commands.add_parser("stream", parents=[common], help="load the files that arrive in a folder")
+    stream.add_argument("load", choices=_STREAMS)
+    stream.add_argument("inbox", metavar="INBOX", help="folder of employee feed or training response files")
+    stream.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    stream.add_argument("--checkpoint", required=True, help="folder in which the stream remembers its progress")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes' (default: catch up and stop)")
+    stream.set_defaults(command=_stream)
+    return parser
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name:32}{query.__doc__.splitlines()[0]}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    result = run_query(args.query, build_session(), args.data, _options(args))
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _sync(args: argparse.Namespace) -> None:
+    spark = build_session()
+    data, run = Dataset(spark, args.data), _options(args).run(spark)
+    scope = reduce(or_, (Scope[name.upper()] for name in args.only)) if args.only else Scope.ALL
+    target = _target(args, spark, data, run)
+    print(f"run folder: {run.folder}", flush=True)
+    crawled = sync(data.read(UNITS), _client(args, data), target, run, scope, commit_every=args.commit_every)
+    for stage, outcome, count in summarize(crawled, target, run, scope).orderBy("stage", "outcome").collect():
+        print(f"{stage:16}{outcome:12}{count:12}")
+
+
+def _stream(args: argparse.Namespace) -> None:
+    spark = build_session()
+    load, table = _STREAMS[args.load]
+    job = load(read_inbox(spark, args.inbox, table), Warehouse(spark, args.warehouse), _options(args).run(spark))
+    if args.every:
+        job.start(args.checkpoint, processingTime=args.every).awaitTermination()
+    else:
+        job.drain(args.checkpoint)
+
+
+def _options(args: argparse.Namespace) -> Options:
+    return Options(args.as_of, args.source_label, args.strict, args.run_folder)
+
+
+def _target(args: argparse.Namespace, spark: SparkSession, data: Dataset, run: Run) -> Target:
+    if args.warehouse:
+        return Warehouse(spark, args.warehouse).seed(data).once(run.mark)
+    return Database(spark, args.jdbc_url, dict(zip(("user", "password"), _login("CADRESYNC_DB") or ())))
+
+
+def _client(args: argparse.Namespace, data: Dataset) -> Client:
+    if not args.endpoints:
+        return RecordedClient(data)
+    endpoints = {name: Endpoint(**fields) for name, fields in json.loads(args.endpoints.read_text()).items()}
+    return LiveClient(endpoints, HttpSettings(_login("CADRESYNC_API"), args.rate, args.connections))
+
+
+def _login(prefix: str) -> tuple[str, str] | None:
+    user = os.environ.get(f"{prefix}_USER")
+    return (user, os.environ.get(f"{prefix}_PASSWORD", "")) if user else None

@@ -40,7 +40,7 @@ def request_url(endpoint: str, parameters: Mapping[str, Column]) -> Column:
 
 
 def json_outcome(body: Column) -> Column:
-    """Judge a body as `found`, `not_found`, `malformed` or `no_body`, whatever its list holds."""
+    """Classify a body as `found`, `not_found`, `malformed` or `no_body`, whatever its list holds."""
     # Spark stops reading after the first JSON value. A field behind the body is reached only if
     # the body is exactly one value, so trailing text is noticed too.
     framed = F.from_json(
@@ -49,7 +49,7 @@ def json_outcome(body: Column) -> Column:
         _STRICT_JSON,
     )
 
-    def judge(frame: Column) -> Column:
+    def classify(frame: Column) -> Column:
         document = frame["document"]
         broken = frame["_unreadable"].isNotNull() | frame["complete"].isNull() | document.isNull()
         code = F.try_variant_get(document["status"], "$.statusCode", "string")
@@ -60,8 +60,8 @@ def json_outcome(body: Column) -> Column:
         )
 
     # Passing the frame through `transform` parses it once for all of its uses.
-    verdict = F.transform(F.array(framed), judge)[0]
-    return F.when(blank_to_null(body).isNull(), outcomes.NO_BODY).otherwise(verdict)
+    outcome = F.transform(F.array(framed), classify)[0]
+    return F.when(blank_to_null(body).isNull(), outcomes.NO_BODY).otherwise(outcome)
 
 
 def json_entries(body: Column, list_field: str, entry_type: DataType) -> Column:

@@ -32,23 +32,20 @@ _ONE_ENVELOPE = rf"(?s)\A﻿?{_OUTSIDE_ROOT}{_ROOT}{_OUTSIDE_ROOT}\z"
 
 def soap_request(operation: str, namespace: str, arguments: Mapping[str, Column]) -> Column:
     """A SOAP 1.1 envelope that calls `operation`; null if any argument is null."""
-    opening = (
-        f'<s:Envelope xmlns:s="{ENVELOPE_NAMESPACE}"><s:Body>'
-        f"<m:{operation} xmlns:m={quoteattr(namespace)}>"
-    )
-    parts = [F.lit(opening)]
+    element, declaration = (f"m:{operation}", f" xmlns:m={quoteattr(namespace)}") if namespace else (operation, "")
+    parts = [F.lit(f'<s:Envelope xmlns:s="{ENVELOPE_NAMESPACE}"><s:Body><{element}{declaration}>')]
     for name, value in arguments.items():
         parts += [F.lit(f"<{name}>"), _escape(value), F.lit(f"</{name}>")]
-    return F.concat(*parts, F.lit(f"</m:{operation}></s:Body></s:Envelope>"))
+    return F.concat(*parts, F.lit(f"</{element}></s:Body></s:Envelope>"))
 
 
 def soap_outcome(body: Column) -> Column:
-    """Judge a body as `found`, `fault`, `malformed` or `no_body`."""
+    """Classify a body as `found`, `fault`, `malformed` or `no_body`."""
     parsed = F.from_xml(
         body, "Body struct<Fault: struct<faultcode: string>>, _unreadable string", _XML_OPTIONS
     )
 
-    def judge(envelope: Column) -> Column:
+    def classify(envelope: Column) -> Column:
         return (
             F.when(envelope["_unreadable"].isNotNull(), outcomes.MALFORMED)
             .when(envelope["Body"]["Fault"].isNotNull(), outcomes.FAULT)
@@ -57,7 +54,7 @@ def soap_outcome(body: Column) -> Column:
 
     return (
         F.when(blank_to_null(body).isNull(), outcomes.NO_BODY)
-        .when(body.rlike(_ONE_ENVELOPE), F.transform(F.array(parsed), judge)[0])
+        .when(body.rlike(_ONE_ENVELOPE), F.transform(F.array(parsed), classify)[0])
         .otherwise(outcomes.MALFORMED)
     )
 

@@ -20,6 +20,7 @@ from cadresync.operators.numbering import number_rows
 from cadresync.workspace import Scratch, materialize
 
 _PASSES = 3
+_PAGE_SIZE = 16
 
 # Counts are weighed against this many imagined employees of average taste, so that a course or a
 # cohort of a handful of people is not taken at face value.
@@ -30,7 +31,8 @@ def split_history(attendances: DataFrame, cutoff: datetime) -> tuple[DataFrame,
     """The distinct (`nip`, `kursus`) that started before `cutoff`, and those that started since."""
     named = attendances.where(F.col("nip").isNotNull() & has_text(F.col("kursus")))
     before = F.col("tanggal_mulai") < timestamp_literal(cutoff)
-    return named.where(before).select("nip", "kursus").distinct(), named.where(~before).select("nip", "kursus").distinct()
+    history, later = (named.where(period).select("nip", "kursus").distinct() for period in (before, ~before))
+    return history, later
 
 
 def shortlist(history: DataFrame, places: int) -> DataFrame:
@@ -52,8 +54,7 @@ def shortlist(history: DataFrame, places: int) -> DataFrame:
         lists = lists.withColumn("strength", F.coalesce("count", F.lit(0)) + prior)
         lists = number_rows(lists, ["cohort", F.desc("strength"), "kursus"], "slot", keep=scratch.keep)
 
-        in_both_lists = (stack([rows, rows.drop("cohort")]) for rows in (members, taken))
-        lacking = _first_lacking(lists, *in_both_lists, places)
+        lacking = _first_lacking(lists, stack([taken, taken.drop("cohort")]), places)
         best = lacking.groupBy("nip", "kursus", "takers").agg(F.max("strength").alias("strength"))
         sizes = lookup(members, members.groupBy("cohort").count(), ["cohort"])
         score = F.col("strength") / (F.col("count") + _PRIOR_EMPLOYEES)
@@ -69,9 +70,9 @@ def best_courses(candidates: DataFrame, by: str, places: int) -> DataFrame:
 
 def hit_counts(recommended: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
     """One row: how many employees `later` took a course recommended to them, and one of the baseline's."""
-    offers = stack([recommended.withColumn("is_baseline", F.lit(False)), baseline.withColumn("is_baseline", F.lit(True))])
-    reached = offers.join(later, ["nip", "kursus"], "semi").select("nip", "is_baseline").distinct()
-    return reached.selectExpr("count_if(NOT is_baseline) AS hits", "count_if(is_baseline) AS baseline_hits")
+    offers = stack([recommended.selectExpr("*", "true AS learned"), baseline.selectExpr("*", "false AS learned")])
+    reached = offers.join(later, ["nip", "kursus"], "semi").select("nip", "learned").distinct()
+    return reached.selectExpr("count_if(learned) AS hits", "count_if(NOT learned) AS baseline_hits")
 
 
 def _find_cohorts(history: DataFrame, courses: DataFrame, scratch: Scratch) -> DataFrame:
@@ -102,20 +103,22 @@ def _winner(count: str) -> Column:
     return F.max(F.struct(count, "cohort"))["cohort"].alias("cohort")
 
 
-def _first_lacking(lists: DataFrame, readers: DataFrame, taken: DataFrame, places: int) -> DataFrame:
-    """Entries of each reader's list that they have not taken, including the first `places` such.
+def _first_lacking(lists: DataFrame, taken: DataFrame, places: int) -> DataFrame:
+    """Entries of each employee's lists that they have not taken, including the first `places` such.
 
-    Each of those lies at most `places` slots behind the list's start or behind a taken entry, so
-    a long history widens the search by a few rows per course and in parallel.
+    Those lie within a list's first slots: one per course taken, and `places` more. That stretch
+    is searched in pages of fixed size, so a very long history spreads over many tasks.
     """
-    starts = lists.groupBy("cohort").agg((F.min("slot") - 1).alias("slot"))
-    slots = lists.select("cohort", "kursus", "slot")
-    blocked = stack(
-        [
-            lookup(readers, starts, ["cohort"], nulls_match=["cohort"]),
-            lookup(taken, slots, ["cohort", "kursus"], nulls_match=["cohort"]),
-        ]
-    )
-    nearby = blocked.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(places))))
-    reached = nearby.groupBy("nip", "cohort", F.expr("slot + step AS slot")).agg(F.min("step").alias("step"))
-    return lookup(reached.where("step > 0"), lists, ["cohort", "slot"], nulls_match=["cohort"])
+    starts = lists.groupBy("cohort").agg(F.min("slot").alias("start"))
+    entries = lookup(lists.select("cohort", "kursus", "slot"), starts, ["cohort"], nulls_match=["cohort"])
+    slots = lookup(taken, entries, ["cohort", "kursus"], nulls_match=["cohort"])
+    page = F.expr(f"slot - (slot - start) % {_PAGE_SIZE} AS page")
+    used = slots.groupBy("nip", "cohort", "start", page).agg(F.collect_list("slot").alias("used"))
+
+    last_needed = F.col("start") + F.sum(F.size("used")) + (places - 1)
+    readers = used.groupBy("nip", "cohort", "start").agg(last_needed.alias("end"))
+    pages = readers.withColumn("page", F.explode(F.sequence("start", "end", F.lit(_PAGE_SIZE))))
+    free = F.array_except(F.sequence("page", F.col("page") + (_PAGE_SIZE - 1)), F.coalesce("used", F.array()))
+    searched = lookup(pages, used.drop("cohort"), ["nip", "start", "page"], "left")
+    found = searched.select("nip", "cohort", F.explode(F.slice(free, 1, places)).alias("slot"))
+    return lookup(found, lists, ["cohort", "slot"], nulls_match=["cohort"])

@@ -62,3 +62,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, for work that is heavy although the rows are small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

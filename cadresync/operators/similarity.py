@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.functions.text import character_grams
-from cadresync.operators.columns import with_column_once
+from cadresync.operators.columns import spread, with_column_once
 from cadresync.operators.graphs import star_links
 from cadresync.operators.joins import lookup
 from cadresync.workspace import materialize
@@ -17,7 +17,10 @@ GRAM_SIZE = 3
 
 # How often one band should bring a pair at the threshold together. A lower chance means longer
 # bands, which let fewer dissimilar pairs through, and more of them to compute.
-_BAND_CHANCE = 0.15
+_BAND_CHANCE = 0.1
+
+# Bands that one aggregate computes. More would make its generated code too long to compile well.
+_BANDS_PER_SWEEP = 4
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     travel as 128-bit hashes, which keeps the shuffle linear in the length of the texts.
     """
     text, place = F.col("text"), F.col("place")
-    places = _spread(texts).withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    places = spread(texts, "node").withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
     without_character = F.when(place <= F.length(text), F.overlay(text, F.lit(""), place, 1))
     patterns = places.withColumn("rest", F.explode(F.array(text, without_character))).dropna(subset="rest")
     bucket = F.struct(*(F.xxhash64(F.lit(half), place, "rest").alias(half) for half in ("high", "low")))
@@ -50,34 +53,38 @@ def similar_texts(
     band_size = min(16, max(1, int(math.log(_BAND_CHANCE, threshold))))
     bands = math.ceil(math.log(miss_rate, 1 - threshold**band_size))
     left, right = _gram_sets(left, "left"), _gram_sets(right, "right")
+    # Signatures outnumber the texts that Spark sizes them by, so it must not choose to broadcast them.
     candidates = lookup(
         _band_signatures(left, "left", bands, band_size),
         _band_signatures(right, "right", bands, band_size).hint("merge"),
         ["signature"],
     )
-    pairs = candidates.select("left", "right").distinct()
-    pairs = lookup(lookup(pairs, left, ["left"]), right, ["right"])
+    sizes_allow_it = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
+    pairs = candidates.where(sizes_allow_it).select("left_id", "right_id").distinct()
+    pairs = lookup(lookup(pairs, left, ["left_id"]), right, ["right_id"])
     pairs = with_column_once(pairs, "shared", F.size(F.array_intersect("left_grams", "right_grams")))
-    either = F.size("left_grams") + F.size("right_grams") - F.col("shared")
-    scored = pairs.select("left", "right", (F.col("shared") / either).alias("similarity"))
+    scored = pairs.selectExpr("left", "right", "shared / (left_size + right_size - shared) AS similarity")
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _spread(texts: DataFrame) -> DataFrame:
-    """Deal the texts out over all tasks: they are small, but the work that follows is not."""
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.repartition(tasks, "text")
-
-
 def _gram_sets(texts: DataFrame, side: str) -> DataFrame:
-    grams = character_grams(F.col("text"), GRAM_SIZE)
-    long_enough = _spread(texts.select("text").where(F.length("text") >= GRAM_SIZE).distinct())
-    return materialize(long_enough.select(F.col("text").alias(side), grams.alias(f"{side}_grams")))
+    """Each distinct text with a compact id, the 64-bit hashes of its trigrams, and their number."""
+    distinct = texts.select(F.col("text").alias(side)).where(F.length(side) >= GRAM_SIZE).distinct()
+    grams = F.transform(character_grams(F.col(side), GRAM_SIZE), lambda gram: F.xxhash64(gram))
+    described = distinct.withColumns({f"{side}_id": F.monotonically_increasing_id(), f"{side}_grams": grams})
+    return materialize(described.withColumn(f"{side}_size", F.size(f"{side}_grams")))
 
 
 def _band_signatures(gram_sets: DataFrame, side: str, bands: int, band_size: int) -> DataFrame:
-    banded = gram_sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    grams = banded.select(side, "band", F.explode(f"{side}_grams").alias("gram"))
-    hashed = grams.withColumn("gram", F.xxhash64("band", "gram"))
-    minima = [F.min(F.xxhash64(F.lit(row), "gram")) for row in range(band_size)]
-    return hashed.groupBy(side, "band").agg(F.xxhash64(*minima).alias("signature")).drop("band")
+    """At least `bands` rows per text, each with the `signature` of one band of minimum hashes."""
+    sweeps = F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_SWEEP)))
+    grams = (
+        spread(gram_sets, f"{side}_id")
+        .withColumn("sweep", F.explode(sweeps))
+        .withColumn("gram", F.explode(f"{side}_grams"))
+        .withColumn("gram", F.xxhash64("sweep", "gram"))
+    )
+    minima = [f"min(xxhash64({seed}, gram))" for seed in range(_BANDS_PER_SWEEP * band_size)]
+    signatures = [F.xxhash64(*map(F.expr, minima[band::_BANDS_PER_SWEEP])) for band in range(_BANDS_PER_SWEEP)]
+    swept = grams.groupBy(f"{side}_id", f"{side}_size", "sweep").agg(F.array(signatures).alias("signatures"))
+    return swept.select(f"{side}_id", f"{side}_size", F.explode("signatures").alias("signature"))

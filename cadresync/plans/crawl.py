@@ -89,6 +89,14 @@ def crawl(
     return result
 
 
+def fetch_level(keys: DataFrame, client: Client, run: Run, service: Service) -> DataFrame:
+    """The records that one service has for the distinct keys, with each key as `asked_NAME`."""
+    landing = run.landing(service)
+    landing.fetch(keys.select(*service.key).dropna().distinct(), client)
+    asked = (F.col(name).alias(f"asked_{name}") for name in service.key)
+    return unnest_records(landing.read(), "record_pos", *asked)
+
+
 def _placed_records(responses: DataFrame) -> DataFrame:
     records = unnest_records(responses, "_place", "paths", "position")
     return records.withColumn("position", F.array_append("position", F.col("_place").cast("long"))).drop("_place")

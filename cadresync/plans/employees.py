@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from cadresync.functions.dates import date_stamp, has_layout, parse_timestamp, whole_years_until
 from cadresync.functions.text import blank_to_null, has_text, key_text
-from cadresync.operators.columns import drop_columns, missing_to_null, quoted, rename_columns
+from cadresync.operators.columns import drop_columns, missing_to_null, quoted, rename_columns, stack
 from cadresync.operators.dedupe import latest_per_key
-from cadresync.operators.joins import flag_present, lookup
+from cadresync.operators.joins import absent_from, flag_present, lookup
 from cadresync.operators.merge import ACTION, INSERT, UPDATE
-from cadresync.operators.rules import REASON, first_reason, split_by_reason
+from cadresync.operators.rules import REASON, first_reason, require_none, split_by_reason
 from cadresync.schemas import PERSONAL_FIELDS, POSTING_FIELDS
 
 # The status of every loaded employee: civil servant.
@@ -28,8 +28,8 @@ INVALID_START = "invalid_tmt_cpns"
 BY_ARRIVAL = ("seq",)
 BY_PULL_TIME = ("pulled_at", "seq")
 
-# What the employee table accepts.
-NUMBER_PATTERN = r"\A[0-9]{1,18}\z"
+# The most digits in an employee number and characters in a name that the employee table accepts.
+LONGEST_NUMBER = 18
 LONGEST_NAME = 100
 
 
@@ -47,6 +47,11 @@ def unreadable_service_dates(records: DataFrame) -> DataFrame:
     return records.where(_is_unreadable(start)).withColumn(REASON, reason)
 
 
+def require_readable_service_dates(records: DataFrame) -> None:
+    """The gate of a strict load: fail if any start of service cannot be read."""
+    require_none(unreadable_service_dates(records), "starts of service cannot be read")
+
+
 def agency_codes(agencies: DataFrame) -> DataFrame:
     """Each agency as `instansi_id`, with its office code as the text `kode_kantor`."""
     return agencies.select(key_text(F.col("kode")).alias("kode_kantor"), F.col("id").alias("instansi_id"))
@@ -101,26 +106,22 @@ def planned_changes(records: DataFrame, agencies: DataFrame, employees: DataFram
     compared = (*PERSONAL_FIELDS, "instansi_id")
     latest = latest_records(records, [*PERSONAL_FIELDS, "kode_kantor"])
     wanted = with_agency(latest, newest_agency_per_code(agencies)).select("kode", F.struct(*compared).alias("new"))
-    # A placeholder without an id for each new number lets an inner join return inserts too. An
-    # outer join could not be split if very many stored rows share one number.
-    placeholders = records.where(has_text(F.col("nip"))).select(F.col("nip").alias("kode")).distinct()
-    placeholders = lookup(placeholders, employees.select("kode").distinct(), ["kode"], "anti")
-    stored = employees.select("id", "kode", *compared).unionByName(placeholders, allowMissingColumns=True)
-    differing = [F.when(~F.col(name).eqNullSafe(F.col("new")[name]), name) for name in compared]
-    exists = F.col("id").isNotNull()
-    return lookup(stored, wanted, ["kode"]).select(
+    differing = [F.when(~F.col(name).eqNullSafe(F.col(f"new.{name}")), name) for name in compared]
+    updates = lookup(employees, wanted, ["kode"]).select(
         "kode",
         F.col("id").alias("pegawai_id"),
-        F.when(exists, UPDATE).otherwise(INSERT).alias(ACTION),
-        F.when(exists, F.concat_ws(",", *differing)).alias("changed"),
+        F.lit(UPDATE).alias(ACTION),
+        F.concat_ws(",", *differing).alias("changed"),
     )
+    inserts = absent_from(latest, employees, ["kode"]).select("kode", F.lit(INSERT).alias(ACTION))
+    return stack([updates, inserts])
 
 
-def judge_changes(records: DataFrame, employees: DataFrame) -> DataFrame:
+def check_changes(records: DataFrame, employees: DataFrame) -> DataFrame:
     """Each record as a change to the personal fields: its `action`, and a `reason` if it is refused."""
     changes = missing_to_null(records.select("seq", F.col("nip").alias("kode"), *PERSONAL_FIELDS))
     faults = {
-        "bad_kode": F.col("kode").isNull() | ~F.col("kode").rlike(NUMBER_PATTERN),
+        "bad_kode": F.col("kode").isNull() | ~F.col("kode").rlike(rf"\A[0-9]{{1,{LONGEST_NUMBER}}}\z"),
         "no_name": F.col("nama").isNull(),
         "long_name": F.length("nama") > LONGEST_NAME,
     }

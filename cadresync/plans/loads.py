@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.operators.dedupe import first_occurrences, latest_per_key
-from cadresync.operators.rules import REASON, require_none, split_by_reason
+from cadresync.operators.rules import REASON, split_by_reason
 from cadresync.plans.employees import (
     BY_ARRIVAL,
     current_employee_rows,
-    judge_changes,
+    check_changes,
+    require_readable_service_dates,
     screen_records,
-    unreadable_service_dates,
 )
 from cadresync.plans.participants import Directory, participant_rows
 from cadresync.plans.run import Run
@@ -36,10 +36,10 @@ def load_employees(records: DataFrame, target: Target, run: Run, order: Sequence
 
     Undeclared fields of the records are loaded too, so the table needs columns for them.
     """
+    if run.strict:
+        require_readable_service_dates(records)
     usable, unusable = screen_records(records)
     run.quarantine(BAD_EMPLOYEE_RECORDS, unusable)
-    if run.strict:
-        require_none(unreadable_service_dates(records), "starts of service cannot be read")
     rows = current_employee_rows(usable, target.read(AGENCIES), run.as_of, order)
     target.upsert(EMPLOYEES, rows.drop(*ARRIVAL_COLUMNS))
 
@@ -90,7 +90,7 @@ def apply_employee_changes(records: DataFrame, target: Target, run: Run) -> Data
     change sets the same columns, so the last accepted one of each employee is all that is written.
     """
     outcome = F.when(F.col(REASON).isNull(), "applied").otherwise("rejected")
-    log = run.save("change_log", judge_changes(records, target.read(EMPLOYEES)).withColumn("outcome", outcome))
+    log = run.save("change_log", check_changes(records, target.read(EMPLOYEES)).withColumn("outcome", outcome))
     accepted, rejected = split_by_reason(log)
     run.quarantine("employee_changes", rejected)
     latest = latest_per_key(accepted.select("seq", "kode", *PERSONAL_FIELDS), ["kode"], BY_ARRIVAL)

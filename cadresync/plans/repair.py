@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.analytics.audits import duplicate_rows
+from cadresync.concurrency import concurrently
 from cadresync.operators.joins import lookup, substitute
 from cadresync.plans.run import Run
 from cadresync.schemas import COURSES, EMPLOYEES, PARTICIPANTS, SESSIONS, Table
@@ -28,8 +29,11 @@ def merge_duplicates(source: TableSource, repaired: Warehouse, run: Run) -> None
         repaired.versions(table).replace(lookup(rows, moves.selectExpr("removed_id AS id"), ["id"], "anti"))
         return moves
 
-    employee_moves = merge(EMPLOYEES, source.read(EMPLOYEES))
-    course_moves = merge(COURSES, source.read(COURSES))
+    employee_moves, course_moves = concurrently(
+        run.spark,
+        lambda: merge(EMPLOYEES, source.read(EMPLOYEES)),
+        lambda: merge(COURSES, source.read(COURSES)),
+    )
     session_moves = merge(SESSIONS, substitute(source.read(SESSIONS), "diklat_id", course_moves))
 
     links = substitute(source.read(PARTICIPANTS), "pegawai_id", employee_moves)

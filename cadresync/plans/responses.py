@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cadresync.functions.rest import json_entries, quote_numbers
 from cadresync.functions.text import blank_to_null
 from cadresync.operators.columns import missing_to_null, quoted, stack
 from cadresync.operators.rules import REASON
-from cadresync.schemas import POSTING_FIELDS
+from cadresync.schemas import POSTING_FIELDS, record_type
 from cadresync.sources.json_lines import append_new_lines, read_json_lines
 from cadresync.sources.services import (
     EMPLOYEE_SERVICE,
@@ -31,9 +32,9 @@ from cadresync.workspace import materialize
 MAX_COLUMNS = 10_000
 
 
-def failed_responses(judged: DataFrame, service: Service, *details: str) -> DataFrame:
+def failed_responses(classified: DataFrame, service: Service, *details: str) -> DataFrame:
     """The responses without data, with their bodies, in a layout that all services share."""
-    return judged.where(F.col("outcome") != outcomes.FOUND).select(
+    return classified.where(F.col("outcome") != outcomes.FOUND).select(
         F.lit(service.name).alias("source"),
         "response_id",
         F.concat_ws("/", *service.key).alias("request_key"),
@@ -60,10 +61,20 @@ def refresh_work_list(employee_records: DataFrame, endpoints: Mapping[str, Endpo
     )
 
 
+def logged_records(responses: DataFrame, service: Service) -> DataFrame:
+    """The records of every response that holds data, with `response_id` and their `record_pos` in it."""
+    return unnest_records(service.with_records(service.found(responses)), "record_pos", "response_id")
+
+
+def with_inferred_fields(service: RestService, responses: DataFrame) -> RestService:
+    """The service with a record type of all fields in the responses, so that undeclared ones are read too."""
+    records = service.found(responses).select(F.explode(_entries_as_maps(service)).alias("record"))
+    return replace(service, record=record_type(*_field_names(records)))
+
+
 def archive_training(responses: DataFrame, folder: str) -> DataFrame:
     """Add the responses' training records to a JSON-lines archive by `start_year`, and read it back."""
-    parsed = TRAINING_SERVICE.with_records(TRAINING_SERVICE.found(responses))
-    records = unnest_records(parsed, "record_pos", "response_id")
+    records = logged_records(responses, TRAINING_SERVICE)
     records = records.withColumn("start_year", F.year(parse_timestamp(F.col("mulai"))))
     append_new_lines(records, folder, ["response_id", "record_pos"], split_by=["start_year"])
     return read_json_lines(responses.sparkSession, folder, records.schema)
@@ -101,10 +112,8 @@ def stack_employee_batches(responses: DataFrame) -> DataFrame:
     has its exact name in the metadata key `field`, since Spark cannot keep names apart that
     differ only in case.
     """
-    body = quote_numbers(F.col("body"))
-    entries = json_entries(body, EMPLOYEE_SERVICE.list_field, MapType(StringType(), StringType()))
-    found = EMPLOYEE_SERVICE.found(responses)
-    records = materialize(found.select("response_id", F.posexplode(entries).alias("employee_pos", "record")))
+    entries = F.posexplode(_entries_as_maps(EMPLOYEE_SERVICE)).alias("employee_pos", "record")
+    records = materialize(EMPLOYEE_SERVICE.found(responses).select("response_id", entries))
     sources = {name: name for name in _field_names(records) if name not in POSTING_FIELDS}
     if "nip" in sources:
         sources["kode"] = sources.pop("nip")
@@ -129,8 +138,12 @@ def batch_cells(stacked: DataFrame) -> DataFrame:
     return stacked.select("response_id", "employee_pos", F.inline(typed))
 
 
+def _entries_as_maps(service: RestService) -> Column:
+    return json_entries(quote_numbers(F.col("body")), service.list_field, MapType(StringType(), StringType()))
+
+
 def _field_names(records: DataFrame) -> list[str]:
     names = records.select(F.explode(F.map_keys("record"))).distinct().take(MAX_COLUMNS + 1)
     if len(names) > MAX_COLUMNS:
         raise DataQualityError(f"the records have more than {MAX_COLUMNS} different fields")
-    return [name for (name,) in names]
+    return sorted(name for (name,) in names)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from enum import Flag, auto
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadresync.concurrency import concurrently
 from cadresync.operators.columns import stack
 from cadresync.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from cadresync.plans.crawl import Crawl, crawl
+from cadresync.plans.employees import require_readable_service_dates
 from cadresync.plans.loads import BAD_EMPLOYEE_RECORDS, load_employees, load_participants, load_training
 from cadresync.plans.run import Run
 from cadresync.schemas import COURSES, EMPLOYEES, PARTICIPANTS, SESSIONS
@@ -52,19 +55,25 @@ def sync(
     """
     services = SERVICES[:2] if scope == Scope.EMPLOYEES else SERVICES
     crawled = crawl(units, client, run, services, commit_every=commit_every)
+    independent_loads = []
     if Scope.EMPLOYEES in scope:
-        load_employees(crawled.records(EMPLOYEE_SERVICE), target, run, order=["position"])
+        employees = crawled.records(EMPLOYEE_SERVICE)
+        if run.strict:
+            require_readable_service_dates(employees)
+        independent_loads.append(partial(load_employees, employees, target, run, order=["position"]))
     if Scope.TRAINING in scope:
-        load_training(crawled.records(TRAINING_SERVICE), target, run)
+        independent_loads.append(partial(load_training, crawled.records(TRAINING_SERVICE), target, run))
+    concurrently(run.spark, *independent_loads)
     if Scope.PARTICIPANTS in scope:
         load_participants(crawled.records(TRAINING_SERVICE), target, run)
     return crawled
 
 
-def summarize(crawled: Crawl, warehouse: Warehouse, run: Run, scope: Scope = Scope.ALL) -> DataFrame:
+def summarize(crawled: Crawl, target: Target, run: Run, scope: Scope = Scope.ALL) -> DataFrame:
     """Save and return the count `n` of each `stage` and `outcome` of a finished sync, zeros included.
 
-    Requests and records count once per path that leads to them.
+    Requests and records count once per path that leads to them. Table rows are counted in a
+    warehouse only, since a database does not record what a load did to each.
     """
     paths, records = F.col("paths"), F.col("record_count")
     totals = [
@@ -82,9 +91,9 @@ def summarize(crawled: Crawl, warehouse: Warehouse, run: Run, scope: Scope = Sco
         set_aside = run.quarantine_table(BAD_EMPLOYEE_RECORDS).read()
         totals.append((EMPLOYEES.name, set_aside.agg(F.sum(paths).alias("quarantined"))))
     for part, table, actions in _WRITES:
-        if part in scope:
+        if part in scope and isinstance(target, Warehouse):
             counts = (F.count_if(F.col(ACTION) == action).alias(action) for action in actions)
-            totals.append((table.name, warehouse.read_with_actions(table).agg(*counts)))
+            totals.append((table.name, target.read_with_actions(table).agg(*counts)))
     summary = stack(
         counts.unpivot([], None, "outcome", "n").select(F.lit(stage).alias("stage"), "*")
         for stage, counts in totals

@@ -74,7 +74,9 @@ def build_request_urls(
 def quarantine_responses(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Set aside every logged miss, fault and unreadable body of the three services, with its reason."""
     data = Dataset(spark, data_dir)
-    failed = stack(responses.failed_responses(service.judge(data.read(service.log)), service) for service in SERVICES)
+    failed = stack(
+        responses.failed_responses(service.with_outcome(data.read(service.log)), service) for service in SERVICES
+    )
     return options.run(spark).quarantine("responses", failed).drop("body")
 
 

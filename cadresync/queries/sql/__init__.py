@@ -10,6 +10,9 @@ import re
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+# The statements that leave out id columns, because a database or the batches of a stream choose them.
+WITHOUT_IDS = ("stream_sync_training", "stream_upsert_employees", "sync_employees_database", "sync_training_database")
+
 
 def statement_names() -> list[str]:
     """The queries that have a statement."""

@@ -1,0 +1 @@
+SELECT id, status AS stored_status, 'ASN' AS status FROM pegawai

@@ -1,0 +1 @@
+SELECT DISTINCT kursus FROM training_feed

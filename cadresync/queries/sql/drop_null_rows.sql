@@ -1,0 +1,3 @@
+SELECT *
+FROM (SELECT seq, nip, kursus, details.*, keterangan AS sertifikat_kompetensi FROM attendances)
+WHERE COLUMNS(*) IS NOT NULL

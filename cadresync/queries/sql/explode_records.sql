@@ -1,0 +1 @@
+SELECT * FROM logged_employees

@@ -1,0 +1 @@
+SELECT seq, kursus, details.* FROM attendances

@@ -1,19 +1,2 @@
-WITH answers AS (
-    SELECT * FROM soap_responses QUALIFY row_number() OVER (PARTITION BY kode_unit ORDER BY response_id) = 1
-), lists AS (
-    SELECT unit_seq, regexp_extract_all(body, '(?s)<return/>|<return>.*?</return>') AS offices
-    FROM unit_list JOIN answers USING (kode_unit)
-    WHERE outcome = 'found'
-), children AS (
-    SELECT unit_seq, (place - 1)::INTEGER AS office_pos,
-           [regexp_extract(office, '(?s)<' || name || '>(.*?)</' || name || '>', 1)
-            FOR name IN ['kode_unit', 'nama_kantor', 'kode_kantor']] AS raw,
-           [if(text LIKE '<![CDATA[%', text[10:-4],
-               text.replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')
-                   .replace('&apos;', '''').replace('&amp;', '&'))
-            FOR text IN raw] AS texts
-    FROM lists, unnest(offices) WITH ORDINALITY AS listed(office, place)
-)
-SELECT unit_seq, office_pos, nullif(texts[1], '') AS kode_unit, nullif(texts[2], '') AS nama_kantor,
-       nullif(texts[3], '') AS kode_kantor
-FROM children
+SELECT unit_seq, record_pos AS office_pos, a.* EXCLUDE (asked_kode_unit, record_pos)
+FROM unit_list u JOIN office_answers a ON asked_kode_unit = u.kode_unit

@@ -1,0 +1,5 @@
+SELECT nip AS kode, nama, tanggal_lahir, golongan,
+       'CHECK constraint failed: ' || CASE WHEN NOT regexp_full_match(nip, '\d{1,18}') THEN 'bad_kode'
+                                           WHEN nama IS NULL THEN 'no_name'
+                                           WHEN length(nama) > 100 THEN 'long_name' END AS reason
+FROM last_arrivals

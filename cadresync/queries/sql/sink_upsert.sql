@@ -1,0 +1 @@
+SELECT * FROM upserted_employees

@@ -1,0 +1,6 @@
+SELECT row_number() OVER (
+           ORDER BY kursus, details.tanggal_mulai NULLS FIRST, details.tanggal_selesai NULLS FIRST,
+                    details.tahun NULLS FIRST, details.tempat NULLS FIRST) AS id,
+       dense_rank() OVER (ORDER BY kursus) AS diklat_id, details.*,
+       floor(epoch(details.tanggal_selesai - details.tanggal_mulai) / 86400)::BIGINT AS lama_pelatihan
+FROM (SELECT DISTINCT kursus, details FROM attendances WHERE kursus IS NOT NULL)

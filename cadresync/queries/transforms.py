@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadresync.functions.text import repair_float_key
 from cadresync.operators.joins import absent_from
 from cadresync.operators.numbering import number_rows
-from cadresync.operators.rules import REASON, require_none
+from cadresync.operators.rules import REASON
 from cadresync.plans import employees, participants, training
 from cadresync.plans.loads import BAD_EMPLOYEE_RECORDS
 from cadresync.queries.options import DEFAULTS, Options
@@ -26,10 +26,10 @@ def build_employees(spark: SparkSession, data_dir: str, options: Options = DEFAU
 
 def validate_service_dates(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The starts of service that cannot be read. In strict mode, fail if there is one."""
-    unreadable = employees.unreadable_service_dates(Dataset(spark, data_dir).read(EMPLOYEE_FEED))
+    feed = Dataset(spark, data_dir).read(EMPLOYEE_FEED)
     if options.strict:
-        require_none(unreadable, "starts of service cannot be read")
-    return unreadable.select("seq", "nip", "tmt_cpns", REASON)
+        employees.require_readable_service_dates(feed)
+    return employees.unreadable_service_dates(feed).select("seq", "nip", "tmt_cpns", REASON)
 
 
 def plan_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cadresync.concurrency import concurrently
 from cadresync.files import Location
 from cadresync.operators.columns import require_columns
 from cadresync.operators.merge import ACTION
@@ -37,7 +40,7 @@ class Dataset:
         return require_columns(rows, table.schema.names, table.name)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
-        return [self.read(table) for table in tables]
+        return concurrently(self.spark, *(partial(self.read, table) for table in tables))
 
     def _loaded(self, table: Table) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{table.name}")

@@ -1,0 +1,44 @@
+"""An upsert that lets the database accept or refuse each row, for tables whose rules only it knows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
+
+from cadresync.operators.rules import REASON
+from cadresync.sources import row_writer
+from cadresync.sources.database import sql_name
+from cadresync.workspace import materialize
+
+
+def upsert_with_rejects(
+    rows: DataFrame,
+    connect: Callable[[], Any],
+    table: str,
+    keys: Sequence[str],
+    *,
+    placeholder: str = "%s",
+    connections: int = 4,
+) -> DataFrame:
+    """Upsert `rows` from the executors, and return them with the database's `reason` for each refusal.
+
+    `rows` hold each key once and no null key, and the table has a unique index on `keys`.
+    `connect` opens a DB-API connection, not in autocommit mode, to a database that knows
+    ON CONFLICT, as PostgreSQL and SQLite do. Unlike a `Database` load this is not atomic, but
+    writing a row twice changes nothing, so tasks and whole runs can be repeated.
+    """
+    columns = ", ".join(map(sql_name, rows.columns))
+    values = ", ".join([placeholder] * len(rows.columns))
+    updated = [sql_name(name) for name in rows.columns if name not in keys]
+    reaction = "UPDATE SET " + ", ".join(f"{name} = excluded.{name}" for name in updated) if updated else "NOTHING"
+    sql = (
+        f"INSERT INTO {sql_name(table)} ({columns}) VALUES ({values}) "
+        f"ON CONFLICT ({', '.join(map(sql_name, keys))}) DO {reaction}"
+    )
+    cloudpickle.register_pickle_by_value(row_writer)
+    schema = StructType([*rows.schema, StructField(REASON, StringType())])
+    return materialize(rows.repartition(connections, *keys).mapInArrow(row_writer.RowWriter(connect, sql), schema))

@@ -61,11 +61,11 @@ class Landing:
 
     def _land(self, responses: DataFrame, run: int) -> None:
         transient = is_transient(F.col("http_status"))
-        judged = self.service.judge(responses)
+        classified = self.service.with_outcome(responses)
         if self.service.retries:
             gave_up = F.when(transient & (F.col("attempts") > 0), outcomes.EXHAUSTED)
-            judged = judged.withColumn("outcome", F.coalesce(gave_up, "outcome"))
+            classified = classified.withColumn("outcome", F.coalesce(gave_up, "outcome"))
         settled = ~transient | (F.col("outcome") == outcomes.FOUND)
-        rows = self.service.with_records(judged).withColumns({"settled": settled, "run": F.lit(run)})
+        rows = self.service.with_records(classified).withColumns({"settled": settled, "run": F.lit(run)})
         draft = self._table.stage(rows, self._table.latest(), append=True, mark=Mark(_WRITER, run))
         self._table.publish(draft)

@@ -1,0 +1,47 @@
+"""The database writes that one task makes through a Python DB-API connection.
+
+This module is sent to the executors by value and imports nothing else from the package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import closing
+from dataclasses import dataclass
+from typing import Any
+
+import pyarrow as pa
+
+
+@dataclass(frozen=True)
+class RowWriter:
+    """Runs parameterised SQL for every row of Arrow batches, and adds the `reason` if one is refused.
+
+    A batch is one transaction. If the database refuses something in it, it is rolled back to a
+    savepoint and halved until the offending rows stand alone. Other errors fail the task.
+    """
+
+    connect: Callable[[], Any]
+    sql: str
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(self.connect()) as connection:
+            for batch in batches:
+                reasons = self._write(connection, [tuple(row.values()) for row in batch.to_pylist()])
+                connection.commit()
+                yield batch.append_column("reason", pa.array(reasons, pa.string()))
+
+    def _write(self, connection: Any, rows: list[tuple]) -> list[str | None]:
+        cursor = connection.cursor()
+        cursor.execute("SAVEPOINT attempt")
+        refusal = None
+        try:
+            cursor.executemany(self.sql, rows)
+        except (connection.IntegrityError, connection.DataError) as error:
+            cursor.execute("ROLLBACK TO SAVEPOINT attempt")
+            refusal = str(error)
+        cursor.execute("RELEASE SAVEPOINT attempt")
+        if refusal is None or len(rows) == 1:
+            return [refusal] * len(rows)
+        half = len(rows) // 2
+        return self._write(connection, rows[:half]) + self._write(connection, rows[half:])

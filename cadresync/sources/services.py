@@ -52,25 +52,25 @@ class Service(ABC):
 
     @abstractmethod
     def outcome(self, body: Column) -> Column:
-        """How a response ended, judged by its body alone."""
+        """How a response ended, by its body alone."""
 
     @abstractmethod
     def records(self, body: Column) -> Column:
         """The array of records in a body whose outcome is `found`."""
 
-    def judge(self, responses: DataFrame) -> DataFrame:
+    def with_outcome(self, responses: DataFrame) -> DataFrame:
         """Add each response's `outcome`."""
         return with_column_once(responses, "outcome", self.outcome(F.col("body")))
 
     def found(self, responses: DataFrame) -> DataFrame:
         """The responses that hold data, whatever their HTTP status."""
-        return self.judge(responses).where(F.col("outcome") == outcomes.FOUND)
+        return self.with_outcome(responses).where(F.col("outcome") == outcomes.FOUND)
 
-    def with_records(self, judged: DataFrame) -> DataFrame:
+    def with_records(self, classified: DataFrame) -> DataFrame:
         """Add the array `records`, null unless the outcome is `found`, and its `record_count`."""
         records = F.when(F.col("outcome") == outcomes.FOUND, self.records(F.col("body")))
         count = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
-        return with_column_once(judged, "records", records).withColumn("record_count", count)
+        return with_column_once(classified, "records", records).withColumn("record_count", count)
 
 
 @dataclass(frozen=True, kw_only=True)

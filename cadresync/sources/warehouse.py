@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cadresync.concurrency import concurrently
 from cadresync.operators.columns import require_columns, stack
 from cadresync.operators.joins import absent_from
 from cadresync.operators.merge import ACTION, INSERT, KEEP, update_matching
@@ -38,9 +39,9 @@ class Warehouse:
 
     def seed(self, dataset: Dataset, tables: Iterable[Table] = STORED_TABLES) -> Warehouse:
         """Start the tables that are not here yet as copy-on-write copies of the dataset's files."""
-        for table in tables:
-            if dataset.has_file(table) and not self.has(table):
-                self.versions(table).adopt(dataset.path(table), dataset.read(table).schema)
+        new = [table for table in tables if dataset.has_file(table) and not self.has(table)]
+        for table, rows in zip(new, dataset.read_all(*new)):
+            self.versions(table).adopt(dataset.path(table), rows.schema)
         return self
 
     def once(self, mark: Mark) -> Warehouse:
@@ -100,7 +101,7 @@ class Warehouse:
     ) -> None:
         """Apply `updates` to stored keys and add those `inserts` whose key is new, as one version.
 
-        Both are judged against the table as it was before. `keys` replaces the natural key for
+        Both are matched against the table as it was before. `keys` replaces the natural key for
         matching; `newer_by` is as in `update_matching`.
         """
         versions = self.versions(table)
@@ -118,11 +119,17 @@ class Warehouse:
                 parts = [update_matching(stored, updates, keys, newer_by=newer_by)]
             if inserts is not None:
                 new = absent_from(inserts, require_columns(stored, inserts.columns, table.name), keys)
-                if table.has_id:
-                    after = highest_id_in_use(self, table)
-                    new = number_rows(new, table.key, "id", after=after, keep=scratch.keep)
+                new = self._with_ids(table, new, scratch) if table.has_id else new
                 parts.append(new.withColumn(ACTION, F.lit(INSERT)))
             draft = versions.stage(stack(parts), base, append=updates is None, mark=self.mark)
         if self.audit:
             self.audit(table, self.read_with_actions(table, draft))
         versions.publish(draft)
+
+    def _with_ids(self, table: Table, new: DataFrame, scratch: Scratch) -> DataFrame:
+        highest, ranked = concurrently(
+            self.spark,
+            lambda: highest_id_in_use(self, table),
+            lambda: number_rows(new, table.key, "id", keep=scratch.keep),
+        )
+        return ranked.withColumn("id", F.col("id") + highest)

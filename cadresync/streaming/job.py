@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -58,7 +59,7 @@ class StreamJob:
         self.start(checkpoint, availableNow=True).awaitTermination()
 
 
-def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """In update mode, each batch's distinct keys, with `is_new` if no earlier batch had the key.
 
     `dropDuplicates` would send every copy of a row to one task. An aggregate combines the copies
@@ -66,7 +67,7 @@ def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
+    return stamped.groupBy(*keys).agg(is_new.alias("is_new"))
 
 
 def _writer_name(spark: SparkSession, checkpoint: str) -> str:

@@ -38,7 +38,7 @@ def employee_upsert(records: DataFrame, warehouse: Warehouse, run: Run) -> Strea
 
 def training_insert(responses: DataFrame, warehouse: Warehouse, run: Run) -> StreamJob:
     """Insert the new courses and sessions in a stream of raw training responses."""
-    parsed = TRAINING_SERVICE.with_records(TRAINING_SERVICE.judge(responses))
+    parsed = TRAINING_SERVICE.with_records(TRAINING_SERVICE.with_outcome(responses))
     unread_body = F.when(F.col("outcome") != outcomes.FOUND, F.col("body"))
 
     def apply(batch: DataFrame, mark: Mark) -> None:

@@ -7,6 +7,7 @@ Each class lives in a folder of its own. Its `job` is the streaming job that mai
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from cadresync.functions.dates import timestamp_literal
 from cadresync.functions.text import has_text
 from cadresync.operators.columns import missing_to_null, stack
 from cadresync.operators.dedupe import latest_per_key
-from cadresync.operators.joins import absent_from, lookup, present_in
+from cadresync.operators.joins import absent_from, flag_present, lookup, present_in
 from cadresync.plans.participants import Directory
 from cadresync.plans.pulls import pull_date
-from cadresync.plans.training import NAMED_SESSION, to_attendances
+from cadresync.plans.training import to_attendances
 from cadresync.schemas import ATTENDANCE_FIELDS, record_type
 from cadresync.sources.services import THROTTLED_STATUS, Service, is_transient
 from cadresync.sources.versioned import Mark, VersionedTable
 from cadresync.streaming.job import StreamJob, sightings
+from cadresync.workspace import Scratch
 
 
 class CleanTraining:
@@ -34,7 +36,8 @@ class CleanTraining:
 
     def job(self, records: DataFrame) -> StreamJob:
         cleaned = missing_to_null(records.select(*ATTENDANCE_FIELDS))
-        return StreamJob(sightings(cleaned, ATTENDANCE_FIELDS).where("is_new").drop("is_new"), self._records.append, "update")
+        first_seen = sightings(cleaned, ATTENDANCE_FIELDS).where("is_new").drop("is_new")
+        return StreamJob(first_seen, self._records.append, "update")
 
     def read(self) -> DataFrame:
         return self._records.read()
@@ -53,7 +56,7 @@ class FetchHealth:
         """The report has a row per window, not per response, so each batch publishes all of it."""
         status = F.col("http_status")
         counts = (
-            service.with_records(service.judge(responses))
+            service.with_records(service.with_outcome(responses))
             .groupBy(F.window("fetched_at", window)["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("responses"),
@@ -71,30 +74,37 @@ class FetchHealth:
 
 
 class SessionHeadcounts:
-    """Per stored session, how many employees attended it and how many have a certificate for it."""
+    """Per stored session, how many employees attended it and how many have a certificate for it.
 
-    _SCHEMA = "data_diklat_id bigint, participants bigint, certified bigint, last_pulled_at timestamp_ntz"
+    A record states that an employee attended a session, and perhaps that they are certified. Those
+    facts are remembered one per row, never as a session's list of people, and only new ones add to
+    a count.
+    """
+
+    _COUNTS = "data_diklat_id bigint, participants bigint, certified bigint, last_pulled_at timestamp_ntz"
+    _FACTS = "data_diklat_id bigint, pegawai_id bigint, is_certificate boolean"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._counts = VersionedTable(spark, folder, self._SCHEMA)
+        self._counts = VersionedTable(spark, f"{folder}/counts", self._COUNTS)
+        self._facts = VersionedTable(spark, f"{folder}/facts", self._FACTS)
 
     def job(self, records: DataFrame, directory: Directory) -> StreamJob:
-        """Count against a `directory` that does not change while the job lives.
+        return StreamJob(to_attendances(records, "pulled_at"), partial(self._apply, directory), write_batch=False)
 
-        A record states that someone attended, and perhaps that they are certified. The state
-        remembers single facts, never a session's list of people, and only new facts add to a count.
-        """
-        facts = F.when(F.col("sertifikat_kompetensi").isNull(), F.lit(["attended"])).otherwise(
-            F.lit(["attended", "certified"])
-        )
-        stated = to_attendances(records, "pulled_at").dropna(subset=["nip", "kursus"]).withColumn("fact", F.explode(facts))
-        latest = F.max("pulled_at").alias("last_pulled_at")
+    def read(self) -> DataFrame:
+        return self._counts.read()
 
-        def apply(batch: DataFrame, mark: Mark) -> None:
-            additions = directory.with_employee(directory.with_session(batch)).selectExpr(
+    def _apply(self, directory: Directory, batch: DataFrame, mark: Mark) -> None:
+        known = self._facts.read()
+        stated = F.expr("explode(if(sertifikat_kompetensi IS NULL, array(false), array(false, true)))")
+        resolved = directory.with_employee(directory.with_session(batch)).withColumn("is_certificate", stated)
+        latest = resolved.groupBy(known.columns).agg(F.max("pulled_at").alias("last_pulled_at"))
+        with Scratch(self._facts.spark) as scratch:
+            facts = scratch.keep(flag_present(latest, known, known.columns, "counted"))
+            additions = facts.selectExpr(
                 "data_diklat_id",
-                "bigint(is_new AND fact = 'attended') AS participants",
-                "bigint(is_new AND fact = 'certified') AS certified",
+                "bigint(NOT counted AND NOT is_certificate) AS participants",
+                "bigint(NOT counted AND is_certificate) AS certified",
                 "last_pulled_at",
             )
             totals = stack([self.read(), additions]).groupBy("data_diklat_id").agg(
@@ -102,12 +112,10 @@ class SessionHeadcounts:
                 F.sum("certified").alias("certified"),
                 F.max("last_pulled_at").alias("last_pulled_at"),
             )
+            # Counts go first: after a crash between the two writes, the replay skips them and
+            # still finds the same facts new.
             self._counts.replace(totals, mark)
-
-        return StreamJob(sightings(stated, ["nip", *NAMED_SESSION, "fact"], latest), apply, "update")
-
-    def read(self) -> DataFrame:
-        return self._counts.read()
+            self._facts.append(facts.where("NOT counted").select(known.columns), mark)
 
 
 class Transfers:
