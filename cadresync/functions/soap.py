@@ -27,7 +27,7 @@ _XML_OPTIONS = {
 # Spark checks neither the root's name nor what follows the root, so this pattern does.
 _OUTSIDE_ROOT = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
 _ROOT = r"<((?:[^\s<>:/]++:)?Envelope)(?:(?:\s[^>]*)?/>|[\s>](?>.*?</\1\s*>))"
-_ONE_ENVELOPE = rf"(?s)\A﻿?{_OUTSIDE_ROOT}{_ROOT}{_OUTSIDE_ROOT}\z"
+_ONE_ENVELOPE = rf"(?s)\A\ufeff?{_OUTSIDE_ROOT}{_ROOT}{_OUTSIDE_ROOT}\z"
 
 
 def soap_request(operation: str, namespace: str, arguments: Mapping[str, Column]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from cadresync.plans.run import Run
 from cadresync.session import build_session
 from cadresync.sources.dataset import Dataset
+from tests.odd_tables import odd_tables
 from tests.support import AS_OF, write_tables
 
 
@@ -33,6 +34,14 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def data_dir(request, tmp_path_factory) -> str:
+    """The sample tables, and then small tables full of edge cases."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=2))
+
+
 @pytest.fixture
 def run(spark, tmp_path) -> Run:
     return Run(spark, str(tmp_path / "run"), AS_OF)

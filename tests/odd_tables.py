@@ -13,12 +13,12 @@ from datetime import datetime, timedelta
 from cadresync.sources.services import EMPLOYEE_SERVICE, TRAINING_SERVICE
 from tests.support import office_body, soap_answer, soap_envelope
 
-BLANKS = [None, "", " ", " ", "\t\r\n", "　"]
+BLANKS = [None, "", " ", "\u00a0", "\t\r\n", "\u3000"]
 UNITS = ["01", "1", "02", "03", "04"]
 OFFICES = ["7", "007", "8", "9", "10", "a&b c"]
 NUMBERS = ["001", "001 ", "002", "003", "004", "005", "198001012005011001", "1980010120050110011", "n/ä"]
 NAMES = ["Ani", "ANI", "Éva", "éva", "O'Neil \"Bo\"", "😀" * 100, "x" * 101]
-COURSES = ["Audit", "1Audit", "22Audit", "audit", "12. Audit", "2019", "7 ", "Sëminar", "😀 Kursus", "￮", "٣A"]
+COURSES = ["Audit", "1Audit", "22Audit", "audit", "12. Audit", "2019", "7 ", "Sëminar", "😀 Kursus", "\uffee", "٣A"]
 VENUES = ["Bogor", "Bogor "]
 YEARS = ["2021", "2021", "2020.0", "NaN"]
 TIMES = [
@@ -101,7 +101,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "unit_list": [{"unit_seq": seq, "kode_unit": text(UNITS)} for seq in ids(8, 2**40)],
         "office_responses": responses(8, soap_body, kode_unit=UNITS),
-        "employee_responses": responses(14, lambda: json_body(EMPLOYEE_SERVICE.list_field, employee), kode_kantor=OFFICES),
+        "employee_responses": responses(
+            14, lambda: json_body(EMPLOYEE_SERVICE.list_field, employee), kode_kantor=OFFICES
+        ),
         "training_responses": responses(
             170, lambda: json_body(TRAINING_SERVICE.list_field, training), kode_kantor=OFFICES, nip=[*NUMBERS, ""]
         ),

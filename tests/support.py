@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
-from collections.abc import Hashable, Iterable, Mapping
-from datetime import datetime
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from contextlib import redirect_stdout
+from datetime import date, datetime
+from functools import cache
+from os.path import commonprefix
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cadresync import schemas
 from cadresync.sources.services import EMPLOYEE_SERVICE, SERVICES, TRAINING_SERVICE
@@ -66,6 +71,48 @@ def training_body(*records: object, code: object = "1") -> str:
     return json.dumps({"status": {"statusCode": code}, TRAINING_SERVICE.list_field: records})
 
 
+def small_organisation() -> dict[str, list[dict]]:
+    """One office with a stored employee listed three times, a new one with a course, and one without a number."""
+    employees = employee_body(
+        {"nip": "001", "nama": "Overwritten"},
+        {"nip": "001", "nama": " ", "kode_kantor": "7", "tmt_cpns": "2000-03-01"},
+        {"nip": "001", "nama": "Quarantined", "tmt_cpns": "2020-02-30"},
+        {"nip": "002", "nama": "O'Neil", "kode_kantor": "007"},
+        {"nip": " "},
+    )
+    attendance = {"nip": "002", "kursus": "1Audit", "tahun": 2020, "keterangan": "not passed"}
+    return {
+        "unit_list": [{"kode_unit": "01"}],
+        "office_responses": [{"kode_unit": "01", "body": office_body("7")}],
+        "employee_responses": [{"kode_kantor": "7", "body": employees}],
+        "training_responses": [
+            {"kode_kantor": "7", "nip": "001", "body": training_body(code="0")},
+            {"kode_kantor": "007", "nip": "002", "body": training_body(attendance, attendance | {"kursus": "2Audit"})},
+        ],
+        "instansi": [{"kode": 7}, {"kode": 7}],
+        "pegawai": [{"id": 5, "kode": "001", "nama": "Old"}, {"id": 6, "kode": "left", "nama": "Leaver"}],
+    }
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame that is built through Arrow, so that using it needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
+    """What a column function gives for each text."""
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return [value for (value,) in rows.select(function(rows["text"])).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def bag(rows: DataFrame | pa.Table | Iterable[Iterable]) -> Counter:
     """Rows as a multiset of tuples, with floats cut to twelve digits."""
     if isinstance(rows, DataFrame):
@@ -95,6 +142,38 @@ def groups_of(nodes: Iterable[Hashable], links: Iterable[tuple]) -> set[frozense
     return set(group.values())
 
 
+def filled(text: str | None) -> str | None:
+    return text if text and not text.isspace() else None
+
+
+def fold(text: str) -> str:
+    return text.encode().lower().decode()
+
+
+def valid_time(text: str | None) -> datetime | None:
+    try:
+        moment = datetime.fromisoformat(text or "")
+    except ValueError:
+        return None
+    in_range = date(1677, 9, 22) <= moment.date() <= date(2262, 4, 11)
+    return moment if in_range and text in (str(moment), str(moment.date())) else None
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    shared = len(commonprefix([a, b]))
+    a, b = a[shared:], b[shared:]
+    return a[1:] == b[1:] or a[1:] == b or a == b[1:]
+
+
+def trigram_similarity(a: str, b: str) -> float:
+    return len(_trigrams(a) & _trigrams(b)) / max(1, len(_trigrams(a) | _trigrams(b)))
+
+
+@cache
+def _trigrams(text: str) -> frozenset[str]:
+    return frozenset(text[start : start + 3] for start in range(len(text) - 2))
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return float(f"{value:.12g}")
