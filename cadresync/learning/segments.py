@@ -65,13 +65,13 @@ def distances_to_means(profiles: DataFrame, means: DataFrame) -> DataFrame:
 
 def _cluster(employees: DataFrame, segments: int) -> DataFrame:
     """Add `segment`. Equal points are fitted as one weighted point, in an order that is always the same."""
-    points = spread(employees.groupBy("point").count().withColumn("hash", F.xxhash64("point")), "hash")
+    points = employees.groupBy("point").count()
     few = sorted(row.point for row in points.take(segments + 1))
     if len(few) <= segments:
         place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
         return employees.withColumn("segment", (place - 1).cast("int"))
 
-    ordered = points.sortWithinPartitions("point")
+    ordered = spread(points, "point").sortWithinPartitions("point")
     features = array_to_vector(F.col("point"))
     for seed in _SEEDS:
         kmeans = KMeans(k=segments, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")

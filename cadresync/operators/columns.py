@@ -1,4 +1,4 @@
-"""Changes to a table's columns. Columns that are not named always pass through."""
+"""Changes to a table's shape. Columns that are not named always pass through."""
 
 from __future__ import annotations
 
@@ -64,6 +64,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions, for work that is heavy although the rows are small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Deal rows out over exactly `tasks` tasks, for work that is heavy although the rows are small.
+
+    The default is the number of shuffle partitions. Partitioning by the keys themselves would be
+    skipped after a grouping by them, and adaptive execution would then merge the tasks again.
+    """
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, F.xxhash64(*keys))

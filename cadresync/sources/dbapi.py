@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cadresync.operators.columns import spread
 from cadresync.operators.rules import REASON
 from cadresync.sources import row_writer
 from cadresync.sources.database import sql_name
@@ -41,4 +42,4 @@ def upsert_with_rejects(
     )
     cloudpickle.register_pickle_by_value(row_writer)
     schema = StructType([*rows.schema, StructField(REASON, StringType())])
-    return materialize(rows.repartition(connections, *keys).mapInArrow(row_writer.RowWriter(connect, sql), schema))
+    return materialize(spread(rows, *keys, tasks=connections).mapInArrow(row_writer.RowWriter(connect, sql), schema))

@@ -58,8 +58,11 @@ class Pacer:
         self._interval = interval
         self._next_call = time.monotonic() + first_wait
 
+    def seconds_to_wait(self) -> float:
+        return max(0.0, self._next_call - time.monotonic())
+
     def wait(self) -> None:
-        time.sleep(max(0.0, self._next_call - time.monotonic()))
+        time.sleep(self.seconds_to_wait())
         self._next_call = time.monotonic() + self._interval
 
     def hold_off(self, seconds: float) -> None:
@@ -85,7 +88,7 @@ class Caller:
                     asked = batch.slice(start, _RESPONSES_PER_BATCH)
                     answers = []
                     for request in asked["request"].to_pylist():
-                        if self._time_is_up():
+                        if self._too_late(pacer):
                             break
                         answers.append(self._request(session, pacer, **request))
                     keys = asked.drop_columns(["request"]).slice(0, len(answers))
@@ -93,8 +96,9 @@ class Caller:
                     names = keys.schema.names + responses.schema.names
                     yield pa.RecordBatch.from_arrays(keys.columns + responses.columns, names)
 
-    def _time_is_up(self) -> bool:
-        return self.settings.stop_at is not None and time.time() >= self.settings.stop_at.timestamp()
+    def _too_late(self, pacer: Pacer) -> bool:
+        stop_at = self.settings.stop_at
+        return stop_at is not None and time.time() + pacer.seconds_to_wait() >= stop_at.timestamp()
 
     def _request(self, session: requests.Session, pacer: Pacer, url: str, payload: str | None) -> dict:
         for retry in range(self.retries + 1):

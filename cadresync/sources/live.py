@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from cadresync.operators.columns import spread
 from cadresync.sources import http
 from cadresync.sources.services import TRANSIENT_STATUSES, Endpoint, Service
 
@@ -32,7 +33,7 @@ class LiveClient:
         caller = http.Caller(self.settings, service.headers(), service.retries, TRANSIENT_STATUSES)
         schema = StructType([*requests.schema, *from_arrow_schema(http.RESPONSE_SCHEMA, True)])
         return (
-            requests.repartition(self.settings.connections, *service.key)
+            spread(requests, *service.key, tasks=self.settings.connections)
             .withColumn("request", service.request(self.endpoints[service.name]))
             .mapInArrow(caller, schema)
             .withColumn("response_id", F.monotonically_increasing_id())

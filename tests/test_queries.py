@@ -19,7 +19,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
     found = result.toArrow()
     with duckdb_over(data_dir) as connection:
-        expected = connection.execute(statement(name)).to_arrow_table()
+        expected = connection.sql(statement(name)).to_arrow_table()
     if name in WITHOUT_IDS:
         assert len(set(found["id"].drop_null().to_pylist())) == found.num_rows
         found = found.select([column for column in found.column_names if column not in ("id", "diklat_id")])

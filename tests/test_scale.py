@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cadresync.operators.columns import spread
 from cadresync.operators.dedupe import latest_per_key
 from cadresync.operators.graphs import star_links
 from cadresync.operators.intervals import overlapping_pairs
@@ -49,6 +50,11 @@ def test_a_hot_key_in_the_target_of_an_update_is_split(skewed):
     assert "skew=true" in final_plan(update_matching(skewed, source, ["k"]))
 
 
+def test_small_grouped_rows_still_reach_every_task(spark):
+    keys = spread(spark.range(200).groupBy("id").count(), "id")
+    assert len(set(keys.select(F.spark_partition_id()).collect())) == 8
+
+
 def test_a_huge_bucket_gives_one_link_per_member(skewed):
     assert star_links(skewed.selectExpr("id AS node", "k AS bucket")).count() == 30_000 - 1
 
