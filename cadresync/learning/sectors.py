@@ -14,9 +14,12 @@ from cadresync.operators.dedupe import commonest_per_key
 from cadresync.workspace import materialize
 
 _HELD_OUT_ONE_IN = 5
-_FEATURES = 2**16
 _SMOOTHING = 0.1
 
+# The model has a weight per feature and label. With very many labels it gets fewer features.
+_MOST_FEATURES = 2**16
+_MOST_WEIGHTS = 2**23
+
 
 def labelled_courses(feed: DataFrame) -> DataFrame:
     """Each course name with the sector that clerks chose most often as its `label`, and its `split`.
@@ -37,8 +40,9 @@ def predict_sectors(courses: DataFrame) -> DataFrame:
     labels = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(train)
     if not labels.labels:
         return courses.withColumn("predicted", F.lit(None).cast("string"))
+    features = min(_MOST_FEATURES, max(1, _MOST_WEIGHTS // len(labels.labels)))
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
         NaiveBayes(labelCol="class", smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]

@@ -9,7 +9,7 @@ from cadresync.operators.columns import stack
 from cadresync.queries.options import DEFAULTS, Options
 from cadresync.schemas import AGENCIES, COURSES, EMPLOYEE_FEED, EMPLOYEES, PARTICIPANTS, SESSIONS, TRAINING_FEED
 from cadresync.sources.dataset import Dataset
-from cadresync.sources.json_lines import read_json_lines
+from cadresync.sources.json_lines import append_new_lines, read_json_lines
 
 COVERAGE_YEARS = 3
 
@@ -19,7 +19,7 @@ def export_employee_transcripts(spark: SparkSession, data_dir: str, options: Opt
     participants, employees, sessions, courses = _training_tables(spark, data_dir)
     documents = reports.transcripts(reports.passes_of(participants, employees, sessions), employees, courses)
     folder = f"{options.run(spark).folder}/transcripts"
-    documents.write.json(folder)
+    append_new_lines(documents, folder, ["pegawai_id"])
     return read_json_lines(spark, folder, documents.schema).selectExpr(
         "pegawai_id", "kode", "sessions.data_diklat_id AS session_ids", "courses", "total_days", "latest_course"
     )

@@ -29,5 +29,7 @@ def append_new_lines(
     spark = rows.sparkSession
     if Location(spark, folder).exists():
         rows = absent_from(rows, read_json_lines(spark, folder, rows.schema), keys)
-    # Rebalancing gathers small subfolders into few files and splits a large one over many tasks.
-    rows.hint("rebalance", *split_by).write.mode("append").partitionBy(*split_by).json(folder)
+    if split_by:
+        # Rebalancing gathers small subfolders into few files and splits a large one over many tasks.
+        rows = rows.hint("rebalance", *split_by)
+    rows.write.mode("append").partitionBy(*split_by).json(folder)

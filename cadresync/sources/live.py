@@ -36,5 +36,5 @@ class LiveClient:
             spread(requests, *service.key, tasks=self.settings.connections)
             .withColumn("request", service.request(self.endpoints[service.name]))
             .mapInArrow(caller, schema)
-            .withColumn("response_id", F.monotonically_increasing_id())
+            .withColumn("response_id", F.xxhash64(*service.key, "fetched_at"))
         )

@@ -11,13 +11,17 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cadresync.concurrency import concurrently
 from cadresync.errors import CadresyncError, ConcurrentWriteError
 from cadresync.files import Location
 
+_OWN = "data/"
+
 
 @dataclass(frozen=True)
 class Mark:
@@ -85,23 +89,27 @@ class VersionedTable:
             self.publish(self.stage(rows, base, append=True, mark=mark))
 
     def adopt(self, path: str, schema: StructType) -> None:
-        """Start the table from existing Parquet files. They are only ever read."""
+        """Start the table from existing Parquet files, which it reads until its first write and never changes."""
         self.publish(Version(1, (Location(self.spark, path).qualified(),), schema))
 
     def compact(self) -> None:
-        """Rewrite the table into one folder of its own, free of small appends and adopted files."""
+        """Rewrite the table into one folder, to be rid of many small appends."""
         base = self.latest()
         self.publish(self.stage(self.read(base), base))
 
     def stage(
         self, rows: DataFrame, base: Version, *, append: bool = False, mark: Mark | None = None
     ) -> Version:
-        """Write the version that follows `base`, without showing it to readers yet."""
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(self._resolve(folder))
-        kept = base.folders if append else ()
+        """Write the version that follows `base`, without showing it to readers yet.
+
+        The first append copies adopted files, so a table that has been written owns all its rows.
+        """
+        kept, parts = (base.folders if append else ()), [rows]
+        if not all(folder.startswith(_OWN) for folder in kept):
+            kept, parts = (), [self.read(base), rows]
+        written = concurrently(self.spark, *(partial(self._write, part) for part in parts))
         marks = {**base.marks, mark.writer: mark.step} if mark else base.marks
-        return Version(base.number + 1, (*kept, folder), rows.schema, marks)
+        return Version(base.number + 1, (*kept, *written), rows.schema, marks)
 
     def publish(self, version: Version) -> None:
         """Show a staged version to readers, unless someone else has published its number."""
@@ -119,8 +127,13 @@ class VersionedTable:
         """
         newest = map(self._load, self._version_files()[-versions_kept:])
         used = {folder for version in newest for folder in version.folders}
-        names = Location(self.spark, f"{self.folder}/data").children()
-        return [self._resolve(f"data/{name}") for name in names if f"data/{name}" not in used]
+        folders = (_OWN + name for name in Location(self.spark, self._resolve(_OWN)).children())
+        return [self._resolve(folder) for folder in folders if folder not in used]
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"{_OWN}{uuid.uuid4().hex}"
+        rows.write.parquet(self._resolve(folder))
+        return folder
 
     def _version_files(self) -> list[str]:
         return Location(self.spark, f"{self.folder}/versions").children()
@@ -131,4 +144,4 @@ class VersionedTable:
         return Version(int(name.removesuffix(".json")), tuple(content["folders"]), schema, content["marks"])
 
     def _resolve(self, folder: str) -> str:
-        return f"{self.folder}/{folder}" if folder.startswith("data/") else folder
+        return f"{self.folder}/{folder}" if folder.startswith(_OWN) else folder

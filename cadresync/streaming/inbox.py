@@ -32,10 +32,12 @@ class Replay:
 
     def stream(self, table: Table) -> DataFrame:
         """Prepare the table's deliveries and return the stream that they will arrive on."""
-        delivery = F.pmod(F.xxhash64(table.schema.names[0]), F.lit(self._deliveries))
-        dealt = self._dataset.read(table).withColumn("delivery", delivery)
-        dealt.write.partitionBy("delivery").parquet(self._waiting(table))
-        Location(self._dataset.spark, self._inbox(table)).make_folder()
+        inbox = Location(self._dataset.spark, self._inbox(table))
+        if not inbox.exists():
+            delivery = F.pmod(F.xxhash64(table.schema.names[0]), F.lit(self._deliveries))
+            dealt = self._dataset.read(table).withColumn("delivery", delivery)
+            dealt.write.partitionBy("delivery").parquet(self._waiting(table))
+            inbox.make_folder()
         self._tables.append(table)
         return read_inbox(self._dataset.spark, self._inbox(table), table)
 

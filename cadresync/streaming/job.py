@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +32,14 @@ class StreamJob:
     `apply` gets the batch and a mark for its writes. A batch that is replayed after a crash has
     the same mark, so tables that already hold it skip it. The batch is computed once and written
     before `apply` sees it; turn `write_batch` off if it is only a scan and cheap to repeat.
+    `settings` are session settings that hold for this stream alone.
     """
 
     rows: DataFrame
     apply: Callable[[DataFrame, Mark], None]
     output_mode: str = "append"
     write_batch: bool = True
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
         """Start the job, or resume it from its `checkpoint` folder, with a Spark trigger."""
@@ -51,7 +53,8 @@ class StreamJob:
         stream = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         if trigger:
             stream = stream.trigger(**trigger)
-        with _default_settings(spark, _STATE_DEFAULTS):
+        state = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        with _momentary_settings(spark, {**state, **self.settings}):
             return stream.start(checkpointLocation=f"{checkpoint}/progress")
 
     def drain(self, checkpoint: str) -> None:
@@ -79,13 +82,16 @@ def _writer_name(spark: SparkSession, checkpoint: str) -> str:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a moment. A stream copies the settings when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _momentary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a starting stream to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

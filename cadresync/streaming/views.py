@@ -53,7 +53,7 @@ class FetchHealth:
         self._windows = VersionedTable(spark, folder, self._SCHEMA)
 
     def job(self, responses: DataFrame, service: Service, window: str = "10 minutes") -> StreamJob:
-        """The report has a row per window, not per response, so each batch publishes all of it."""
+        """The report grows with time and not with traffic, so few tasks hold it and each batch publishes it whole."""
         status = F.col("http_status")
         counts = (
             service.with_records(service.with_outcome(responses))
@@ -67,7 +67,7 @@ class FetchHealth:
             )
         )
         report = counts.withColumn("failure_rate", F.col("retryable") / F.col("responses"))
-        return StreamJob(report, self._windows.replace, "complete")
+        return StreamJob(report, self._windows.replace, "complete", settings={"spark.sql.shuffle.partitions": "4"})
 
     def read(self) -> DataFrame:
         return self._windows.read()

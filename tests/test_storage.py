@@ -80,14 +80,15 @@ def test_a_marked_write_happens_once_even_after_compaction(spark, table):
 def test_inserts_leave_stored_files_alone_and_avoid_dangling_ids(spark, dataset, tmp_path):
     data = dataset(diklat=[{"id": 10, "kursus": "Audit"}], data_diklat=[{"diklat_id": 50}])
     warehouse = Warehouse(spark, str(tmp_path)).seed(data)
-    stored_files = set(warehouse.read(COURSES).inputFiles())
     warehouse.insert_missing(COURSES, course_names(spark, "Safety", "Audit", "O'Neil's \"A\""))
     expected = [(10, "Audit", None, "keep"), (51, "O'Neil's \"A\"", None, "insert"), (52, "Safety", None, "insert")]
     assert bag(warehouse.read_with_actions(COURSES)) == bag(expected)
-    assert stored_files < set(warehouse.read(COURSES).inputFiles())
+    stored_files = set(warehouse.read(COURSES).inputFiles())
+    assert all(warehouse.folder in file for file in stored_files)
     assert data.read(COURSES).count() == 1
 
     warehouse.insert_missing(COURSES, course_names(spark, "Safety"))
+    assert stored_files <= set(warehouse.read(COURSES).inputFiles())
     assert bag(warehouse.read_with_actions(COURSES)) == bag((*row[:3], "keep") for row in expected)
     assert bag(Dataset(spark, warehouse.folder).read(COURSES)) == bag(row[:3] for row in expected)
 
