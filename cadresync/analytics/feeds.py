@@ -9,7 +9,7 @@ from cadresync.functions.text import blank_to_null, has_text
 from cadresync.operators.columns import missing_to_null, quoted
 from cadresync.operators.dedupe import commonest, latest_per_key
 from cadresync.operators.joins import lookup
-from cadresync.plans.pulls import pull_date
+from cadresync.plans.pulls import pull_date, pull_dates, pulls_of_group
 
 # The fields in which a change makes a training record a different one.
 _RECORD_IDENTITY = ("kursus", "mulai", "selesai", "tahun", "lokasi", "keterangan")
@@ -34,13 +34,14 @@ def profile(feed: DataFrame) -> DataFrame:
 def training_changes(feed: DataFrame) -> DataFrame:
     """The records `added` or `removed` between each employee's successive pulls.
 
-    Each record is shuffled once, with the days on which it was seen. Those sets hold at most one
-    entry per pull, however many records an employee has.
+    Each record is shuffled once, with the days on which it was seen. Most are in every pull and so
+    cannot be a change; only the others are compared with the pulls of their employee.
     """
+    days = pull_dates(feed)
     records = missing_to_null(feed.where(has_text(F.col("nip"))), *_RECORD_IDENTITY)
-    seen = records.groupBy("nip", *_RECORD_IDENTITY).agg(F.collect_set(pull_date()).alias("seen_on"))
-    pulls = records.select("nip", pull_date()).distinct().groupBy("nip")
-    calendars = pulls.agg(F.sort_array(F.collect_list("pull_date")).alias("days")).where("size(days) > 1")
+    seen = records.groupBy("nip", *_RECORD_IDENTITY).agg(pulls_of_group(days).alias("seen_on"))
+    seen = seen.where(F.size("seen_on") < len(days))
+    calendars = records.groupBy("nip").agg(pulls_of_group(days).alias("days")).where("size(days) > 1")
     steps = F.arrays_zip(
         F.expr("slice(days, 2, size(days) - 1)").alias("pull_date"),
         F.expr("slice(days, 1, size(days) - 1)").alias("previous_date"),

@@ -35,7 +35,7 @@ def date_stamp(moment: datetime) -> Column:
 
 def has_layout(text: Column, layouts: Sequence[str] = ISO_LAYOUTS) -> Column:
     """True if the text has exactly the shape of one of the layouts, real date or not."""
-    return text.rlike("|".join(map(_layout_pattern, layouts)))
+    return text.rlike(_layout_pattern(*layouts))
 
 
 def parse_timestamp(text: Column, layouts: Sequence[str] = ISO_LAYOUTS) -> Column:
@@ -77,9 +77,10 @@ def whole_years_until(start: Column, moment: datetime) -> Column:
     return years_until(start, moment).cast("long")
 
 
-def _layout_pattern(layout: str) -> str:
-    digits = _LAYOUT_PART.sub(lambda part: f"([0-9]{{{len(part[0])}}})", re.escape(layout))
-    return rf"\A{digits}\z"
+def _layout_pattern(*layouts: str) -> str:
+    """A pattern for the whole text in any of the layouts, with a group for each part."""
+    shapes = _LAYOUT_PART.sub(lambda part: f"([0-9]{{{len(part[0])}}})", "|".join(map(re.escape, layouts)))
+    return rf"\A(?:{shapes})\z"
 
 
 def _rewrite_as_iso(text: Column, layout: str) -> tuple[Column, Column]:

@@ -10,19 +10,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from cadresync.functions import outcomes
-from cadresync.functions.text import blank_to_null
+from cadresync.functions.text import has_text
 
 # The `status.statusCode` of an answer that holds data. It arrives as text or as a number.
 FOUND_CODE = "1"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unreadable",
-}
+_STATUS = StructType([StructField("status", VariantType())])
+_ERROR = "_unreadable"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
@@ -41,47 +39,66 @@ def request_url(endpoint: str, parameters: Mapping[str, Column]) -> Column:
 
 def json_outcome(body: Column) -> Column:
     """Classify a body as `found`, `not_found`, `malformed` or `no_body`, whatever its list holds."""
-    # Spark stops reading after the first JSON value. A field behind the body is reached only if
-    # the body is exactly one value, so trailing text is noticed too.
-    framed = F.from_json(
-        F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}')),
-        "document struct<status: variant>, complete boolean, _unreadable string",
-        _STRICT_JSON,
+    verdicts = F.transform(
+        _whole_document(body, _STATUS),
+        lambda document: F.when(_is_found(document), outcomes.FOUND).otherwise(outcomes.NOT_FOUND),
     )
+    unreadable = F.when(has_text(body), outcomes.MALFORMED).otherwise(outcomes.NO_BODY)
+    return F.coalesce(F.get(verdicts, 0), unreadable)
 
-    def classify(frame: Column) -> Column:
-        document = frame["document"]
-        broken = frame["_unreadable"].isNotNull() | frame["complete"].isNull() | document.isNull()
-        code = F.try_variant_get(document["status"], "$.statusCode", "string")
-        return (
-            F.when(broken, outcomes.MALFORMED)
-            .when(code == FOUND_CODE, outcomes.FOUND)
-            .otherwise(outcomes.NOT_FOUND)
-        )
 
-    # Passing the frame through `transform` parses it once for all of its uses.
-    outcome = F.transform(F.array(framed), classify)[0]
-    return F.when(blank_to_null(body).isNull(), outcomes.NO_BODY).otherwise(outcome)
-
-
-def json_entries(body: Column, list_field: str, entry_type: DataType) -> Column:
+def json_entries(body: Column, list_field: str, entry_type: StructType | MapType) -> Column:
     """The entries of a well-formed body's list; null if it is absent, null or not a list.
 
-    An entry that is not an object becomes null and keeps its place. Only a list with such an
-    entry pays for being read entry by entry.
+    Numbers that are read as text keep their spelling. An entry that is not an object becomes null
+    and keeps its place; only a list with such an entry pays for being read entry by entry.
     """
+    quoted = F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
+    body = F.when(_would_respell_numbers(body, entry_type), quoted).otherwise(body)
 
     def read_list(element: DataType) -> Column:
         schema = StructType().add(list_field, ArrayType(element))
         return F.from_json(body, schema, _STRICT_JSON)[list_field]
 
-    one_by_one = F.transform(
-        read_list(StringType()), lambda entry: F.from_json(entry, entry_type, _STRICT_JSON)
-    )
+    one_by_one = F.transform(read_list(StringType()), lambda entry: F.from_json(entry, entry_type, _STRICT_JSON))
     return F.coalesce(read_list(entry_type), one_by_one)
 
 
-def quote_numbers(body: Column) -> Column:
-    """Protect a well-formed body's numbers from being respelled (1.10 as 1.1) when read as text."""
-    quoted = F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
-    return F.when(body.rlike(_VALUE_WITH_SEVERAL_SPELLINGS), quoted).otherwise(body)
+def regular_json_answer(body: Column, list_field: str, entry_type: StructType | MapType) -> Column:
+    """`json_outcome` and `json_entries` from a single parse, as a struct of `outcome` and `records`.
+
+    This covers the usual body, which is found and fits the entry type as it stands. Any other gives null.
+    """
+    regular = F.when(~_would_respell_numbers(body, entry_type), body)
+    document_type = StructType([*_STATUS, StructField(list_field, ArrayType(entry_type))])
+    answers = F.transform(
+        F.filter(_whole_document(regular, document_type), _is_found),
+        lambda document: F.struct(F.lit(outcomes.FOUND).alias("outcome"), document[list_field].alias("records")),
+    )
+    return F.get(answers, 0)
+
+
+def _whole_document(body: Column, document_type: StructType) -> Column:
+    """An array that holds the parsed body if that is exactly one object of the type, and else nothing.
+
+    Spark stops reading after the first JSON value. The body is therefore put in a frame whose last
+    field is reached only if no text trails the value.
+    """
+    frame_type = StructType().add("values", ArrayType(document_type)).add("complete", "boolean").add(_ERROR, "string")
+    frame = F.from_json(F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}')), frame_type, _STRICT_JSON)
+
+    def only_value(parsed: Column) -> Column:
+        whole = parsed[_ERROR].isNull() & parsed["complete"] & (F.array_size(parsed["values"]) == 1)
+        return F.when(whole, parsed["values"][0])
+
+    return F.array_compact(F.transform(F.array(frame), only_value))
+
+
+def _is_found(document: Column) -> Column:
+    return F.try_variant_get(document["status"], "$.statusCode", "string") == FOUND_CODE
+
+
+def _would_respell_numbers(body: Column, entry_type: StructType | MapType) -> Column:
+    """Whether reading the entries could change a number's text, as from 1.10 to 1.1."""
+    values = [entry_type.valueType] if isinstance(entry_type, MapType) else [field.dataType for field in entry_type]
+    return body.rlike(_VALUE_WITH_SEVERAL_SPELLINGS) if StringType() in values else F.lit(False)

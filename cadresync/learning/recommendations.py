@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadresync.functions.bits import WORD_BITS, has_bit, single_bit
 from cadresync.functions.dates import timestamp_literal
 from cadresync.functions.text import has_text
 from cadresync.operators.columns import stack
@@ -20,7 +21,6 @@ from cadresync.operators.numbering import number_rows
 from cadresync.workspace import Scratch, materialize
 
 _PASSES = 3
-_PAGE_SIZE = 16
 
 # Counts are weighed against this many imagined employees of average taste, so that a course or a
 # cohort of a handful of people is not taken at face value.
@@ -52,13 +52,13 @@ def shortlist(history: DataFrame, places: int) -> DataFrame:
         prior = F.col("takers") * (_PRIOR_EMPLOYEES / max(1, members.count()))
         lists = stack([lookup(taken.groupBy("cohort", "kursus").count(), courses, ["kursus"]), courses])
         lists = lists.withColumn("strength", F.coalesce("count", F.lit(0)) + prior)
-        lists = number_rows(lists, ["cohort", F.desc("strength"), "kursus"], "slot", keep=scratch.keep)
+        lists = _ranked(lists.withColumnRenamed("cohort", "list"), scratch)
 
-        lacking = _first_lacking(lists, stack([taken, taken.drop("cohort")]), places)
-        best = lacking.groupBy("nip", "kursus", "takers").agg(F.max("strength").alias("strength"))
-        sizes = lookup(members, members.groupBy("cohort").count(), ["cohort"])
+        lacking = _first_lacking(lists, taken, members, places)
+        best = lacking.groupBy("nip", "cohort", "kursus", "takers").agg(F.max("strength").alias("strength"))
+        sized = lookup(best, members.groupBy("cohort").count(), ["cohort"])
         score = F.col("strength") / (F.col("count") + _PRIOR_EMPLOYEES)
-        return materialize(lookup(best, sizes, ["nip"]).select("nip", "kursus", "takers", score.alias("score")))
+        return materialize(sized.select("nip", "kursus", "takers", score.alias("score")))
 
 
 def best_courses(candidates: DataFrame, by: str, places: int) -> DataFrame:
@@ -76,7 +76,7 @@ def hit_counts(recommended: DataFrame, baseline: DataFrame, later: DataFrame) ->
 
 
 def _find_cohorts(history: DataFrame, courses: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `nip` with its `cohort`.
+    """Each `nip` with its `cohort` and its number of `courses`.
 
     Every course starts as a cohort of its own. Employees join the cohort that their courses vote
     for, and courses then follow the largest group of their takers. A course that everybody takes
@@ -86,8 +86,9 @@ def _find_cohorts(history: DataFrame, courses: DataFrame, scratch: Scratch) -> D
     first_weight = (takers - 1) / F.pow(takers + _PRIOR_EMPLOYEES, 2)
     votes = courses.select("kursus", F.xxhash64("kursus").alias("cohort"), _as_vote(first_weight))
     for _ in range(_PASSES):
-        tallies = lookup(history, votes, ["kursus"]).groupBy("nip", "cohort").agg(F.sum("vote").alias("votes"))
-        members = scratch.keep(tallies.groupBy("nip").agg(_winner("votes")))
+        ballots = lookup(history, votes, ["kursus"]).groupBy("nip", "cohort")
+        tallies = ballots.agg(F.sum("vote").alias("votes"), F.count("*").alias("courses"))
+        members = scratch.keep(tallies.groupBy("nip").agg(_winner("votes"), F.sum("courses").alias("courses")))
         groups = lookup(history, members, ["nip"]).groupBy("kursus", "cohort").count()
         weight = (F.max("count") - 1) / (F.sum("count") + _PRIOR_EMPLOYEES)
         votes = groups.groupBy("kursus").agg(_winner("count"), _as_vote(weight))
@@ -103,22 +104,29 @@ def _winner(count: str) -> Column:
     return F.max(F.struct(count, "cohort"))["cohort"].alias("cohort")
 
 
-def _first_lacking(lists: DataFrame, taken: DataFrame, places: int) -> DataFrame:
-    """Entries of each employee's lists that they have not taken, including the first `places` such.
+def _ranked(lists: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each entry's `rank` in its `list`, from 0. One list holds all courses, so a window would not do."""
+    numbered = number_rows(lists, ["list", F.desc("strength"), "kursus"], "slot", keep=scratch.keep)
+    starts = numbered.groupBy("list").agg(F.min("slot").alias("start"))
+    ranked = lookup(numbered, starts, ["list"], nulls_match=["list"])
+    return scratch.keep(ranked.selectExpr("list", "slot - start AS rank", "kursus", "takers", "strength"))
 
-    Those lie within a list's first slots: one per course taken, and `places` more. That stretch
-    is searched in pages of fixed size, so a very long history spreads over many tasks.
+
+def _first_lacking(lists: DataFrame, taken: DataFrame, members: DataFrame, places: int) -> DataFrame:
+    """Entries of each employee's two lists that they have not taken, including the first `places` such.
+
+    Those lie within a list's first ranks: one per course taken, and `places` more. That stretch
+    is searched in pages of one word, a bit per rank, so a very long history spreads over many tasks.
     """
-    starts = lists.groupBy("cohort").agg(F.min("slot").alias("start"))
-    entries = lookup(lists.select("cohort", "kursus", "slot"), starts, ["cohort"], nulls_match=["cohort"])
-    slots = lookup(taken, entries, ["cohort", "kursus"], nulls_match=["cohort"])
-    page = F.expr(f"slot - (slot - start) % {_PAGE_SIZE} AS page")
-    used = slots.groupBy("nip", "cohort", "start", page).agg(F.collect_list("slot").alias("used"))
-
-    last_needed = F.col("start") + F.sum(F.size("used")) + (places - 1)
-    readers = used.groupBy("nip", "cohort", "start").agg(last_needed.alias("end"))
-    pages = readers.withColumn("page", F.explode(F.sequence("start", "end", F.lit(_PAGE_SIZE))))
-    free = F.array_except(F.sequence("page", F.col("page") + (_PAGE_SIZE - 1)), F.coalesce("used", F.array()))
-    searched = lookup(pages, used.drop("cohort"), ["nip", "start", "page"], "left")
-    found = searched.select("nip", "cohort", F.explode(F.slice(free, 1, places)).alias("slot"))
-    return lookup(found, lists, ["cohort", "slot"], nulls_match=["cohort"])
+    own_and_overall = F.explode(F.array("cohort", F.lit(None)))
+    rank, page, last_rank = F.col("rank"), F.col("page"), F.col("courses") + (places - 1)
+    entries = lookup(taken.withColumn("list", own_and_overall), lists, ["list", "kursus"], nulls_match=["list"])
+    marks = entries.where(rank <= last_rank).withColumns({"page": rank - rank % WORD_BITS, "used": single_bit(rank)})
+    blank_pages = members.withColumn("list", own_and_overall).select(
+        "*", F.explode(F.sequence(F.lit(0), last_rank, F.lit(WORD_BITS))).alias("page"), F.lit(0).alias("used")
+    )
+    pages = stack([marks, blank_pages]).groupBy("nip", "cohort", "list", "page").agg(F.bit_or("used").alias("used"))
+
+    searched = F.sequence(page, page + F.least(F.bit_count("used") + places, F.lit(WORD_BITS)) - 1)
+    free = pages.withColumn("rank", F.explode(searched)).where(~has_bit(F.col("used"), rank))
+    return lookup(free, lists, ["list", "rank"], nulls_match=["list"])

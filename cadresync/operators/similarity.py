@@ -11,10 +11,12 @@ from cadresync.functions.text import character_grams
 from cadresync.operators.columns import spread, with_column_once
 from cadresync.operators.graphs import star_links
 from cadresync.operators.joins import lookup
-from cadresync.workspace import materialize
+from cadresync.workspace import Scratch, materialize
 
 GRAM_SIZE = 3
 
+_BLOCK_PLACES = 8
+
 # How often one band should bring a pair at the threshold together. A lower chance means longer
 # bands, which let fewer dissimilar pairs through, and more of them to compute.
 _BAND_CHANCE = 0.1
@@ -26,17 +28,21 @@ _BANDS_PER_SWEEP = 4
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links (`a`, `b`) that connect every two values of `node` whose `text` is one edit apart.
 
-    An edit inserts, deletes or replaces one code point. Each text is filed under every pattern
-    that puts one wildcard over a character or into a gap. Two texts share a pattern exactly if
-    they are at most one edit apart, so no link is missed and no pair has to be compared. Patterns
-    travel as 128-bit hashes, which keeps the shuffle linear in the length of the texts.
+    An edit inserts, deletes or replaces one code point. Two texts are at most one edit apart
+    exactly if they fit the same pattern with one wildcard, which covers a character or stands in
+    a gap. So no link is missed and no pair has to be compared.
+
+    Few patterns are shared. To avoid making the others, whole blocks of places are masked first,
+    and only a block whose mask two texts share is then searched place by place.
     """
-    text, place = F.col("text"), F.col("place")
-    places = spread(texts, "node").withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-    without_character = F.when(place <= F.length(text), F.overlay(text, F.lit(""), place, 1))
-    patterns = places.withColumn("rest", F.explode(F.array(text, without_character))).dropna(subset="rest")
-    bucket = F.struct(*(F.xxhash64(F.lit(half), place, "rest").alias(half) for half in ("high", "low")))
-    return star_links(materialize(patterns.select(bucket.alias("bucket"), "node")))
+    sizes = F.explode(F.array(F.length("text"), F.length("text") + 1)).alias("size")
+    whole = spread(texts, "node").select("node", "text", sizes).where("size > 0")
+    blocks = _masks(whole.selectExpr("*", "1 AS first", "size AS last"), _BLOCK_PLACES)
+    with Scratch(texts.sparkSession) as scratch:
+        blocks = scratch.keep(blocks.select("node", "size", "first", "last", F.col("bucket.high").alias("bucket")))
+        shared = lookup(blocks, blocks.groupBy("bucket").count().where("count > 1"), ["bucket"], "semi")
+        patterns = _masks(lookup(shared, texts.select("node", "text"), ["node"]), 1)
+        return star_links(materialize(patterns.select("bucket", "node")))
 
 
 def similar_texts(
@@ -67,6 +73,19 @@ def similar_texts(
     return scored.where(F.col("similarity") >= threshold)
 
 
+def _masks(spans: DataFrame, width: int) -> DataFrame:
+    """Cut each span of places into pieces of `width`, each with a `bucket` for the text around it.
+
+    Places run from `first` to `last` in a pattern of `size` places. Buckets are 128-bit hashes,
+    which keeps the shuffle linear in the length of the texts.
+    """
+    pieces = spans.withColumn("first", F.explode(F.sequence("first", "last", F.lit(width))))
+    pieces = pieces.withColumn("last", F.least("last", F.col("first") + (width - 1)))
+    around = ("size", "first", F.expr("left(text, first - 1)"), F.expr("right(text, size - last)"))
+    halves = (F.xxhash64(F.lit(half), *around).alias(half) for half in ("high", "low"))
+    return pieces.withColumn("bucket", F.struct(*halves))
+
+
 def _gram_sets(texts: DataFrame, side: str) -> DataFrame:
     """Each distinct text with a compact id, the 64-bit hashes of its trigrams, and their number."""
     distinct = texts.select(F.col("text").alias(side)).where(F.length(side) >= GRAM_SIZE).distinct()

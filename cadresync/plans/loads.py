@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadresync.concurrency import concurrently
 from cadresync.operators.dedupe import first_occurrences, latest_per_key
 from cadresync.operators.rules import REASON, split_by_reason
 from cadresync.plans.employees import (
     BY_ARRIVAL,
-    current_employee_rows,
     check_changes,
+    current_employee_rows,
     require_readable_service_dates,
     screen_records,
 )
@@ -39,9 +40,12 @@ def load_employees(records: DataFrame, target: Target, run: Run, order: Sequence
     if run.strict:
         require_readable_service_dates(records)
     usable, unusable = screen_records(records)
-    run.quarantine(BAD_EMPLOYEE_RECORDS, unusable)
     rows = current_employee_rows(usable, target.read(AGENCIES), run.as_of, order)
-    target.upsert(EMPLOYEES, rows.drop(*ARRIVAL_COLUMNS))
+    concurrently(
+        run.spark,
+        lambda: run.quarantine(BAD_EMPLOYEE_RECORDS, unusable),
+        lambda: target.upsert(EMPLOYEES, rows.drop(*ARRIVAL_COLUMNS)),
+    )
 
 
 def load_training(records: DataFrame, target: Target, run: Run, *, refresh_sessions: bool = True) -> None:

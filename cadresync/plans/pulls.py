@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadresync.functions.bits import WORD_BITS, has_bit, single_bit
 from cadresync.functions.dates import timestamp_literal
 
 
@@ -24,3 +26,18 @@ def records_of_pull(feed: DataFrame, day: date) -> DataFrame:
     """One pull's records, selected by a time range that the Parquet reader can skip by."""
     start, end = (timestamp_literal(datetime.combine(day, clock)) for clock in (time.min, time.max))
     return feed.where(F.col("pulled_at").between(start, end))
+
+
+def pulls_of_group(days: Sequence[date]) -> Column:
+    """Aggregate records to the sorted array of the pulls that they belong to, out of all `days`.
+
+    The set is gathered as one bit per pull. `collect_set` would give the same, but makes Spark
+    sort all records instead of hashing them.
+    """
+    calendar = F.lit(list(days)).cast("array<date>")
+    words = []
+    for first in range(0, len(days), WORD_BITS):
+        place = F.array_position(F.slice(calendar, first + 1, WORD_BITS), pull_date())
+        words.append(F.bit_or(F.when(place > 0, single_bit(place - 1))))
+    bits = F.array(*words).cast("array<bigint>")
+    return F.filter(calendar, lambda _, place: has_bit(bits[(place / WORD_BITS).cast("int")], place))

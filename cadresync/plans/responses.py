@@ -7,12 +7,11 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import DataType, MapType, StringType, VariantType
 
 from cadresync.errors import DataQualityError
 from cadresync.functions import outcomes
 from cadresync.functions.dates import parse_timestamp
-from cadresync.functions.rest import json_entries, quote_numbers
 from cadresync.functions.text import blank_to_null
 from cadresync.operators.columns import missing_to_null, quoted, stack
 from cadresync.operators.rules import REASON
@@ -63,13 +62,13 @@ def refresh_work_list(employee_records: DataFrame, endpoints: Mapping[str, Endpo
 
 def logged_records(responses: DataFrame, service: Service) -> DataFrame:
     """The records of every response that holds data, with `response_id` and their `record_pos` in it."""
-    return unnest_records(service.with_records(service.found(responses)), "record_pos", "response_id")
+    return unnest_records(service.with_records(responses), "record_pos", "response_id")
 
 
 def with_inferred_fields(service: RestService, responses: DataFrame) -> RestService:
     """The service with a record type of all fields in the responses, so that undeclared ones are read too."""
-    records = service.found(responses).select(F.explode(_entries_as_maps(service)).alias("record"))
-    return replace(service, record=record_type(*_field_names(records)))
+    names = _field_names(_records_as_maps(responses, service, StringType()))
+    return replace(service, record=record_type(*names))
 
 
 def archive_training(responses: DataFrame, folder: str) -> DataFrame:
@@ -86,8 +85,7 @@ def field_usage(responses: DataFrame, service: RestService) -> DataFrame:
     Each record also counts under the null name. That row holds the number of all records, which
     `absent` needs, so the bodies are read only once.
     """
-    entries = json_entries(F.col("body"), service.list_field, MapType(StringType(), VariantType()))
-    records = service.found(responses).select("response_id", F.explode(entries).alias("record"))
+    records = _records_as_maps(responses, service, VariantType())
     names = F.array_append(F.coalesce(F.array_distinct(F.map_keys("record")), F.array()), None)
     kind = F.schema_of_variant(F.col("record")[F.col("field")])
     cells = records.withColumn("field", F.explode(names)).select("response_id", "field", kind.alias("kind"))
@@ -112,8 +110,8 @@ def stack_employee_batches(responses: DataFrame) -> DataFrame:
     has its exact name in the metadata key `field`, since Spark cannot keep names apart that
     differ only in case.
     """
-    entries = F.posexplode(_entries_as_maps(EMPLOYEE_SERVICE)).alias("employee_pos", "record")
-    records = materialize(EMPLOYEE_SERVICE.found(responses).select("response_id", entries))
+    records = _records_as_maps(responses, EMPLOYEE_SERVICE, StringType())
+    records = materialize(records.withColumnRenamed("record_pos", "employee_pos"))
     sources = {name: name for name in _field_names(records) if name not in POSTING_FIELDS}
     if "nip" in sources:
         sources["kode"] = sources.pop("nip")
@@ -138,8 +136,10 @@ def batch_cells(stacked: DataFrame) -> DataFrame:
     return stacked.select("response_id", "employee_pos", F.inline(typed))
 
 
-def _entries_as_maps(service: RestService) -> Column:
-    return json_entries(quote_numbers(F.col("body")), service.list_field, MapType(StringType(), StringType()))
+def _records_as_maps(responses: DataFrame, service: RestService, value_type: DataType) -> DataFrame:
+    """Each logged `record` as a map of whatever fields it has, with `response_id` and `record_pos`."""
+    answered = replace(service, record=MapType(StringType(), value_type)).with_records(responses)
+    return answered.select("response_id", F.posexplode("records").alias("record_pos", "record"))
 
 
 def _field_names(records: DataFrame) -> list[str]:

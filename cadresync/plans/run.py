@@ -35,8 +35,8 @@ class Run:
         """Identifies this run's writes. A run that is started again in the same folder has the same."""
         return Mark(self.folder)
 
-    def landing(self, service: Service) -> Landing:
-        return Landing(self.spark, f"{self.folder}/landing/{service.name}", service)
+    def landing(self, service: Service, *, unpack: bool = True) -> Landing:
+        return Landing(self.spark, f"{self.folder}/landing/{service.name}", service, unpack=unpack)
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}")

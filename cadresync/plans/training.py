@@ -71,16 +71,15 @@ def session_rows(sessions: DataFrame, courses: DataFrame) -> DataFrame:
 
 def recover_dates(records: DataFrame, fallbacks: Sequence[str] = DAY_FIRST_LAYOUTS) -> DataFrame:
     """Add both dates, read under further layouts too, the length, and whether one was `recovered`."""
-    raw_fields = {"tanggal_mulai": "mulai", "tanggal_selesai": "selesai"}
-    readings = {}
-    for raw in raw_fields.values():
-        readings[f"_iso_{raw}"] = parse_timestamp(F.col(raw))
-        readings[f"_other_{raw}"] = parse_timestamp(F.col(raw), fallbacks)
-    dates = {name: F.coalesce(f"_iso_{raw}", f"_other_{raw}") for name, raw in raw_fields.items()}
-    recovered = " OR ".join(f"_iso_{raw} IS NULL AND _other_{raw} IS NOT NULL" for raw in raw_fields.values())
+    raw = {"tanggal_mulai": F.col("mulai"), "tanggal_selesai": F.col("selesai")}
+    usual = {name: parse_timestamp(text) for name, text in raw.items()}
+    second_tries = {
+        f"_second_{name}": F.when(F.isnull(name), parse_timestamp(text, fallbacks)) for name, text in raw.items()
+    }
     return (
-        records.withColumns(readings)
-        .withColumns(dates)
-        .withColumns({"lama_pelatihan": session_days(), "recovered": F.expr(recovered)})
-        .drop(*readings)
+        records.withColumns(usual)
+        .withColumns(second_tries)
+        .withColumns({name: F.coalesce(name, second) for name, second in zip(usual, second_tries)})
+        .withColumns({"lama_pelatihan": session_days(), "recovered": F.coalesce(*second_tries).isNotNull()})
+        .drop(*second_tries)
     )

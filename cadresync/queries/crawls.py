@@ -39,7 +39,7 @@ def crawl_training(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 def fetch_training_retries(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How the request for each recorded training history ends under the retry policy."""
     client = RecordedClient(Dataset(spark, data_dir))
-    landing = options.run(spark).landing(TRAINING_SERVICE)
+    landing = options.run(spark).landing(TRAINING_SERVICE, unpack=False)
     landing.fetch(client.keys(TRAINING_SERVICE), client)
     log = landing.read().replace(outcomes.NO_BODY, outcomes.MALFORMED, "outcome")
     return log.selectExpr(
@@ -55,7 +55,7 @@ def resume_training_fetch(
 ) -> DataFrame:
     """Stop the training fetch at a given time, resume it, and show which run landed each answer."""
     data = Dataset(spark, data_dir)
-    landing = options.run(spark).landing(TRAINING_SERVICE)
+    landing = options.run(spark).landing(TRAINING_SERVICE, unpack=False)
     keys = RecordedClient(data).keys(TRAINING_SERVICE)
     landing.fetch(keys, RecordedClient(data, stop_at))
     landing.fetch(keys, RecordedClient(data))

@@ -83,8 +83,8 @@ def project_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged training response with its outcome and its number of records."""
-    classified = TRAINING_SERVICE.with_outcome(Dataset(spark, data_dir).read(TRAINING_RESPONSES))
-    return TRAINING_SERVICE.with_records(classified).select("response_id", "http_status", "outcome", "record_count")
+    counted = TRAINING_SERVICE.with_record_count(Dataset(spark, data_dir).read(TRAINING_RESPONSES))
+    return counted.select("response_id", "http_status", "outcome", "record_count")
 
 
 def filter_envelope_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from cadresync.plans.training import course_ids
 from cadresync.queries.options import DEFAULTS, Options, copy_of
 from cadresync.schemas import (
     AGENCIES,
+    ATTENDANCE_FIELDS,
     COURSES,
     EMPLOYEE_FEED,
     EMPLOYEES,
@@ -26,6 +27,10 @@ from cadresync.sources.services import TRAINING_SERVICE
 from cadresync.streaming import loads, views
 from cadresync.streaming.inbox import Replay
 
+# The columns that say when whose record came, and also which office listed them.
+_ARRIVAL = ("seq", "pulled_at", "nip")
+_LISTING = (*_ARRIVAL, "kode_kantor")
+
 
 def stream_upsert_employees(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Keep the employee table current from a stream in which records may come late."""
@@ -51,7 +56,7 @@ def stream_clean_training(spark: SparkSession, data_dir: str, options: Options =
     """Pass on each distinct cleaned training record of the stream exactly once."""
     _, run, replay = _prepare(spark, data_dir, options)
     view = views.CleanTraining(spark, f"{run.folder}/clean_training")
-    replay.run(view.job(replay.stream(TRAINING_FEED)))
+    replay.run(view.job(replay.stream(TRAINING_FEED, *ATTENDANCE_FIELDS)))
     return view.read()
 
 
@@ -59,7 +64,7 @@ def stream_participants(spark: SparkSession, data_dir: str, options: Options = D
     """Keep a running headcount per stored session from the stream of training records."""
     data, run, replay = _prepare(spark, data_dir, options)
     view = views.SessionHeadcounts(spark, f"{run.folder}/session_headcounts")
-    replay.run(view.job(replay.stream(TRAINING_FEED), Directory.read(data)))
+    replay.run(view.job(replay.stream(TRAINING_FEED, "pulled_at", *ATTENDANCE_FIELDS), Directory.read(data)))
     return view.read()
 
 
@@ -75,7 +80,7 @@ def stream_employee_transfers(spark: SparkSession, data_dir: str, options: Optio
     """Keep a report of moves between offices, corrected whenever an older pull arrives late."""
     _, run, replay = _prepare(spark, data_dir, options)
     view = views.Transfers(spark, f"{run.folder}/transfers")
-    replay.run(view.job(replay.stream(EMPLOYEE_FEED)))
+    replay.run(view.job(replay.stream(EMPLOYEE_FEED, *_LISTING)))
     return view.read()
 
 
@@ -83,7 +88,7 @@ def stream_match_feeds(spark: SparkSession, data_dir: str, options: Options = DE
     """Tie each streamed training record to the streamed office listings that led to it."""
     _, run, replay = _prepare(spark, data_dir, options)
     view = views.FeedMatches(spark, f"{run.folder}/feed_matches")
-    replay.run(view.job(replay.stream(TRAINING_FEED), replay.stream(EMPLOYEE_FEED)))
+    replay.run(view.job(replay.stream(TRAINING_FEED, *_ARRIVAL), replay.stream(EMPLOYEE_FEED, *_LISTING)))
     return view.read()
 
 

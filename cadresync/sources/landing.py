@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadresync.functions import outcomes
@@ -20,11 +20,13 @@ class Landing:
     """One service's responses in `folder`: the raw `body`, its `outcome` and its parsed `records`.
 
     A request is `settled` once asking again would not help. Each call of `fetch` is a numbered
-    `run` that requests only the keys that are not settled yet.
+    `run` that requests only the keys that are not settled yet. A fetch that feeds no load can turn
+    `unpack` off, so that the records are only counted and stay in the body.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, service: Service) -> None:
+    def __init__(self, spark: SparkSession, folder: str, service: Service, *, unpack: bool = True) -> None:
         self.service = service
+        self._parse = service.with_records if unpack else service.with_record_count
         self._table = VersionedTable(spark, folder)
 
     def fetch(self, requests: DataFrame, client: Client, *, commit_every: int | None = None) -> None:
@@ -42,8 +44,10 @@ class Landing:
             pending = scratch.keep(pending)
             portions = max(1, math.ceil(pending.count() / commit_every))
             portion = F.pmod(F.xxhash64(*self.service.key), F.lit(portions))
+            dealt = scratch.keep(pending.withColumn("portion", portion), split_by=["portion"])
             for number in range(portions):
-                self._land(client.fetch(self.service, pending.where(portion == number)), run)
+                asked = dealt.where(F.col("portion") == number).drop("portion")
+                self._land(client.fetch(self.service, asked), run)
 
     def pending(self, requests: DataFrame) -> DataFrame:
         """The requests without a settled response."""
@@ -61,11 +65,17 @@ class Landing:
 
     def _land(self, responses: DataFrame, run: int) -> None:
         transient = is_transient(F.col("http_status"))
-        classified = self.service.with_outcome(responses)
+        classified = self._parse(responses)
         if self.service.retries:
-            gave_up = F.when(transient & (F.col("attempts") > 0), outcomes.EXHAUSTED)
-            classified = classified.withColumn("outcome", F.coalesce(gave_up, "outcome"))
+            classified = _as_exhausted(classified, transient & (F.col("attempts") > 0))
         settled = ~transient | (F.col("outcome") == outcomes.FOUND)
-        rows = self.service.with_records(classified).withColumns({"settled": settled, "run": F.lit(run)})
+        rows = classified.withColumns({"settled": settled, "run": F.lit(run)})
         draft = self._table.stage(rows, self._table.latest(), append=True, mark=Mark(_WRITER, run))
         self._table.publish(draft)
+
+
+def _as_exhausted(classified: DataFrame, gave_up: Column) -> DataFrame:
+    """A request whose last try still called for a retry has no answer, whatever that try's body holds."""
+    no_answer = {"outcome": outcomes.EXHAUSTED, "records": None, "record_count": 0}
+    replaced = no_answer.keys() & classified.columns
+    return classified.withColumns({name: F.when(gave_up, no_answer[name]).otherwise(F.col(name)) for name in replaced})

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from cadresync import schemas
 from cadresync.functions import outcomes
-from cadresync.functions.rest import json_entries, json_outcome, quote_numbers, request_url
+from cadresync.functions.rest import json_entries, json_outcome, regular_json_answer, request_url
 from cadresync.functions.soap import soap_outcome, soap_records, soap_request
 from cadresync.operators.columns import with_column_once
 
@@ -58,23 +58,38 @@ class Service(ABC):
     def records(self, body: Column) -> Column:
         """The array of records in a body whose outcome is `found`."""
 
+    def answer(self, body: Column) -> Column:
+        """A struct of any body's `outcome` and its `records`, which are null unless it is `found`."""
+
+        def with_records(outcome: Column) -> Column:
+            records = F.when(outcome == outcomes.FOUND, self.records(body))
+            return F.struct(outcome.alias("outcome"), records.alias("records"))
+
+        # Passing the outcome through `transform` computes it once for both of its uses.
+        return F.transform(F.array(self.outcome(body)), with_records)[0]
+
     def with_outcome(self, responses: DataFrame) -> DataFrame:
         """Add each response's `outcome`."""
         return with_column_once(responses, "outcome", self.outcome(F.col("body")))
 
+    def with_records(self, responses: DataFrame) -> DataFrame:
+        """Add each response's `outcome`, its `records` and their `record_count`."""
+        answered = responses.select("*", F.inline(F.array(self.answer(F.col("body")))))
+        return answered.withColumn("record_count", F.coalesce(F.array_size("records"), F.lit(0)).cast("long"))
+
+    def with_record_count(self, responses: DataFrame) -> DataFrame:
+        """Add each response's `outcome` and `record_count`."""
+        return self.with_records(responses).drop("records")
+
     def found(self, responses: DataFrame) -> DataFrame:
         """The responses that hold data, whatever their HTTP status."""
         return self.with_outcome(responses).where(F.col("outcome") == outcomes.FOUND)
 
-    def with_records(self, classified: DataFrame) -> DataFrame:
-        """Add the array `records`, null unless the outcome is `found`, and its `record_count`."""
-        records = F.when(F.col("outcome") == outcomes.FOUND, self.records(F.col("body")))
-        count = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
-        return with_column_once(classified, "records", records).withColumn("record_count", count)
-
 
 @dataclass(frozen=True, kw_only=True)
 class SoapService(Service):
+    """A service whose key is the arguments of one SOAP `operation`."""
+
     operation: str
 
     def request(self, endpoint: Endpoint) -> Column:
@@ -93,6 +108,9 @@ class SoapService(Service):
 
 @dataclass(frozen=True, kw_only=True)
 class RestService(Service):
+    """A service with its records in the JSON list `list_field`. A map as `record` reads all their fields."""
+
+    record: StructType | MapType
     list_field: str
 
     def request(self, endpoint: Endpoint) -> Column:
@@ -106,7 +124,14 @@ class RestService(Service):
         return json_outcome(body)
 
     def records(self, body: Column) -> Column:
-        return json_entries(quote_numbers(body), self.list_field, self.record)
+        return json_entries(body, self.list_field, self.record)
+
+    def answer(self, body: Column) -> Column:
+        return F.coalesce(regular_json_answer(body, self.list_field, self.record), super().answer(body))
+
+    def with_record_count(self, responses: DataFrame) -> DataFrame:
+        # The parser skips the text of entries that have no fields to fill.
+        return replace(self, record=StructType()).with_records(responses).drop("records")
 
 
 # The services' operation and list names, and their retry budgets.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,17 +76,17 @@ class VersionedTable:
             raise CadresyncError(f"no table has been published in {self.folder}")
         return self.spark.createDataFrame([], self._initial_schema).limit(0)
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Publish `rows` as the whole table."""
-        base = self.latest()
-        if not base.includes(mark):
-            self.publish(self.stage(rows, base, mark=mark))
+    def read_added(self, version: Version) -> DataFrame:
+        """Only the rows that the version's latest write brought."""
+        return self.read(replace(version, folders=version.folders[-1:]))
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Publish `rows` in addition to the stored ones, whose files are left alone."""
-        base = self.latest()
-        if not base.includes(mark):
-            self.publish(self.stage(rows, base, append=True, mark=mark))
+    def replace(self, rows: DataFrame, mark: Mark | None = None) -> bool:
+        """Publish `rows` as the whole table. False if that is skipped because the table has the `mark`."""
+        return self._publish_once(rows, mark, append=False)
+
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
+        """Like `replace`, but in addition to the stored rows, whose files are left alone."""
+        return self._publish_once(rows, mark, append=True)
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Start the table from existing Parquet files, which it reads until its first write and never changes."""
@@ -130,6 +130,13 @@ class VersionedTable:
         folders = (_OWN + name for name in Location(self.spark, self._resolve(_OWN)).children())
         return [self._resolve(folder) for folder in folders if folder not in used]
 
+    def _publish_once(self, rows: DataFrame, mark: Mark | None, *, append: bool) -> bool:
+        base = self.latest()
+        if base.includes(mark):
+            return False
+        self.publish(self.stage(rows, base, append=append, mark=mark))
+        return True
+
     def _write(self, rows: DataFrame) -> str:
         folder = f"{_OWN}{uuid.uuid4().hex}"
         rows.write.parquet(self._resolve(folder))

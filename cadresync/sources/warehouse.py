@@ -64,7 +64,7 @@ class Warehouse:
         version = version or versions.latest()
         if ACTION not in version.schema.names:
             return versions.read(version).withColumn(ACTION, F.lit(KEEP))
-        written = versions.read(replace(version, folders=version.folders[-1:]))
+        written = versions.read_added(version)
         if len(version.folders) == 1:
             return written
         older = versions.read(replace(version, folders=version.folders[:-1]))

@@ -30,16 +30,17 @@ class Replay:
         self._deliveries = deliveries
         self._tables: list[Table] = []
 
-    def stream(self, table: Table) -> DataFrame:
-        """Prepare the table's deliveries and return the stream that they will arrive on."""
+    def stream(self, table: Table, *columns: str) -> DataFrame:
+        """Prepare the deliveries of the table, or of some `columns` of it, and return their stream."""
+        columns = columns or table.schema.names
         inbox = Location(self._dataset.spark, self._inbox(table))
         if not inbox.exists():
             delivery = F.pmod(F.xxhash64(table.schema.names[0]), F.lit(self._deliveries))
-            dealt = self._dataset.read(table).withColumn("delivery", delivery)
+            dealt = self._dataset.read(table).select(*columns, delivery.alias("delivery"))
             dealt.write.partitionBy("delivery").parquet(self._waiting(table))
             inbox.make_folder()
         self._tables.append(table)
-        return read_inbox(self._dataset.spark, self._inbox(table), table)
+        return read_inbox(self._dataset.spark, self._inbox(table), table).select(*columns)
 
     def run(self, job: StreamJob) -> None:
         """Hand over all deliveries of all prepared tables to `job`."""

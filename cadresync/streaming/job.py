@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadresync.files import Location
 from cadresync.sources.versioned import Mark
-from cadresync.workspace import Scratch
 
 # State is never expired, so it is kept on disk and not on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -30,15 +29,13 @@ class StreamJob:
     """A stream of `rows` and what to do with each batch.
 
     `apply` gets the batch and a mark for its writes. A batch that is replayed after a crash has
-    the same mark, so tables that already hold it skip it. The batch is computed once and written
-    before `apply` sees it; turn `write_batch` off if it is only a scan and cheap to repeat.
-    `settings` are session settings that hold for this stream alone.
+    the same mark, so tables that already hold it skip it. `settings` are session settings that hold
+    for this stream alone.
     """
 
     rows: DataFrame
     apply: Callable[[DataFrame, Mark], None]
     output_mode: str = "append"
-    write_batch: bool = True
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
@@ -47,8 +44,7 @@ class StreamJob:
         writer = _writer_name(spark, checkpoint)
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with Scratch(spark) as scratch:
-                self.apply(scratch.keep(batch) if self.write_batch else batch, Mark(writer, number))
+            self.apply(batch, Mark(writer, number))
 
         stream = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         if trigger:
@@ -62,6 +58,20 @@ class StreamJob:
         self.start(checkpoint, availableNow=True).awaitTermination()
 
 
+def stateful_write(write: Callable[[DataFrame, Mark], bool]) -> Callable[[DataFrame, Mark], None]:
+    """A table's `append` or `replace` as the `apply` of a stream that keeps state.
+
+    Spark saves the state while it computes a batch, so a replayed batch that the table skips is
+    computed all the same.
+    """
+
+    def apply(batch: DataFrame, mark: Mark) -> None:
+        if not write(batch, mark):
+            batch.write.format("noop").mode("append").save()
+
+    return apply
+
+
 def sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """In update mode, each batch's distinct keys, with `is_new` if no earlier batch had the key.
 

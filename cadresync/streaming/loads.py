@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
+from cadresync.concurrency import concurrently
 from cadresync.functions import outcomes
 from cadresync.plans.employees import BY_PULL_TIME, current_employee_rows, screen_records
 from cadresync.plans.loads import BAD_EMPLOYEE_RECORDS, load_training
@@ -16,6 +17,7 @@ from cadresync.sources.services import TRAINING_SERVICE, unnest_records
 from cadresync.sources.versioned import Mark
 from cadresync.sources.warehouse import Warehouse
 from cadresync.streaming.job import StreamJob
+from cadresync.workspace import Scratch
 
 # The columns in which an employee row remembers which record it came from.
 _SOURCE_COLUMNS = (StructField("source_pulled_at", TimestampNTZType()), StructField("source_seq", LongType()))
@@ -28,21 +30,30 @@ def employee_upsert(records: DataFrame, warehouse: Warehouse, run: Run) -> Strea
 
     def apply(batch: DataFrame, mark: Mark) -> None:
         usable, unusable = screen_records(batch)
-        run.quarantine_table(BAD_EMPLOYEE_RECORDS).append(unusable, mark)
         rows = current_employee_rows(usable, warehouse.read(AGENCIES), run.as_of, BY_PULL_TIME)
         rows = rows.withColumnsRenamed(dict(zip(BY_PULL_TIME, source)))
-        warehouse.once(mark).merge(EMPLOYEES, updates=rows, inserts=rows, newer_by=source)
+        concurrently(
+            run.spark,
+            lambda: run.quarantine_table(BAD_EMPLOYEE_RECORDS).append(unusable, mark),
+            lambda: warehouse.once(mark).merge(EMPLOYEES, updates=rows, inserts=rows, newer_by=source),
+        )
 
-    return StreamJob(records, apply, write_batch=False)
+    return StreamJob(records, apply)
 
 
 def training_insert(responses: DataFrame, warehouse: Warehouse, run: Run) -> StreamJob:
     """Insert the new courses and sessions in a stream of raw training responses."""
-    parsed = TRAINING_SERVICE.with_records(TRAINING_SERVICE.with_outcome(responses))
+    parsed = TRAINING_SERVICE.with_records(responses)
     unread_body = F.when(F.col("outcome") != outcomes.FOUND, F.col("body"))
 
     def apply(batch: DataFrame, mark: Mark) -> None:
-        run.quarantine_table("responses").append(failed_responses(batch, TRAINING_SERVICE), mark)
-        load_training(unnest_records(batch, "record_pos"), warehouse.once(mark), run, refresh_sessions=False)
+        with Scratch(run.spark) as scratch:
+            batch = scratch.keep(batch)
+            records = unnest_records(batch, "record_pos")
+            concurrently(
+                run.spark,
+                lambda: run.quarantine_table("responses").append(failed_responses(batch, TRAINING_SERVICE), mark),
+                lambda: load_training(records, warehouse.once(mark), run, refresh_sessions=False),
+            )
 
     return StreamJob(parsed.withColumn("body", unread_body), apply)

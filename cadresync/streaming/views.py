@@ -24,7 +24,7 @@ from cadresync.plans.training import to_attendances
 from cadresync.schemas import ATTENDANCE_FIELDS, record_type
 from cadresync.sources.services import THROTTLED_STATUS, Service, is_transient
 from cadresync.sources.versioned import Mark, VersionedTable
-from cadresync.streaming.job import StreamJob, sightings
+from cadresync.streaming.job import StreamJob, sightings, stateful_write
 from cadresync.workspace import Scratch
 
 
@@ -37,7 +37,7 @@ class CleanTraining:
     def job(self, records: DataFrame) -> StreamJob:
         cleaned = missing_to_null(records.select(*ATTENDANCE_FIELDS))
         first_seen = sightings(cleaned, ATTENDANCE_FIELDS).where("is_new").drop("is_new")
-        return StreamJob(first_seen, self._records.append, "update")
+        return StreamJob(first_seen, stateful_write(self._records.append), "update")
 
     def read(self) -> DataFrame:
         return self._records.read()
@@ -56,7 +56,7 @@ class FetchHealth:
         """The report grows with time and not with traffic, so few tasks hold it and each batch publishes it whole."""
         status = F.col("http_status")
         counts = (
-            service.with_records(service.with_outcome(responses))
+            service.with_record_count(responses)
             .groupBy(F.window("fetched_at", window)["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("responses"),
@@ -67,7 +67,8 @@ class FetchHealth:
             )
         )
         report = counts.withColumn("failure_rate", F.col("retryable") / F.col("responses"))
-        return StreamJob(report, self._windows.replace, "complete", settings={"spark.sql.shuffle.partitions": "4"})
+        few_tasks = {"spark.sql.shuffle.partitions": "4"}
+        return StreamJob(report, stateful_write(self._windows.replace), "complete", few_tasks)
 
     def read(self) -> DataFrame:
         return self._windows.read()
@@ -89,7 +90,7 @@ class SessionHeadcounts:
         self._facts = VersionedTable(spark, f"{folder}/facts", self._FACTS)
 
     def job(self, records: DataFrame, directory: Directory) -> StreamJob:
-        return StreamJob(to_attendances(records, "pulled_at"), partial(self._apply, directory), write_batch=False)
+        return StreamJob(to_attendances(records, "pulled_at"), partial(self._apply, directory))
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -133,7 +134,7 @@ class Transfers:
     def job(self, records: DataFrame) -> StreamJob:
         placed = records.where(has_text(F.col("nip")) & has_text(F.col("kode_kantor")))
         offices = placed.select("nip", pull_date(), F.col("kode_kantor").alias("to_kantor"), "seq")
-        return StreamJob(offices, self._apply, write_batch=False)
+        return StreamJob(offices, self._apply)
 
     def read(self) -> DataFrame:
         return self._days.read().where("from_kantor <> to_kantor").drop("seq")
@@ -171,7 +172,7 @@ class FeedMatches:
                 employees.selectExpr("false AS is_training", "seq", "pulled_at", "nip", "kode_kantor"),
             ]
         )
-        return StreamJob(both, self._apply, write_batch=False)
+        return StreamJob(both, self._apply)
 
     def read(self) -> DataFrame:
         # Pairs are published before their arrivals, so reading in the opposite order never shows
@@ -181,15 +182,20 @@ class FeedMatches:
         return stack([pairs, absent_from(training, pairs, ["training_seq"])])
 
     def _apply(self, batch: DataFrame, mark: Mark) -> None:
+        before = self._arrivals.latest()
+        if before.includes(mark):
+            return
+        draft = self._arrivals.stage(batch, before, append=True, mark=mark)
+        batch = self._arrivals.read_added(draft)
         first, last = batch.agg(F.min("pulled_at"), F.max("pulled_at")).first()
         if first is None:
             return
         gap = F.lit(self._LONGEST_GAP)
         in_reach = F.col("pulled_at").between(timestamp_literal(first) - gap, timestamp_literal(last) + gap)
-        earlier = self._arrivals.read().where(in_reach)
+        earlier = self._arrivals.read(before).where(in_reach)
         completed = [self._match(batch, earlier.unionByName(batch)), self._match(earlier, batch)]
         self._pairs.append(stack(completed), mark)
-        self._arrivals.append(batch, mark)
+        self._arrivals.publish(draft)
 
     def _match(self, training_from: DataFrame, listings_from: DataFrame) -> DataFrame:
         """Join on employee and day, so that a record never meets the listings of other pulls."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +46,9 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` now, once, and return them as a table."""
-        return _write_and_read(self._spark, rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+    def keep(self, rows: DataFrame, *, split_by: Sequence[str] = ()) -> DataFrame:
+        """Compute `rows` now, once, and return them as a table. Filters on `split_by` read only their files."""
+        return _write_and_read(self._spark, rows, f"{self._folder.path}/{uuid.uuid4().hex}", split_by)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,6 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
+    gathered = rows.hint("rebalance", *split_by) if split_by else rows
+    gathered.write.partitionBy(*split_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
