@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from cadresync.functions.text import has_text
 from cadresync.operators.columns import missing_to_null, stack
+from cadresync.operators.dedupe import duplicate_rows
 from cadresync.operators.intervals import overlapping_pairs
 from cadresync.operators.joins import absent_from, lookup
 from cadresync.plans.employees import agency_codes
 from cadresync.plans.pulls import pull_date, pull_dates, records_of_pull
 from cadresync.plans.training import course_ids
-from cadresync.schemas import FOREIGN_KEYS, SESSION_DETAILS, SESSIONS, STORED_TABLES, ForeignKey, Table
+from cadresync.schemas import FOREIGN_KEYS, SESSION_DETAILS, SESSIONS, STORED_TABLES, ForeignKey
 from cadresync.sources.target import TableSource
 
 # The most zeros that a 64-bit id can end in.
@@ -35,20 +36,10 @@ def dangling_references(source: TableSource) -> DataFrame:
     return stack(map(dangling, FOREIGN_KEYS))
 
 
-def duplicate_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """Each row that shares its natural key: its `id`, the key's `first_id` and number of `copies`.
-
-    A row whose leading key column is null can never be looked up, so it is no duplicate.
-    """
-    groups = rows.groupBy(*table.key).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    shared = lookup(rows, groups.where("copies > 1"), table.key, nulls_match=table.key[1:])
-    return shared.select("id", "first_id", "copies")
-
-
 def duplicate_keys(source: TableSource) -> DataFrame:
     """`duplicate_rows` of every table that the loads look ids up in, by `table_name`."""
     return stack(
-        duplicate_rows(source.read(table), table).select(F.lit(table.name).alias("table_name"), "*")
+        duplicate_rows(source.read(table), table.key).select(F.lit(table.name).alias("table_name"), "*")
         for table in STORED_TABLES
         if table.has_id
     )

@@ -1,4 +1,4 @@
-"""One row per key.
+"""Repeated keys: finding them, and keeping one row of each.
 
 These are aggregates rather than windows, so each task reduces its own rows before the shuffle
 and a key with millions of rows costs no more than any other.
@@ -12,6 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.operators.columns import quoted
+from cadresync.operators.joins import lookup
+
+
+def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row that shares its key: its `id`, the key's `first_id` and its number of `copies`.
+
+    A row whose leading key column is null can never be looked up, so it is no duplicate. In the
+    other columns null equals null.
+    """
+    groups = rows.groupBy(*keys).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    return lookup(rows, groups.where("copies > 1"), keys, nulls_match=keys[1:]).select("id", "first_id", "copies")
 
 
 def first_occurrences(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keyed updates as a function of two tables."""
+"""Keyed updates and comparisons, as functions of two tables."""
 
 from __future__ import annotations
 
@@ -53,3 +53,22 @@ def changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     stored = target.select("id", *keys, F.struct(*columns).alias("_stored"))
     matched = lookup(stored, source, keys, nulls_match=keys)
     return matched.where(F.col("_stored") != F.struct(*columns)).select("id", *columns)
+
+
+def changed_cells(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Each value that differs between two states of a row: its `column_name`, `old_value` and `new_value`.
+
+    `key` is unique in both tables, and rows that only one of them has are left out. Values are given as text.
+    """
+    names = [name for name in after.columns if name != key and name in before.columns]
+    old, new = (
+        rows.select(key, F.struct(*map(quoted, names)).alias(side)) for side, rows in (("old", before), ("new", after))
+    )
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            *(F.col(side)[name].cast("string").alias(f"{side}_value") for side in ("old", "new")),
+        )
+        for name in names
+    )
+    return old.join(new, key).select(key, F.inline(F.array(*cells))).where("old_value IS DISTINCT FROM new_value")

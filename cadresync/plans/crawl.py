@@ -14,7 +14,9 @@ from cadresync.operators.joins import lookup
 from cadresync.operators.rules import REASON, require_none
 from cadresync.plans.responses import failed_responses
 from cadresync.plans.run import Run
+from cadresync.sources.landing import Landing
 from cadresync.sources.services import SERVICES, Client, Service, unnest_records
+from cadresync.workspace import materialize
 
 # What a record's place within its response is called on each level.
 PLACE_COLUMNS = {"offices": "office_pos", "employees": "employee_pos", "training": "record_pos"}
@@ -77,9 +79,7 @@ def crawl(
             .groupBy(*service.key)
             .agg(F.sum("paths").alias("paths"), F.max("position").alias("position"))
         )
-        landing = run.landing(service)
-        landing.fetch(requests, client, commit_every=commit_every)
-        responses[service.name] = landing.read()
+        responses[service.name] = _answer(requests, client, run.landing(service), commit_every)
         askers = _placed_records(responses[service.name])
 
     result = Crawl(units, services, responses)
@@ -97,6 +97,17 @@ def fetch_level(keys: DataFrame, client: Client, run: Run, service: Service) ->
     return unnest_records(landing.read(), "record_pos", *asked)
 
 
+def _answer(requests: DataFrame, client: Client, landing: Landing, commit_every: int | None) -> DataFrame:
+    """The landed response to each request, with the request's `paths` and `position`."""
+    if not landing.exists():
+        landing.fetch(requests, client, commit_every=commit_every)
+        return landing.read()
+    # A request that failed in an earlier run may now lead along new paths to a key that is landed.
+    requests = materialize(requests)
+    landing.fetch(requests, client, commit_every=commit_every)
+    return lookup(landing.read().drop("paths", "position"), requests, landing.service.key)
+
+
 def _placed_records(responses: DataFrame) -> DataFrame:
     records = unnest_records(responses, "_place", "paths", "position")
     return records.withColumn("position", F.array_append("position", F.col("_place").cast("long"))).drop("_place")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.concurrency import concurrently
+from cadresync.errors import CadresyncError
 from cadresync.operators.dedupe import first_occurrences, latest_per_key
+from cadresync.operators.merge import ACTION
 from cadresync.operators.rules import REASON, split_by_reason
 from cadresync.plans.employees import (
     BY_ARRIVAL,
@@ -20,7 +23,7 @@ from cadresync.plans.employees import (
 from cadresync.plans.participants import Directory, participant_rows
 from cadresync.plans.run import Run
 from cadresync.plans.training import NAMED_SESSION, course_rows, named_sessions, session_rows, to_attendances
-from cadresync.schemas import AGENCIES, COURSES, EMPLOYEES, PARTICIPANTS, PERSONAL_FIELDS, SESSIONS
+from cadresync.schemas import AGENCIES, COURSES, EMPLOYEE_FIELDS, EMPLOYEES, PARTICIPANTS, PERSONAL_FIELDS, SESSIONS
 from cadresync.sources.target import Target
 from cadresync.sources.warehouse import Warehouse
 from cadresync.workspace import Scratch
@@ -31,6 +34,20 @@ BAD_EMPLOYEE_RECORDS = "employee_records"
 # Columns that say how a record arrived. They order the records and are never stored.
 ARRIVAL_COLUMNS = ("seq", "pulled_at", "paths", "position")
 
+_NAMES_IN_USE = {*EMPLOYEE_FIELDS, *EMPLOYEES.schema.names, *ARRIVAL_COLUMNS, ACTION, REASON}
+
+
+def can_pass_through(field: str) -> bool:
+    """Whether an undeclared employee field can become a column: its name is plain and not in use."""
+    return bool(re.fullmatch("[a-z][a-z0-9_]*", field)) and field not in _NAMES_IN_USE
+
+
+def require_passing_fields(fields: Iterable[str]) -> None:
+    """Fail unless all the undeclared fields `can_pass_through`."""
+    refused = [field for field in fields if not can_pass_through(field)]
+    if refused:
+        raise CadresyncError(f"these names are in use or not plain lower-case names: {', '.join(refused)}")
+
 
 def load_employees(records: DataFrame, target: Target, run: Run, order: Sequence[str] = BY_ARRIVAL) -> None:
     """Upsert each employee's last usable record by the `order` columns, and quarantine the unusable.

@@ -1,13 +1,14 @@
-"""Repair of the duplicates that repeated inserts have left in the stored tables."""
+"""Repairs of the damage that older loads have left in the stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadresync.analytics.audits import duplicate_rows
 from cadresync.concurrency import concurrently
+from cadresync.operators.dedupe import duplicate_rows
 from cadresync.operators.joins import lookup, substitute
+from cadresync.operators.rules import REASON, split_by_reason
 from cadresync.plans.run import Run
 from cadresync.schemas import COURSES, EMPLOYEES, PARTICIPANTS, SESSIONS, Table
 from cadresync.sources.target import TableSource
@@ -24,7 +25,7 @@ def merge_duplicates(source: TableSource, repaired: Warehouse, run: Run) -> None
     """
 
     def merge(table: Table, rows: DataFrame) -> DataFrame:
-        removed = duplicate_rows(rows, table).where("id <> first_id")
+        removed = duplicate_rows(rows, table.key).where("id <> first_id")
         moves = run.save(f"merged_ids/{table.name}", removed.selectExpr("id AS removed_id", "first_id AS surviving_id"))
         repaired.versions(table).replace(lookup(rows, moves.selectExpr("removed_id AS id"), ["id"], "anti"))
         return moves
@@ -42,3 +43,17 @@ def merge_duplicates(source: TableSource, repaired: Warehouse, run: Run) -> None
         F.max("last_updated").alias("last_updated"), F.count("*").alias("merged_rows")
     )
     repaired.versions(PARTICIPANTS).replace(merged.select(*PARTICIPANTS.schema.names, "merged_rows"))
+
+
+def refile_sessions(suspects: DataFrame, warehouse: Warehouse, run: Run) -> None:
+    """Move each suspect session (`id`) to its course (`candidate_id`) if it has only one candidate.
+
+    Sessions keep their ids, so their participants follow. One with several candidates stays where
+    it is and is quarantined, for a person to decide.
+    """
+    verdicts = suspects.groupBy("id").agg(
+        F.min("candidate_id").alias("diklat_id"), F.when(F.count("*") > 1, "several_candidates").alias(REASON)
+    )
+    certain, doubtful = split_by_reason(run.save("refiled_sessions", verdicts))
+    run.quarantine("sessions", doubtful.drop("diklat_id"))
+    warehouse.merge(SESSIONS, updates=certain, keys=["id"])

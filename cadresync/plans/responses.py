@@ -15,7 +15,7 @@ from cadresync.functions.dates import parse_timestamp
 from cadresync.functions.text import blank_to_null
 from cadresync.operators.columns import missing_to_null, quoted, stack
 from cadresync.operators.rules import REASON
-from cadresync.schemas import POSTING_FIELDS, record_type
+from cadresync.schemas import POSTING_FIELDS
 from cadresync.sources.json_lines import append_new_lines, read_json_lines
 from cadresync.sources.services import (
     EMPLOYEE_SERVICE,
@@ -67,8 +67,7 @@ def logged_records(responses: DataFrame, service: Service) -> DataFrame:
 
 def with_inferred_fields(service: RestService, responses: DataFrame) -> RestService:
     """The service with a record type of all fields in the responses, so that undeclared ones are read too."""
-    names = _field_names(_records_as_maps(responses, service, StringType()))
-    return replace(service, record=record_type(*names))
+    return service.with_fields(*_field_names(_records_as_maps(responses, service, StringType())))
 
 
 def archive_training(responses: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import Flag, auto
 from functools import partial
 
@@ -9,14 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.concurrency import concurrently
-from cadresync.operators.columns import stack
+from cadresync.operators.columns import require_columns, stack
 from cadresync.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from cadresync.plans.crawl import Crawl, crawl
-from cadresync.plans.employees import require_readable_service_dates
-from cadresync.plans.loads import BAD_EMPLOYEE_RECORDS, load_employees, load_participants, load_training
+from cadresync.plans.employees import BY_ARRIVAL, require_readable_service_dates
+from cadresync.plans.loads import (
+    BAD_EMPLOYEE_RECORDS,
+    load_employees,
+    load_participants,
+    load_training,
+    require_passing_fields,
+)
 from cadresync.plans.run import Run
-from cadresync.schemas import COURSES, EMPLOYEES, PARTICIPANTS, SESSIONS
-from cadresync.sources.services import EMPLOYEE_SERVICE, SERVICES, TRAINING_SERVICE, Client
+from cadresync.schemas import COURSES, EMPLOYEE_FIELDS, EMPLOYEES, PARTICIPANTS, SESSIONS
+from cadresync.sources.services import EMPLOYEE_SERVICE, OFFICE_SERVICE, TRAINING_SERVICE, Client
 from cadresync.sources.target import Target
 from cadresync.sources.warehouse import Warehouse
 
@@ -29,6 +36,11 @@ class Scope(Flag):
     PARTICIPANTS = auto()
     ALL = EMPLOYEES | TRAINING | PARTICIPANTS
 
+    @property
+    def needs_training(self) -> bool:
+        """Whether any of the scope's tables is made from training records."""
+        return self != Scope.EMPLOYEES
+
 
 # The tables that each scope writes, and what its load can do to a row.
 _WRITES = (
@@ -46,27 +58,50 @@ def sync(
     run: Run,
     scope: Scope = Scope.ALL,
     *,
+    further_fields: Sequence[str] = (),
     commit_every: int | None = None,
 ) -> Crawl:
-    """Crawl from `units` as deep as `scope` needs, and load its tables in dependency order.
+    """Crawl from `units` as deep as `scope` needs, and `load` what the services answered.
 
-    Each table is stored before its dependants read it, so a new employee's attendance of a new
-    session of a new course is linked in the same run.
+    `further_fields` are employee fields beyond the declared ones. They are stored as they come, in
+    columns of the same names that the employee table must have.
     """
-    services = SERVICES[:2] if scope == Scope.EMPLOYEES else SERVICES
+    if further_fields:
+        require_passing_fields(further_fields)
+        require_columns(target.read(EMPLOYEES), further_fields, EMPLOYEES.name)
+    services = [OFFICE_SERVICE, EMPLOYEE_SERVICE.with_fields(*EMPLOYEE_FIELDS, *further_fields)]
+    if scope.needs_training:
+        services.append(TRAINING_SERVICE)
     crawled = crawl(units, client, run, services, commit_every=commit_every)
+    training = crawled.records(TRAINING_SERVICE) if scope.needs_training else None
+    load(crawled.records(EMPLOYEE_SERVICE), training, target, run, scope, order=["position"])
+    return crawled
+
+
+def load(
+    employees: DataFrame | None,
+    training: DataFrame | None,
+    target: Target,
+    run: Run,
+    scope: Scope = Scope.ALL,
+    *,
+    order: Sequence[str] = BY_ARRIVAL,
+) -> None:
+    """Load the tables of `scope` from raw records. Records that the scope does not need may be None.
+
+    Each table is stored before its dependants read it, so a new employee's attendance of a new
+    session of a new course is linked in the same run. An employee's last record by `order` wins.
+    """
     independent_loads = []
     if Scope.EMPLOYEES in scope:
-        employees = crawled.records(EMPLOYEE_SERVICE)
         if run.strict:
             require_readable_service_dates(employees)
-        independent_loads.append(partial(load_employees, employees, target, run, order=["position"]))
+        independent_loads.append(partial(load_employees, employees, target, run, order))
     if Scope.TRAINING in scope:
-        independent_loads.append(partial(load_training, crawled.records(TRAINING_SERVICE), target, run))
+        independent_loads.append(partial(load_training, training, target, run))
     concurrently(run.spark, *independent_loads)
     if Scope.PARTICIPANTS in scope:
-        load_participants(crawled.records(TRAINING_SERVICE), target, run)
-    return crawled
+        load_participants(training, target, run)
 
 
 def summarize(crawled: Crawl, target: Target, run: Run, scope: Scope = Scope.ALL) -> DataFrame:

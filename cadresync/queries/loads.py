@@ -8,17 +8,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadresync.analytics.reports import course_totals, rows_per_course_name
 from cadresync.errors import DataQualityError
 from cadresync.functions.dates import date_stamp
-from cadresync.operators.joins import lookup
-from cadresync.operators.merge import ACTION, UPDATE
+from cadresync.operators.merge import ACTION, UPDATE, changed_cells
 from cadresync.operators.rules import REASON
 from cadresync.plans import loads
 from cadresync.plans.backfill import backfill_employees, with_backfill_counts
 from cadresync.plans.employees import latest_records, stamp
 from cadresync.plans.participants import session_catalog
-from cadresync.plans.repair import merge_duplicates
-from cadresync.queries import transforms
+from cadresync.plans.repair import merge_duplicates, refile_sessions
+from cadresync.queries import audits, transforms
 from cadresync.queries.options import DEFAULTS, Options, copy_of
 from cadresync.schemas import (
     AGENCIES,
@@ -43,6 +43,15 @@ def backfill_employee_pulls(spark: SparkSession, data_dir: str, options: Options
     return with_backfill_counts(warehouse)
 
 
+def audit_employee_load(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Load the landed employee records, and list every stored value that the load overwrote."""
+    data, run = Dataset(spark, data_dir), options.run(spark)
+    warehouse = copy_of(data, run, AGENCIES, EMPLOYEES, PARTICIPANTS)
+    before = warehouse.read(EMPLOYEES)
+    loads.load_employees(data.read(EMPLOYEE_FEED), warehouse, run)
+    return changed_cells(before, warehouse.read(EMPLOYEES).drop("last_updated"), "id")
+
+
 def update_known_employees(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Refresh the personal fields of stored employees without inserting anyone."""
     data = Dataset(spark, data_dir)
@@ -107,19 +116,7 @@ def sync_training_restart(spark: SparkSession, data_dir: str, options: Options =
     with suppress(DataQualityError):
         loads.load_training_tables(feed, replace(warehouse, audit=_hold_back_sessions), run)
     loads.load_training_tables(feed, warehouse, run)
-
-    links = warehouse.read(PARTICIPANTS).groupBy(F.col("data_diklat_id").alias("id")).count()
-    per_course = (
-        lookup(warehouse.read(SESSIONS), links, ["id"], "left")
-        .groupBy(F.col("diklat_id").alias("id"))
-        .agg(F.count("*").alias("sessions"), F.sum("count").alias("links"))
-    )
-    per_name = warehouse.read(COURSES).dropna(subset="kursus").join(per_course, "id", "left").groupBy("kursus")
-    return per_name.agg(
-        F.count("*").alias("course_rows"),
-        F.sum("sessions").alias("session_rows"),
-        F.sum("links").alias("participant_rows"),
-    ).fillna(0)
+    return rows_per_course_name(*map(warehouse.read, (COURSES, SESSIONS, PARTICIPANTS)))
 
 
 def merge_duplicate_records(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -130,6 +127,14 @@ def merge_duplicate_records(spark: SparkSession, data_dir: str, options: Options
     return repaired.read(PARTICIPANTS)
 
 
+def repair_misfiled_sessions(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Move the sessions filed under a shortened course id back to their course, where that is certain."""
+    run = options.run(spark)
+    warehouse = copy_of(Dataset(spark, data_dir), run, SESSIONS)
+    refile_sessions(audits.find_misfiled_sessions(spark, data_dir), warehouse, run)
+    return warehouse.read_with_actions(SESSIONS)
+
+
 def sync_employees_database(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Upsert the employee records into an in-process database, and show its employee table."""
     data, run = Dataset(spark, data_dir), options.run(spark)
@@ -143,9 +148,7 @@ def sync_training_database(spark: SparkSession, data_dir: str, options: Options
     data, run = Dataset(spark, data_dir), options.run(spark)
     with private_database(spark, data, [COURSES, SESSIONS]) as database:
         loads.load_training(data.read(TRAINING_FEED), database, run)
-        totals = database.read(SESSIONS).groupBy(F.col("diklat_id").alias("id"))
-        totals = totals.agg(F.count("*").alias("sessions"), F.sum("lama_pelatihan").alias("total_days"))
-        return run.save("course_totals", database.read(COURSES).join(totals, "id", "left").fillna(0))
+        return run.save("course_totals", course_totals(database.read(COURSES), database.read(SESSIONS)))
 
 
 def read_session_catalog(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

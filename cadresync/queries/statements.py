@@ -1,14 +1,14 @@
 """What the queries return, stated independently in DuckDB SQL under their default options.
 
-`NAME.sql` states the query NAME over the input tables. It may use the relations in `shared/`, each
-of which is named after its file.
+`sql/NAME.sql`, beside the module that defines the query NAME, states it over the input tables. It
+may use the relations in `sql/shared/`, each of which is named after its file.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 # The statements that leave out id columns, because a database or the batches of a stream choose them.
 WITHOUT_IDS = ("stream_sync_training", "stream_upsert_employees", "sync_employees_database", "sync_training_database")
@@ -16,12 +16,12 @@ WITHOUT_IDS = ("stream_sync_training", "stream_upsert_employees", "sync_employee
 
 def statement_names() -> list[str]:
     """The queries that have a statement."""
-    return sorted(_texts(files(__name__)))
+    return sorted(_statements())
 
 
 def statement(name: str) -> str:
     """One self-contained SELECT for the query, with the shared relations that it uses in front."""
-    shared = _texts(files(__name__) / "shared")
+    shared = _sql_in("sql/shared")
     definitions: dict[str, str] = {}
 
     def define_relations_of(sql: str) -> None:
@@ -30,13 +30,18 @@ def statement(name: str) -> str:
                 define_relations_of(shared[relation])
                 definitions[relation] = f"{relation} AS MATERIALIZED (\n{shared[relation]})"
 
-    body = _texts(files(__name__))[name]
+    body = _statements()[name]
     define_relations_of(body)
     if not definitions:
         return body
     return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM (\n{body})"
 
 
-def _texts(folder: Traversable) -> dict[str, str]:
-    sql_files = (file for file in folder.iterdir() if file.name.endswith(".sql"))
+def _statements() -> dict[str, str]:
+    return _sql_in("sql") | _sql_in("steps/sql")
+
+
+@cache
+def _sql_in(folder: str) -> dict[str, str]:
+    sql_files = (file for file in files(__package__).joinpath(folder).iterdir() if file.name.endswith(".sql"))
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in sql_files}

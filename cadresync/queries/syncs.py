@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadresync.operators.joins import lookup
 from cadresync.operators.merge import ACTION, INSERT
+from cadresync.plans.loads import can_pass_through
 from cadresync.plans.participants import Directory
+from cadresync.plans.responses import with_inferred_fields
 from cadresync.plans.sync import Scope, summarize, sync
 from cadresync.queries.options import DEFAULTS, Options, copy_of
 from cadresync.schemas import (
     AGENCIES,
     COURSES,
+    EMPLOYEE_RESPONSES,
     EMPLOYEES,
     PARTICIPANTS,
     SESSION_DETAILS,
@@ -22,6 +26,7 @@ from cadresync.schemas import (
 )
 from cadresync.sources.dataset import Dataset
 from cadresync.sources.recorded import RecordedClient
+from cadresync.sources.services import EMPLOYEE_SERVICE
 
 
 def sync_employees(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -32,6 +37,17 @@ def sync_employees(spark: SparkSession, data_dir: str, options: Options = DEFAUL
     return warehouse.read_with_actions(EMPLOYEES)
 
 
+def sync_employees_all_fields(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """The employee job with a new column for each undeclared field that the service is seen to send."""
+    data, run = Dataset(spark, data_dir), options.run(spark)
+    sent = with_inferred_fields(EMPLOYEE_SERVICE, data.read(EMPLOYEE_RESPONSES)).record
+    further = StructType([field for field in sent if can_pass_through(field.name)])
+    warehouse = copy_of(data, run, AGENCIES, EMPLOYEES, PARTICIPANTS)
+    warehouse.add_columns(EMPLOYEES, further)
+    sync(data.read(UNITS), RecordedClient(data), warehouse, run, Scope.EMPLOYEES, further_fields=further.names)
+    return warehouse.read_with_actions(EMPLOYEES)
+
+
 def sync_training(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Crawl down to the training records, load courses and sessions, and show every session."""
     data, run = Dataset(spark, data_dir), options.run(spark)

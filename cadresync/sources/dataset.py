@@ -22,12 +22,15 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: Table) -> str:
+        """Where the table lies if it is plain Parquet."""
         return f"{self.folder}/{table.name}.parquet"
 
     def has_file(self, table: Table) -> bool:
+        """Whether the table is there as plain Parquet."""
         return Location(self.spark, self.path(table)).exists()
 
     def has(self, table: Table) -> bool:
+        """Whether the table is there in either form."""
         return self.has_file(table) or self._loaded(table).exists()
 
     def read(self, table: Table) -> DataFrame:
@@ -40,6 +43,7 @@ class Dataset:
         return require_columns(rows, table.schema.names, table.name)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
+        """`read` for several tables, whose schemas are fetched side by side."""
         return concurrently(self.spark, *(partial(self.read, table) for table in tables))
 
     def _loaded(self, table: Table) -> VersionedTable:

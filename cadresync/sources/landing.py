@@ -6,7 +6,9 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cadresync.errors import CadresyncError
 from cadresync.functions import outcomes
 from cadresync.operators.joins import absent_from
 from cadresync.sources.services import Client, Service, is_transient
@@ -26,6 +28,7 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: str, service: Service, *, unpack: bool = True) -> None:
         self.service = service
+        self._fields = service.record.names if unpack else []
         self._parse = service.with_records if unpack else service.with_record_count
         self._table = VersionedTable(spark, folder)
 
@@ -35,7 +38,10 @@ class Landing:
         With `commit_every`, responses are published in portions of about that many requests, so
         that a crash in a fetch of many hours loses one portion at most.
         """
-        run = self._last_run() + 1
+        landed = self._table.latest()
+        if landed.number and _unpacked_fields(landed.schema) != self._fields:
+            raise CadresyncError(f"{self._table.folder} holds records with other fields; use a new run folder")
+        run = landed.marks.get(_WRITER, 0) + 1
         pending = self.pending(requests)
         if commit_every is None:
             self._land(client.fetch(self.service, pending), run)
@@ -49,9 +55,13 @@ class Landing:
                 asked = dealt.where(F.col("portion") == number).drop("portion")
                 self._land(client.fetch(self.service, asked), run)
 
+    def exists(self) -> bool:
+        """Whether anything has been fetched into this folder."""
+        return self._table.exists()
+
     def pending(self, requests: DataFrame) -> DataFrame:
         """The requests without a settled response."""
-        if not self._table.exists():
+        if not self.exists():
             return requests
         return absent_from(requests, self._table.read().where("settled"), self.service.key)
 
@@ -60,9 +70,6 @@ class Landing:
         version = self._table.latest()
         return self._table.read(version).where(F.col("settled") | (F.col("run") == version.marks[_WRITER]))
 
-    def _last_run(self) -> int:
-        return self._table.latest().marks.get(_WRITER, 0)
-
     def _land(self, responses: DataFrame, run: int) -> None:
         transient = is_transient(F.col("http_status"))
         classified = self._parse(responses)
@@ -74,6 +81,10 @@ class Landing:
         self._table.publish(draft)
 
 
+def _unpacked_fields(landed: StructType) -> list[str]:
+    return landed["records"].dataType.elementType.names if "records" in landed.names else []
+
+
 def _as_exhausted(classified: DataFrame, gave_up: Column) -> DataFrame:
     """A request whose last try still called for a retry has no answer, whatever that try's body holds."""
     no_answer = {"outcome": outcomes.EXHAUSTED, "records": None, "record_count": 0}

@@ -113,6 +113,10 @@ class RestService(Service):
     record: StructType | MapType
     list_field: str
 
+    def with_fields(self, *names: str) -> RestService:
+        """This service, reading exactly the named text fields of its records."""
+        return replace(self, record=schemas.record_type(*names))
+
     def request(self, endpoint: Endpoint) -> Column:
         url = request_url(endpoint.url, {key: F.col(key) for key in self.key})
         return F.struct(url.alias("url"), F.lit(None).cast("string").alias("payload"))
@@ -131,7 +135,7 @@ class RestService(Service):
 
     def with_record_count(self, responses: DataFrame) -> DataFrame:
         # The parser skips the text of entries that have no fields to fill.
-        return replace(self, record=StructType()).with_records(responses).drop("records")
+        return self.with_fields().with_records(responses).drop("records")
 
 
 # The services' operation and list names, and their retry budgets.

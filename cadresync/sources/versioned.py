@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -57,9 +57,11 @@ class VersionedTable:
         self._initial_schema = schema
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return bool(self._version_files())
 
     def latest(self) -> Version:
+        """The version that readers see now."""
         names = self._version_files()
         return self._load(names[-1]) if names else Version()
 
@@ -92,10 +94,11 @@ class VersionedTable:
         """Start the table from existing Parquet files, which it reads until its first write and never changes."""
         self.publish(Version(1, (Location(self.spark, path).qualified(),), schema))
 
-    def compact(self) -> None:
-        """Rewrite the table into one folder, to be rid of many small appends."""
+    def compact(self, read: Callable[[Version], DataFrame] | None = None) -> None:
+        """Rewrite a table of many appends into one folder of full-sized files, with its rows as `read` gives them."""
         base = self.latest()
-        self.publish(self.stage(self.read(base), base))
+        if len(base.folders) > 1:
+            self.publish(self.stage((read or self.read)(base).hint("rebalance"), base))
 
     def stage(
         self, rows: DataFrame, base: Version, *, append: bool = False, mark: Mark | None = None

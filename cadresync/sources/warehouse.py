@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +50,16 @@ class Warehouse:
         return replace(self, mark=mark)
 
     def versions(self, table: Table) -> VersionedTable:
+        """The table with its history."""
         return VersionedTable(self.spark, f"{self.folder}/{table.name}", table.schema)
 
     def has(self, table: Table) -> bool:
+        """Whether the table has been seeded or written."""
         return self.versions(table).exists()
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it has never been written."""
-        return self.versions(table).read().drop(ACTION)
+    def read(self, table: Table, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest; none if the table has never been written."""
+        return self.versions(table).read(version).drop(ACTION)
 
     def read_with_actions(self, table: Table, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest, with the `action` that its load took."""
@@ -80,10 +83,16 @@ class Warehouse:
         if added:
             versions.publish(replace(base, number=base.number + 1, schema=StructType([*base.schema, *added])))
 
+    def compact(self, table: Table) -> None:
+        """Gather the files that many inserts have added into few."""
+        self.versions(table).compact(partial(self.read_with_actions, table))
+
     def upsert(self, table: Table, rows: DataFrame) -> None:
+        """As in `Target`."""
         self.merge(table, updates=rows, inserts=rows)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
+        """As in `Target`. Stored files are not rewritten."""
         self.merge(table, inserts=rows)
 
     def update(self, table: Table, rows: DataFrame) -> None:

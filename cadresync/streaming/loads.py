@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
@@ -23,14 +26,19 @@ from cadresync.workspace import Scratch
 _SOURCE_COLUMNS = (StructField("source_pulled_at", TimestampNTZType()), StructField("source_seq", LongType()))
 
 
-def employee_upsert(records: DataFrame, warehouse: Warehouse, run: Run) -> StreamJob:
-    """Merge a stream of landed employee records, so that a late one never replaces a newer one."""
+def employee_upsert(
+    records: DataFrame, warehouse: Warehouse, run: Run, clock: Callable[[], datetime] | None = None
+) -> StreamJob:
+    """Merge a stream of landed employee records, so that a late one never replaces a newer one.
+
+    A stream that runs for days should have a `clock`, which gives each batch its own run time.
+    """
     warehouse.add_columns(EMPLOYEES, _SOURCE_COLUMNS)
     source = [column.name for column in _SOURCE_COLUMNS]
 
     def apply(batch: DataFrame, mark: Mark) -> None:
         usable, unusable = screen_records(batch)
-        rows = current_employee_rows(usable, warehouse.read(AGENCIES), run.as_of, BY_PULL_TIME)
+        rows = current_employee_rows(usable, warehouse.read(AGENCIES), clock() if clock else run.as_of, BY_PULL_TIME)
         rows = rows.withColumnsRenamed(dict(zip(BY_PULL_TIME, source)))
         concurrently(
             run.spark,

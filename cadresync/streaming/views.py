@@ -183,19 +183,19 @@ class FeedMatches:
 
     def _apply(self, batch: DataFrame, mark: Mark) -> None:
         before = self._arrivals.latest()
-        if before.includes(mark):
-            return
-        draft = self._arrivals.stage(batch, before, append=True, mark=mark)
-        batch = self._arrivals.read_added(draft)
-        first, last = batch.agg(F.min("pulled_at"), F.max("pulled_at")).first()
+        if not before.includes(mark):
+            draft = self._arrivals.stage(batch, before, append=True, mark=mark)
+            self._add_pairs(self._arrivals.read_added(draft), self._arrivals.read(before), mark)
+            self._arrivals.publish(draft)
+
+    def _add_pairs(self, new: DataFrame, kept: DataFrame, mark: Mark) -> None:
+        """Match the new arrivals with each other, and with the kept ones that are near them in time."""
+        first, last = new.agg(F.min("pulled_at"), F.max("pulled_at")).first()
         if first is None:
             return
         gap = F.lit(self._LONGEST_GAP)
-        in_reach = F.col("pulled_at").between(timestamp_literal(first) - gap, timestamp_literal(last) + gap)
-        earlier = self._arrivals.read(before).where(in_reach)
-        completed = [self._match(batch, earlier.unionByName(batch)), self._match(earlier, batch)]
-        self._pairs.append(stack(completed), mark)
-        self._arrivals.publish(draft)
+        near = kept.where(F.col("pulled_at").between(timestamp_literal(first) - gap, timestamp_literal(last) + gap))
+        self._pairs.append(stack([self._match(new, near.unionByName(new)), self._match(near, new)]), mark)
 
     def _match(self, training_from: DataFrame, listings_from: DataFrame) -> DataFrame:
         """Join on employee and day, so that a record never meets the listings of other pulls."""

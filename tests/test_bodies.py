@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadresync.functions.rest import request_url
 from cadresync.functions.soap import soap_request
 from cadresync.sources.services import OFFICE_SERVICE, TRAINING_SERVICE
-from tests.support import evaluate, office_body, soap_answer, soap_envelope, training_body
+from tests.support import bag, evaluate, frame, office_body, soap_answer, soap_envelope, training_body
 
 GOOD_JSON = training_body({"nip": "1", "keterangan": 'a "}]}" b'})
 GOOD_XML = office_body("007")
@@ -24,6 +24,14 @@ def field_of_records(spark, service, field: str, bodies: list) -> list:
     return evaluate(spark, lambda body: service.records(body)[field], bodies)
 
 
+def assert_outcomes(spark, service, expected: dict[str, list]) -> None:
+    """All three ways to read a response must agree on how it ended."""
+    pairs = [(body, outcome) for outcome, bodies in expected.items() for body in bodies]
+    responses = frame(spark, [(body,) for body, _ in pairs], "body string")
+    for read in (service.with_outcome, service.with_records, service.with_record_count):
+        assert bag(read(responses).select("body", "outcome")) == bag(pairs)
+
+
 def test_json_outcomes(spark):
     expected = {
         "found": [GOOD_JSON, f" {GOOD_JSON}\n", training_body(code=1), '{"status":{"statusCode":"1"}}'],
@@ -44,19 +52,51 @@ def test_json_outcomes(spark):
             f"{GOOD_JSON} x",
             GOOD_JSON + "}",
             GOOD_JSON * 2,
+            f"{GOOD_JSON},{GOOD_JSON}",
+            f'{GOOD_JSON},"x":1',
+            f"{GOOD_JSON}]}}",
             "{'status':{'statusCode':1}}",
             '{"status":{"statusCode":1},"x":NaN}',
             '{"status":{"statusCode":1},"x":"line\nbreak"}',
         ],
         "no_body": [None, "", " \r\n"],
     }
-    for outcome, bodies in expected.items():
-        assert evaluate(spark, TRAINING_SERVICE.outcome, bodies) == [outcome] * len(bodies)
+    assert_outcomes(spark, TRAINING_SERVICE, expected)
 
 
 @pytest.mark.parametrize(("service", "body"), [(TRAINING_SERVICE, GOOD_JSON), (OFFICE_SERVICE, GOOD_XML)])
 def test_a_body_cut_anywhere_is_malformed(spark, service, body):
-    assert set(evaluate(spark, service.outcome, [body[:end] for end in range(1, len(body))])) == {"malformed"}
+    assert_outcomes(spark, service, {"malformed": [body[:end] for end in range(1, len(body))]})
+
+
+def test_a_body_that_lost_any_one_character_is_judged_as_a_json_parser_would(spark):
+    expected = {"found": [], "not_found": [], "malformed": []}
+    for body in {GOOD_JSON[:place] + GOOD_JSON[place + 1 :] for place in range(len(GOOD_JSON))}:
+        try:
+            found = json.loads(body).get("status", {}).get("statusCode") == "1"
+        except ValueError:
+            expected["malformed"].append(body)
+        else:
+            expected["found" if found else "not_found"].append(body)
+    assert all(expected.values())
+    assert_outcomes(spark, TRAINING_SERVICE, expected)
+
+
+def test_regular_and_irregular_lists_give_their_records_and_counts(spark):
+    lists = {
+        '[{"tahun":"a"},{"tahun":2019},null,{}]': ["a", "2019", None, None],
+        '[{"tahun":1.10},{"tahun" : -0}]': ["1.10", "-0"],
+        '[3,{"tahun":"b"},"",[{}]]': [None, "b", None, None],
+        "[]": [],
+        "null": None,
+        '""': None,
+        '{"tahun":"c"}': None,
+    }
+    bodies = [(training_body().replace("[]", text),) for text in lists] + [(training_body({}, code="0"),)]
+    responses, expected = frame(spark, bodies, "body string"), [*lists.values(), None]
+    assert [row[0] for row in TRAINING_SERVICE.with_records(responses).select("records.tahun").collect()] == expected
+    counts = [row.record_count for row in TRAINING_SERVICE.with_record_count(responses).collect()]
+    assert counts == [len(years or []) for years in expected]
 
 
 def test_numbers_are_read_as_written(spark):
@@ -93,8 +133,7 @@ def test_soap_outcomes(spark):
         "malformed": ["<html><Body/></html>", f"{GOOD_XML}x", GOOD_XML * 2, soap_answer("<a></b>"), office_body("&x;")],
         "no_body": [None, " "],
     }
-    for outcome, bodies in expected.items():
-        assert evaluate(spark, OFFICE_SERVICE.outcome, bodies) == [outcome] * len(bodies)
+    assert_outcomes(spark, OFFICE_SERVICE, expected)
 
 
 def test_soap_children_are_decoded_but_not_trimmed(spark):

@@ -5,9 +5,9 @@ import pytest
 
 from cadresync import cli
 from cadresync.queries.catalog import all_queries
-from cadresync.schemas import EMPLOYEE_FEED, EMPLOYEES
+from cadresync.schemas import EMPLOYEE_FEED, EMPLOYEES, PARTICIPANTS
 from cadresync.sources.warehouse import Warehouse
-from tests.support import bag, small_organisation, to_arrow
+from tests.support import bag, employee_body, small_organisation, to_arrow
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -28,6 +28,36 @@ def test_a_sync_prints_its_summary_and_queries_can_read_its_warehouse(dataset, t
     assert bag(result) == bag([("001", None), ("left", None), ("002", "Audit")])
 
 
+def test_a_sync_that_is_run_again_loads_the_answers_that_were_missing(spark, dataset, tmp_path):
+    tables = small_organisation()
+    answered = [{"kode_kantor": "7", "body": employee_body({"nip": "009", "pendidikan": "S1"})}]
+    options = ["--only", "employees", "--units", "01", "--further-fields", "pendidikan"]
+    folders = ["--warehouse", f"{tmp_path}/warehouse", "--run-folder", f"{tmp_path}/run"]
+    for responses in ([{"kode_kantor": "7", "http_status": 503}], answered):
+        data = dataset(**tables | {"unit_list": [], "employee_responses": responses})
+        assert cli.main(["sync", data.folder, *options, *folders]) == 0
+    stored = Warehouse(spark, f"{tmp_path}/warehouse").read(EMPLOYEES)
+    assert bag(stored.select("kode", "pendidikan")) == bag([("001", None), ("left", None), ("009", "S1")])
+
+
+def test_a_sync_needs_units_and_services_from_somewhere(tmp_path, capsys):
+    assert cli.main(["sync", "--warehouse", str(tmp_path), "--units", "01"]) == 1
+    assert "--endpoints" in capsys.readouterr().err
+
+
+def test_landed_feeds_are_backfilled_loaded_and_compacted(spark, dataset, tmp_path, capsys):
+    data = dataset(employee_feed=[{"nip": "1"}], training_feed=[{"nip": "1", "kursus": "Audit"}])
+    assert cli.main(["backfill", data.folder, "--warehouse", str(tmp_path)]) == 0
+    assert capsys.readouterr().out == "applied the pull of 2023-12-01\n"
+    assert cli.main(["load", data.folder, "--warehouse", str(tmp_path), "--as-of", "2030-01-01"]) == 0
+    assert cli.main(["compact", str(tmp_path)]) == 0
+    unused = capsys.readouterr().out.splitlines()
+    links = Warehouse(spark, str(tmp_path)).read_with_actions(PARTICIPANTS)
+    assert bag(links) == bag([(1, 1, "2030-01-01", "LULUS", None, "insert")])
+    [file] = links.inputFiles()
+    assert unused and not any(folder in file for folder in unused)
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(to_arrow(EMPLOYEE_FEED, [{"nip": "1"}]), tmp_path / "inbox" / "pull.parquet")

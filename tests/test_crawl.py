@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from cadresync.errors import DataQualityError
+from cadresync.errors import CadresyncError, DataQualityError
 from cadresync.plans import responses
 from cadresync.plans.crawl import crawl
 from cadresync.queries import crawls
@@ -87,6 +87,30 @@ def test_a_crashed_fetch_goes_on_without_asking_again_for_landed_answers(dataset
     assert sorted(row.nip for row in landing.read().collect()) == ["down", *answered]
 
 
+def test_a_resumed_crawl_places_landed_answers_by_the_paths_that_now_lead_to_them(dataset, run):
+    def crawl_with(last_unit_answer: dict, employee_responses: list[dict]):
+        data = dataset(
+            unit_list=[{"kode_unit": "01"}, {"kode_unit": "02"}],
+            office_responses=[{"kode_unit": "01", "body": office_body("7")}, {"kode_unit": "02", **last_unit_answer}],
+            employee_responses=employee_responses,
+        )
+        crawled = crawl(data.read(UNITS), RecordedClient(data), run, SERVICES[:2])
+        return bag(crawled.records(EMPLOYEE_SERVICE).select("nip", "paths", "position"))
+
+    staff = [{"kode_kantor": "7", "body": employee_body({"nip": "a"})}]
+    assert crawl_with({"http_status": 503}, staff) == bag([("a", 1, [1, 0, 0])])
+    assert crawl_with({"body": office_body("7")}, []) == bag([("a", 2, [2, 0, 0])])
+
+
+def test_a_fetch_cannot_be_resumed_with_other_fields(dataset, run):
+    client = RecordedClient(dataset(training_responses=training_tries(a=[200])))
+    keys = client.keys(TRAINING_SERVICE)
+    run.landing(TRAINING_SERVICE).fetch(keys, client)
+    run.landing(TRAINING_SERVICE).fetch(keys, client, commit_every=5)
+    with pytest.raises(CadresyncError, match="other fields"):
+        run.landing(TRAINING_SERVICE.with_fields("nip", "nilai")).fetch(keys, client)
+
+
 def test_where_the_stop_falls_changes_only_the_run(spark, dataset):
     data = dataset(training_responses=training_tries(a=[503, 200], b=[503]))
     for stop_at, run_of_a in ((datetime(2023, 12, 31), 2), (datetime(2023, 12, 31, 0, 0, 1), 1)):

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from cadresync.errors import DataQualityError
+from cadresync.errors import CadresyncError, DataQualityError
 from cadresync.plans import loads
 from cadresync.plans.backfill import backfill_employees, with_backfill_counts
 from cadresync.plans.repair import merge_duplicates
 from cadresync.plans.sync import sync
+from cadresync.queries.loads import repair_misfiled_sessions
+from cadresync.queries.options import Options
+from cadresync.queries.syncs import sync_employees, sync_employees_all_fields
 from cadresync.schemas import (
     COURSES,
     EMPLOYEE_FEED,
@@ -27,7 +31,7 @@ from cadresync.schemas import (
 from cadresync.sources.database import private_database
 from cadresync.sources.recorded import RecordedClient
 from cadresync.sources.warehouse import Warehouse
-from tests.support import bag, small_organisation
+from tests.support import bag, employee_body, small_organisation
 
 TRAINING_CASE = {
     "diklat": [{"id": 10, "kursus": "Audit"}],
@@ -139,6 +143,29 @@ def test_a_further_field_is_loaded_once_the_table_has_a_column_for_it(dataset, s
     assert bag(warehouse.read(EMPLOYEES).select("kode", "pendidikan")) == bag([("1", "S1"), ("2", None)])
 
 
+def test_a_sync_stores_the_undeclared_fields_that_can_be_columns(spark, dataset):
+    sent = employee_body({"nip": "001", "pendidikan": " ", "status": "own", "Nama": "x"}, {"nip": "002", "anak": 2})
+    data = dataset(**small_organisation() | {"employee_responses": [{"kode_kantor": "7", "body": sent}]})
+    table = sync_employees_all_fields(spark, data.folder)
+    assert table.columns == [*EMPLOYEES.schema.names, "anak", "pendidikan", "action"]
+    assert bag(table.select("kode", "status", "anak", "pendidikan")) == bag(
+        [("001", "ASN", None, None), ("002", "ASN", "2", None), ("left", None, None, None)]
+    )
+
+
+def test_further_fields_change_nothing_else(spark, data_dir):
+    plain = sync_employees(spark, data_dir)
+    assert bag(sync_employees_all_fields(spark, data_dir).select(plain.columns)) == bag(plain)
+
+
+@pytest.mark.parametrize(("field", "message"), [("status", "in use"), ("pendidikan", "pegawai lacks pendidikan")])
+def test_a_field_that_cannot_be_stored_fails_before_the_crawl(dataset, seeded, run, field, message):
+    data = dataset(**small_organisation())
+    with pytest.raises(CadresyncError, match=message):
+        sync(data.read(UNITS), RecordedClient(data), seeded(data), run, further_fields=[field])
+    assert not Path(run.folder).exists()
+
+
 def test_a_backfill_writes_a_version_per_pull_and_resumes_behind_the_last(dataset, seeded, run):
     october, november = datetime(2023, 10, 1, 23), datetime(2023, 11, 1)
     data = dataset(
@@ -192,3 +219,15 @@ def test_merging_courses_merges_their_sessions_too(spark, dataset, run):
     assert bag(links) == bag([(1, 1, 2), (9, None, 1)])
     for table in (EMPLOYEES, COURSES, SESSIONS):
         assert bag(run.table(f"merged_ids/{table.name}").read()) == bag([(2, 1)])
+
+
+def test_only_a_session_with_one_candidate_course_is_refiled(spark, dataset, run):
+    attended = [("Audit", "2020"), ("Audit", "2021"), ("Safety", "2021")]
+    data = dataset(
+        diklat=[{"id": 10, "kursus": "Audit"}, {"id": 100, "kursus": "Safety"}],
+        data_diklat=[{"diklat_id": 1, "tahun": year} for year in ("2020", "2021", "2022")],
+        training_feed=[{"kursus": name, "tahun": year} for name, year in attended],
+    )
+    repaired = repair_misfiled_sessions(spark, data.folder, Options(folder=run.folder))
+    assert bag(repaired.select("id", "diklat_id", "action")) == bag([(1, 10, "update"), (2, 1, "keep"), (3, 1, "keep")])
+    assert bag(run.quarantine_table("sessions").read()) == bag([(2, "several_candidates")])

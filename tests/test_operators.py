@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from datetime import date, timedelta
 from itertools import combinations, pairwise, product
+from string import ascii_letters
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,17 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     assert groups_of(nodes, links) == groups_of(nodes, all_pairs)
 
 
+def test_an_edit_is_found_at_every_place_of_a_text(spark):
+    rng = random.Random(6)
+    pairs = []
+    for size in (7, 8, 9, 16, 17):
+        for place, replacement in product(range(size), ("", "😀")):
+            text = "".join(rng.choices(ascii_letters, k=size))
+            pairs.append((text, text[:place] + replacement + text[place + 1 :]))
+    texts = frame(spark, enumerate(text for pair in pairs for text in pair), "node int, text string")
+    assert set(bag(one_edit_links(texts))) == {(2 * number, 2 * number + 1) for number in range(len(pairs))}
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similar_texts_are_exact_and_nearly_complete(spark, threshold):
     rng = random.Random(3)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import random
 import re
+from datetime import timedelta
 
 import pytest
 
 from cadresync.queries.catalog import all_queries
-from cadresync.queries.sql import WITHOUT_IDS, statement, statement_names
-from tests.support import bag, duckdb_over, physical_plan
+from cadresync.queries.statements import WITHOUT_IDS, statement, statement_names
+from tests.support import AS_OF, bag, duckdb_over, physical_plan
 
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|CollectLimit"
 
 
-@pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_sql(spark, data_dir, name):
+def assert_query_matches_its_sql(spark, data_dir: str, name: str) -> None:
     result = all_queries()[name](spark, data_dir)
     assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
     found = result.toArrow()
@@ -25,3 +26,19 @@ def test_query_matches_its_sql(spark, data_dir, name):
         found = found.select([column for column in found.column_names if column not in ("id", "diklat_id")])
     assert found.column_names == expected.column_names
     assert bag(found) == bag(expected)
+
+
+@pytest.mark.parametrize("name", statement_names())
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_query_matches_its_sql(spark, data_dir, name)
+
+
+def test_pulls_are_compared_over_years_of_daily_history(spark, dataset):
+    rng = random.Random(7)
+    records = [
+        {"nip": nip, "kursus": name, "pulled_at": AS_OF - timedelta(days_ago)}
+        for days_ago in range(800)
+        for nip, name, chance in [("1", "always", 1), ("1", "mostly", 0.9), ("2", "often", 0.5), ("2", "rarely", 0.05)]
+        if rng.random() < chance
+    ]
+    assert_query_matches_its_sql(spark, dataset(training_feed=records).folder, "training_pull_delta")

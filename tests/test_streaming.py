@@ -88,6 +88,16 @@ def test_a_late_record_never_overwrites_a_newer_one(spark, inboxes, run):
     assert bag(run.quarantine_table(BAD_EMPLOYEE_RECORDS).read().select("seq", "reason")) == bag([(13, "no_nip")])
 
 
+def test_with_a_clock_each_batch_is_stamped_with_its_own_day(spark, inboxes, run):
+    warehouse = Warehouse(spark, f"{run.folder}/warehouse")
+    job = loads.employee_upsert(inboxes.stream(EMPLOYEE_FEED), warehouse, run, clock=[DECEMBER, NOVEMBER].pop)
+    for nip in "ab":
+        inboxes.put(EMPLOYEE_FEED, {"nip": nip})
+        inboxes.run(job)
+    stamps = warehouse.read(EMPLOYEES).select("kode", "last_updated")
+    assert bag(stamps) == bag([("a", "2023-11-01"), ("b", "2023-12-01")])
+
+
 def test_streamed_courses_keep_their_ids(spark, inboxes, run):
     warehouse = Warehouse(spark, f"{run.folder}/warehouse")
     job = loads.training_insert(inboxes.stream(TRAINING_RESPONSES), warehouse, run)
