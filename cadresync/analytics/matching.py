@@ -51,10 +51,8 @@ def spelling_groups(feed: DataFrame) -> DataFrame:
 def persons(employees: DataFrame) -> DataFrame:
     """Each employee row with its `person_id`. Rows link by number, or by name and birth date together."""
     rows = missing_to_null(employees.selectExpr("id AS node", "kode", "nama", "tanggal_lahir"))
-    by_number = rows.dropna(subset="kode").selectExpr("node", "kode AS bucket")
-    name_and_birth = F.struct(lower_ascii(F.col("nama")), "tanggal_lahir")
-    by_name = rows.dropna(subset=["nama", "tanggal_lahir"]).select("node", name_and_birth.alias("bucket"))
-    linked = with_component(rows, stack([star_links(by_number), star_links(by_name)]))
+    rows = rows.withColumn("nama", lower_ascii(F.col("nama")))
+    linked = with_component(rows, stack(star_links(rows, keys) for keys in (["kode"], ["nama", "tanggal_lahir"])))
     people = linked.groupBy("component").agg(
         F.min("node").alias("person_id"),
         F.count("*").alias("person_rows"),

@@ -87,11 +87,10 @@ def _whole_document(body: Column, document_type: StructType) -> Column:
     frame_type = StructType().add("values", ArrayType(document_type)).add("complete", "boolean").add(_ERROR, "string")
     frame = F.from_json(F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}')), frame_type, _STRICT_JSON)
 
-    def only_value(parsed: Column) -> Column:
-        whole = parsed[_ERROR].isNull() & parsed["complete"] & (F.array_size(parsed["values"]) == 1)
-        return F.when(whole, parsed["values"][0])
+    def is_whole(parsed: Column) -> Column:
+        return parsed[_ERROR].isNull() & parsed["complete"] & (F.array_size(parsed["values"]) == 1)
 
-    return F.array_compact(F.transform(F.array(frame), only_value))
+    return F.array_compact(F.flatten(F.filter(F.array(frame), is_whole)["values"]))
 
 
 def _is_found(document: Column) -> Column:

@@ -28,11 +28,11 @@ _PRIOR_EMPLOYEES = 20
 
 
 def split_history(attendances: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The distinct (`nip`, `kursus`) that started before `cutoff`, and those that started since."""
+    """The distinct (`nip`, `kursus`) that were first started before `cutoff`, and those first started since."""
     named = attendances.where(F.col("nip").isNotNull() & has_text(F.col("kursus")))
-    before = F.col("tanggal_mulai") < timestamp_literal(cutoff)
-    history, later = (named.where(period).select("nip", "kursus").distinct() for period in (before, ~before))
-    return history, later
+    is_early = F.min("tanggal_mulai") < timestamp_literal(cutoff)
+    taken = materialize(named.groupBy("nip", "kursus").agg(is_early.alias("is_early")))
+    return taken.where("is_early").drop("is_early"), taken.where("NOT is_early").drop("is_early")
 
 
 def shortlist(history: DataFrame, places: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,14 @@ from cadresync.operators.joins import lookup, substitute
 from cadresync.workspace import Scratch, materialize
 
 
-def star_links(members: DataFrame) -> DataFrame:
-    """Links (`a`, `b`) that connect each `node` of a `bucket` to the bucket's smallest node.
+def star_links(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Links (`a`, `b`) that connect each `node` to the smallest node with the same `keys`.
 
-    They connect the same nodes as all pairs would, with one link per member.
+    They connect the same nodes as all pairs would, with one link per member. Null keys link nothing.
     """
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("_last"))
+    hubs = members.groupBy(*keys).agg(F.min("node").alias("a"), F.max("node").alias("_last"))
     shared = hubs.where("a <> _last").drop("_last")
-    return lookup(members, shared, ["bucket"]).where("a <> node").selectExpr("a", "node AS b")
+    return lookup(members, shared, keys).where("a <> node").selectExpr("a", "node AS b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

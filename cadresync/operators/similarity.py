@@ -16,6 +16,7 @@ from cadresync.workspace import Scratch, materialize
 GRAM_SIZE = 3
 
 _BLOCK_PLACES = 8
+_HASH_HALVES = ("high", "low")
 
 # How often one band should bring a pair at the threshold together. A lower chance means longer
 # bands, which let fewer dissimilar pairs through, and more of them to compute.
@@ -39,10 +40,10 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     whole = spread(texts, "node").select("node", "text", sizes).where("size > 0")
     blocks = _masks(whole.selectExpr("*", "1 AS first", "size AS last"), _BLOCK_PLACES)
     with Scratch(texts.sparkSession) as scratch:
-        blocks = scratch.keep(blocks.select("node", "size", "first", "last", F.col("bucket.high").alias("bucket")))
-        shared = lookup(blocks, blocks.groupBy("bucket").count().where("count > 1"), ["bucket"], "semi")
+        blocks = scratch.keep(blocks.select("node", "size", "first", "last", "high"))
+        shared = lookup(blocks, blocks.groupBy("high").count().where("count > 1"), ["high"], "semi")
         patterns = _masks(lookup(shared, texts.select("node", "text"), ["node"]), 1)
-        return star_links(materialize(patterns.select("bucket", "node")))
+        return star_links(materialize(patterns.select(*_HASH_HALVES, "node")), _HASH_HALVES)
 
 
 def similar_texts(
@@ -74,16 +75,15 @@ def similar_texts(
 
 
 def _masks(spans: DataFrame, width: int) -> DataFrame:
-    """Cut each span of places into pieces of `width`, each with a `bucket` for the text around it.
+    """Cut each span of places into pieces of `width`, each with a hash of the text around it.
 
-    Places run from `first` to `last` in a pattern of `size` places. Buckets are 128-bit hashes,
-    which keeps the shuffle linear in the length of the texts.
+    Places run from `first` to `last` in a pattern of `size` places. Hashes keep the shuffle linear in
+    the length of the texts, and at 128 bits different patterns do not collide in practice.
     """
     pieces = spans.withColumn("first", F.explode(F.sequence("first", "last", F.lit(width))))
     pieces = pieces.withColumn("last", F.least("last", F.col("first") + (width - 1)))
     around = ("size", "first", F.expr("left(text, first - 1)"), F.expr("right(text, size - last)"))
-    halves = (F.xxhash64(F.lit(half), *around).alias(half) for half in ("high", "low"))
-    return pieces.withColumn("bucket", F.struct(*halves))
+    return pieces.withColumns({half: F.xxhash64(F.lit(half), *around) for half in _HASH_HALVES})
 
 
 def _gram_sets(texts: DataFrame, side: str) -> DataFrame:

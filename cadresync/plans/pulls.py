@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, time
+from itertools import batched, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +37,8 @@ def pulls_of_group(days: Sequence[date]) -> Column:
     """
     calendar = F.lit(list(days)).cast("array<date>")
     words = []
-    for first in range(0, len(days), WORD_BITS):
-        place = F.array_position(F.slice(calendar, first + 1, WORD_BITS), pull_date())
-        words.append(F.bit_or(F.when(place > 0, single_bit(place - 1))))
+    for start, span in zip(count(1, WORD_BITS), batched(days, WORD_BITS)):
+        place = F.array_position(F.slice(calendar, start, WORD_BITS), pull_date()) - 1
+        words.append(F.bit_or(F.when(pull_date().between(span[0], span[-1]), single_bit(place))))
     bits = F.array(*words).cast("array<bigint>")
     return F.filter(calendar, lambda _, place: has_bit(bits[(place / WORD_BITS).cast("int")], place))

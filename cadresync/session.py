@@ -23,3 +23,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session for the jobs. Without a `master`, the one given to `spark-submit` is used."""
     builder = SparkSession.builder.appName("cadresync").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

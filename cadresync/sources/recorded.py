@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cadresync.functions.dates import timestamp_literal
@@ -41,21 +41,29 @@ class RecordedClient:
         return self.dataset.read(service.log).select(*service.key).distinct()
 
 
-def last_tries(responses: DataFrame, service: Service) -> DataFrame:
-    """Per key, the response on which the retry policy stops, and the `attempts` up to it.
+def usable_tries(responses: DataFrame, service: Service) -> DataFrame:
+    """Each key's responses as far as the retry budget reaches, numbered as `attempts`.
 
     The limit on the try number is applied in each task before the shuffle, so a key that was
     logged a million times moves only a few rows per task.
     """
-    in_order = Window.partitionBy(*service.key).orderBy("response_id")
-    tries = (
+    return (
         responses.select(*service.key, "response_id", "fetched_at", "http_status", "body")
-        .withColumn("attempts", F.row_number().over(in_order))
+        .withColumn("attempts", F.row_number().over(_in_logging_order(service)))
         .where(F.col("attempts") <= service.retries + 1)
     )
+
+
+def last_tries(responses: DataFrame, service: Service) -> DataFrame:
+    """Per key, the response on which the retry policy stops, and the `attempts` up to it."""
+    tries, in_order = usable_tries(responses, service), _in_logging_order(service)
     if not service.retries:
         return tries
     final = ~is_transient(F.col("http_status"))
     none_before = F.count_if(final).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) == 0
     none_left = F.lead("attempts").over(in_order).isNull()
     return tries.withColumn("_stop", none_before & (final | none_left)).where("_stop").drop("_stop")
+
+
+def _in_logging_order(service: Service) -> WindowSpec:
+    return Window.partitionBy(*service.key).orderBy("response_id")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadresync.errors import CadresyncError
 from cadresync.files import TemporaryFolder
+from cadresync.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise CadresyncError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cadresync-"))
         folder = context.getCheckpointDir()

@@ -56,7 +56,7 @@ def test_small_grouped_rows_still_reach_every_task(spark):
 
 
 def test_a_huge_bucket_gives_one_link_per_member(skewed):
-    assert star_links(skewed.selectExpr("id AS node", "k AS bucket")).count() == 30_000 - 1
+    assert star_links(skewed.withColumnRenamed("id", "node"), ["k"]).count() == 30_000 - 1
 
 
 def test_many_ranges_of_one_key_are_not_all_compared(spark):
