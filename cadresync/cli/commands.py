@@ -49,7 +49,8 @@ def sync_services(args: Namespace) -> None:
         raise CadresyncError("without DATA, give both --units and --endpoints")
     require_passing_fields(args.further_fields)
     spark = build_session()
-    run, scope, target = _run(args, spark), _scope(args), _target(args, spark)
+    run, scope = _run(args, spark), _scope(args)
+    target = _target(args, run)
     if args.further_fields and isinstance(target, Warehouse):
         target.add_columns(EMPLOYEES, record_type(*args.further_fields))
     crawled = sync(
@@ -68,10 +69,10 @@ def sync_services(args: Namespace) -> None:
 def load_feeds(args: Namespace) -> None:
     """Load records that are already landed."""
     spark = build_session()
-    data, scope = Dataset(spark, args.data), _scope(args)
+    data, run, scope = Dataset(spark, args.data), _run(args, spark), _scope(args)
     employees = data.read(EMPLOYEE_FEED) if Scope.EMPLOYEES in scope else None
     training = data.read(TRAINING_FEED) if scope.needs_training else None
-    load(employees, training, _target(args, spark), _run(args, spark), scope)
+    load(employees, training, _target(args, run), run, scope)
 
 
 def backfill(args: Namespace) -> None:
@@ -143,11 +144,12 @@ def _units(args: Namespace, spark: SparkSession) -> DataFrame:
     return Dataset(spark, args.data).read(UNITS)
 
 
-def _target(args: Namespace, spark: SparkSession) -> Target:
+def _target(args: Namespace, run: Run) -> Target:
     if args.jdbc_url:
-        return Database(spark, args.jdbc_url, dict(zip(("user", "password"), _login("CADRESYNC_DB") or ())))
-    warehouse = Warehouse(spark, args.warehouse)
-    return warehouse.seed(Dataset(spark, args.data)) if args.data else warehouse
+        login = dict(zip(("user", "password"), _login("CADRESYNC_DB") or ()))
+        return Database(run.spark, args.jdbc_url, login, on_refusal=None if run.strict else run.quarantine_refused)
+    warehouse = Warehouse(run.spark, args.warehouse)
+    return warehouse.seed(Dataset(run.spark, args.data)) if args.data else warehouse
 
 
 def _client(args: Namespace, spark: SparkSession) -> Client:

@@ -5,6 +5,10 @@ class CadresyncError(Exception):
     """Base of all errors below."""
 
 
+class MissingTableError(CadresyncError):
+    """A table that a job needs is not there."""
+
+
 class MissingColumnsError(CadresyncError):
     """A table lacks columns that a job needs."""
 

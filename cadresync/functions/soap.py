@@ -26,7 +26,8 @@ _XML_OPTIONS = {
 
 # Spark checks neither the root's name nor what follows the root, so this pattern does.
 _OUTSIDE_ROOT = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
-_ROOT = r"<((?:[^\s<>:/]++:)?Envelope)(?:(?:\s[^>]*)?/>|[\s>](?>.*?</\1\s*>))"
+_INSIDE_ROOT = r"(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!!|/\1\s*>))*+"
+_ROOT = rf"<((?:[^\s<>:/]++:)?Envelope)(?:(?:\s[^>]*)?/>|[\s>]{_INSIDE_ROOT}</\1\s*>)"
 _ONE_ENVELOPE = rf"(?s)\A\ufeff?{_OUTSIDE_ROOT}{_ROOT}{_OUTSIDE_ROOT}\z"
 
 

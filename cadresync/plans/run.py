@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadresync.schemas import Table
 from cadresync.sources.landing import Landing
 from cadresync.sources.services import Service
 from cadresync.sources.versioned import Mark, VersionedTable
@@ -36,9 +37,11 @@ class Run:
         return Mark(self.folder)
 
     def landing(self, service: Service, *, unpack: bool = True) -> Landing:
+        """Where the service's responses land."""
         return Landing(self.spark, f"{self.folder}/landing/{service.name}", service, unpack=unpack)
 
     def table(self, name: str) -> VersionedTable:
+        """A table in the run's folder, such as `summary`."""
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -48,8 +51,13 @@ class Run:
         return table.read()
 
     def quarantine_table(self, name: str) -> VersionedTable:
+        """A table of rows that the run has set aside."""
         return self.table(f"quarantine/{name}")
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Set rows aside with their `reason` and return them as read back."""
         return self.save(f"quarantine/{name}", rows)
+
+    def quarantine_refused(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Set aside the rows that a database refused for one of its tables."""
+        return self.quarantine(f"refused/{table.name}", rows)

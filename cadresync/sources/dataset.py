@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cadresync.concurrency import concurrently
+from cadresync.errors import MissingTableError
 from cadresync.files import Location
 from cadresync.operators.columns import require_columns
 from cadresync.operators.merge import ACTION
@@ -39,7 +40,12 @@ class Dataset:
         Reading such a column as null instead would make the next load erase the stored values.
         """
         loaded = self._loaded(table)
-        rows = loaded.read().drop(ACTION) if loaded.exists() else self.spark.read.parquet(self.path(table))
+        if loaded.exists():
+            rows = loaded.read().drop(ACTION)
+        elif self.has_file(table):
+            rows = self.spark.read.parquet(self.path(table))
+        else:
+            raise MissingTableError(f"{self.folder} has no table {table.name}")
         return require_columns(rows, table.schema.names, table.name)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cadresync.operators.columns import spread
 from cadresync.operators.rules import REASON
 from cadresync.sources import row_writer
-from cadresync.sources.database import sql_name
+from cadresync.sources.jdbc import sql_name
 from cadresync.workspace import materialize
 
 

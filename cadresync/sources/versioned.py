@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cadresync.concurrency import concurrently
-from cadresync.errors import CadresyncError, ConcurrentWriteError
+from cadresync.errors import ConcurrentWriteError, MissingTableError
 from cadresync.files import Location
 
 _OWN = "data/"
@@ -75,7 +75,7 @@ class VersionedTable:
         if version.folders:
             return self.spark.read.schema(version.schema).parquet(*map(self._resolve, version.folders))
         if self._initial_schema is None:
-            raise CadresyncError(f"no table has been published in {self.folder}")
+            raise MissingTableError(f"no table has been published in {self.folder}")
         return self.spark.createDataFrame([], self._initial_schema).limit(0)
 
     def read_added(self, version: Version) -> DataFrame:

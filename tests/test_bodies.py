@@ -128,7 +128,14 @@ def test_any_text_survives_json(spark, values, escape):
 
 def test_soap_outcomes(spark):
     expected = {
-        "found": [GOOD_XML, f"{GOOD_XML}\n<!-- end -->", soap_answer(""), "<Envelope/>"],
+        "found": [
+            GOOD_XML,
+            f"{GOOD_XML}\n<!-- end -->",
+            soap_answer(""),
+            "<Envelope/>",
+            office_body("<![CDATA[</e:Envelope>]]><!-- </e:Envelope> -->"),
+            office_body(*["7"] * 20_000),
+        ],
         "fault": [soap_envelope("<e:Fault/>"), soap_envelope("<e:Fault><faultcode>x</faultcode></e:Fault>")],
         "malformed": ["<html><Body/></html>", f"{GOOD_XML}x", GOOD_XML * 2, soap_answer("<a></b>"), office_body("&x;")],
         "no_body": [None, " "],

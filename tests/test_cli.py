@@ -5,7 +5,8 @@ import pytest
 
 from cadresync import cli
 from cadresync.queries.catalog import all_queries
-from cadresync.schemas import EMPLOYEE_FEED, EMPLOYEES, PARTICIPANTS
+from cadresync.schemas import COURSES, EMPLOYEE_FEED, EMPLOYEES, PARTICIPANTS, SESSIONS
+from cadresync.sources.database import private_database
 from cadresync.sources.warehouse import Warehouse
 from tests.support import bag, employee_body, small_organisation, to_arrow
 
@@ -58,6 +59,19 @@ def test_landed_feeds_are_backfilled_loaded_and_compacted(spark, dataset, tmp_pa
     assert unused and not any(folder in file for folder in unused)
 
 
+def test_a_row_that_the_database_refuses_stops_only_a_strict_load(spark, dataset, run):
+    data = dataset(training_feed=[{"kursus": "Audit"}, {"kursus": "Far too long"}])
+    with private_database(spark, data, [SESSIONS]) as database:
+        columns = '"id" INT GENERATED ALWAYS AS IDENTITY, "kursus" VARCHAR(5), "sumber_data" VARCHAR(5)'
+        database.execute(f'CREATE TABLE "diklat" ({columns})')
+        command = ["load", data.folder, "--only", "training", "--jdbc-url", database.url, "--run-folder", run.folder]
+        assert cli.main([*command, "--strict"]) == 1
+        assert database.read(COURSES).isEmpty()
+        assert cli.main(command) == 0
+        assert bag(database.read(COURSES).select("kursus")) == bag([("Audit",)])
+    assert bag(run.quarantine_table("refused/diklat").read().select("kursus")) == bag([("Far too long",)])
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(to_arrow(EMPLOYEE_FEED, [{"nip": "1"}]), tmp_path / "inbox" / "pull.parquet")

@@ -7,7 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from cadresync.concurrency import concurrently
-from cadresync.errors import CadresyncError, ConcurrentWriteError, DataQualityError, MissingColumnsError
+from cadresync.errors import (
+    CadresyncError,
+    ConcurrentWriteError,
+    DataQualityError,
+    MissingColumnsError,
+    MissingTableError,
+)
 from cadresync.schemas import COURSES, EMPLOYEE_FEED
 from cadresync.sources.dataset import Dataset
 from cadresync.sources.json_lines import append_new_lines, read_json_lines
@@ -51,6 +57,11 @@ def test_a_dataset_fails_on_a_missing_column(spark, tmp_path):
         Dataset(spark, str(tmp_path)).read(EMPLOYEE_FEED)
 
 
+def test_a_dataset_fails_on_a_missing_table(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="no table employee_feed"):
+        Dataset(spark, str(tmp_path)).read(EMPLOYEE_FEED)
+
+
 def test_readers_see_only_published_versions(spark, table):
     table.replace(spark.range(1))
     before = table.read()
