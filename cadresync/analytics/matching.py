@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cadresync.functions.text import has_text, lower_ascii, strip_leading_digits
 from cadresync.operators.columns import missing_to_null, stack
 from cadresync.operators.dedupe import commonest, commonest_per_key
+from cadresync.operators.edits import one_edit_links
 from cadresync.operators.graphs import follow_chains, star_links, with_component
 from cadresync.operators.joins import absent_from, lookup
-from cadresync.operators.similarity import one_edit_links, similar_texts
+from cadresync.operators.similarity import similar_texts
 from cadresync.plans.employees import newest_agency_per_code, with_agency
 from cadresync.plans.training import course_ids
 from cadresync.workspace import materialize

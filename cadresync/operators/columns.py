@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cadresync.errors import MissingColumnsError
 from cadresync.functions.text import blank_to_null, nan_to_null
+from cadresync.session import shuffle_partitions
 
 _MISSING_VALUE_RULES = {"string": blank_to_null, "float": nan_to_null, "double": nan_to_null}
 
@@ -70,5 +71,4 @@ def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     The default is the number of shuffle partitions. Partitioning by the keys themselves would be
     skipped after a grouping by them, and adaptive execution would then merge the tasks again.
     """
-    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, F.xxhash64(*keys))
+    return rows.repartition(tasks or shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))

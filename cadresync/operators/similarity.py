@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.functions.text import character_grams
-from cadresync.operators.columns import spread, with_column_once
-from cadresync.operators.graphs import star_links
+from cadresync.operators.buckets import split_crowded
+from cadresync.operators.columns import stack, with_column_once
 from cadresync.operators.joins import lookup
+from cadresync.session import shuffle_partitions
 from cadresync.workspace import Scratch, materialize
 
 GRAM_SIZE = 3
 
-_BLOCK_PLACES = 8
-_HASH_HALVES = ("high", "low")
-
 # How often one band should bring a pair at the threshold together. A lower chance means longer
 # bands, which let fewer dissimilar pairs through, and more of them to compute.
 _BAND_CHANCE = 0.1
@@ -26,84 +24,60 @@ _BAND_CHANCE = 0.1
 _BANDS_PER_SWEEP = 4
 
 
-def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links (`a`, `b`) that connect every two values of `node` whose `text` is one edit apart.
-
-    An edit inserts, deletes or replaces one code point. Two texts are at most one edit apart
-    exactly if they fit the same pattern with one wildcard, which covers a character or stands in
-    a gap. So no link is missed and no pair has to be compared.
-
-    Few patterns are shared. To avoid making the others, whole blocks of places are masked first,
-    and only a block whose mask two texts share is then searched place by place.
-    """
-    sizes = F.explode(F.array(F.length("text"), F.length("text") + 1)).alias("size")
-    whole = spread(texts, "node").select("node", "text", sizes).where("size > 0")
-    blocks = _masks(whole.selectExpr("*", "1 AS first", "size AS last"), _BLOCK_PLACES)
-    with Scratch(texts.sparkSession) as scratch:
-        blocks = scratch.keep(blocks.select("node", "size", "first", "last", "high"))
-        shared = lookup(blocks, blocks.groupBy("high").count().where("count > 1"), ["high"], "semi")
-        patterns = _masks(lookup(shared, texts.select("node", "text"), ["node"]), 1)
-        return star_links(materialize(patterns.select(*_HASH_HALVES, "node")), _HASH_HALVES)
-
-
-def similar_texts(
-    left: DataFrame, right: DataFrame, threshold: float, *, miss_rate: float = 0.005
-) -> DataFrame:
+def similar_texts(left: DataFrame, right: DataFrame, threshold: float, *, miss_rate: float = 0.005) -> DataFrame:
     """Pairs (`left`, `right`) of the two tables' `text` with a `similarity` of at least `threshold`.
 
     Similarity is the Jaccard index of the texts' character trigrams, and is exact. Candidates come
     from banded MinHash, sized so that a pair right at the threshold is missed with probability
-    `miss_rate` and closer pairs far less often.
+    `miss_rate` and closer pairs far less often. Texts that follow one template crowd into the same
+    buckets without being similar enough, so such buckets are split, which loses no further pair.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     band_size = min(16, max(1, int(math.log(_BAND_CHANCE, threshold))))
     bands = math.ceil(math.log(miss_rate, 1 - threshold**band_size))
-    left, right = _gram_sets(left, "left"), _gram_sets(right, "right")
-    # Signatures outnumber the texts that Spark sizes them by, so it must not choose to broadcast them.
-    candidates = lookup(
-        _band_signatures(left, "left", bands, band_size),
-        _band_signatures(right, "right", bands, band_size).hint("merge"),
-        ["signature"],
-    )
-    sizes_allow_it = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
-    pairs = candidates.where(sizes_allow_it).select("left_id", "right_id").distinct()
-    pairs = lookup(lookup(pairs, left, ["left_id"]), right, ["right_id"])
-    pairs = with_column_once(pairs, "shared", F.size(F.array_intersect("left_grams", "right_grams")))
-    scored = pairs.selectExpr("left", "right", "shared / (left_size + right_size - shared) AS similarity")
-    return scored.where(F.col("similarity") >= threshold)
-
-
-def _masks(spans: DataFrame, width: int) -> DataFrame:
-    """Cut each span of places into pieces of `width`, each with a hash of the text around it.
-
-    Places run from `first` to `last` in a pattern of `size` places. Hashes keep the shuffle linear in
-    the length of the texts, and at 128 bits different patterns do not collide in practice.
-    """
-    pieces = spans.withColumn("first", F.explode(F.sequence("first", "last", F.lit(width))))
-    pieces = pieces.withColumn("last", F.least("last", F.col("first") + (width - 1)))
-    around = ("size", "first", F.expr("left(text, first - 1)"), F.expr("right(text, size - last)"))
-    return pieces.withColumns({half: F.xxhash64(F.lit(half), *around) for half in _HASH_HALVES})
-
-
-def _gram_sets(texts: DataFrame, side: str) -> DataFrame:
-    """Each distinct text with a compact id, the 64-bit hashes of its trigrams, and their number."""
-    distinct = texts.select(F.col("text").alias(side)).where(F.length(side) >= GRAM_SIZE).distinct()
-    grams = F.transform(character_grams(F.col(side), GRAM_SIZE), lambda gram: F.xxhash64(gram))
-    described = distinct.withColumns({f"{side}_id": F.monotonically_increasing_id(), f"{side}_grams": grams})
-    return materialize(described.withColumn(f"{side}_size", F.size(f"{side}_grams")))
-
-
-def _band_signatures(gram_sets: DataFrame, side: str, bands: int, band_size: int) -> DataFrame:
-    """At least `bands` rows per text, each with the `signature` of one band of minimum hashes."""
+    with Scratch(left.sparkSession) as scratch:
+        texts = scratch.keep(_gram_sets(left, right))
+        entries = split_crowded(scratch.keep(_band_buckets(texts, bands, band_size)), texts, threshold, scratch)
+        met = lookup(_side(entries, "left", "bucket"), _side(entries, "right", "bucket"), ["bucket"])
+        sizes_allow_it = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
+        candidates = met.where(sizes_allow_it).select("left_id", "right_id").distinct()
+        return materialize(_scored(candidates, texts).where(F.col("similarity") >= threshold))
+
+
+def _gram_sets(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each side's distinct texts with an `id`, the 64-bit hashes of their trigrams as `items`, and their `size`."""
+    texts = stack([left.selectExpr("text", "true AS is_left"), right.selectExpr("text", "false AS is_left")])
+    grams = F.transform(character_grams(F.col("text"), GRAM_SIZE), lambda gram: F.xxhash64(gram))
+    distinct = texts.where(F.length("text") >= GRAM_SIZE).distinct()
+    described = distinct.withColumns({"id": F.monotonically_increasing_id(), "items": grams})
+    return described.withColumn("size", F.size("items"))
+
+
+def _band_buckets(texts: DataFrame, bands: int, band_size: int) -> DataFrame:
+    """At least `bands` rows per text, each with the `bucket` that one band of minimum hashes puts it in."""
     sweeps = F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_SWEEP)))
+    # Dealing the texts out by id shares the hashing among the tasks and spares the aggregate a shuffle.
     grams = (
-        spread(gram_sets, f"{side}_id")
+        texts.repartition(shuffle_partitions(texts.sparkSession), "id")
         .withColumn("sweep", F.explode(sweeps))
-        .withColumn("gram", F.explode(f"{side}_grams"))
+        .withColumn("gram", F.explode("items"))
         .withColumn("gram", F.xxhash64("sweep", "gram"))
     )
-    minima = [f"min(xxhash64({seed}, gram))" for seed in range(_BANDS_PER_SWEEP * band_size)]
-    signatures = [F.xxhash64(*map(F.expr, minima[band::_BANDS_PER_SWEEP])) for band in range(_BANDS_PER_SWEEP)]
-    swept = grams.groupBy(f"{side}_id", f"{side}_size", "sweep").agg(F.array(signatures).alias("signatures"))
-    return swept.select(f"{side}_id", f"{side}_size", F.explode("signatures").alias("signature"))
+    minima = [f"min(xxhash64(gram ^ {seed}))" for seed in range(_BANDS_PER_SWEEP * band_size)]
+    buckets = [F.xxhash64(*map(F.expr, minima[band::_BANDS_PER_SWEEP])) for band in range(_BANDS_PER_SWEEP)]
+    swept = grams.groupBy("id", "is_left", "size", "sweep").agg(F.array(buckets).alias("buckets"))
+    return swept.select("id", "is_left", "size", F.explode("buckets").alias("bucket"))
+
+
+def _scored(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    pairs = lookup(lookup(candidates, _side(texts, "left"), ["left_id"]), _side(texts, "right"), ["right_id"])
+    return with_column_once(pairs, "shared", F.size(F.array_intersect("left_items", "right_items"))).selectExpr(
+        "left_text AS left", "right_text AS right", "shared / (left_size + right_size - shared) AS similarity"
+    )
+
+
+def _side(rows: DataFrame, side: str, *unchanged: str) -> DataFrame:
+    """The `left` or `right` rows, with that word in front of their column names."""
+    own = rows.where(F.col("is_left") == (side == "left"))
+    return own.withColumnsRenamed({name: f"{side}_{name}" for name in rows.columns if name not in unchanged})

@@ -28,3 +28,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session starts a shuffle with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -22,6 +22,9 @@ from cadresync.files import Location
 
 _OWN = "data/"
 
+# Every read lists all folders, so a table that a stream appends to is compacted when it has this many.
+MOST_FOLDERS = 256
+
 
 @dataclass(frozen=True)
 class Mark:
@@ -87,7 +90,9 @@ class VersionedTable:
         return self._publish_once(rows, mark, append=False)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
-        """Like `replace`, but in addition to the stored rows, whose files are left alone."""
+        """Like `replace`, but in addition to the stored rows, which are only compacted now and then."""
+        if len(self.latest().folders) >= MOST_FOLDERS:
+            self.compact()
         return self._publish_once(rows, mark, append=True)
 
     def adopt(self, path: str, schema: StructType) -> None:

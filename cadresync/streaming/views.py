@@ -78,8 +78,8 @@ class SessionHeadcounts:
     """Per stored session, how many employees attended it and how many have a certificate for it.
 
     A record states that an employee attended a session, and perhaps that they are certified. Those
-    facts are remembered one per row, never as a session's list of people, and only new ones add to
-    a count.
+    facts are remembered one per row, never as a session's list of people. Each batch appends what
+    its new facts add to the counts, so it writes nothing for the sessions that it does not mention.
     """
 
     _COUNTS = "data_diklat_id bigint, participants bigint, certified bigint, last_pulled_at timestamp_ntz"
@@ -93,7 +93,7 @@ class SessionHeadcounts:
         return StreamJob(to_attendances(records, "pulled_at"), partial(self._apply, directory))
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._totals(self._counts.read())
 
     def _apply(self, directory: Directory, batch: DataFrame, mark: Mark) -> None:
         known = self._facts.read()
@@ -108,25 +108,30 @@ class SessionHeadcounts:
                 "bigint(NOT counted AND is_certificate) AS certified",
                 "last_pulled_at",
             )
-            totals = stack([self.read(), additions]).groupBy("data_diklat_id").agg(
-                F.sum("participants").alias("participants"),
-                F.sum("certified").alias("certified"),
-                F.max("last_pulled_at").alias("last_pulled_at"),
-            )
             # Counts go first: after a crash between the two writes, the replay skips them and
             # still finds the same facts new.
-            self._counts.replace(totals, mark)
+            self._counts.append(self._totals(additions), mark)
             self._facts.append(facts.where("NOT counted").select(known.columns), mark)
 
+    @staticmethod
+    def _totals(additions: DataFrame) -> DataFrame:
+        return additions.groupBy("data_diklat_id").agg(
+            F.sum("participants").alias("participants"),
+            F.sum("certified").alias("certified"),
+            F.max("last_pulled_at").alias("last_pulled_at"),
+        )
+
 
 class Transfers:
     """Employees' moves between offices. A pull that arrives late can change or withdraw a move.
 
-    The table holds each employee's office on every pull day beside that of the day before it, and
-    the moves are its rows where the two differ. A batch recomputes only the employees in it.
+    A log holds each employee's office on every pull day beside that of the day before it, and the
+    moves are the days where the two differ. A batch recomputes only the employees in it, and
+    appends the days that are new or corrected under a higher `revision`.
     """
 
-    _SCHEMA = "nip string, pull_date date, previous_date date, from_kantor string, to_kantor string, seq bigint"
+    _SCHEMA = """nip string, pull_date date, previous_date date, from_kantor string, to_kantor string,
+        seq bigint, revision int"""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._days = VersionedTable(spark, folder, self._SCHEMA)
@@ -137,16 +142,22 @@ class Transfers:
         return StreamJob(offices, self._apply)
 
     def read(self) -> DataFrame:
-        return self._days.read().where("from_kantor <> to_kantor").drop("seq")
+        return self._in_force(self._days.read()).where("from_kantor <> to_kantor").drop("seq", "revision")
 
     def _apply(self, batch: DataFrame, mark: Mark) -> None:
-        stored = self._days.read()
-        affected = present_in(stored, batch, ["nip"]).select(*batch.columns).unionByName(batch)
+        before = self._days.latest()
+        days = self._in_force(stack([present_in(self._days.read(before), batch, ["nip"]), batch]))
         by_day = Window.partitionBy("nip").orderBy("pull_date")
-        revised = latest_per_key(affected, ["nip", "pull_date"], ["seq"]).withColumns(
-            {"previous_date": F.lag("pull_date").over(by_day), "from_kantor": F.lag("to_kantor").over(by_day)}
-        )
-        self._days.replace(absent_from(stored, batch, ["nip"]).unionByName(revised), mark)
+        previous = {"previous_date": F.lag("pull_date").over(by_day), "from_kantor": F.lag("to_kantor").over(by_day)}
+        unchanged = F.col("revision").isNotNull()
+        for name, value in previous.items():
+            unchanged &= F.col(name).eqNullSafe(value)
+        revised = days.withColumns({**previous, "unchanged": unchanged, "revision": F.lit(before.number + 1)})
+        self._days.append(revised.where("NOT unchanged").drop("unchanged"), mark)
+
+    @staticmethod
+    def _in_force(days: DataFrame) -> DataFrame:
+        return latest_per_key(days, ["nip", "pull_date"], ["seq", "revision"])
 
 
 class FeedMatches:

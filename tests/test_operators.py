@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations, pairwise, product
 from string import ascii_letters
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 
 from cadresync.errors import DataQualityError, MissingColumnsError
 from cadresync.operators import columns
+from cadresync.operators.buckets import split_crowded
 from cadresync.operators.dedupe import commonest_per_key, first_occurrences, latest_per_key
+from cadresync.operators.edits import one_edit_links
 from cadresync.operators.graphs import connected_components, follow_chains
 from cadresync.operators.intervals import overlapping_pairs
 from cadresync.operators.joins import absent_from, lookup, present_in
 from cadresync.operators.merge import changed_rows, update_matching
 from cadresync.operators.numbering import consecutive_pairs, number_rows
 from cadresync.operators.rules import first_reason, require_none, split_by_reason
-from cadresync.operators.similarity import one_edit_links, similar_texts
+from cadresync.operators.similarity import similar_texts
+from cadresync.workspace import Scratch
 from tests.support import bag, frame, groups_of, one_edit_apart, trigram_similarity
 
 
@@ -148,6 +152,41 @@ def test_similar_texts_are_exact_and_nearly_complete(spark, threshold):
     assert len(found) >= 0.98 * len(expected)
 
 
+def pairs_after_splitting(spark, sets: list[set[int]]) -> Counter:
+    """How often each left (even) and right (odd) set meet, when all start in one bucket."""
+    values = [(number, number % 2 == 0, len(items), 0, list(items)) for number, items in enumerate(sets)]
+    rows = frame(spark, values, "id long, is_left boolean, size int, bucket long, items array<long>")
+    with Scratch(spark) as scratch:
+        entries = split_crowded(rows.drop("items"), rows, 0.8, scratch)
+        right = entries.where("NOT is_left").selectExpr("bucket", "id AS other")
+        return bag(entries.where("is_left").join(right, "bucket").select("id", "other"))
+
+
+def test_a_crowded_bucket_is_split_without_parting_similar_sets(spark):
+    rng = random.Random(8)
+    sets = [{*range(20), *rng.sample(range(100, 160), rng.randrange(4, 9))} for _ in range(4000)]
+    all_pairs = list(product(range(0, len(sets), 2), range(1, len(sets), 2)))
+    similar = {(a, b) for a, b in all_pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))}
+    met = pairs_after_splitting(spark, sets)
+    assert similar and similar <= met.keys()
+    assert met.total() < len(all_pairs) / 5
+
+
+@pytest.mark.parametrize("size", [1, 20])
+def test_a_bucket_of_equal_sets_stays_whole(spark, size):
+    met = pairs_after_splitting(spark, [set(range(size))] * 200)
+    assert len(met) == met.total() == 100 * 100
+
+
+def test_texts_of_one_template_are_still_matched(spark):
+    rng = random.Random(9)
+    left, right = ({f"Basic leadership course {rng.randrange(10**6):06}" for _ in range(600)} for _ in range(2))
+    found = bag(similar_texts(*(frame(spark, zip(texts), "text string") for texts in (left, right)), 0.8))
+    expected = bag(pair for a, b in product(left, right) if (pair := (a, b, trigram_similarity(a, b)))[2] >= 0.8)
+    assert not found - expected
+    assert len(found) >= 0.98 * len(expected) > 0
+
+
 def test_overlaps_equal_those_of_all_pairs(spark):
     rng = random.Random(4)
     ranges = []

@@ -15,6 +15,7 @@ from cadresync.errors import (
     MissingTableError,
 )
 from cadresync.schemas import COURSES, EMPLOYEE_FEED
+from cadresync.sources import versioned
 from cadresync.sources.dataset import Dataset
 from cadresync.sources.json_lines import append_new_lines, read_json_lines
 from cadresync.sources.versioned import Mark, VersionedTable
@@ -88,6 +89,14 @@ def test_a_marked_write_happens_once_even_after_compaction(spark, table):
     assert (table.read().count(), len(table.latest().folders), len(table.unused_folders())) == (3, 1, 3)
 
 
+def test_many_appends_are_compacted_by_themselves(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 3)
+    for number in range(4):
+        table.append(spark.range(number, number + 1))
+    assert bag(table.read()) == bag(spark.range(4))
+    assert len(table.latest().folders) == 2
+
+
 def test_inserts_leave_stored_files_alone_and_avoid_dangling_ids(spark, dataset, tmp_path):
     data = dataset(diklat=[{"id": 10, "kursus": "Audit"}], data_diklat=[{"diklat_id": 50}])
     warehouse = Warehouse(spark, str(tmp_path)).seed(data)

@@ -162,6 +162,9 @@ def test_a_late_pull_changes_or_withdraws_a_move(spark, inboxes, run):
     inboxes.run_with_replay(job)
     expected = [("a", NOVEMBER.date(), OCTOBER.date(), "7", "8"), ("c", DECEMBER.date(), OCTOBER.date(), "7", "8")]
     assert bag(view.read()) == bag(expected)
+    log = VersionedTable(spark, run.folder)
+    rewritten = log.read_added(log.latest()).selectExpr("nip", "month(pull_date)")
+    assert bag(rewritten) == bag([("a", 11), ("a", 12), ("b", 10), ("b", 12)])
 
 
 def test_either_side_of_a_match_may_come_first(spark, inboxes, run):
