@@ -91,7 +91,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
         """Like `replace`, but in addition to the stored rows, which are only compacted now and then."""
-        if len(self.latest().folders) >= MOST_FOLDERS:
+        if self.is_fragmented():
             self.compact()
         return self._publish_once(rows, mark, append=True)
 
@@ -99,6 +99,10 @@ class VersionedTable:
         """Start the table from existing Parquet files, which it reads until its first write and never changes."""
         self.publish(Version(1, (Location(self.spark, path).qualified(),), schema))
 
+    def is_fragmented(self) -> bool:
+        """Whether the table has had so many appends that it should be compacted before the next."""
+        return len(self.latest().folders) >= MOST_FOLDERS
+
     def compact(self, read: Callable[[Version], DataFrame] | None = None) -> None:
         """Rewrite a table of many appends into one folder of full-sized files, with its rows as `read` gives them."""
         base = self.latest()

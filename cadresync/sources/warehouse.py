@@ -92,7 +92,9 @@ class Warehouse:
         self.merge(table, updates=rows, inserts=rows)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
-        """As in `Target`. Stored files are not rewritten."""
+        """As in `Target`. Stored files are left alone until there are too many of them."""
+        if self.versions(table).is_fragmented():
+            self.compact(table)
         self.merge(table, inserts=rows)
 
     def update(self, table: Table, rows: DataFrame) -> None:

@@ -193,6 +193,8 @@ class FeedMatches:
         return stack([pairs, absent_from(training, pairs, ["training_seq"])])
 
     def _apply(self, batch: DataFrame, mark: Mark) -> None:
+        if self._arrivals.is_fragmented():
+            self._arrivals.compact()
         before = self._arrivals.latest()
         if not before.includes(mark):
             draft = self._arrivals.stage(batch, before, append=True, mark=mark)

@@ -1,3 +1,5 @@
+"""The Spark session and the tables that the tests share."""
+
 from __future__ import annotations
 
 import os

@@ -69,7 +69,7 @@ def test_a_body_cut_anywhere_is_malformed(spark, service, body):
     assert_outcomes(spark, service, {"malformed": [body[:end] for end in range(1, len(body))]})
 
 
-def test_a_body_that_lost_any_one_character_is_judged_as_a_json_parser_would(spark):
+def test_a_body_that_lost_any_one_character_is_classified_as_a_json_parser_would(spark):
     expected = {"found": [], "not_found": [], "malformed": []}
     for body in {GOOD_JSON[:place] + GOOD_JSON[place + 1 :] for place in range(len(GOOD_JSON))}:
         try:

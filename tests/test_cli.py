@@ -1,3 +1,5 @@
+"""The command line, on made-up records."""
+
 from __future__ import annotations
 
 import pyarrow.parquet as pq

@@ -1,3 +1,5 @@
+"""The operators, on made-up rows, against answers worked out by hand or by brute force."""
+
 from __future__ import annotations
 
 import random

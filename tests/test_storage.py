@@ -1,3 +1,5 @@
+"""Scratch folders, versioned tables, the warehouse and JSON lines, on made-up rows."""
+
 from __future__ import annotations
 
 from dataclasses import replace
@@ -97,6 +99,16 @@ def test_many_appends_are_compacted_by_themselves(spark, table, monkeypatch):
     assert len(table.latest().folders) == 2
 
 
+def test_compaction_between_inserts_keeps_ids_and_actions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 2)
+    warehouse = Warehouse(spark, str(tmp_path))
+    for name in "CBA":
+        warehouse.insert_missing(COURSES, course_names(spark, name))
+    expected = [(1, "C", None, "keep"), (2, "B", None, "keep"), (3, "A", None, "insert")]
+    assert bag(warehouse.read_with_actions(COURSES)) == bag(expected)
+    assert len(warehouse.versions(COURSES).latest().folders) == 2
+
+
 def test_inserts_leave_stored_files_alone_and_avoid_dangling_ids(spark, dataset, tmp_path):
     data = dataset(diklat=[{"id": 10, "kursus": "Audit"}], data_diklat=[{"diklat_id": 50}])
     warehouse = Warehouse(spark, str(tmp_path)).seed(data)

@@ -1,3 +1,5 @@
+"""The column functions for text and dates. The malformed values are made up for the tests."""
+
 from __future__ import annotations
 
 import sys
