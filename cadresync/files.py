@@ -41,12 +41,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         folder = self.path.rpartition("/")[0]
         draft = Location(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self.path)
