@@ -13,8 +13,8 @@ from functools import cached_property
 
 import numpy as np
 
-# Clipping keeps the exponentials finite, at less cost than subtracting each row's maximum.
-_LARGEST_LOGIT = 30.0
+# Weights below e to this power are lost in rounding, and would only lead to slow subnormal numbers.
+_LOWEST_LOGIT = -30.0
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 
 
@@ -22,11 +22,11 @@ _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 class Network:
     """The network's shape. Its weights are one flat vector, so that tasks can exchange and average them."""
 
-    inputs: int = 2048
+    inputs: int = 1024
     width: int = 16
-    hidden: int = 32
+    hidden: int = 16
     classes: int = 64
-    stride: int = 16
+    stride: int = 8
 
     @cached_property
     def _shapes(self) -> dict[str, tuple[int, ...]]:
@@ -37,15 +37,19 @@ class Network:
             "value": (self.width, self.width),
             "expand": (self.width, self.hidden),
             "contract": (self.hidden, self.width),
-            "output": (self.width, self.classes),
+            "output": (self.classes, self.width),
             "output_bias": (self.classes,),
             "distance_bias": (2 * self.stride,),
         }
 
     @cached_property
     def _distances(self) -> np.ndarray:
-        """How far each predicted position lies after each position of the window. The future is negative."""
-        return self.stride + np.arange(self.stride)[:, None] - np.arange(2 * self.stride)
+        """How far each position of the window lies before each predicted one. The future is negative."""
+        return self.stride + np.arange(self.stride) - np.arange(2 * self.stride)[:, None]
+
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        return np.arange(self.inputs * self.width).reshape(self.inputs, self.width)
 
     def parts(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Named views into a flat vector of weights or gradients."""
@@ -67,58 +71,58 @@ class Network:
 
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each class in `targets`, which has one stride for each window."""
-        odds = self._forward(self.parts(weights), windows)[-1]
-        return np.log(odds[np.arange(targets.size), targets.ravel()] / _row_sums(odds)).reshape(targets.shape)
+        predicted = self._forward(self.parts(weights), windows)[-1]
+        return np.log(predicted[targets.ravel(), np.arange(targets.size)]).reshape(targets.shape)
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability. Negative targets are padding and add no loss."""
-        given, gradient = self.parts(weights), np.empty_like(weights)
+        given, gradient = self.parts(weights), np.zeros_like(weights)
         slope = self.parts(gradient)
-        context, current, queries, attention, mixed, attended, active, final, odds = self._forward(given, windows)
-        real = (targets.ravel() >= 0).astype(weights.dtype) / targets.size
-        d_logits = np.multiply(odds, (real / _row_sums(odds))[:, None], out=odds)
-        d_logits[np.arange(targets.size), targets.ravel()] -= real
-        slope["output"][:] = final.T @ d_logits
-        slope["output_bias"][:] = _row_sums(d_logits.T)
-
-        d_final = d_logits @ given["output"].T
-        d_active = (d_final @ given["contract"].T) * (active > 0)
+        context, current, queries, attention, mixed, attended, active, final, d_logits = self._forward(given, windows)
+        d_logits[targets.ravel(), np.arange(targets.size)] -= 1
+        d_logits[:, targets.ravel() < 0] = 0
+        slope["output"][:] = d_logits @ final
+        slope["output_bias"][:] = d_logits.sum(axis=1)
+
+        d_final = d_logits.T @ given["output"]
+        d_active = d_final @ given["contract"].T
+        d_active *= active > 0
         d_attended = d_final + d_active @ given["expand"].T
         slope["contract"][:] = active.T @ d_final
         slope["expand"][:] = attended.T @ d_active
         slope["value"][:] = mixed.T @ d_attended
 
-        d_mixed = d_attended @ given["value"].T
-        d_scores = d_mixed.reshape(queries.shape) @ context.mT
-        d_scores -= _row_sums(d_mixed * mixed).reshape(-1, self.stride, 1)
+        d_mixed = (d_attended @ given["value"].T).reshape(queries.shape)
+        d_scores = _products(context, d_mixed)
+        d_scores -= np.einsum("wqd,wqd->wq", d_mixed, mixed.reshape(queries.shape))
         d_scores *= attention
-        d_queries = (d_scores @ context).reshape(current.shape)
+        d_queries = (d_scores.transpose(1, 2, 0) @ context).reshape(current.shape)
         visible = self._distances >= 0
-        slope["distance_bias"][:] = np.bincount(self._distances[visible], d_scores.sum(axis=0)[visible])
-        slope["match"][:] = current.T @ d_queries
+        slope["distance_bias"][:] = np.bincount(self._distances[visible], np.einsum("kwq->kq", d_scores)[visible])
+        slope["match"][:] = current.T @ d_queries / math.sqrt(self.width)
 
-        d_context = attention.mT @ d_mixed.reshape(queries.shape) + d_scores.mT @ queries
-        d_context[:, self.stride :] += (d_attended + d_queries @ given["match"].T).reshape(queries.shape)
-        cells = windows.reshape(-1, 1) * self.width + np.arange(self.width)
-        slope["embedding"][:] = 0
-        np.add.at(slope["embedding"].reshape(-1), cells.ravel(), d_context.ravel())
-        return gradient
+        d_context = attention.transpose(1, 0, 2) @ d_mixed + d_scores.transpose(1, 0, 2) @ queries
+        d_current = d_attended + d_queries @ (given["match"].T / math.sqrt(self.width))
+        d_context[:, self.stride :] += d_current.reshape(queries.shape)
+        np.add.at(slope["embedding"].reshape(-1), self._cells.take(windows, axis=0).ravel(), d_context.ravel())
+        return gradient / targets.size
 
     def _forward(self, given: dict[str, np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every layer's values. The last are the classes' probabilities before normalising."""
+        """Every layer's values. The last are the probabilities, with a row per class and a column per position."""
         context = given["embedding"].take(windows, axis=0)
         current = context[:, self.stride :].reshape(-1, self.width)
-        queries = (current @ given["match"]).reshape(-1, self.stride, self.width)
-        attention = _exponentiate(queries @ context.mT)
-        attention *= np.exp(given["distance_bias"])[self._distances] * (self._distances >= 0)
-        attention /= _row_sums(attention)[..., None]
-        mixed = (attention @ context).reshape(current.shape)
+        queries = (current @ (given["match"] / math.sqrt(self.width))).reshape(-1, self.stride, self.width)
+        scores = _products(context, queries)
+        scores += np.where(self._distances >= 0, given["distance_bias"][self._distances], -np.inf)[:, None]
+        attention = _softmax(scores)
+        mixed = (attention.transpose(1, 2, 0) @ context).reshape(current.shape)
         attended = current + mixed @ given["value"]
-        active = np.maximum(attended @ given["expand"], 0)
+        active = attended @ given["expand"]
+        active *= active > 0
         final = attended + active @ given["contract"]
-        logits = final @ given["output"]
-        logits += given["output_bias"]
-        return context, current, queries, attention, mixed, attended, active, final, _exponentiate(logits)
+        logits = given["output"] @ final.T
+        logits += given["output_bias"][:, None]
+        return context, current, queries, attention, mixed, attended, active, final, _softmax(logits)
 
 
 class Adam:
@@ -139,10 +143,16 @@ class Adam:
         self.weights -= learning_rate * unbiased * self._mean / (np.sqrt(self._square) + 1e-6)
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _products(context: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The dot products within each window, by context position, window and query."""
+    products = np.empty((context.shape[1], *queries.shape[:2]), context.dtype)
+    np.matmul(context, np.ascontiguousarray(queries.mT), out=products.transpose(1, 0, 2))
+    return products
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis. For short rows a product is several times faster than `sum`."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """In place, and over the first axis, along which numpy reduces many short rows fastest."""
+    logits -= logits.max(axis=0)
+    np.exp(np.clip(logits, _LOWEST_LOGIT, 0, out=logits), out=logits)
+    logits *= 1 / logits.sum(axis=0)
+    return logits
