@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadresync.operators.columns import spread, with_column_once
+from cadresync.operators.columns import quoted, spread, with_column_once
 from cadresync.operators.joins import lookup
 from cadresync.session import shuffle_partitions
 from cadresync.workspace import materialize
@@ -46,7 +46,10 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFram
     get the same copies. A document whose source has no rate, or that draws 0, is left out.
     """
     identity = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = docs.select(F.struct("*").alias("row"), "source", identity.alias("identity"))
+    # Under these names the documents' own columns cannot clash with the working ones.
+    carried = {f"carried_{place}": name for place, name in enumerate(docs.drop("copy", "shuffle_key").columns)}
+    own = (F.col(quoted(name)).alias(alias) for alias, name in carried.items())
+    rows = docs.select(*own, "source", identity.alias("identity"))
     rated = lookup(rows, rates.select("source", "rate"), ["source"], nulls_match=["source"])
     counted = with_column_once(rated, "copies", poisson_quantile(_uniform(F.col("identity")), F.col("rate")))
     firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_ROW))
@@ -56,11 +59,10 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFram
         runs = spread(runs, "identity", "first")
     run = F.sequence("first", F.least("copies", F.col("first") + _COPIES_PER_ROW) - 1)
     copies = runs.withColumn("copy", F.explode(run)).withColumn("shuffle_key", _uniform(F.xxhash64("identity", "copy")))
-    kept = [F.col("row")[name].alias(name) for name in docs.drop("copy", "shuffle_key").columns]
     # The keys are uniform, so equal ranges balance the tasks without the sampling pass that a sort makes.
     tasks = shuffle_partitions(docs.sparkSession)
     key_range = (F.col("shuffle_key") * tasks).cast("int")
-    mixture = copies.select(*kept, "copy", "shuffle_key")
+    mixture = copies.select(*(F.col(alias).alias(name) for alias, name in carried.items()), "copy", "shuffle_key")
     return mixture.repartitionById(tasks, key_range).sortWithinPartitions("shuffle_key")
 
 
