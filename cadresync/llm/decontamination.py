@@ -52,13 +52,13 @@ def find_contamination(
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
     current = rows.withColumn("earlier", F.lit(None).cast(_FINDINGS_DDL))
     parts = _benchmark_parts(benchmark, max_broadcast_bytes)
-    windows = spark.sparkContext.broadcast(_WindowSet(next(parts), window))
+    windows = spark.sparkContext.broadcast(WindowSet(next(parts), window))
     for part in parts:
         found = current.select("digest", _findings(spark, windows).alias("earlier"))
         so_far = materialize(found.dropDuplicates(["digest"])).where("size(earlier.spans) > 0")
         current = lookup(rows, so_far, ["digest"], "left")
         windows.destroy()
-        windows = spark.sparkContext.broadcast(_WindowSet(part, window))
+        windows = spark.sparkContext.broadcast(WindowSet(part, window))
     found = current.select("row", _findings(spark, windows).alias("found"))
     hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, span: n + span["end_word"] - span["first_word"])
     kept = [F.col("row")[name].alias(name) for name in docs.drop(*_FINDINGS.names, "n_hit").columns]
@@ -82,7 +82,7 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> D
     return cut.select("document.*")
 
 
-class _WindowSet:
+class WindowSet:
     """The windows of some items, sorted by hash, behind a bitmap that dismisses most other windows at once."""
 
     def __init__(self, items: list[tuple[str | None, str]], window: int) -> None:
@@ -91,9 +91,9 @@ class _WindowSet:
         lengths = np.minimum(words.counts, window)[owners]
         firsts = np.flatnonzero(np.arange(len(owners)) + lengths <= words.bounds[owners + 1])
         lengths = lengths[firsts]
-        self.lengths = np.unique(lengths).tolist()
+        self._lengths = np.unique(lengths).tolist()
         hashes = np.zeros(len(firsts), np.uint64)
-        for length in self.lengths:
+        for length in self._lengths:
             hashes[lengths == length] = window_hashes(word_hashes, length)[firsts[lengths == length]]
         order = np.argsort(hashes)
         places = np.column_stack([owners[firsts], words.starts[firsts], words.ends[firsts + lengths - 1]])
@@ -103,13 +103,40 @@ class _WindowSet:
         self._bitmap = np.zeros(1 << (64 - self._shift), bool)
         self._bitmap[hashes >> self._shift] = True
 
-    def suspects(self, hashes: np.ndarray) -> np.ndarray:
+    def scan(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        """Each text's findings, merged with the `earlier` ones of other parts of the benchmark."""
+        words = Words(texts, _WORD_BYTES)
+        word_hashes = words.hashes()
+        hit = np.zeros(len(word_hashes), bool)
+        sources: list[set[frozenset]] = [set() for _ in range(len(texts))]
+        verify = cache(self._items_with)
+        for length in self._lengths:
+            hashes = window_hashes(word_hashes, length)
+            firsts = self._suspects(hashes)
+            rows = np.searchsorted(words.bounds, firsts, "right") - 1
+            within_text = firsts + length <= words.bounds[rows + 1]
+            for row, first in zip(rows[within_text].tolist(), firsts[within_text].tolist()):
+                if items := verify(hashes[first], words.data[words.starts[first] : words.ends[first + length - 1]]):
+                    hit[first : first + length] = True
+                    sources[row].add(items)
+        findings = []
+        for row, before in enumerate(earlier.to_pylist()):
+            own = hit[words.bounds[row] : words.bounds[row + 1]]
+            if before:
+                sources[row].add(frozenset(before["item_ids"]))
+                for span in before["spans"]:
+                    own[span["first_word"] : span["end_word"]] = True
+            spans = _spans(words, row, own) if sources[row] else []
+            findings.append((len(own), spans, sorted(set().union(*sources[row]) - {None})))
+        return pa.array(findings, _FINDINGS)
+
+    def _suspects(self, hashes: np.ndarray) -> np.ndarray:
         """The places of the hashes that the set holds."""
         places = np.flatnonzero(self._bitmap[(hashes >> self._shift).view(np.int64)])
         nearest = self._hashes.take(np.searchsorted(self._hashes, hashes[places]), mode="clip")
         return places[nearest == hashes[places]]
 
-    def items_with(self, hashed: np.uint64, passage: bytes) -> frozenset[str | None]:
+    def _items_with(self, hashed: np.uint64, passage: bytes) -> frozenset[str | None]:
         """The ids of the items that have a window with this hash and with exactly the words of `passage`."""
         entries = self._places[self._hashes.searchsorted(hashed) : self._hashes.searchsorted(hashed, "right")]
         words = passage.translate(_GAPS_AS_SPACES).split()
@@ -133,38 +160,10 @@ def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tupl
 
 
 def _findings(spark: SparkSession, windows: Broadcast) -> Column:
-    scan = column_function(spark, lambda texts, earlier: _scan(texts, earlier, windows.value), _FINDINGS_DDL)
+    scan = column_function(spark, lambda texts, earlier: windows.value.scan(texts, earlier), _FINDINGS_DDL)
     return scan("text", "earlier")
 
 
-def _scan(texts: pa.Array, earlier: pa.Array, windows: _WindowSet) -> pa.Array:
-    """Each text's findings, merged with the `earlier` ones of other parts of the benchmark."""
-    words = Words(texts, _WORD_BYTES)
-    word_hashes = words.hashes()
-    hit = np.zeros(len(word_hashes), bool)
-    sources: list[set[frozenset]] = [set() for _ in range(len(texts))]
-    verify = cache(windows.items_with)
-    for length in windows.lengths:
-        hashes = window_hashes(word_hashes, length)
-        firsts = windows.suspects(hashes)
-        rows = np.searchsorted(words.bounds, firsts, "right") - 1
-        within_text = firsts + length <= words.bounds[rows + 1]
-        for row, first in zip(rows[within_text].tolist(), firsts[within_text].tolist()):
-            if items := verify(hashes[first], words.data[words.starts[first] : words.ends[first + length - 1]]):
-                hit[first : first + length] = True
-                sources[row].add(items)
-    findings = []
-    for row, before in enumerate(earlier.to_pylist()):
-        own = hit[words.bounds[row] : words.bounds[row + 1]]
-        if before:
-            sources[row].add(frozenset(before["item_ids"]))
-            for span in before["spans"]:
-                own[span["first_word"] : span["end_word"]] = True
-        spans = _spans(words, row, own) if sources[row] else []
-        findings.append((len(own), spans, sorted(set().union(*sources[row]) - {None})))
-    return pa.array(findings, _FINDINGS)
-
-
 def _spans(words: Words, row: int, hit: np.ndarray) -> list[tuple[int, int, int, int]]:
     firsts, stops = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2).T
     origin = words.text_starts[row]

@@ -112,7 +112,7 @@ def _search_cell(cell: pa.Table, search: Search) -> pa.Table:
     )
     found = []
     if len(ids):
-        index = _ProjectedIndex(ids, vectors, search)
+        index = ProjectedIndex(ids, vectors, search)
         for query_id, query in zip(query_ids, queries):
             nearest = zip(*index.nearest(query_id, query))
             found += [{"query_id": query_id, "vec_id": vec_id, "distance": distance} for vec_id, distance in nearest]
@@ -120,7 +120,9 @@ def _search_cell(cell: pa.Table, search: Search) -> pa.Table:
     return pa.Table.from_pylist(found, schema)
 
 
-class _ProjectedIndex:
+class ProjectedIndex:
+    """One shard's vectors, with a kd-tree over their projections."""
+
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search) -> None:
         self._ids, self._vectors, self._k = ids, vectors, search.k
         self._directions = np.random.default_rng(search.seed).standard_normal((vectors.shape[1], search.projections))

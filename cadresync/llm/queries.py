@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """What the query `name` returns, stated independently in DuckDB SQL."""
+    return files(__package__).joinpath(f"sql/{name}.sql").read_text("utf-8")
+
+
 def fold() -> Column:
     """Which of five folds a `doc_id` is in. A null id is in fold 0."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5

@@ -59,13 +59,14 @@ class Vocabulary:
 
     def token_ids(self, spark: SparkSession) -> Column:
         """The ids of the column `text`, then the end id, as a binary of `dtype` numbers."""
-        shared, dtype = spark.sparkContext.broadcast(self.ranks), self.dtype
+        shared = spark.sparkContext.broadcast(self)
+        encode = column_function(spark, lambda texts: pack(*shared.value.encode(texts)), "binary", _PORTION_BYTES)
+        return encode(whole_text())
 
-        def encode(texts: pa.Array) -> pa.Array:
-            ids, bounds = _encoder(shared.value).encode(texts)
-            return pack(ids.astype(dtype), bounds)
-
-        return column_function(spark, encode, "binary", _PORTION_BYTES)(whole_text())
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each text's followed by the end id, and the bounds between the texts."""
+        ids, bounds = _encoder(self.ranks).encode(texts)
+        return ids.astype(self.dtype), bounds
 
     def decode(self, ids: np.ndarray) -> list[str]:
         """The texts that the end ids close."""
@@ -82,7 +83,6 @@ class _Encoder:
         self._token_bytes = np.array([len(token) for token in sorted(tokens, key=tokens.get)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and the bounds of each text's."""
         data, text_bounds = unpack(texts.cast(pa.binary()), np.uint8)
         cuts = _piece_bounds(data, text_bounds)
         pieces = pack(data, cuts).dictionary_encode()
