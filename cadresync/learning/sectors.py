@@ -16,9 +16,8 @@ from cadresync.workspace import materialize
 _HELD_OUT_ONE_IN = 5
 _SMOOTHING = 0.1
 
-# The model has a weight per feature and label. With very many labels it gets fewer features.
-_MOST_FEATURES = 2**16
-_MOST_WEIGHTS = 2**23
+# Words are hashed to this many features. The model holds 128 KB of weights per label.
+WORD_FEATURES = 2**14
 
 
 def labelled_courses(feed: DataFrame) -> DataFrame:
@@ -40,9 +39,8 @@ def predict_sectors(courses: DataFrame) -> DataFrame:
     labels = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(train)
     if not labels.labels:
         return courses.withColumn("predicted", F.lit(None).cast("string"))
-    features = min(_MOST_FEATURES, max(1, _MOST_WEIGHTS // len(labels.labels)))
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True),
         NaiveBayes(labelCol="class", smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadresync.functions.text import has_text
 from cadresync.operators.columns import spread
 from cadresync.operators.joins import lookup
+from cadresync.operators.numbering import number_rows
 from cadresync.workspace import materialize
 
-# The commonest sectors get an axis each for clustering, and any others share one. Means and
-# distances are computed over all sectors.
-_OWN_AXES = 63
 _SEEDS = (1, 2, 3, 4, 5)
 
 
@@ -27,12 +26,13 @@ def sector_counts(feed: DataFrame) -> DataFrame:
 def segment_profiles(counts: DataFrame, segments: int) -> DataFrame:
     """Each employee's `share` of each sector, with their `records` and their k-means `segment`."""
     counts = materialize(counts)
-    ranked = counts.groupBy("sektor").sum("count").orderBy(F.desc("sum(count)"), "sektor")
-    common = [row.sektor for row in ranked.take(_OWN_AXES)]
-    axes = [F.col("sektor") == sector for sector in common] + [~F.col("sektor").isin(common)]
-    point = F.array(*(F.sum(F.when(axis, F.col("count")).otherwise(0)) / F.sum("count") for axis in axes))
-    employees = materialize(counts.groupBy("nip").agg(F.sum("count").alias("records"), point.alias("point")))
-    return counts.join(_cluster(employees, segments), "nip").selectExpr(
+    sectors = number_rows(counts.select("sektor").distinct(), ["sektor"], "axis", after=-1)
+    tallies = F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("tallies")
+    counted = lookup(counts, sectors, ["sektor"]).groupBy("nip").agg(F.sum("count").alias("records"), tallies)
+    shares = F.transform("tallies.count", lambda count: count / F.col("records"))
+    point = F.struct(F.col("tallies.axis").alias("indices"), shares.alias("values"))
+    employees = materialize(counted.select("nip", "records", point.alias("point")))
+    return counts.join(_cluster(employees, segments, sectors.count()), "nip").selectExpr(
         "nip", "records", "segment", "sektor", "count / records AS share"
     )
 
@@ -63,16 +63,15 @@ def distances_to_means(profiles: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def _cluster(employees: DataFrame, segments: int) -> DataFrame:
+def _cluster(employees: DataFrame, segments: int, axes: int) -> DataFrame:
     """Add `segment`. Equal points are fitted as one weighted point, in an order that is always the same."""
     points = employees.groupBy("point").count()
-    few = sorted(row.point for row in points.take(segments + 1))
-    if len(few) <= segments:
-        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
-        return employees.withColumn("segment", (place - 1).cast("int"))
+    if len(points.take(segments + 1)) <= segments:
+        numbered = number_rows(points.select("point"), ["point"], "segment", after=-1)
+        return lookup(employees, numbered.withColumn("segment", F.col("segment").cast("int")), ["point"])
 
     ordered = spread(points, "point").sortWithinPartitions("point")
-    features = array_to_vector(F.col("point"))
+    features = _sparse_vector(F.col("point"), axes)
     for seed in _SEEDS:
         kmeans = KMeans(k=segments, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")
         model = kmeans.fit(ordered.withColumn("features", features))
@@ -81,6 +80,12 @@ def _cluster(employees: DataFrame, segments: int) -> DataFrame:
     return model.transform(employees.withColumn("features", features))
 
 
+def _sparse_vector(point: Column, size: int) -> Column:
+    """A vector from a struct of `indices` and `values`. Reading its JSON form builds one without Python."""
+    stored_form = point.withField("type", F.lit(0)).withField("size", F.lit(size))
+    return F.from_json(F.to_json(F.struct(stored_form.alias("v"))), StructType().add("v", VectorUDT()))["v"]
+
+
 def _repeatable_sum(value: Column) -> Column:
     """A sum of doubles that does not depend on the order in which tasks finish."""
     return F.sum(value.cast("decimal(28, 24)")).cast("double")

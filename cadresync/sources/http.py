@@ -10,6 +10,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 
 import pyarrow as pa
 import requests
@@ -26,7 +27,6 @@ RESPONSE_SCHEMA = pa.schema(
 )
 
 _RESPONSES_PER_BATCH = 64
-_LONGEST_REQUESTED_WAIT = 300.0
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class HttpSettings:
 
     `requests_per_second` is the rate of the whole cluster, retries included; it is shared equally
     by `connections` tasks. A retry waits `backoff_seconds`, doubled each time, or as long as a
-    Retry-After header asks. No request is started after `stop_at`.
+    Retry-After header asks. No try is started after `stop_at`; its request stays pending.
     """
 
     credentials: tuple[str, str] | None = field(default=None, repr=False)
@@ -88,9 +88,10 @@ class Caller:
                     asked = batch.slice(start, _RESPONSES_PER_BATCH)
                     answers = []
                     for request in asked["request"].to_pylist():
-                        if self._too_late(pacer):
+                        answer = self._request(session, pacer, **request)
+                        if answer is None:
                             break
-                        answers.append(self._request(session, pacer, **request))
+                        answers.append(answer)
                     keys = asked.drop_columns(["request"]).slice(0, len(answers))
                     responses = pa.RecordBatch.from_pylist(answers, RESPONSE_SCHEMA)
                     names = keys.schema.names + responses.schema.names
@@ -100,8 +101,11 @@ class Caller:
         stop_at = self.settings.stop_at
         return stop_at is not None and time.time() + pacer.seconds_to_wait() >= stop_at.timestamp()
 
-    def _request(self, session: requests.Session, pacer: Pacer, url: str, payload: str | None) -> dict:
+    def _request(self, session: requests.Session, pacer: Pacer, url: str, payload: str | None) -> dict | None:
+        """The try on which the request ends, or None if the stop comes first."""
         for retry in range(self.retries + 1):
+            if self._too_late(pacer):
+                return None
             pacer.wait()
             answer, requested_wait = self._try(session, url, payload)
             if "error" not in answer and answer["http_status"] not in self.transient_statuses:
@@ -126,6 +130,15 @@ class Caller:
             return {"error": type(error).__name__}, 0.0
         if "charset" not in response.headers.get("Content-Type", "").lower():
             response.encoding = "utf-8-sig"
-        retry_after = response.headers.get("Retry-After", "")
-        wait = min(float(retry_after), _LONGEST_REQUESTED_WAIT) if retry_after.isdecimal() else 0.0
+        wait = _requested_wait(response.headers.get("Retry-After", ""))
         return {"http_status": response.status_code, "body": response.text}, wait
+
+
+def _requested_wait(retry_after: str) -> float:
+    """The seconds that a Retry-After header asks for, as a number or as a date; 0 if it cannot be read."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    try:
+        return parsedate_to_datetime(retry_after).timestamp() - time.time()
+    except ValueError:
+        return 0.0

@@ -114,6 +114,17 @@ def test_retries_back_off_and_respect_retry_after(call):
     assert [later[0] - earlier[0] for earlier, later in pairwise(calls)] == [15, 20, 40]
 
 
+@pytest.mark.parametrize("an_hour", ["3600", "Thu, 01 Jan 1970 01:00:00 GMT"])
+def test_a_long_retry_after_is_waited_out(call, an_hour):
+    _, calls = call([429, 200], headers={"Retry-After": an_hour})
+    assert [time for time, *_ in calls] == [0, 3600]
+
+
+def test_a_retry_that_would_come_after_the_stop_leaves_its_request_pending(call):
+    rows, calls = call([200], [429, 200], [200], headers={"Retry-After": "900"}, stop_at=datetime.fromtimestamp(600))
+    assert (len(rows), len(calls)) == (1, 2)
+
+
 def test_no_request_starts_after_the_stop(call):
     rows, calls = call(*[[200]] * 100, stop_at=datetime.fromtimestamp(2.5), connections=1)
     assert (len(rows), [time for time, *_ in calls]) == (3, [0, 1, 2])

@@ -150,3 +150,22 @@ def test_few_profiles_get_a_segment_each(spark, dataset):
     a, b, c = sorted(models.segment_employees_by_training(spark, data.folder).collect())
     assert a.segment == b.segment != c.segment
     assert [(row.records, row.distance) for row in (a, b, c)] == [(1, 0), (2, 0), (1, 0)]
+
+
+def test_rare_sectors_tell_profiles_apart_however_many_sectors_there_are(spark, dataset):
+    common = [{"nip": "all", "sektor": f"S{number}", "kursus": name} for number in range(63) for name in "xy"]
+    data = dataset(training_feed=[*common, *({"nip": nip, "sektor": f"only {nip}"} for nip in "abcd")])
+    rows = models.segment_employees_by_training(spark, data.folder).collect()
+    assert sorted((row.segment, row.distance) for row in rows) == [(segment, 0) for segment in range(5)]
+
+
+def test_groups_of_two_hundred_sectors_become_the_segments(spark, dataset):
+    records = [
+        {"nip": f"{group}-{member}", "sektor": f"S{group}-{sector}"}
+        for group in range(6)
+        for member in range(5)
+        for sector in range(34)
+        if sector != member
+    ]
+    rows = models.segment_employees_by_training(spark, dataset(training_feed=records).folder).collect()
+    assert len({(row.nip[0], row.segment) for row in rows}) == len({row.segment for row in rows}) == 6
