@@ -78,7 +78,8 @@ def _add_load_options(command: ArgumentParser) -> None:
 
 
 def _add_live_options(command: ArgumentParser) -> None:
-    live = command.add_argument_group("live services", "The login comes from CADRESYNC_API_USER/_PASSWORD.")
+    logins = "Logins come from CADRESYNC_{OFFICES,EMPLOYEES,TRAINING}_USER/_PASSWORD, or else CADRESYNC_API_*."
+    live = command.add_argument_group("live services", logins)
     live.add_argument("--endpoints", type=Path, help="JSON file with each service's url")
     live.add_argument("--rate", type=float, default=HttpSettings.requests_per_second, help="requests per second")
     live.add_argument("--connections", type=int, default=HttpSettings.connections, help="requests under way at once")

@@ -157,7 +157,8 @@ def _client(args: Namespace, spark: SparkSession) -> Client:
         return RecordedClient(Dataset(spark, args.data), args.stop_at)
     endpoints = {name: Endpoint(**fields) for name, fields in json.loads(args.endpoints.read_text()).items()}
     settings = HttpSettings(_login("CADRESYNC_API"), args.rate, args.connections, stop_at=args.stop_at)
-    return LiveClient(endpoints, settings)
+    logins = {name: login for name in endpoints if (login := _login(f"CADRESYNC_{name.upper()}"))}
+    return LiveClient(endpoints, settings, logins)
 
 
 def _login(prefix: str) -> tuple[str, str] | None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,6 +20,8 @@ from cadresync.sources.services import TRANSIENT_STATUSES, Endpoint, Service
 class LiveClient:
     """A `Client` that calls the `endpoints`, given by service name.
 
+    A service that has an entry in `logins` is sent only that one, instead of the `settings`' credentials.
+
     Spark builds the addresses and envelopes; Python only sends them. Credentials travel with the
     task and never appear in a column or a plan. All calls are reads, so a task that is lost with
     its executor is simply made again. Each action on the result calls the services anew: land it.
@@ -27,10 +29,12 @@ class LiveClient:
 
     endpoints: Mapping[str, Endpoint]
     settings: http.HttpSettings = http.HttpSettings()
+    logins: Mapping[str, tuple[str, str]] = field(default_factory=dict, repr=False)
 
     def fetch(self, service: Service, requests: DataFrame) -> DataFrame:
         cloudpickle.register_pickle_by_value(http)
-        caller = http.Caller(self.settings, service.headers(), service.retries, TRANSIENT_STATUSES)
+        settings = replace(self.settings, credentials=self.logins.get(service.name, self.settings.credentials))
+        caller = http.Caller(settings, service.headers(), service.retries, TRANSIENT_STATUSES)
         schema = StructType([*requests.schema, *from_arrow_schema(http.RESPONSE_SCHEMA, True)])
         return (
             spread(requests, *service.key, tasks=self.settings.connections)

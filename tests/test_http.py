@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import io
 import sys
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pytest
@@ -47,6 +49,16 @@ class Script(requests.adapters.BaseAdapter):
         self.answers.clear()
 
 
+class Guarded(Script):
+    """Fails on any call that does not log in under the name of its service."""
+
+    def send(self, request, **options):
+        login = base64.b64decode(request.headers["Authorization"].split()[1]).decode()
+        if login != f"{urlsplit(request.url).path[1:]}:{LOGIN[1]}":
+            raise PermissionError(request.url)
+        return super().send(request, **options)
+
+
 def session_over(script: Script) -> requests.Session:
     session = requests.Session()
     session.mount("https://", script)
@@ -130,10 +142,10 @@ def test_no_request_starts_after_the_stop(call):
     assert (len(rows), [time for time, *_ in calls]) == (3, [0, 1, 2])
 
 
-def test_a_live_crawl_follows_all_three_levels(spark, run):
+def test_a_live_crawl_follows_all_three_levels_each_under_its_own_login(spark, run):
     employees = employee_body({"kode_kantor": "0 7", "nip": "1"}, {"kode_kantor": "0 7", "nip": "2"})
     history = training_body({"kursus": "É"})
-    script = Script(
+    script = Guarded(
         {
             "https://hr.invalid/offices": [(200, office_body("0 7", "0 7"), {})],
             "https://hr.invalid/employees?kode_kantor=0+7": [(200, employees, {})],
@@ -142,10 +154,12 @@ def test_a_live_crawl_follows_all_three_levels(spark, run):
         }
     )
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    client = LiveClient(ENDPOINTS, http.HttpSettings(LOGIN, 1000, 2, open_session=partial(session_over, script)))
+    settings = http.HttpSettings(LOGIN, 1000, 2, open_session=partial(session_over, script))
+    client = LiveClient(ENDPOINTS, settings, {name: (name, LOGIN[1]) for name in ENDPOINTS})
     units = frame(spark, [(9, "01")], "unit_seq long, kode_unit string")
     crawled = crawl(units, client, run)
     assert bag(crawled.records_by_path().select("unit_seq", "office_pos", "kursus")) == bag([(9, 0, "É"), (9, 1, "É")])
     failures = run.quarantine_table("requests").read().select("request_key", "reason", "attempts", "error")
     assert bag(failures) == bag([("0 7/2", "exhausted", 4, "ConnectionError")])
-    assert LOGIN[1] not in physical_plan(client.fetch(SERVICES[0], units))
+    assert LOGIN[1] not in physical_plan(client.fetch(SERVICES[0], units)) + repr(client)
+    assert LOGIN[1] not in str([landed.collect() for landed in crawled.responses.values()])
