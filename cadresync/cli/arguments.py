@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 from cadresync.cli import commands
+from cadresync.functions import outcomes
 from cadresync.plans.run import DEFAULT_SOURCE_LABEL
 from cadresync.plans.sync import Scope
 from cadresync.queries.catalog import all_queries
@@ -30,6 +31,13 @@ def build_parser() -> ArgumentParser:
     sync.add_argument("data", metavar="DATA", nargs="?", help="folder with the unit list and recorded responses")
     sync.add_argument("--units", nargs="+", metavar="CODE", help="unit codes to crawl instead of DATA's list")
     sync.add_argument("--further-fields", nargs="+", default=[], metavar="FIELD", help="more employee fields to store")
+    sync.add_argument(
+        "--ask-again",
+        nargs="+",
+        default=[],
+        choices=[outcomes.NOT_FOUND, outcomes.FAULT, outcomes.MALFORMED, outcomes.NO_BODY],
+        help="when resuming, repeat the requests with these outcomes too",
+    )
     _add_load_options(sync)
     _add_live_options(sync)
 

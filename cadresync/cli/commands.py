@@ -61,6 +61,7 @@ def sync_services(args: Namespace) -> None:
         scope,
         further_fields=args.further_fields,
         commit_every=args.commit_every,
+        ask_again=args.ask_again,
     )
     for stage, outcome, count in sorted(summarize(crawled, target, run, scope).collect()):
         print(f"{stage:16}{outcome:12}{count:12}")

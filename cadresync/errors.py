@@ -17,6 +17,10 @@ class DataQualityError(CadresyncError):
     """A check refused the data before anything was published."""
 
 
+class UnfinishedCrawlError(CadresyncError):
+    """A crawl was stopped before it had asked for every key, so nothing may be loaded from it yet."""
+
+
 class ConcurrentWriteError(CadresyncError):
     """Another writer changed a table between this writer's read and its commit."""
 

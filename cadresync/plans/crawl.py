@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadresync.concurrency import concurrently
+from cadresync.errors import UnfinishedCrawlError
 from cadresync.functions import outcomes
 from cadresync.operators.columns import stack
 from cadresync.operators.joins import lookup
@@ -42,13 +44,19 @@ class Crawl:
 
     def records_by_path(self) -> DataFrame:
         """The last level's records, once per path, with `unit_seq` and their place on each level."""
-        rows, path = self.units, ["unit_seq"]
+        return self.traced_records().drop("response_id", "run")
+
+    def traced_records(self) -> DataFrame:
+        """`records_by_path` with each record's `response_id`, and the latest `run` that landed a part of its path."""
+        rows, path = self.units.withColumn("run", F.lit(0)), ["unit_seq"]
         for service in self.services:
-            answers = self.responses[service.name].where("record_count > 0").select(*service.key, "records")
-            answered = lookup(rows.select(*path, *service.key), answers, service.key)
-            rows = unnest_records(answered, PLACE_COLUMNS[service.name], *path)
+            answers = self.responses[service.name].where("record_count > 0")
+            answers = answers.selectExpr(*service.key, "records", "response_id", "run AS landed_in")
+            answered = lookup(rows.select(*path, "run", *service.key), answers, service.key)
+            latest = F.greatest("run", "landed_in").alias("run")
+            rows = unnest_records(answered, PLACE_COLUMNS[service.name], "response_id", latest, *path)
             path.append(PLACE_COLUMNS[service.name])
-        return rows
+        return rows.select(*path, *self.services[-1].record.names, "response_id", "run")
 
     def failures(self) -> DataFrame:
         """The misses and failed requests of all levels, each with its `reason`."""
@@ -65,13 +73,19 @@ def crawl(
     services: Sequence[Service] = SERVICES,
     *,
     commit_every: int | None = None,
+    ask_again: Collection[str] = (),
+    number: int | None = None,
 ) -> Crawl:
     """Crawl `services` in order from `units` (`unit_seq`, `kode_unit`), landing each level once.
 
     Null keys ask nothing. Misses and failures go to the run's quarantine. A run that is started
-    again with the same units requests only what is still missing.
+    again with the same units requests only what is still missing, and the keys whose outcome is
+    in `ask_again`. Crawls of one folder are numbered from 1; giving the latest `number` continues it.
+
+    If the client stops early, the keys not asked for are saved as the table `pending` and the crawl
+    fails as unfinished. A later record may replace an earlier one, so half a crawl must not be loaded.
     """
-    responses = {}
+    responses, unasked = {}, []
     askers = units.select("kode_unit", F.lit(1).cast("long").alias("paths"), F.array("unit_seq").alias("position"))
     for service in services:
         requests = (
@@ -79,11 +93,19 @@ def crawl(
             .groupBy(*service.key)
             .agg(F.sum("paths").alias("paths"), F.max("position").alias("position"))
         )
-        responses[service.name] = _answer(requests, client, run.landing(service), commit_every)
+        landing = run.landing(service)
+        landing.reopen(ask_again)
+        responses[service.name] = _answer(requests, client, landing, commit_every=commit_every, run=number)
+        missed = requests.join(responses[service.name], list(service.key), "anti")
+        unasked.append(missed.select(F.lit(service.name).alias("source"), *service.key))
         askers = _placed_records(responses[service.name])
 
-    result = Crawl(units, services, responses)
-    failures = run.quarantine("requests", result.failures())
+    result, pending = Crawl(units, services, responses), stack(unasked)
+    failures, missing = concurrently(run.spark, lambda: run.quarantine("requests", result.failures()), pending.count)
+    if missing or run.table("pending").exists():
+        run.save("pending", pending)
+    if missing:
+        raise UnfinishedCrawlError(f"stopped with {missing} keys pending; resume with the run folder {run.folder}")
     if run.strict:
         require_none(failures.where(F.col(REASON) != outcomes.NOT_FOUND), "requests failed")
     return result
@@ -97,14 +119,14 @@ def fetch_level(keys: DataFrame, client: Client, run: Run, service: Service) ->
     return unnest_records(landing.read(), "record_pos", *asked)
 
 
-def _answer(requests: DataFrame, client: Client, landing: Landing, commit_every: int | None) -> DataFrame:
+def _answer(requests: DataFrame, client: Client, landing: Landing, **options: int | None) -> DataFrame:
     """The landed response to each request, with the request's `paths` and `position`."""
     if not landing.exists():
-        landing.fetch(requests, client, commit_every=commit_every)
+        landing.fetch(requests, client, **options)
         return landing.read()
     # A request that failed in an earlier run may now lead along new paths to a key that is landed.
     requests = materialize(requests)
-    landing.fetch(requests, client, commit_every=commit_every)
+    landing.fetch(requests, client, **options)
     return lookup(landing.read().drop("paths", "position"), requests, landing.service.key)
 
 

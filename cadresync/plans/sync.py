@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from enum import Flag, auto
 from functools import partial
 
@@ -60,9 +60,12 @@ def sync(
     *,
     further_fields: Sequence[str] = (),
     commit_every: int | None = None,
+    ask_again: Collection[str] = (),
 ) -> Crawl:
     """Crawl from `units` as deep as `scope` needs, and `load` what the services answered.
 
+    A crawl that is stopped loads nothing. Started again in the same run folder, it goes on.
+
     `further_fields` are employee fields beyond the declared ones. They are stored as they come, in
     columns of the same names that the employee table must have.
     """
@@ -72,7 +75,7 @@ def sync(
     services = [OFFICE_SERVICE, EMPLOYEE_SERVICE.with_fields(*EMPLOYEE_FIELDS, *further_fields)]
     if scope.needs_training:
         services.append(TRAINING_SERVICE)
-    crawled = crawl(units, client, run, services, commit_every=commit_every)
+    crawled = crawl(units, client, run, services, commit_every=commit_every, ask_again=ask_again)
     training = crawled.records(TRAINING_SERVICE) if scope.needs_training else None
     load(crawled.records(EMPLOYEE_SERVICE), training, target, run, scope, order=["position"])
     return crawled

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cadresync.errors import UnfinishedCrawlError
 from cadresync.functions import outcomes
 from cadresync.operators.columns import stack
 from cadresync.plans import responses
 from cadresync.plans.crawl import crawl
+from cadresync.plans.replay import AdvancingClient, crawl_until_settled
 from cadresync.queries.options import DEFAULTS, Options
 from cadresync.schemas import EMPLOYEE_FEED, EMPLOYEE_RESPONSES, TRAINING_RESPONSES, UNITS
 from cadresync.sources.dataset import Dataset
 from cadresync.sources.recorded import RecordedClient
-from cadresync.sources.services import EMPLOYEE_SERVICE, SERVICES, TRAINING_SERVICE, Endpoint
+from cadresync.sources.services import EMPLOYEE_SERVICE, SERVICES, TRAINING_SERVICE, Client, Endpoint, Service
 
 # Placeholder addresses, in a domain that is reserved never to resolve.
 PLACEHOLDER_ENDPOINTS = {service.name: Endpoint(f"https://hr.invalid/{service.name}") for service in SERVICES}
@@ -64,6 +69,15 @@ def resume_training_fetch(
     )
 
 
+def resume_dependent_crawl(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Stop a crawl midway, rerun it until every request is through, and show which run completed each record."""
+    data, run = Dataset(spark, data_dir), options.run(spark)
+    units, client = data.read(UNITS), AdvancingClient(data, run=run)
+    with suppress(UnfinishedCrawlError):
+        crawl(units, _StopsAmongEmployees(client), run, SERVICES[:2], number=1)
+    return crawl_until_settled(units, client).traced_records()
+
+
 def build_request_urls(
     spark: SparkSession, data_dir: str, endpoints: Mapping[str, Endpoint] = PLACEHOLDER_ENDPOINTS
 ) -> DataFrame:
@@ -97,6 +111,17 @@ def union_employee_batches(spark: SparkSession, data_dir: str, options: Options
     return responses.batch_cells(options.run(spark).save("employee_batches", stacked))
 
 
+@dataclass(frozen=True)
+class _StopsAmongEmployees:
+    """A client that gets to only half of the employee requests, to rehearse a stop."""
+
+    client: Client
+
+    def fetch(self, service: Service, requests: DataFrame) -> DataFrame:
+        reached = requests.where(F.xxhash64(*service.key) < 0) if service == EMPLOYEE_SERVICE else requests
+        return self.client.fetch(service, reached)
+
+
 def _crawl_levels(spark: SparkSession, data_dir: str, options: Options, levels: int) -> DataFrame:
     data = Dataset(spark, data_dir)
     return crawl(data.read(UNITS), RecordedClient(data), options.run(spark), SERVICES[:levels]).records_by_path()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from cadresync.errors import CadresyncError
 from cadresync.functions import outcomes
 from cadresync.operators.joins import absent_from
+from cadresync.sources.recorded import RecordedClient
 from cadresync.sources.services import Client, Service, is_transient
 from cadresync.sources.versioned import Mark, VersionedTable
 from cadresync.workspace import Scratch
@@ -32,18 +34,23 @@ class Landing:
         self._parse = service.with_records if unpack else service.with_record_count
         self._table = VersionedTable(spark, folder)
 
-    def fetch(self, requests: DataFrame, client: Client, *, commit_every: int | None = None) -> None:
+    def fetch(
+        self, requests: DataFrame, client: Client, *, commit_every: int | None = None, run: int | None = None
+    ) -> None:
         """Request and land the pending ones of `requests`, which hold each key once.
 
         With `commit_every`, responses are published in portions of about that many requests, so
-        that a crash in a fetch of many hours loses one portion at most.
+        that a crash in a fetch of many hours loses one portion at most. A replay has nothing to
+        lose and would read its log once per portion, so it is always landed whole.
+
+        Giving the number of the latest `run` continues it: keys that failed in it are not asked again.
         """
         landed = self._table.latest()
         if landed.number and _unpacked_fields(landed.schema) != self._fields:
             raise CadresyncError(f"{self._table.folder} holds records with other fields; use a new run folder")
-        run = landed.marks.get(_WRITER, 0) + 1
-        pending = self.pending(requests)
-        if commit_every is None:
+        run = run or landed.marks.get(_WRITER, 0) + 1
+        pending = self.pending(requests, run)
+        if commit_every is None or isinstance(client, RecordedClient):
             self._land(client.fetch(self.service, pending), run)
             return
         with Scratch(self._table.spark) as scratch:
@@ -59,11 +66,21 @@ class Landing:
         """Whether anything has been fetched into this folder."""
         return self._table.exists()
 
-    def pending(self, requests: DataFrame) -> DataFrame:
-        """The requests without a settled response."""
+    def pending(self, requests: DataFrame, run: int = 0) -> DataFrame:
+        """The requests that are not settled and were not made in `run`."""
         if not self.exists():
             return requests
-        return absent_from(requests, self._table.read().where("settled"), self.service.key)
+        return absent_from(requests, self.history().where(F.col("settled") | (F.col("run") == run)), self.service.key)
+
+    def reopen(self, unwanted: Collection[str]) -> None:
+        """Make the next run ask again where the outcome is `unwanted`, as after a wrong password."""
+        if unwanted and self.exists():
+            settled = F.col("settled") & ~F.col("outcome").isin(*unwanted)
+            self._table.replace(self.history().withColumn("settled", settled))
+
+    def history(self) -> DataFrame:
+        """The responses of all runs, failed ones included."""
+        return self._table.read()
 
     def read(self) -> DataFrame:
         """One response per key: the settled one, or else the failure of the latest run."""
@@ -75,7 +92,7 @@ class Landing:
         classified = self._parse(responses)
         if self.service.retries:
             classified = _as_exhausted(classified, transient & (F.col("attempts") > 0))
-        settled = ~transient | (F.col("outcome") == outcomes.FOUND)
+        settled = ~transient | (F.col("record_count") > 0)
         rows = classified.withColumns({"settled": settled, "run": F.lit(run)})
         draft = self._table.stage(rows, self._table.latest(), append=True, mark=Mark(_WRITER, run))
         self._table.publish(draft)

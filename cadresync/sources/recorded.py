@@ -25,7 +25,7 @@ class RecordedClient:
     stop_at: datetime | None = None
 
     def fetch(self, service: Service, requests: DataFrame) -> DataFrame:
-        answers = last_tries(self.dataset.read(service.log), service)
+        answers = last_tries(self.tries(service), service)
         # Both sides are unique by key and already partitioned by it, and bodies are far larger
         # than their compressed files suggest, so a broadcast would gain nothing and risk much.
         fetched = requests.join(answers.hint("merge"), list(service.key), "left")
@@ -36,6 +36,10 @@ class RecordedClient:
         )
         return fetched.withColumns({"error": error, "attempts": F.coalesce("attempts", F.lit(0))})
 
+    def tries(self, service: Service) -> DataFrame:
+        """The recorded responses that a fetch draws on."""
+        return self.dataset.read(service.log)
+
     def keys(self, service: Service) -> DataFrame:
         """Every key that has a recorded response."""
         return self.dataset.read(service.log).select(*service.key).distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +12,7 @@ from cadresync.queries.catalog import all_queries
 from cadresync.schemas import COURSES, EMPLOYEE_FEED, EMPLOYEES, PARTICIPANTS, SESSIONS
 from cadresync.sources.database import private_database
 from cadresync.sources.warehouse import Warehouse
-from tests.support import bag, employee_body, small_organisation, to_arrow
+from tests.support import bag, employee_body, office_body, small_organisation, to_arrow
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +45,36 @@ def test_a_sync_that_is_run_again_loads_the_answers_that_were_missing(spark, dat
     assert bag(stored.select("kode", "pendidikan")) == bag([("001", None), ("left", None), ("009", "S1")])
 
 
+def test_a_stopped_sync_changes_no_table_until_it_is_resumed(spark, dataset, run, capsys):
+    def listing(office: str, hour: int, name: str) -> dict:
+        body = employee_body({"nip": "1", "nama": name})
+        return {"kode_kantor": office, "fetched_at": datetime(2023, 12, 31, hour), "body": body}
+
+    data = dataset(
+        unit_list=[{"kode_unit": "01"}],
+        office_responses=[{"kode_unit": "01", "body": office_body("7", "8")}],
+        employee_responses=[listing("7", 1, "Outdated"), listing("8", 3, "Current")],
+        pegawai=[{"kode": "1", "nama": "Stored"}],
+    )
+    warehouse = Warehouse(spark, f"{run.folder}/warehouse")
+    command = ["sync", data.folder, "--only", "employees", "--warehouse", warehouse.folder, "--run-folder", run.folder]
+    assert cli.main([*command, "--stop-at", "2023-12-31T02:00"]) == 1
+    assert "1 keys pending" in capsys.readouterr().err
+    assert bag(run.table("pending").read()) == bag([("employees", None, "8")])
+    assert warehouse.read(EMPLOYEES).first().nama == "Stored"
+    assert cli.main(command) == 0
+    assert warehouse.read(EMPLOYEES).first().nama == "Current" and run.table("pending").read().isEmpty()
+
+
+def test_requests_that_met_a_wrong_password_can_be_asked_again(spark, dataset, run):
+    tables = small_organisation()
+    refused = dataset(**tables | {"employee_responses": [{"kode_kantor": "7", "http_status": 401, "body": "<html>"}]})
+    options = ["--only", "employees", "--warehouse", f"{run.folder}/warehouse", "--run-folder", run.folder]
+    assert cli.main(["sync", refused.folder, *options]) == 0
+    assert cli.main(["sync", dataset(**tables).folder, *options, "--ask-again", "malformed"]) == 0
+    assert Warehouse(spark, f"{run.folder}/warehouse").read(EMPLOYEES).where("kode = '002'").count() == 1
+
+
 def test_a_sync_needs_units_and_services_from_somewhere(tmp_path, capsys):
     assert cli.main(["sync", "--warehouse", str(tmp_path), "--units", "01"]) == 1
     assert "--endpoints" in capsys.readouterr().err

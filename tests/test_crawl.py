@@ -10,6 +10,7 @@ from cadresync.errors import CadresyncError, DataQualityError
 from cadresync.plans import responses
 from cadresync.plans.crawl import crawl
 from cadresync.queries import crawls
+from cadresync.queries.options import Options
 from cadresync.queries.steps.fetching import scan_records_inferred
 from cadresync.schemas import EMPLOYEE_RESPONSES, UNITS
 from cadresync.sources.recorded import RecordedClient
@@ -102,6 +103,23 @@ def test_a_resumed_crawl_places_landed_answers_by_the_paths_that_now_lead_to_the
     assert crawl_with({"body": office_body("7")}, []) == bag([("a", 2, [2, 0, 0])])
 
 
+def test_each_rerun_gives_failed_keys_their_next_tries(spark, dataset, run):
+    staff = employee_body(*({"kode_kantor": "7", "nip": nip} for nip in "abc"))
+    data = dataset(
+        unit_list=[{"kode_unit": "01"}],
+        office_responses=[
+            {"kode_unit": "01", "http_status": 503, "body": office_body()},
+            {"kode_unit": "01", "http_status": 500, "body": office_body("7")},
+        ],
+        employee_responses=[{"kode_kantor": "7", "body": staff}],
+        training_responses=training_tries(a=[200, 200], b=[429] * 4 + [200], c=[None]),
+    )
+    records = crawls.resume_dependent_crawl(spark, data.folder, Options(folder=run.folder))
+    assert bag(records.select("employee_pos", "response_id", "run")) == bag([(0, 1, 2), (1, 7, 3)])
+    assert bag(run.quarantine_table("requests").read().select("request_key")) == bag([("7/c",)])
+    assert run.landing(TRAINING_SERVICE).history().where("nip = 'a'").count() == 1
+
+
 def test_a_fetch_cannot_be_resumed_with_other_fields(dataset, run):
     client = RecordedClient(dataset(training_responses=training_tries(a=[200])))
     keys = client.keys(TRAINING_SERVICE)
