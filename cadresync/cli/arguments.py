@@ -30,7 +30,7 @@ def build_parser() -> ArgumentParser:
     sync = add("sync", commands.sync_services)
     sync.add_argument("data", metavar="DATA", nargs="?", help="folder with the unit list and recorded responses")
     sync.add_argument("--units", nargs="+", metavar="CODE", help="unit codes to crawl instead of DATA's list")
-    sync.add_argument("--further-fields", nargs="+", default=[], metavar="FIELD", help="more employee fields to store")
+    sync.add_argument("--further-fields", nargs="*", metavar="FIELD", help="undeclared fields to store (default: all)")
     sync.add_argument(
         "--ask-again",
         nargs="+",

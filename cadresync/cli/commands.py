@@ -14,20 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadresync.errors import CadresyncError
 from cadresync.plans.backfill import backfill_employees
-from cadresync.plans.loads import require_passing_fields
 from cadresync.plans.run import Run
 from cadresync.plans.sync import Scope, load, summarize, sync
 from cadresync.queries.catalog import all_queries, run_query
 from cadresync.queries.options import Options
-from cadresync.schemas import (
-    EMPLOYEE_FEED,
-    EMPLOYEES,
-    STORED_TABLES,
-    TRAINING_FEED,
-    TRAINING_RESPONSES,
-    UNITS,
-    record_type,
-)
+from cadresync.schemas import EMPLOYEE_FEED, STORED_TABLES, TRAINING_FEED, TRAINING_RESPONSES, UNITS
 from cadresync.session import build_session
 from cadresync.sources.database import Database
 from cadresync.sources.dataset import Dataset
@@ -47,12 +38,9 @@ def sync_services(args: Namespace) -> None:
     """Crawl the services and load the tables."""
     if not args.data and not (args.units and args.endpoints):
         raise CadresyncError("without DATA, give both --units and --endpoints")
-    require_passing_fields(args.further_fields)
     spark = build_session()
     run, scope = _run(args, spark), _scope(args)
     target = _target(args, run)
-    if args.further_fields and isinstance(target, Warehouse):
-        target.add_columns(EMPLOYEES, record_type(*args.further_fields))
     crawled = sync(
         _units(args, spark),
         _client(args, spark),

@@ -29,6 +29,22 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the inpu
     return rows
 
 
+def column_names(fields: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A column name for each field: its own, with underscores appended until it is free.
+
+    Spark cannot keep names apart that differ only in case, so lower-case fields choose first.
+    Working columns begin with an underscore, so such fields get the prefix `field`.
+    """
+    used, names = {name.lower() for name in taken}, {}
+    for field in sorted(fields, key=lambda field: (field != field.lower(), field)):
+        name = field if field and not field.startswith("_") else f"field{field}"
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names[field] = name
+    return dict(sorted(names.items()))
+
+
 def drop_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Drop columns. An absent one means that the source has changed, so it is an error."""
     return require_columns(rows, names).drop(*names)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.operators.columns import quoted, require_columns
@@ -37,12 +37,12 @@ def update_matching(
     if newer_by:
         offered_order = F.struct(*(F.col(incoming[name]).alias(name) for name in newer_by))
         applies &= offered_order > F.struct(*newer_by)
-    columns = [
-        F.when(applies, F.col(quoted(incoming[name]))).otherwise(F.col(quoted(name))).alias(name)
-        if name in incoming
-        else quoted(name)
-        for name in target.columns
-    ]
+
+    def updated(name: str) -> Column:
+        value = F.when(applies, F.col(quoted(incoming[name]))).otherwise(F.col(quoted(name)))
+        return value.alias(name, metadata=target.schema[name].metadata)
+
+    columns = [updated(name) if name in incoming else quoted(name) for name in target.columns]
     action = F.when(applies, UPDATE).otherwise(KEEP).alias(ACTION)
     return lookup(target, offered, keys, "left", nulls_match=keys).select(*columns, action)
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadresync.concurrency import concurrently
-from cadresync.errors import CadresyncError
+from cadresync.operators.columns import column_names
 from cadresync.operators.dedupe import first_occurrences, latest_per_key
 from cadresync.operators.merge import ACTION
 from cadresync.operators.rules import REASON, split_by_reason
@@ -21,6 +21,7 @@ from cadresync.plans.employees import (
     screen_records,
 )
 from cadresync.plans.participants import Directory, participant_rows
+from cadresync.plans.responses import FIELD
 from cadresync.plans.run import Run
 from cadresync.plans.training import NAMED_SESSION, course_rows, named_sessions, session_rows, to_attendances
 from cadresync.schemas import AGENCIES, COURSES, EMPLOYEE_FIELDS, EMPLOYEES, PARTICIPANTS, PERSONAL_FIELDS, SESSIONS
@@ -37,16 +38,14 @@ ARRIVAL_COLUMNS = ("seq", "pulled_at", "paths", "position")
 _NAMES_IN_USE = {*EMPLOYEE_FIELDS, *EMPLOYEES.schema.names, *ARRIVAL_COLUMNS, ACTION, REASON}
 
 
-def can_pass_through(field: str) -> bool:
-    """Whether an undeclared employee field can become a column: its name is plain and not in use."""
-    return bool(re.fullmatch("[a-z][a-z0-9_]*", field)) and field not in _NAMES_IN_USE
-
-
-def require_passing_fields(fields: Iterable[str]) -> None:
-    """Fail unless all the undeclared fields `can_pass_through`."""
-    refused = [field for field in fields if not can_pass_through(field)]
-    if refused:
-        raise CadresyncError(f"these names are in use or not plain lower-case names: {', '.join(refused)}")
+def further_columns(fields: Iterable[str], stored: StructType) -> dict[str, str]:
+    """The employee column for each undeclared one of the fields. A field keeps the column that it has in `stored`."""
+    undeclared = set(fields).difference(EMPLOYEE_FIELDS)
+    names = {column.metadata[FIELD]: column.name for column in stored if FIELD in column.metadata}
+    spelling = {name.lower(): name for name in stored.names}
+    for field, name in column_names(undeclared - names.keys(), [*_NAMES_IN_USE, *names.values()]).items():
+        names[field] = spelling.get(name.lower(), name)
+    return {field: names[field] for field in sorted(undeclared)}
 
 
 def load_employees(records: DataFrame, target: Target, run: Run, order: Sequence[str] = BY_ARRIVAL) -> None:

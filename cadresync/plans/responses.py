@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, VariantType
 
-from cadresync.errors import DataQualityError
 from cadresync.functions import outcomes
 from cadresync.functions.dates import parse_timestamp
 from cadresync.functions.text import blank_to_null
-from cadresync.operators.columns import missing_to_null, quoted, stack
+from cadresync.operators.columns import column_names, missing_to_null, quoted, stack
 from cadresync.operators.rules import REASON
 from cadresync.schemas import POSTING_FIELDS
 from cadresync.sources.json_lines import append_new_lines, read_json_lines
@@ -27,8 +26,8 @@ from cadresync.sources.services import (
 )
 from cadresync.workspace import materialize
 
-# More field names than this mean that a service uses data as keys, which no table could hold.
-MAX_COLUMNS = 10_000
+# The key of a column's metadata that holds the exact name of the field it came from.
+FIELD = "field"
 
 
 def failed_responses(classified: DataFrame, service: Service, *details: str) -> DataFrame:
@@ -65,9 +64,28 @@ def logged_records(responses: DataFrame, service: Service) -> DataFrame:
     return unnest_records(service.with_records(responses), "record_pos", "response_id")
 
 
-def with_inferred_fields(service: RestService, responses: DataFrame) -> RestService:
-    """The service with a record type of all fields in the responses, so that undeclared ones are read too."""
-    return service.with_fields(*_field_names(_records_as_maps(responses, service, StringType())))
+def sent_fields(responses: DataFrame, service: RestService) -> list[str]:
+    """The names of all fields that the responses' records have, declared or not."""
+    return _field_names(_records_as_maps(responses, service, StringType()))
+
+
+def inferred_records(responses: DataFrame, service: RestService) -> DataFrame:
+    """`logged_records` with a column for each of the `sent_fields`."""
+    records = _records_as_maps(responses, service, StringType())
+    names = column_names(_field_names(records), ["response_id", "record_pos"])
+    columns = (F.col("record")[field].alias(name, metadata={FIELD: field}) for field, name in names.items())
+    return records.select("response_id", "record_pos", *columns)
+
+
+def with_further_fields(landed: DataFrame, service: RestService, names: Mapping[str, str]) -> DataFrame:
+    """Landed responses whose `records` also have each field of `names`, under its name there."""
+
+    def widen(record: Column, whole: Column) -> Column:
+        declared = (record[name].alias(name) for name in service.record.names)
+        return F.struct(*declared, *(whole[field].alias(name) for field, name in names.items()))
+
+    as_maps = replace(service, record=MapType(StringType(), StringType()))
+    return landed.withColumn("records", F.zip_with("records", as_maps.records(F.col("body")), widen))
 
 
 def archive_training(responses: DataFrame, folder: str) -> DataFrame:
@@ -105,31 +123,29 @@ def field_usage(responses: DataFrame, service: RestService) -> DataFrame:
 def stack_employee_batches(responses: DataFrame) -> DataFrame:
     """All employee records as one table with a column for every field that any office sends.
 
-    Posting fields are left out, `nip` becomes `kode` and blanks become null. Each field column
-    has its exact name in the metadata key `field`, since Spark cannot keep names apart that
-    differ only in case.
+    Posting fields are left out, `nip` becomes `kode` and blanks become null. A field that is itself
+    called `kode` then becomes `kode_`. Each field column has its exact name in its metadata.
     """
     records = _records_as_maps(responses, EMPLOYEE_SERVICE, StringType())
     records = materialize(records.withColumnRenamed("record_pos", "employee_pos"))
     sources = {name: name for name in _field_names(records) if name not in POSTING_FIELDS}
     if "nip" in sources:
+        if "kode" in sources:
+            sources[column_names(["kode"], sources)["kode"]] = "kode"
         sources["kode"] = sources.pop("nip")
-
-    columns: dict[str, Column] = {name: F.col(name) for name in ("response_id", "employee_pos")}
-    for field, source in sorted(sources.items()):
-        name = field
-        while not name or name.lower() in columns:
-            name += "_"
-        columns[name.lower()] = blank_to_null(F.col("record")[source]).alias(name, metadata={"field": field})
-    return records.select(*columns.values())
+    columns = (
+        blank_to_null(F.col("record")[sources[field]]).alias(name, metadata={FIELD: field})
+        for field, name in column_names(sources, ["response_id", "employee_pos"]).items()
+    )
+    return records.select("response_id", "employee_pos", *columns)
 
 
 def batch_cells(stacked: DataFrame) -> DataFrame:
     """The table of `stack_employee_batches` cell by cell, as `field` and `value`."""
     cells = [
-        F.struct(F.lit(column.metadata["field"]).alias("field"), F.col(quoted(column.name)).alias("value"))
+        F.struct(F.lit(column.metadata[FIELD]).alias("field"), F.col(quoted(column.name)).alias("value"))
         for column in stacked.schema
-        if "field" in column.metadata
+        if FIELD in column.metadata
     ]
     typed = F.array(*cells).cast("array<struct<field: string, value: string>>")
     return stacked.select("response_id", "employee_pos", F.inline(typed))
@@ -137,12 +153,10 @@ def batch_cells(stacked: DataFrame) -> DataFrame:
 
 def _records_as_maps(responses: DataFrame, service: RestService, value_type: DataType) -> DataFrame:
     """Each logged `record` as a map of whatever fields it has, with `response_id` and `record_pos`."""
-    answered = replace(service, record=MapType(StringType(), value_type)).with_records(responses)
+    as_maps = replace(service, record=MapType(StringType(), value_type))
+    answered = as_maps.with_records(responses.select("response_id", "body"))
     return answered.select("response_id", F.posexplode("records").alias("record_pos", "record"))
 
 
 def _field_names(records: DataFrame) -> list[str]:
-    names = records.select(F.explode(F.map_keys("record"))).distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise DataQualityError(f"the records have more than {MAX_COLUMNS} different fields")
-    return sorted(name for (name,) in names)
+    return sorted(name for (name,) in records.select(F.explode(F.map_keys("record"))).distinct().collect())

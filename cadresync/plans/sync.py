@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from enum import Flag, auto
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from cadresync.concurrency import concurrently
 from cadresync.operators.columns import require_columns, stack
@@ -16,17 +19,20 @@ from cadresync.plans.crawl import Crawl, crawl
 from cadresync.plans.employees import BY_ARRIVAL, require_readable_service_dates
 from cadresync.plans.loads import (
     BAD_EMPLOYEE_RECORDS,
+    further_columns,
     load_employees,
     load_participants,
     load_training,
-    require_passing_fields,
 )
+from cadresync.plans.responses import FIELD, sent_fields, with_further_fields
 from cadresync.plans.run import Run
-from cadresync.schemas import COURSES, EMPLOYEE_FIELDS, EMPLOYEES, PARTICIPANTS, SESSIONS
-from cadresync.sources.services import EMPLOYEE_SERVICE, OFFICE_SERVICE, TRAINING_SERVICE, Client
+from cadresync.schemas import COURSES, EMPLOYEES, PARTICIPANTS, SESSIONS
+from cadresync.sources.services import EMPLOYEE_SERVICE, SERVICES, TRAINING_SERVICE, Client
 from cadresync.sources.target import Target
 from cadresync.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 class Scope(Flag):
     """What a sync loads. `TRAINING` is courses and sessions."""
@@ -58,7 +64,7 @@ def sync(
     run: Run,
     scope: Scope = Scope.ALL,
     *,
-    further_fields: Sequence[str] = (),
+    further_fields: Sequence[str] | None = None,
     commit_every: int | None = None,
     ask_again: Collection[str] = (),
 ) -> Crawl:
@@ -66,18 +72,18 @@ def sync(
 
     A crawl that is stopped loads nothing. Started again in the same run folder, it goes on.
 
-    `further_fields` are employee fields beyond the declared ones. They are stored as they come, in
-    columns of the same names that the employee table must have.
+    Employee fields beyond the declared ones are stored as they come: all that the landed bodies hold,
+    or only the `further_fields` if those are given. A warehouse gets the columns that it lacks. A
+    database is never altered: a named field without a column is an error, and any other a warning.
     """
-    if further_fields:
-        require_passing_fields(further_fields)
-        require_columns(target.read(EMPLOYEES), further_fields, EMPLOYEES.name)
-    services = [OFFICE_SERVICE, EMPLOYEE_SERVICE.with_fields(*EMPLOYEE_FIELDS, *further_fields)]
-    if scope.needs_training:
-        services.append(TRAINING_SERVICE)
+    if further_fields and not isinstance(target, Warehouse):
+        stored = target.read(EMPLOYEES)
+        require_columns(stored, further_columns(further_fields, stored.schema).values(), EMPLOYEES.name)
+    services = SERVICES if scope.needs_training else SERVICES[:2]
     crawled = crawl(units, client, run, services, commit_every=commit_every, ask_again=ask_again)
+    employees = _employee_records(crawled, target, run, further_fields) if Scope.EMPLOYEES in scope else None
     training = crawled.records(TRAINING_SERVICE) if scope.needs_training else None
-    load(crawled.records(EMPLOYEE_SERVICE), training, target, run, scope, order=["position"])
+    load(employees, training, target, run, scope, order=["position"])
     return crawled
 
 
@@ -137,3 +143,19 @@ def summarize(crawled: Crawl, target: Target, run: Run, scope: Scope = Scope.ALL
         for stage, counts in totals
     )
     return run.save("summary", summary.fillna(0))
+
+
+def _employee_records(crawled: Crawl, target: Target, run: Run, fields: Sequence[str] | None) -> DataFrame:
+    """The crawled employee records, with the undeclared fields that the target is ready to store."""
+    landed, stored = crawled.responses[EMPLOYEE_SERVICE.name], target.read(EMPLOYEES).schema
+    names = further_columns(sent_fields(landed, EMPLOYEE_SERVICE) if fields is None else fields, stored)
+    lacking = [field for field, name in names.items() if name not in stored.names]
+    if lacking and isinstance(target, Warehouse):
+        if run.strict:
+            require_readable_service_dates(crawled.records(EMPLOYEE_SERVICE))
+        target.add_columns(EMPLOYEES, (StructField(names[f], StringType(), metadata={FIELD: f}) for f in lacking))
+    elif lacking:
+        _log.warning("%s has no column for these fields, which stay in the landed bodies: %s", EMPLOYEES.name, lacking)
+        names = {field: name for field, name in names.items() if name in stored.names}
+    widened = with_further_fields(landed, EMPLOYEE_SERVICE, names) if names else landed
+    return replace(crawled, responses={EMPLOYEE_SERVICE.name: widened}).records(EMPLOYEE_SERVICE)

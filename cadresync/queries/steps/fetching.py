@@ -9,7 +9,7 @@ from cadresync.operators.columns import stack
 from cadresync.operators.joins import lookup
 from cadresync.plans.crawl import crawl, fetch_level
 from cadresync.plans.employees import agency_codes
-from cadresync.plans.responses import logged_records, with_inferred_fields
+from cadresync.plans.responses import inferred_records, logged_records
 from cadresync.queries.crawls import PLACEHOLDER_ENDPOINTS
 from cadresync.queries.options import DEFAULTS, Options
 from cadresync.schemas import (
@@ -100,8 +100,7 @@ def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_records_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged employee records with a column for every field that occurs, declared or not."""
-    responses = Dataset(spark, data_dir).read(EMPLOYEE_RESPONSES)
-    return logged_records(responses, with_inferred_fields(EMPLOYEE_SERVICE, responses))
+    return inferred_records(Dataset(spark, data_dir).read(EMPLOYEE_RESPONSES), EMPLOYEE_SERVICE)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:

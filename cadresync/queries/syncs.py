@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cadresync.operators.joins import lookup
 from cadresync.operators.merge import ACTION, INSERT
-from cadresync.plans.loads import can_pass_through
 from cadresync.plans.participants import Directory
-from cadresync.plans.responses import with_inferred_fields
 from cadresync.plans.sync import Scope, summarize, sync
 from cadresync.queries.options import DEFAULTS, Options, copy_of
 from cadresync.schemas import (
     AGENCIES,
     COURSES,
-    EMPLOYEE_RESPONSES,
     EMPLOYEES,
     PARTICIPANTS,
     SESSION_DETAILS,
@@ -26,25 +22,21 @@ from cadresync.schemas import (
 )
 from cadresync.sources.dataset import Dataset
 from cadresync.sources.recorded import RecordedClient
-from cadresync.sources.services import EMPLOYEE_SERVICE
 
 
 def sync_employees(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Crawl units, offices and employees, upsert the employee table, and show what became of each row."""
     data, run = Dataset(spark, data_dir), options.run(spark)
     warehouse = copy_of(data, run, AGENCIES, EMPLOYEES, PARTICIPANTS)
-    sync(data.read(UNITS), RecordedClient(data), warehouse, run, Scope.EMPLOYEES)
+    sync(data.read(UNITS), RecordedClient(data), warehouse, run, Scope.EMPLOYEES, further_fields=())
     return warehouse.read_with_actions(EMPLOYEES)
 
 
 def sync_employees_all_fields(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The employee job with a new column for each undeclared field that the service is seen to send."""
     data, run = Dataset(spark, data_dir), options.run(spark)
-    sent = with_inferred_fields(EMPLOYEE_SERVICE, data.read(EMPLOYEE_RESPONSES)).record
-    further = StructType([field for field in sent if can_pass_through(field.name)])
     warehouse = copy_of(data, run, AGENCIES, EMPLOYEES, PARTICIPANTS)
-    warehouse.add_columns(EMPLOYEES, further)
-    sync(data.read(UNITS), RecordedClient(data), warehouse, run, Scope.EMPLOYEES, further_fields=further.names)
+    sync(data.read(UNITS), RecordedClient(data), warehouse, run, Scope.EMPLOYEES)
     return warehouse.read_with_actions(EMPLOYEES)
 
 
@@ -62,7 +54,7 @@ def sync_all_tables(spark: SparkSession, data_dir: str, options: Options = DEFAU
     """Load all four tables from one crawl, and show each new participant with employee and session."""
     data, run = Dataset(spark, data_dir), options.run(spark)
     warehouse = copy_of(data, run, *STORED_TABLES)
-    sync(data.read(UNITS), RecordedClient(data), warehouse, run)
+    sync(data.read(UNITS), RecordedClient(data), warehouse, run, further_fields=())
     written = Directory.read(warehouse)
     links = warehouse.read_with_actions(PARTICIPANTS).where(F.col(ACTION) == INSERT).drop(ACTION)
     people = written.employees.selectExpr("id AS pegawai_id", "kode", "masa_kerja")
@@ -74,5 +66,5 @@ def sync_run_summary(spark: SparkSession, data_dir: str, options: Options = DEFA
     data, run = Dataset(spark, data_dir), options.run(spark)
     warehouse = copy_of(data, run, *STORED_TABLES)
     scope = Scope.EMPLOYEES | Scope.TRAINING
-    crawled = sync(data.read(UNITS), RecordedClient(data), warehouse, run, scope)
+    crawled = sync(data.read(UNITS), RecordedClient(data), warehouse, run, scope, further_fields=())
     return summarize(crawled, warehouse, run, scope)

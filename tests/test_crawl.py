@@ -6,13 +6,12 @@ from datetime import datetime
 
 import pytest
 
-from cadresync.errors import CadresyncError, DataQualityError
-from cadresync.plans import responses
+from cadresync.errors import CadresyncError
 from cadresync.plans.crawl import crawl
 from cadresync.queries import crawls
 from cadresync.queries.options import Options
 from cadresync.queries.steps.fetching import scan_records_inferred
-from cadresync.schemas import EMPLOYEE_RESPONSES, UNITS
+from cadresync.schemas import UNITS
 from cadresync.sources.recorded import RecordedClient
 from cadresync.sources.services import EMPLOYEE_SERVICE, SERVICES, TRAINING_SERVICE
 from tests.support import bag, employee_body, office_body, training_body
@@ -146,11 +145,14 @@ def test_undeclared_fields_pass_through_under_their_exact_names(spark, dataset):
     assert bag(cells.dropna()) == bag(values)
 
 
-def test_the_record_type_can_be_taken_from_the_responses(spark, dataset, monkeypatch):
-    data = dataset(employee_responses=[{"kode_kantor": "7", "body": employee_body({"nip": "007"}, {"anak": 2})}])
-    records = scan_records_inferred(spark, data.folder)
-    assert records.columns == ["response_id", "record_pos", "anak", "nip"]
-    assert bag(records) == bag([(1, 0, None, "007"), (1, 1, "2", None)])
-    monkeypatch.setattr(responses, "MAX_COLUMNS", 1)
-    with pytest.raises(DataQualityError, match="different fields"):
-        responses.with_inferred_fields(EMPLOYEE_SERVICE, data.read(EMPLOYEE_RESPONSES))
+def test_the_columns_can_be_taken_from_the_responses(spark, dataset, run):
+    body = employee_body({"nip": "007", "Email": "A"}, {"anak": 2, "email": "b", "record_pos": "own"})
+    data = dataset(employee_responses=[{"kode_kantor": "7", "body": body}])
+    records = run.save("records", scan_records_inferred(spark, data.folder))
+    assert records.columns == ["response_id", "record_pos", "Email_", "anak", "email", "nip", "record_pos_"]
+    assert bag(records) == bag([(1, 0, "A", None, None, "007", None), (1, 1, None, "2", "b", None, "own")])
+
+
+def test_a_field_called_kode_survives_beside_the_renamed_number(spark, dataset):
+    data = dataset(employee_responses=[{"kode_kantor": "7", "body": employee_body({"nip": "1", "kode": "own"})}])
+    assert bag(crawls.union_employee_batches(spark, data.folder)) == bag([(1, 0, "kode", "1"), (1, 0, "kode_", "own")])

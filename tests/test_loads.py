@@ -14,7 +14,7 @@ from cadresync.errors import CadresyncError, DataQualityError
 from cadresync.plans import loads
 from cadresync.plans.backfill import backfill_employees, with_backfill_counts
 from cadresync.plans.repair import merge_duplicates
-from cadresync.plans.sync import sync
+from cadresync.plans.sync import Scope, sync
 from cadresync.queries.loads import repair_misfiled_sessions
 from cadresync.queries.options import Options
 from cadresync.queries.syncs import sync_employees, sync_employees_all_fields
@@ -143,14 +143,21 @@ def test_a_further_field_is_loaded_once_the_table_has_a_column_for_it(dataset, s
     assert bag(warehouse.read(EMPLOYEES).select("kode", "pendidikan")) == bag([("1", "S1"), ("2", None)])
 
 
-def test_a_sync_stores_the_undeclared_fields_that_can_be_columns(spark, dataset):
-    sent = employee_body({"nip": "001", "pendidikan": " ", "status": "own", "Nama": "x"}, {"nip": "002", "anak": 2})
-    data = dataset(**small_organisation() | {"employee_responses": [{"kode_kantor": "7", "body": sent}]})
-    table = sync_employees_all_fields(spark, data.folder)
-    assert table.columns == [*EMPLOYEES.schema.names, "anak", "pendidikan", "action"]
-    assert bag(table.select("kode", "status", "anak", "pendidikan")) == bag(
-        [("001", "ASN", None, None), ("002", "ASN", "2", None), ("left", None, None, None)]
-    )
+def test_a_sync_stores_every_undeclared_field_and_keeps_its_column(spark, dataset, run):
+    def stored_after(night: str, **fields) -> dict:
+        sent = [{"kode_kantor": "7", "body": employee_body({"nip": "001", **fields})}]
+        data = dataset(**small_organisation() | {"employee_responses": sent})
+        nightly = replace(run, folder=f"{run.folder}/{night}")
+        sync(data.read(UNITS), RecordedClient(data), warehouse, nightly, Scope.EMPLOYEES)
+        row = warehouse.read(EMPLOYEES).first().asDict()
+        assert row["status"] == "ASN"
+        return {name: value for name, value in row.items() if name not in EMPLOYEES.schema.names}
+
+    warehouse = Warehouse(spark, f"{run.folder}/warehouse")
+    plain = {"tempatLahir": "a", "NIK": "b", "no-hp": "c", "a.b`c": "d", "Email": "e"}
+    first = stored_after("first", **plain, status="own", kode="k", Nama=" ", _matched=2)
+    assert first == {**plain, "status_": "own", "kode_": "k", "Nama_": None, "field_matched": "2"}
+    assert stored_after("second", email="f", Email="g") == dict.fromkeys(first) | {"Email": "g", "email_": "f"}
 
 
 def test_further_fields_change_nothing_else(spark, data_dir):
@@ -158,12 +165,17 @@ def test_further_fields_change_nothing_else(spark, data_dir):
     assert bag(sync_employees_all_fields(spark, data_dir).select(plain.columns)) == bag(plain)
 
 
-@pytest.mark.parametrize(("field", "message"), [("status", "in use"), ("pendidikan", "pegawai lacks pendidikan")])
-def test_a_field_that_cannot_be_stored_fails_before_the_crawl(dataset, seeded, run, field, message):
-    data = dataset(**small_organisation())
-    with pytest.raises(CadresyncError, match=message):
-        sync(data.read(UNITS), RecordedClient(data), seeded(data), run, further_fields=[field])
-    assert not Path(run.folder).exists()
+def test_a_database_without_a_column_for_a_field_is_never_altered(spark, dataset, run, caplog):
+    sent = [{"kode_kantor": "7", "body": employee_body({"nip": "001", "pendidikan": "S1", "NIK": "9"})}]
+    data = dataset(**small_organisation() | {"employee_responses": sent})
+    with private_database(spark, data, STORED_TABLES[:2]) as database:
+        with pytest.raises(CadresyncError, match="pegawai lacks pendidikan"):
+            sync(data.read(UNITS), RecordedClient(data), database, run, further_fields=["pendidikan"])
+        assert not Path(run.folder).exists()
+        database.execute('ALTER TABLE "pegawai" ADD COLUMN "nik" VARCHAR(9)')
+        sync(data.read(UNITS), RecordedClient(data), database, run, Scope.EMPLOYEES)
+        assert bag(database.read(EMPLOYEES).select("kode", "nik")) == bag([("001", "9"), ("left", None)])
+    assert "pendidikan" in caplog.text
 
 
 def test_a_backfill_writes_a_version_per_pull_and_resumes_behind_the_last(dataset, seeded, run):
