@@ -12,6 +12,7 @@ from cadresync.functions import outcomes
 from cadresync.plans.run import DEFAULT_SOURCE_LABEL
 from cadresync.plans.sync import Scope
 from cadresync.queries.catalog import all_queries
+from cadresync.sources.database import Database
 from cadresync.sources.http import HttpSettings
 
 _WAREHOUSE_HELP = "folder of the stored tables"
@@ -82,6 +83,7 @@ def _add_load_options(command: ArgumentParser) -> None:
     target = command.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", help=f"{_WAREHOUSE_HELP}; missing ones start as copies from DATA")
     target.add_argument("--jdbc-url", help="database of the stored tables; login from CADRESYNC_DB_USER/_PASSWORD")
+    command.add_argument("--db-connections", type=int, default=Database.connections, help="tasks per read or write")
     _add_run_options(command)
 
 

@@ -136,7 +136,8 @@ def _units(args: Namespace, spark: SparkSession) -> DataFrame:
 def _target(args: Namespace, run: Run) -> Target:
     if args.jdbc_url:
         login = dict(zip(("user", "password"), _login("CADRESYNC_DB") or ()))
-        return Database(run.spark, args.jdbc_url, login, on_refusal=None if run.strict else run.quarantine_refused)
+        on_refusal = None if run.strict else run.quarantine_refused
+        return Database(run.spark, args.jdbc_url, login, args.db_connections, on_refusal)
     warehouse = Warehouse(run.spark, args.warehouse)
     return warehouse.seed(Dataset(run.spark, args.data)) if args.data else warehouse
 

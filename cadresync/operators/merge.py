@@ -15,6 +15,7 @@ ACTION = "action"
 INSERT = "insert"
 UPDATE = "update"
 KEEP = "keep"
+REJECT = "reject"
 
 
 def update_matching(

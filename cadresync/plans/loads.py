@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from cadresync.concurrency import concurrently
 from cadresync.operators.columns import column_names
 from cadresync.operators.dedupe import first_occurrences, latest_per_key
+from cadresync.operators.fitting import split_unfit
 from cadresync.operators.merge import ACTION
-from cadresync.operators.rules import REASON, split_by_reason
+from cadresync.operators.rules import REASON, require_none, split_by_reason
 from cadresync.plans.employees import (
     BY_ARRIVAL,
     check_changes,
@@ -20,7 +21,7 @@ from cadresync.plans.employees import (
     require_readable_service_dates,
     screen_records,
 )
-from cadresync.plans.participants import Directory, participant_rows
+from cadresync.plans.participants import Directory, distinct_attendances, participant_rows
 from cadresync.plans.responses import FIELD
 from cadresync.plans.run import Run
 from cadresync.plans.training import NAMED_SESSION, course_rows, named_sessions, session_rows, to_attendances
@@ -29,8 +30,9 @@ from cadresync.sources.target import Target
 from cadresync.sources.warehouse import Warehouse
 from cadresync.workspace import Scratch
 
-# The quarantine table of employee records that cannot be loaded.
+# The quarantine tables of employee records and of sessions that cannot be loaded.
 BAD_EMPLOYEE_RECORDS = "employee_records"
+UNFIT_SESSIONS = "sessions"
 
 # Columns that say how a record arrived. They order the records and are never stored.
 ARRIVAL_COLUMNS = ("seq", "pulled_at", "paths", "position")
@@ -67,27 +69,36 @@ def load_employees(records: DataFrame, target: Target, run: Run, order: Sequence
 def load_training(records: DataFrame, target: Target, run: Run, *, refresh_sessions: bool = True) -> None:
     """Insert the records' new courses, and then their sessions under the ids just given.
 
-    Stored sessions that the records mention get their length recomputed, unless
-    `refresh_sessions` is off.
+    Stored sessions that the records mention get their length recomputed, unless `refresh_sessions`
+    is off. A session is quarantined if one of its values, or its course's name, does not fit the target.
     """
-    with Scratch(run.spark) as scratch:
-        sessions = scratch.keep(named_sessions(to_attendances(records)))
-        target.insert_missing(COURSES, course_rows(sessions, run.source_label))
-        write = target.upsert if refresh_sessions else target.insert_missing
-        write(SESSIONS, session_rows(sessions, target.read(COURSES)))
+    _load_sessions(to_attendances(records), target, run, refresh_sessions)
 
 
 def load_participants(records: DataFrame, target: Target, run: Run) -> None:
     """Insert the links between stored employees and sessions that the records add."""
-    rows = participant_rows(to_attendances(records), Directory.read(target), run.as_of)
-    target.insert_missing(PARTICIPANTS, rows)
+    _load_links(distinct_attendances(to_attendances(records)), target, run)
+
+
+def load_attendances(records: DataFrame, target: Target, run: Run, *prerequisites: Callable[[], None]) -> None:
+    """`load_training` and then `load_participants`, from one cleaning of the records.
+
+    The `prerequisites` of the second, such as the employee load, run side by side with the first.
+    """
+    with Scratch(run.spark) as scratch:
+
+        def clean_and_load() -> DataFrame:
+            attendances = scratch.keep(distinct_attendances(to_attendances(records)))
+            _load_sessions(attendances, target, run, refresh=True)
+            return attendances
+
+        cleaned, *_ = concurrently(run.spark, clean_and_load, *prerequisites)
+        _load_links(cleaned, target, run)
 
 
 def load_training_tables(records: DataFrame, warehouse: Warehouse, run: Run) -> None:
     """Load courses, sessions and participants. Started again, the run skips the tables it published."""
-    unfinished = warehouse.once(run.mark)
-    load_training(records, unfinished, run)
-    load_participants(records, unfinished, run)
+    load_attendances(records, warehouse.once(run.mark), run)
 
 
 def load_sessions_by_course(records: DataFrame, warehouse: Warehouse) -> None:
@@ -116,3 +127,21 @@ def apply_employee_changes(records: DataFrame, target: Target, run: Run) -> Data
     latest = latest_per_key(accepted.select("seq", "kode", *PERSONAL_FIELDS), ["kode"], BY_ARRIVAL)
     target.upsert(EMPLOYEES, latest.drop("seq"))
     return log
+
+
+def _load_sessions(attendances: DataFrame, target: Target, run: Run, refresh: bool) -> None:
+    columns = StructType([target.definition(COURSES)["kursus"], *target.definition(SESSIONS)])
+    with Scratch(run.spark) as scratch:
+        sessions = scratch.keep(named_sessions(attendances))
+        fitting, unfit = split_unfit(sessions, columns)
+        if unfit is not None:
+            unfit = run.quarantine(UNFIT_SESSIONS, unfit)
+            if run.strict:
+                require_none(unfit, "sessions do not fit the target")
+        target.insert_missing(COURSES, course_rows(sessions, run.source_label))
+        write = target.upsert if refresh else target.insert_missing
+        write(SESSIONS, session_rows(fitting, target.read(COURSES)))
+
+
+def _load_links(attendances: DataFrame, target: Target, run: Run) -> None:
+    target.insert_missing(PARTICIPANTS, participant_rows(attendances, Directory.read(target), run.as_of))

@@ -62,14 +62,17 @@ def session_catalog(sessions: DataFrame, courses: DataFrame) -> DataFrame:
     )
 
 
+def distinct_attendances(attendances: DataFrame) -> DataFrame:
+    """Who attended which session with which remark, each once."""
+    return attendances.select("nip", *NAMED_SESSION, "sertifikat_kompetensi").distinct()
+
+
 def participant_rows(attendances: DataFrame, directory: Directory, as_of: datetime) -> DataFrame:
-    """The distinct rows for the participant table.
+    """The rows for the participant table, from `distinct_attendances`.
 
-    Repeats are removed before the joins. Each id belongs to one natural key, so distinct
-    attendances give distinct rows and no second pass is needed.
+    Each id belongs to one natural key, so distinct attendances give distinct rows.
     """
-    distinct = attendances.select("nip", *NAMED_SESSION, "sertifikat_kompetensi").distinct()
-    resolved = directory.with_employee(directory.with_session(distinct))
+    resolved = directory.with_employee(directory.with_session(attendances))
     stamped = resolved.withColumns({"last_updated": date_stamp(as_of), "status": F.lit(PASSED)})
     return stamped.select(*PARTICIPANTS.schema.names)
 

@@ -20,6 +20,7 @@ from cadresync.plans.employees import BY_ARRIVAL, require_readable_service_dates
 from cadresync.plans.loads import (
     BAD_EMPLOYEE_RECORDS,
     further_columns,
+    load_attendances,
     load_employees,
     load_participants,
     load_training,
@@ -106,6 +107,9 @@ def load(
         if run.strict:
             require_readable_service_dates(employees)
         independent_loads.append(partial(load_employees, employees, target, run, order))
+    if (Scope.TRAINING | Scope.PARTICIPANTS) in scope:
+        load_attendances(training, target, run, *independent_loads)
+        return
     if Scope.TRAINING in scope:
         independent_loads.append(partial(load_training, training, target, run))
     concurrently(run.spark, *independent_loads)

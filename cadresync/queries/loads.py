@@ -7,17 +7,21 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, VarcharType
 
 from cadresync.analytics.reports import course_totals, rows_per_course_name
 from cadresync.errors import DataQualityError
 from cadresync.functions.dates import date_stamp
-from cadresync.operators.merge import ACTION, UPDATE, changed_cells
+from cadresync.operators.columns import stack
+from cadresync.operators.joins import lookup
+from cadresync.operators.merge import ACTION, REJECT, UPDATE, changed_cells
 from cadresync.operators.rules import REASON
 from cadresync.plans import loads
 from cadresync.plans.backfill import backfill_employees, with_backfill_counts
 from cadresync.plans.employees import latest_records, stamp
 from cadresync.plans.participants import session_catalog
 from cadresync.plans.repair import merge_duplicates, refile_sessions
+from cadresync.plans.training import NAMED_SESSION, course_ids, session_days
 from cadresync.queries import audits, transforms
 from cadresync.queries.options import DEFAULTS, Options, copy_of
 from cadresync.schemas import (
@@ -33,6 +37,13 @@ from cadresync.schemas import (
 )
 from cadresync.sources.database import private_database
 from cadresync.sources.dataset import Dataset
+from cadresync.sources.typed import TypedWarehouse
+
+# The columns that a typed target holds to less than any text.
+TYPED_COLUMNS = {
+    COURSES.name: [StructField("kursus", VarcharType(255))],
+    SESSIONS.name: [StructField("tahun", IntegerType()), StructField("tempat", VarcharType(100))],
+}
 
 
 def backfill_employee_pulls(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -119,6 +130,21 @@ def sync_training_restart(spark: SparkSession, data_dir: str, options: Options =
     return rows_per_course_name(*map(warehouse.read, (COURSES, SESSIONS, PARTICIPANTS)))
 
 
+def load_training_with_rejects(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Load courses and sessions into typed tables, and show every session, those that do not fit included."""
+    data, run = Dataset(spark, data_dir), options.run(spark)
+    typed = TypedWarehouse(spark, f"{run.folder}/typed", origin=data, narrowed=TYPED_COLUMNS, quarantine=run.quarantine)
+    for table in (COURSES, SESSIONS):
+        typed.copy(table)
+    loads.load_training(data.read(TRAINING_FEED), typed, run)
+    written = lookup(typed.read_with_actions(SESSIONS), course_ids(typed.read(COURSES)), ["diklat_id"], "left")
+    unfit = run.quarantine_table(loads.UNFIT_SESSIONS).read()
+    refused = unfit.withColumns({"lama_pelatihan": session_days(), ACTION: F.lit(REJECT)})
+    return stack([written.withColumn("tahun", F.col("tahun").cast("string")), refused]).select(
+        "id", "diklat_id", *NAMED_SESSION, "lama_pelatihan", ACTION, "refused_column"
+    )
+
+
 def merge_duplicate_records(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Merge duplicate employees, courses and sessions, and show the repointed participants."""
     data, run = Dataset(spark, data_dir), options.run(spark)

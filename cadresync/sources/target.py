@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadresync.operators.columns import stack
 from cadresync.schemas import FOREIGN_KEYS, Table
@@ -27,6 +28,9 @@ class Target(TableSource, Protocol):
     The rows given to a write hold each key once and no id; the store gives new rows theirs.
     """
 
+    def definition(self, table: Table) -> StructType:
+        """The types, lengths and NOT NULL rules that the store holds the table's columns to."""
+
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Overwrite the given columns of all stored rows with each key, and insert the other keys."""
 

@@ -53,6 +53,14 @@ class Warehouse:
         """The table with its history."""
         return VersionedTable(self.spark, f"{self.folder}/{table.name}", table.schema)
 
+    def definition(self, table: Table) -> StructType:
+        """As in `Target`. Any value of the declared types fits."""
+        return table.schema
+
+    def highest_id(self, table: Table) -> int:
+        """The id after which new ones begin."""
+        return highest_id_in_use(self, table)
+
     def has(self, table: Table) -> bool:
         """Whether the table has been seeded or written."""
         return self.versions(table).exists()
@@ -140,7 +148,7 @@ class Warehouse:
     def _with_ids(self, table: Table, new: DataFrame, scratch: Scratch) -> DataFrame:
         highest, ranked = concurrently(
             self.spark,
-            lambda: highest_id_in_use(self, table),
+            lambda: self.highest_id(table),
             lambda: number_rows(new, table.key, "id", keep=scratch.keep),
         )
         return ranked.withColumn("id", F.col("id") + highest)
