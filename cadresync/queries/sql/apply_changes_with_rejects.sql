@@ -1,9 +1,3 @@
 SELECT seq, nip AS kode, if(EXISTS (SELECT 1 FROM pegawai WHERE kode = nip), 'update', 'insert') AS action,
        if(reason IS NULL, 'applied', 'rejected') AS outcome, reason
-FROM (
-    SELECT seq, nip,
-           CASE WHEN nip IS NULL OR NOT regexp_full_match(nip, '\d{1,18}') THEN 'bad_kode'
-                WHEN nama IS NULL THEN 'no_name'
-                WHEN length(nama) > 100 THEN 'long_name' END AS reason
-    FROM employee_records
-)
+FROM checked_changes

@@ -1,5 +1,14 @@
-SELECT nip AS kode, nama, tanggal_lahir, golongan,
-       'CHECK constraint failed: ' || CASE WHEN NOT regexp_full_match(nip, '\d{1,18}') THEN 'bad_kode'
-                                           WHEN nama IS NULL THEN 'no_name'
-                                           WHEN length(nama) > 100 THEN 'long_name' END AS reason
-FROM last_arrivals
+WITH accepted AS (
+    SELECT nip AS kode, arg_max(struct_pack(nama, tanggal_lahir, golongan), seq) AS person
+    FROM checked_changes
+    WHERE reason IS NULL
+    GROUP BY nip
+)
+SELECT id, kode, person.*, 'update' AS action, NULL AS reason FROM pegawai JOIN accepted USING (kode)
+UNION ALL
+SELECT id, kode, nama, tanggal_lahir, golongan, 'keep', NULL FROM pegawai ANTI JOIN accepted USING (kode)
+UNION ALL
+SELECT (SELECT employee FROM ids_in_use) + row_number() OVER (ORDER BY kode), kode, person.*, 'insert', NULL
+FROM accepted ANTI JOIN pegawai USING (kode)
+UNION ALL
+SELECT NULL, nip, nama, tanggal_lahir, golongan, 'reject', reason FROM checked_changes WHERE reason IS NOT NULL

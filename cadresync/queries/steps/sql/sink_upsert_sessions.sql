@@ -1,6 +1,20 @@
-SELECT row_number() OVER (
-           ORDER BY kursus, details.tanggal_mulai NULLS FIRST, details.tanggal_selesai NULLS FIRST,
-                    details.tahun NULLS FIRST, details.tempat NULLS FIRST) AS id,
-       dense_rank() OVER (ORDER BY kursus) AS diklat_id, details.*,
-       floor(epoch(details.tanggal_selesai - details.tanggal_mulai) / 86400)::BIGINT AS lama_pelatihan
-FROM (SELECT DISTINCT kursus, details FROM attendances WHERE kursus IS NOT NULL)
+WITH courses AS (
+    SELECT id, kursus FROM diklat
+    UNION ALL
+    SELECT (SELECT course FROM ids_in_use) + row_number() OVER (ORDER BY kursus), kursus
+    FROM (SELECT kursus FROM named_feed_sessions EXCEPT SELECT kursus FROM diklat)
+), source AS (
+    SELECT id AS diklat_id, details, days FROM named_feed_sessions JOIN courses USING (kursus)
+), written AS (
+    SELECT coalesce(t.id, (SELECT session FROM ids_in_use) + row_number() OVER new_rows) AS id,
+           coalesce(t.diklat_id, s.diklat_id) AS diklat_id, coalesce(t.details, s.details) AS details,
+           if(s.diklat_id IS NULL, t.lama_pelatihan, days) AS lama_pelatihan,
+           CASE WHEN t.id IS NULL THEN 'insert' WHEN s.diklat_id IS NULL THEN 'keep' ELSE 'update' END AS action
+    FROM stored_sessions t FULL JOIN source s ON s.diklat_id = t.diklat_id AND s.details IS NOT DISTINCT FROM t.details
+    WINDOW new_rows AS (
+        PARTITION BY t.id
+        ORDER BY s.diklat_id, s.details.tanggal_mulai NULLS FIRST, s.details.tanggal_selesai NULLS FIRST,
+                 s.details.tahun NULLS FIRST, s.details.tempat NULLS FIRST
+    )
+)
+SELECT id, diklat_id, details.*, lama_pelatihan, action FROM written
