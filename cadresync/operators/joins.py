@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from cadresync.operators.columns import quoted
 
+_MOST_LISTED_KEYS = 200
+
 
 def lookup(
     rows: DataFrame,
@@ -48,6 +50,24 @@ def present_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, table.select(*keys).distinct(), keys, "semi", nulls_match=keys)
 
 
+def rows_of_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows with a non-null `key` of `batch`, for a batch that may be tiny beside them.
+
+    A few keys become a filter, which reaches the scan: it shuffles nothing, and skips most pages
+    of files that are sorted by the key. More keys are joined.
+    """
+    keys = batch.select(key).dropna().distinct()
+    few = [value for (value,) in keys.take(_MOST_LISTED_KEYS + 1)]
+    return rows.where(F.col(key).isin(few)) if len(few) <= _MOST_LISTED_KEYS else lookup(rows, keys, [key], "semi")
+
+
+def new_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`absent_from` for rows without a hot key. They need no splitting, so the table's keys are shuffled only once."""
+    key = F.struct(*keys)
+    known = table.select(key.alias("_known")).distinct()
+    return rows.withColumn("_key", key).join(known, F.col("_key") == F.col("_known"), "anti").drop("_key")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `table` lacks, nulls equal."""
     return lookup(rows, table.select(*keys).distinct(), keys, "anti", nulls_match=keys)

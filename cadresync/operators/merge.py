@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.operators.columns import quoted, require_columns
+from cadresync.operators.dedupe import latest_per_key
 from cadresync.operators.joins import lookup
 
 # The column that says what a load did to a row, and its values.
@@ -17,6 +18,16 @@ UPDATE = "update"
 KEEP = "keep"
 REJECT = "reject"
 
+# The column by which an appended row supersedes the earlier rows of its id.
+REVISION = "_revision"
+
+
+def current_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest revision of each `id`, if the rows have revisions. Filters on `keys`, which never change, pass it."""
+    if REVISION not in rows.columns:
+        return rows
+    return latest_per_key(rows, ["id", *keys], [REVISION]).select(*map(quoted, rows.drop(REVISION).columns))
+
 
 def update_matching(
     target: DataFrame,

@@ -10,7 +10,7 @@ from cadresync.concurrency import concurrently
 from cadresync.errors import MissingTableError
 from cadresync.files import Location
 from cadresync.operators.columns import require_columns
-from cadresync.operators.merge import ACTION
+from cadresync.operators.merge import ACTION, current_rows
 from cadresync.schemas import Table
 from cadresync.sources.versioned import VersionedTable
 
@@ -41,7 +41,7 @@ class Dataset:
         """
         loaded = self._loaded(table)
         if loaded.exists():
-            rows = loaded.read().drop(ACTION)
+            rows = current_rows(loaded.read().drop(ACTION), table.key)
         elif self.has_file(table):
             rows = self.spark.read.parquet(self.path(table))
         else:

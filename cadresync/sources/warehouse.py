@@ -12,8 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from cadresync.concurrency import concurrently
 from cadresync.operators.columns import require_columns, stack
-from cadresync.operators.joins import absent_from
-from cadresync.operators.merge import ACTION, INSERT, KEEP, update_matching
+from cadresync.operators.joins import absent_from, new_keys, rows_of_keys
+from cadresync.operators.merge import ACTION, INSERT, KEEP, REVISION, UPDATE, current_rows, update_matching
 from cadresync.operators.numbering import number_rows
 from cadresync.schemas import STORED_TABLES, Table
 from cadresync.sources.dataset import Dataset
@@ -26,8 +26,8 @@ from cadresync.workspace import Scratch
 class Warehouse:
     """A `Target` that keeps one versioned table per name in `folder`.
 
-    Updates rewrite a table and inserts only add files. New ids follow the highest one in use, in
-    natural-key order, so the same input always gives the same ids.
+    Updates rewrite a table; inserts and revisions only add files. New ids follow the highest one in use,
+    in natural-key order, so the same input always gives the same ids.
 
     `audit` sees each table after it is written and before it is published, and can stop the
     publication by raising. With a `mark`, each table accepts one write and skips repeats of it.
@@ -67,7 +67,7 @@ class Warehouse:
 
     def read(self, table: Table, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest; none if the table has never been written."""
-        return self.versions(table).read(version).drop(ACTION)
+        return current_rows(self.versions(table).read(version).drop(ACTION), table.key)
 
     def read_with_actions(self, table: Table, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest, with the `action` that its load took."""
@@ -76,10 +76,10 @@ class Warehouse:
         if ACTION not in version.schema.names:
             return versions.read(version).withColumn(ACTION, F.lit(KEEP))
         written = versions.read_added(version)
-        if len(version.folders) == 1:
-            return written
-        older = versions.read(replace(version, folders=version.folders[:-1]))
-        return older.withColumn(ACTION, F.lit(KEEP)).unionByName(written)
+        if len(version.folders) > 1:
+            older = versions.read(replace(version, folders=version.folders[:-1]))
+            written = older.withColumn(ACTION, F.lit(KEEP)).unionByName(written)
+        return current_rows(written, table.key)
 
     def add_columns(self, table: Table, columns: Iterable[StructField]) -> None:
         """Give the table those of the columns that it lacks, null in all stored rows."""
@@ -92,7 +92,7 @@ class Warehouse:
             versions.publish(replace(base, number=base.number + 1, schema=StructType([*base.schema, *added])))
 
     def compact(self, table: Table) -> None:
-        """Gather the files that many inserts have added into few."""
+        """Gather the files that many inserts and revisions have added into few."""
         self.versions(table).compact(partial(self.read_with_actions, table))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -109,6 +109,27 @@ class Warehouse:
         """Overwrite the given columns of all stored rows with each key, and ignore other keys."""
         self.merge(table, updates=rows)
 
+    def revise(self, table: Table, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
+        """An `upsert` for small batches on a one-column key: it reads and writes only the rows that they touch.
+
+        Readers pay for this by picking each row's latest revision, until the table is compacted or
+        rewritten. `newer_by` is as in `update_matching`.
+        """
+        versions = self.versions(table)
+        if versions.is_fragmented():
+            self.compact(table)
+        base = versions.latest()
+        if base.includes(self.mark):
+            return
+        with Scratch(self.spark) as scratch:
+            rows = scratch.keep(rows)
+            touched = scratch.keep(rows_of_keys(self.read(table, base), rows, *table.key))
+            updated = update_matching(touched, rows, table.key, newer_by=newer_by).where(F.col(ACTION) == UPDATE)
+            new = self._with_ids(table, new_keys(rows, touched, table.key), scratch).withColumn(ACTION, F.lit(INSERT))
+            revisions = stack([updated, new]).withColumn(REVISION, F.lit(base.number + 1))
+            draft = versions.stage(revisions.sortWithinPartitions(*table.key), base, append=True, mark=self.mark)
+        self._publish(table, draft)
+
     def merge(
         self,
         table: Table,
@@ -116,34 +137,36 @@ class Warehouse:
         updates: DataFrame | None = None,
         inserts: DataFrame | None = None,
         keys: Sequence[str] | None = None,
-        newer_by: Sequence[str] = (),
     ) -> None:
         """Apply `updates` to stored keys and add those `inserts` whose key is new, as one version.
 
-        Both are matched against the table as it was before. `keys` replaces the natural key for
-        matching; `newer_by` is as in `update_matching`.
+        Both are matched against the table as it was before. `keys` replaces the natural key for matching.
         """
         versions = self.versions(table)
         base = versions.latest()
         if base.includes(self.mark):
             return
-        keys = keys or table.key
-        stored = versions.read(base).drop(ACTION)
+        unmatched, keys = (absent_from, keys) if keys else (new_keys, table.key)
+        stored = self.read(table, base)
+        append = updates is None and REVISION not in base.schema.names
         with Scratch(self.spark) as scratch:
             if updates is inserts:
                 updates = inserts = scratch.keep(updates)
             if updates is None:
-                parts = [stored.limit(0)]
+                parts = [stored.limit(0) if append else stored.withColumn(ACTION, F.lit(KEEP))]
             else:
-                parts = [update_matching(stored, updates, keys, newer_by=newer_by)]
+                parts = [update_matching(stored, updates, keys)]
             if inserts is not None:
-                new = absent_from(inserts, require_columns(stored, inserts.columns, table.name), keys)
+                new = unmatched(inserts, require_columns(stored, inserts.columns, table.name), keys)
                 new = self._with_ids(table, new, scratch) if table.has_id else new
                 parts.append(new.withColumn(ACTION, F.lit(INSERT)))
-            draft = versions.stage(stack(parts), base, append=updates is None, mark=self.mark)
+            draft = versions.stage(stack(parts), base, append=append, mark=self.mark)
+        self._publish(table, draft)
+
+    def _publish(self, table: Table, draft: Version) -> None:
         if self.audit:
             self.audit(table, self.read_with_actions(table, draft))
-        versions.publish(draft)
+        self.versions(table).publish(draft)
 
     def _with_ids(self, table: Table, new: DataFrame, scratch: Scratch) -> DataFrame:
         highest, ranked = concurrently(

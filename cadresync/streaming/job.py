@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,15 +72,15 @@ def stateful_write(write: Callable[[DataFrame, Mark], bool]) -> Callable[[DataFr
     return apply
 
 
-def sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In update mode, each batch's distinct keys, with `is_new` if no earlier batch had the key.
+def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """In update mode, each batch's distinct keys with `aggregates`, and `is_new` if no earlier batch had the key.
 
     `dropDuplicates` would send every copy of a row to one task. An aggregate combines the copies
     before the shuffle, and a key is new while its first and last batch times are the same.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new"))
+    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
 
 
 def _writer_name(spark: SparkSession, checkpoint: str) -> str:

@@ -43,7 +43,7 @@ def employee_upsert(
         concurrently(
             run.spark,
             lambda: run.quarantine_table(BAD_EMPLOYEE_RECORDS).append(unusable, mark),
-            lambda: warehouse.once(mark).merge(EMPLOYEES, updates=rows, inserts=rows, newer_by=source),
+            lambda: warehouse.once(mark).revise(EMPLOYEES, rows, newer_by=source),
         )
 
     return StreamJob(records, apply)

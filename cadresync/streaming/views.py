@@ -7,7 +7,6 @@ Each class lives in a folder of its own. Its `job` is the streaming job that mai
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,15 +16,15 @@ from cadresync.functions.dates import timestamp_literal
 from cadresync.functions.text import has_text
 from cadresync.operators.columns import missing_to_null, stack
 from cadresync.operators.dedupe import latest_per_key
-from cadresync.operators.joins import absent_from, flag_present, lookup, present_in
+from cadresync.operators.joins import absent_from, lookup, rows_of_keys
 from cadresync.plans.participants import Directory
 from cadresync.plans.pulls import pull_date
-from cadresync.plans.training import to_attendances
-from cadresync.schemas import ATTENDANCE_FIELDS, record_type
+from cadresync.plans.training import NAMED_SESSION, to_attendances
+from cadresync.schemas import ATTENDANCE_FIELDS, SESSION_DETAILS, record_type
 from cadresync.sources.services import THROTTLED_STATUS, Service, is_transient
 from cadresync.sources.versioned import Mark, VersionedTable
 from cadresync.streaming.job import StreamJob, sightings, stateful_write
-from cadresync.workspace import Scratch
+from cadresync.workspace import Scratch, materialize
 
 
 class CleanTraining:
@@ -78,40 +77,37 @@ class SessionHeadcounts:
     """Per stored session, how many employees attended it and how many have a certificate for it.
 
     A record states that an employee attended a session, and perhaps that they are certified. Those
-    facts are remembered one per row, never as a session's list of people. Each batch appends what
-    its new facts add to the counts, so it writes nothing for the sessions that it does not mention.
+    facts are kept in Spark's state store one by one, never as a session's list of people. Each batch looks
+    up its own facts and appends what the new ones add to the counts, so its cost does not grow with history.
     """
 
     _COUNTS = "data_diklat_id bigint, participants bigint, certified bigint, last_pulled_at timestamp_ntz"
-    _FACTS = "data_diklat_id bigint, pegawai_id bigint, is_certificate boolean"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._counts = VersionedTable(spark, f"{folder}/counts", self._COUNTS)
-        self._facts = VersionedTable(spark, f"{folder}/facts", self._FACTS)
 
     def job(self, records: DataFrame, directory: Directory) -> StreamJob:
-        return StreamJob(to_attendances(records, "pulled_at"), partial(self._apply, directory))
+        sessions, attendances = materialize(directory.session_ids()), to_attendances(records, "pulled_at")
+        resolved = directory.with_employee(lookup(attendances, sessions, NAMED_SESSION, nulls_match=SESSION_DETAILS))
+        stated = F.expr("explode(if(sertifikat_kompetensi IS NULL, array(false), array(false, true)))")
+        facts = sightings(
+            resolved.withColumn("is_certificate", stated),
+            ["data_diklat_id", "pegawai_id", "is_certificate"],
+            F.max("pulled_at").alias("last_pulled_at"),
+        )
+        additions = facts.selectExpr(
+            "data_diklat_id",
+            "bigint(is_new AND NOT is_certificate) AS participants",
+            "bigint(is_new AND is_certificate) AS certified",
+            "last_pulled_at",
+        )
+        return StreamJob(additions, stateful_write(self._add), "update")
 
     def read(self) -> DataFrame:
         return self._totals(self._counts.read())
 
-    def _apply(self, directory: Directory, batch: DataFrame, mark: Mark) -> None:
-        known = self._facts.read()
-        stated = F.expr("explode(if(sertifikat_kompetensi IS NULL, array(false), array(false, true)))")
-        resolved = directory.with_employee(directory.with_session(batch)).withColumn("is_certificate", stated)
-        latest = resolved.groupBy(known.columns).agg(F.max("pulled_at").alias("last_pulled_at"))
-        with Scratch(self._facts.spark) as scratch:
-            facts = scratch.keep(flag_present(latest, known, known.columns, "counted"))
-            additions = facts.selectExpr(
-                "data_diklat_id",
-                "bigint(NOT counted AND NOT is_certificate) AS participants",
-                "bigint(NOT counted AND is_certificate) AS certified",
-                "last_pulled_at",
-            )
-            # Counts go first: after a crash between the two writes, the replay skips them and
-            # still finds the same facts new.
-            self._counts.append(self._totals(additions), mark)
-            self._facts.append(facts.where("NOT counted").select(known.columns), mark)
+    def _add(self, additions: DataFrame, mark: Mark) -> bool:
+        return self._counts.append(self._totals(additions), mark)
 
     @staticmethod
     def _totals(additions: DataFrame) -> DataFrame:
@@ -126,7 +122,7 @@ class Transfers:
     """Employees' moves between offices. A pull that arrives late can change or withdraw a move.
 
     A log holds each employee's office on every pull day beside that of the day before it, and the
-    moves are the days where the two differ. A batch recomputes only the employees in it, and
+    moves are the days where the two differ. A batch reads and recomputes only the employees in it, and
     appends the days that are new or corrected under a higher `revision`.
     """
 
@@ -145,15 +141,20 @@ class Transfers:
         return self._in_force(self._days.read()).where("from_kantor <> to_kantor").drop("seq", "revision")
 
     def _apply(self, batch: DataFrame, mark: Mark) -> None:
+        with Scratch(self._days.spark) as scratch:
+            batch = scratch.keep(latest_per_key(batch, ["nip", "pull_date"], ["seq"]))
+            self._days.append(self._revised_days(batch), mark)
+
+    def _revised_days(self, batch: DataFrame) -> DataFrame:
         before = self._days.latest()
-        days = self._in_force(stack([present_in(self._days.read(before), batch, ["nip"]), batch]))
+        days = self._in_force(stack([rows_of_keys(self._days.read(before), batch, "nip"), batch]))
         by_day = Window.partitionBy("nip").orderBy("pull_date")
         previous = {"previous_date": F.lag("pull_date").over(by_day), "from_kantor": F.lag("to_kantor").over(by_day)}
         unchanged = F.col("revision").isNotNull()
         for name, value in previous.items():
             unchanged &= F.col(name).eqNullSafe(value)
         revised = days.withColumns({**previous, "unchanged": unchanged, "revision": F.lit(before.number + 1)})
-        self._days.append(revised.where("NOT unchanged").drop("unchanged"), mark)
+        return revised.where("NOT unchanged").drop("unchanged")
 
     @staticmethod
     def _in_force(days: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cadresync.plans.run import Run
 from cadresync.session import build_session
 from cadresync.sources.dataset import Dataset
 from tests.odd_tables import odd_tables
-from tests.support import AS_OF, write_tables
+from tests.support import AS_OF, physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -55,6 +57,19 @@ def dataset(spark, tmp_path_factory):
     return lambda **tables: Dataset(spark, write_tables(tmp_path_factory.mktemp("data"), tables))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the plan of every Parquet write during a test, intermediate tables included."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of a test."""

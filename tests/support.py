@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import json
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import date, datetime
 from functools import cache
 from os.path import commonprefix
@@ -108,9 +106,7 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: I
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def bag(rows: DataFrame | pa.Table | Iterable[Iterable]) -> Counter:

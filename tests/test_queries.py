@@ -29,8 +29,9 @@ def assert_query_matches_its_sql(spark, data_dir: str, name: str) -> None:
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, data_dir, name, written_plans):
     assert_query_matches_its_sql(spark, data_dir, name)
+    assert not re.search(UNSCALABLE_STEPS, "".join(written_plans))
 
 
 def test_pulls_are_compared_over_years_of_daily_history(spark, dataset):

@@ -13,12 +13,13 @@ from pyspark.errors import StreamingQueryException
 from cadresync.plans.loads import BAD_EMPLOYEE_RECORDS
 from cadresync.plans.participants import Directory
 from cadresync.schemas import COURSES, EMPLOYEE_FEED, EMPLOYEES, SESSIONS, TRAINING_FEED, TRAINING_RESPONSES
+from cadresync.sources.dataset import Dataset
 from cadresync.sources.services import TRAINING_SERVICE
 from cadresync.sources.versioned import VersionedTable
 from cadresync.sources.warehouse import Warehouse
 from cadresync.streaming import loads, views
 from cadresync.streaming.inbox import read_inbox
-from tests.support import bag, to_arrow, training_body
+from tests.support import bag, frame, to_arrow, training_body
 
 OCTOBER, NOVEMBER, DECEMBER = (datetime(2023, month, 1) for month in (10, 11, 12))
 
@@ -88,6 +89,25 @@ def test_a_late_record_never_overwrites_a_newer_one(spark, inboxes, run):
     assert bag(run.quarantine_table(BAD_EMPLOYEE_RECORDS).read().select("seq", "reason")) == bag([(13, "no_nip")])
 
 
+def test_a_small_batch_neither_rewrites_nor_joins_the_whole_table(spark, inboxes, run, written_plans):
+    warehouse = Warehouse(spark, f"{run.folder}/warehouse")
+    job = loads.employee_upsert(inboxes.stream(EMPLOYEE_FEED), warehouse, run)
+    inboxes.put(EMPLOYEE_FEED, *({"nip": str(number), "nama": "Old"} for number in range(1000)))
+    inboxes.run(job)
+    written_plans.clear()
+    inboxes.put(EMPLOYEE_FEED, {"seq": 2000, "nip": "7", "nama": "New"})
+    inboxes.run(job)
+    [scan] = [line for plan in written_plans for line in plan.splitlines() if "FileScan" in line and "_revision" in line]
+    assert "EqualTo(kode,7)" in scan
+    versions = warehouse.versions(EMPLOYEES)
+    assert versions.read_added(versions.latest()).count() == 1
+
+    names = bag([("Old", 999), ("New", 1)])
+    assert bag(Dataset(spark, warehouse.folder).read(EMPLOYEES).groupBy("nama").count()) == names
+    warehouse.insert_missing(EMPLOYEES, frame(spark, [("7",)], "kode string"))
+    assert bag(warehouse.read(EMPLOYEES).groupBy("nama").count()) == names
+
+
 def test_with_a_clock_each_batch_is_stamped_with_its_own_day(spark, inboxes, run):
     warehouse = Warehouse(spark, f"{run.folder}/warehouse")
     job = loads.employee_upsert(inboxes.stream(EMPLOYEE_FEED), warehouse, run, clock=[DECEMBER, NOVEMBER].pop)
