@@ -6,6 +6,7 @@ A body is an object with a `status` and one list of records. Success is read fro
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -18,7 +19,8 @@ from cadresync.functions.text import has_text
 # The `status.statusCode` of an answer that holds data. It arrives as text or as a number.
 FOUND_CODE = "1"
 
-_STATUS = StructType([StructField("status", VariantType())])
+_STATUS = StructType().add("status", StructType().add("statusCode", VariantType()))
+_FRAME_END = f"end_{uuid.uuid4().hex}"
 _ERROR = "_unreadable"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
@@ -39,12 +41,12 @@ def request_url(endpoint: str, parameters: Mapping[str, Column]) -> Column:
 
 def json_outcome(body: Column) -> Column:
     """Classify a body as `found`, `not_found`, `malformed` or `no_body`, whatever its list holds."""
-    verdicts = F.transform(
-        _whole_document(body, _STATUS),
-        lambda document: F.when(_is_found(document), outcomes.FOUND).otherwise(outcomes.NOT_FOUND),
+    return (
+        F.when(F.exists(_whole_document(body, _STATUS), _is_found), outcomes.FOUND)
+        .when(F.array_size(_whole_document(body, StructType())) > 0, outcomes.NOT_FOUND)
+        .when(has_text(body), outcomes.MALFORMED)
+        .otherwise(outcomes.NO_BODY)
     )
-    unreadable = F.when(has_text(body), outcomes.MALFORMED).otherwise(outcomes.NO_BODY)
-    return F.coalesce(F.get(verdicts, 0), unreadable)
 
 
 def json_entries(body: Column, list_field: str, entry_type: StructType | MapType) -> Column:
@@ -82,19 +84,21 @@ def _whole_document(body: Column, document_type: StructType) -> Column:
     """An array that holds the parsed body if that is exactly one object of the type, and else nothing.
 
     Spark stops reading after the first JSON value. The body is therefore put in a frame whose last
-    field is reached only if no text trails the value.
+    field is reached only if no text trails the value. Its name is random, so no body can supply it.
     """
-    frame_type = StructType().add("values", ArrayType(document_type)).add("complete", "boolean").add(_ERROR, "string")
-    frame = F.from_json(F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}')), frame_type, _STRICT_JSON)
+    frame_type = StructType().add("values", ArrayType(document_type)).add(_FRAME_END, "boolean").add(_ERROR, "string")
+    framed = F.concat(F.lit('{"values":['), body, F.lit(f'],"{_FRAME_END}":true}}'))
+    frame = F.from_json(framed, frame_type, _STRICT_JSON)
 
     def is_whole(parsed: Column) -> Column:
-        return parsed[_ERROR].isNull() & parsed["complete"] & (F.array_size(parsed["values"]) == 1)
+        return parsed[_ERROR].isNull() & parsed[_FRAME_END] & (F.array_size(parsed["values"]) == 1)
 
     return F.array_compact(F.flatten(F.filter(F.array(frame), is_whole)["values"]))
 
 
 def _is_found(document: Column) -> Column:
-    return F.try_variant_get(document["status"], "$.statusCode", "string") == FOUND_CODE
+    code = F.to_json(document["status"]["statusCode"])
+    return (code == f'"{FOUND_CODE}"') | (code.try_cast("double") == float(FOUND_CODE))
 
 
 def _would_respell_numbers(body: Column, entry_type: StructType | MapType) -> Column:

@@ -28,7 +28,8 @@ _XML_OPTIONS = {
 _OUTSIDE_ROOT = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
 _INSIDE_ROOT = r"(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!!|/\1\s*>))*+"
 _ROOT = rf"<((?:[^\s<>:/]++:)?Envelope)(?:(?:\s[^>]*)?/>|[\s>]{_INSIDE_ROOT}</\1\s*>)"
-_ONE_ENVELOPE = rf"(?s)\A\ufeff?{_OUTSIDE_ROOT}{_ROOT}{_OUTSIDE_ROOT}\z"
+_DOCTYPE = r"""<!DOCTYPE\s(?:[^>\["']++|"[^"]*+"|'[^']*+')*+(?:\[.*?\]\s*+)?>"""
+_ONE_ENVELOPE = rf"(?s)\A\ufeff?{_OUTSIDE_ROOT}(?:{_DOCTYPE}{_OUTSIDE_ROOT})?{_ROOT}{_OUTSIDE_ROOT}\z"
 
 
 def soap_request(operation: str, namespace: str, arguments: Mapping[str, Column]) -> Column:

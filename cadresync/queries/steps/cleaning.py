@@ -9,6 +9,7 @@ from cadresync.functions import dates, text
 from cadresync.operators import columns
 from cadresync.operators.dedupe import first_occurrences
 from cadresync.plans import employees, training
+from cadresync.plans.loads import BAD_EMPLOYEE_RECORDS
 from cadresync.queries.options import DEFAULTS, Options
 from cadresync.schemas import (
     AGENCIES,
@@ -69,9 +70,8 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_id_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored session's year as integer text, for those that an older load stored as '2019.0'."""
-    sessions = Dataset(spark, data_dir).read(SESSIONS)
-    return sessions.select("id", "tahun", text.repair_float_key(F.col("tahun")).alias("year_key"))
+    """Each training record's year as integer text, also where the service sent '2019.0'."""
+    return _training(spark, data_dir).select("seq", "tahun", text.repair_float_key(F.col("tahun")).alias("year_key"))
 
 
 def cast_keys_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +86,12 @@ def parse_timestamp_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_timestamp_strict(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """The start of service of each record that passes the gate. In strict mode, fail if one does not."""
+    """Each record's start of service. Unreadable ones are quarantined, and fail the query in strict mode."""
     feed = _employees(spark, data_dir)
     if options.strict:
         employees.require_readable_service_dates(feed)
-    usable, _ = employees.screen_records(feed, require_number=False)
+    usable, unreadable = employees.screen_records(feed, require_number=False)
+    options.run(spark).quarantine(BAD_EMPLOYEE_RECORDS, unreadable)
     return usable.select("seq", "tmt_cpns", dates.parse_timestamp(F.col("tmt_cpns")).alias("started"))
 
 

@@ -34,10 +34,18 @@ def assert_outcomes(spark, service, expected: dict[str, list]) -> None:
 
 def test_json_outcomes(spark):
     expected = {
-        "found": [GOOD_JSON, f" {GOOD_JSON}\n", training_body(code=1), '{"status":{"statusCode":"1"}}'],
+        "found": [
+            GOOD_JSON,
+            f" {GOOD_JSON}\n",
+            training_body(code=1),
+            '{"status":{"statusCode":"1"}}',
+            '{"status":{"statusCode":1e0}}',
+            '{"status":{"statusCode":1.0,"note":"a","note":"b"}}',
+        ],
         "not_found": [
             training_body(code="0"),
             training_body(code="01"),
+            training_body(code="1.0"),
             training_body(code=True),
             "{}",
             '{"status":"1"}',
@@ -55,6 +63,7 @@ def test_json_outcomes(spark):
             f"{GOOD_JSON},{GOOD_JSON}",
             f'{GOOD_JSON},"x":1',
             f"{GOOD_JSON}]}}",
+            GOOD_JSON + '],"complete":true} junk',
             "{'status':{'statusCode':1}}",
             '{"status":{"statusCode":1},"x":NaN}',
             '{"status":{"statusCode":1},"x":"line\nbreak"}',
@@ -133,6 +142,8 @@ def test_soap_outcomes(spark):
             f"{GOOD_XML}\n<!-- end -->",
             soap_answer(""),
             "<Envelope/>",
+            GOOD_XML.replace("?>", "?><!DOCTYPE e:Envelope>"),
+            '<!DOCTYPE Envelope [<!ELEMENT Envelope ANY>]> <Envelope/>',
             office_body("<![CDATA[</e:Envelope>]]><!-- </e:Envelope> -->"),
             office_body(*["7"] * 20_000),
         ],
