@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadresync.analytics import audits, feeds
+from cadresync.analytics import audits, feeds, links
 from cadresync.operators.columns import stack
+from cadresync.plans.crawl import crawl
+from cadresync.plans.participants import Directory
 from cadresync.plans.training import named_sessions, to_attendances
-from cadresync.schemas import AGENCIES, COURSES, EMPLOYEE_FEED, EMPLOYEES, PARTICIPANTS, SESSIONS, TRAINING_FEED
+from cadresync.queries.options import DEFAULTS, Options
+from cadresync.schemas import AGENCIES, COURSES, EMPLOYEE_FEED, EMPLOYEES, PARTICIPANTS, SESSIONS, TRAINING_FEED, UNITS
 from cadresync.sources.dataset import Dataset
+from cadresync.sources.recorded import RecordedClient
 
 
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +37,13 @@ def employees_missing_from_source(spark: SparkSession, data_dir: str) -> DataFra
     return audits.missing_from_latest_pull(*Dataset(spark, data_dir).read_all(EMPLOYEE_FEED, EMPLOYEES))
 
 
+def verify_participant_links(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Crawl today's training histories, and save a verdict on every stored participant link."""
+    data, run = Dataset(spark, data_dir), options.run(spark)
+    crawled = crawl(data.read(UNITS), RecordedClient(data), run)
+    return run.save("link_verdicts", links.link_verdicts(data.read(PARTICIPANTS), crawled, Directory.read(data)))
+
+
 def reconcile_office_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per office, the employees in the latest pull, in the stored table and in both."""
     return audits.office_headcounts(*Dataset(spark, data_dir).read_all(EMPLOYEE_FEED, AGENCIES, EMPLOYEES))

@@ -21,6 +21,7 @@ WRITING_JOBS = (
     "backfill_employee_pulls",
     "insert_new_courses",
     "upsert_sessions",
+    "load_training_with_rejects",
     "repair_misfiled_sessions",
     "land_training_archive",
     "export_employee_transcripts",
