@@ -53,11 +53,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     The vectors are dealt into shards by id, so copies of one vector spread out. Every shard is indexed
     and searched by every block of queries, and only its best k per query are shuffled.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
     shards = max(math.ceil(vectors.count() / search.shard_vectors), 1)
     blocks = max(math.ceil(queries.count() / search.block_queries), 1)
-    stored = _deal(vectors, "shard", shards, "block", blocks).withColumn("is_query", F.lit(False))
-    asked = _deal(queries, "block", blocks, "shard", shards).withColumn("is_query", F.lit(True))
+    stored = _deal(_usable(vectors), "shard", shards, "block", blocks).withColumn("is_query", F.lit(False))
+    asked = _deal(_usable(queries), "block", blocks, "shard", shards).withColumn("is_query", F.lit(True))
     cells = stored.unionByName(asked).withColumn("length", F.size("embedding"))
     tasks = min(shards * blocks, 16 * shuffle_partitions(vectors.sparkSession))
     cells = cells.withColumn("task", ((F.col("shard") * blocks + F.col("block")) % tasks).cast("int"))
