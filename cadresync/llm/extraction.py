@@ -27,10 +27,15 @@ _BLOCKS = _PROSE | _names(
     "address article aside body center details dialog div fieldset footer form header hgroup html main menu nav"
     " section summary tbody td tfoot th thead tr"
 )
+_CONTAINERS = _BLOCKS - _PARAGRAPHS
 _UNSEEN = _names("audio button canvas iframe noscript object script select style svg template textarea title video")
 _FURNITURE = _names("aside dialog footer form header menu nav")
-_CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_CLOSED_BY_SIBLING["tr"] = {"td", "th", "tr"}
+_CLOSED_BY_SIBLING = {
+    "li": _names("li"),
+    "tr": _names("td th tr"),
+    **dict.fromkeys(("dt", "dd"), _names("dt dd")),
+    **dict.fromkeys(("td", "th"), _names("td th")),
+}
 
 # Words in a class, id or role that mark the page's furniture, and those that mark its content.
 _FURNITURE_WORDS = _names(
@@ -103,7 +108,7 @@ class _Element:
         return self.link_chars / max(self.chars, 1)
 
     def is_link_list(self) -> bool:
-        return self.links > 1 and self.tag in _BLOCKS - _PARAGRAPHS and self.link_density() > 0.6
+        return self.links > 1 and self.tag in _CONTAINERS and self.link_density() > 0.6
 
 
 @dataclass(slots=True)
@@ -179,7 +184,7 @@ def _set_furniture_aside(elements: list[_Element]) -> None:
     wrappers |= {element for element in headlines & with_prose if element.tag == "form"}
     for element in elements[1:]:
         marked = element.tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(element.words)
-        heads_article = element in headlines and element.parent.tag == "article"
+        heads_article = element.tag in _HEADINGS or (element in headlines and element.parent.tag == "article")
         exempt = element in wrappers or heads_article or element.tag in ("html", "body") or element.block.tag == "pre"
         element.dropped |= element.parent.dropped or (marked and not exempt)
 

@@ -43,7 +43,7 @@ def test_the_story_is_found_in_any_layout(page):
 
 def test_everything_in_the_article_stays_in_page_order():
     page = """<title>Site</title><article><h1>Fish &amp;\n chips</h1><p>Un<em>believ</em>able&nbsp;&#233;&lt;p&gt;
-        <a href=x>link</a>.</p><ul><li>One<li>Two</ul><pre>a   <span class=comment># b</span></pre><p>Ok</article>"""
+        <a href=x>link</a>.</p><ul><li>One<li>Two</ul><pre>a   <span class=comment># b</span></pre><h2 id=related-work>Ok"""
     assert main_text(page) == "Fish & chips Unbelievable é<p> link. One Two a # b Ok"
 
 
