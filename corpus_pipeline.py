@@ -15,7 +15,7 @@ from cadresync.llm.quality import drop_low_quality, fit_quality_model
 from cadresync.llm.queries import fold, read_table
 from cadresync.llm.shards import write_training_shards
 from cadresync.llm.subwords import Vocabulary
-from cadresync.workspace import Scratch, materialize, new_folder
+from cadresync.workspace import Scratch, new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +39,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(rows, source_rates(docs)).select("document.*")
 
 
-def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token ids into a new folder under `spark.checkpoint.dir`."""
-    return write_training_shards(docs, Vocabulary.load(spark), new_folder(spark, "training-shards"))
+def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token ids into `folder`, by default a new one under `spark.checkpoint.dir`."""
+    return write_training_shards(docs, Vocabulary.load(spark), folder or new_folder(spark, "training-shards"))
 
 
 STAGES = [
@@ -53,11 +53,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written as Parquet before the next stage reads it."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`, and return the index of the shards in `folder`.
+
+    Each result is written as Parquet before the next stage reads it.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *preparing, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in preparing:
             docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir, folder)
