@@ -51,7 +51,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """One unchanged row of each group of `near_duplicate_groups`: one with the smallest id."""
+    """One unchanged row of each group of `near_duplicate_groups`: one with the smallest id.
+
+    Of rows that have the same id and text only one stays, even if they have no words.
+    """
     keys = ["doc_id", "row_hash"]
     surplus = _grouped(docs, similarity, tile_shingles).where(_identity() != F.col("first")).select(*keys)
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), F.struct("*").alias("row"))
