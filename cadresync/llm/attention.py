@@ -20,7 +20,7 @@ _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 
 @dataclass(frozen=True)
 class Network:
-    """The network's shape. Its weights are one flat vector, so that tasks can exchange and average them."""
+    """The network's shape, with an even `width`. Its weights are one flat vector, which tasks can average."""
 
     inputs: int = 1024
     width: int = 16
@@ -48,8 +48,9 @@ class Network:
         return self.stride + np.arange(self.stride) - np.arange(2 * self.stride)[:, None]
 
     @cached_property
-    def _cells(self) -> np.ndarray:
-        return np.arange(self.inputs * self.width).reshape(self.inputs, self.width)
+    def _pair_places(self) -> np.ndarray:
+        """Where each input's embedding lies, counted `_in_pairs`."""
+        return np.arange(self.inputs * self.width // 2).reshape(self.inputs, -1)
 
     def parts(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Named views into a flat vector of weights or gradients."""
@@ -94,17 +95,17 @@ class Network:
 
         d_mixed = (d_attended @ given["value"].T).reshape(queries.shape)
         d_scores = _products(context, d_mixed)
-        d_scores -= np.einsum("wqd,wqd->wq", d_mixed, mixed.reshape(queries.shape))
         d_scores *= attention
+        d_scores -= attention * d_scores.sum(axis=0)
         d_queries = (d_scores.transpose(1, 2, 0) @ context).reshape(current.shape)
-        visible = self._distances >= 0
-        slope["distance_bias"][:] = np.bincount(self._distances[visible], np.einsum("kwq->kq", d_scores)[visible])
+        visible, over_windows = self._distances >= 0, np.ones(len(windows), weights.dtype) @ d_scores
+        slope["distance_bias"][:] = np.bincount(self._distances[visible], over_windows[visible])
         slope["match"][:] = current.T @ d_queries / math.sqrt(self.width)
 
         d_context = attention.transpose(1, 0, 2) @ d_mixed + d_scores.transpose(1, 0, 2) @ queries
         d_current = d_attended + d_queries @ (given["match"].T / math.sqrt(self.width))
         d_context[:, self.stride :] += d_current.reshape(queries.shape)
-        np.add.at(slope["embedding"].reshape(-1), self._cells.take(windows, axis=0).ravel(), d_context.ravel())
+        np.add.at(_in_pairs(slope["embedding"]), self._pair_places.take(windows, axis=0).ravel(), _in_pairs(d_context))
         return gradient / targets.size
 
     def _forward(self, given: dict[str, np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -113,7 +114,8 @@ class Network:
         current = context[:, self.stride :].reshape(-1, self.width)
         queries = (current @ (given["match"] / math.sqrt(self.width))).reshape(-1, self.stride, self.width)
         scores = _products(context, queries)
-        scores += np.where(self._distances >= 0, given["distance_bias"][self._distances], -np.inf)[:, None]
+        causal_bias = np.where(self._distances >= 0, given["distance_bias"][self._distances], -np.inf)
+        scores += causal_bias[:, None].repeat(len(windows), axis=1)
         attention = _softmax(scores)
         mixed = (attention.transpose(1, 2, 0) @ context).reshape(current.shape)
         attended = current + mixed @ given["value"]
@@ -143,6 +145,11 @@ class Adam:
         self.weights -= learning_rate * unbiased * self._mean / (np.sqrt(self._square) + 1e-6)
 
 
+def _in_pairs(values: np.ndarray) -> np.ndarray:
+    """A flat view with two neighbours in each complex number, which halves the steps of a scatter."""
+    return values.reshape(-1).view(np.result_type(values, np.complex64))
+
+
 def _products(context: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """The dot products within each window, by context position, window and query."""
     products = np.empty((context.shape[1], *queries.shape[:2]), context.dtype)

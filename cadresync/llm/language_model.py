@@ -65,10 +65,11 @@ class LanguageModel:
         first_windows = bounds_of(-(-np.diff(bounds) // stride))
         places = np.arange(len(ids)) + np.repeat(first_windows[:-1] * stride - bounds[:-1], np.diff(bounds))
         inputs, targets = np.full((first_windows[-1], stride), opening), np.full((first_windows[-1], stride), -1)
-        inputs.flat[places] = self.input_rows[np.roll(ids, 1)]
-        targets.flat[places] = self.classes[ids]
+        inputs.reshape(-1)[places] = self.input_rows.take(np.roll(ids, 1))
+        targets.reshape(-1)[places] = self.classes.take(ids)
+        inputs[first_windows[:-1], 0] = opening
         earlier = np.roll(inputs, 1, axis=0)
-        earlier[first_windows[:-1]] = inputs[first_windows[:-1], 0] = opening
+        earlier[first_windows[:-1]] = opening
         return np.hstack([earlier, inputs]), targets
 
     def token_scores(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -78,7 +79,7 @@ class LanguageModel:
         for start in range(0, len(windows), _BATCH_WINDOWS):
             batch = slice(start, start + _BATCH_WINDOWS)
             scores[batch] = self.network.log_probabilities(self.weights, windows[batch], targets[batch])
-        return (scores[targets >= 0] + self.log_shares[ids]) / math.log(10)
+        return (scores[targets >= 0] + self.log_shares.take(ids)) / math.log(10)
 
 
 def fit_language_model(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Training()) -> LanguageModel:
