@@ -76,7 +76,12 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    binned: np.ndarray, places: np.ndarray, width: int, residuals: np.ndarray, curvatures: np.ndarray, settings: Boosting
+    binned: np.ndarray,
+    places: np.ndarray,
+    width: int,
+    residuals: np.ndarray,
+    curvatures: np.ndarray,
+    settings: Boosting,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature and the last left bin for each of a level's `width` nodes. The open bin means no split."""
     cells = binned + places * settings.bins

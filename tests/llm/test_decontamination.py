@@ -61,11 +61,12 @@ def test_colliding_hashes_are_no_hits(monkeypatch):
 
 
 def test_spans_or_whole_documents_can_be_removed(spark):
-    texts = ["😀 é: What is, the answer? Rest. what is the answer", "what is", None, "é " * 700_000 + "WHAT is the answer"]
+    long = "é " * 700_000
+    texts = ["😀 é: What is, the answer? Rest. what is the answer", "what is", None, long + "WHAT is the answer"]
     docs = with_clashing_columns(documents(spark, texts), "spans", "n_hit")
     benchmark = frame(spark, [(1, "What is the answer?")], ITEMS)
     cut = sorted(cut_contaminated(docs, benchmark).collect())
-    assert [row.text for row in cut] == ["😀 é: ? Rest. ", "what is", None, "é " * 700_000]
+    assert [row.text for row in cut] == ["😀 é: ? Rest. ", "what is", None, long]
     assert_clashing_columns_survive(cut)
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id IN (1, 2)"))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4

@@ -19,6 +19,7 @@ TWO = "By noon, volunteers had cleared the square, the school and the bridge, al
 NOISE = "This is not part of the story, although it is long, has commas, and reads like a sentence, too."
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{number}">Another page, number {number}</a></li>' for number in range(9))
+FRAGMENTS = "<p> </p> <li> <tr> <td> <a> <article> <br/> <![ <!-- <? < > & &# 9 x </html>".split()
 
 
 @pytest.mark.parametrize(
@@ -28,7 +29,7 @@ LINKS = "".join(f'<li><a href="/{number}">Another page, number {number}</a></li>
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Short notice.</div><div><p>© Somebody</p></div>",
         f"<div>{STORY}</div><div id=userComments>{f'<p>{NOISE}</p>' * 20}</div>",
         f"<article><p>{ONE}<div class='ad-slot'>{NOISE}</div><form>{NOISE}</form><p>{TWO}<ul>{LINKS}</ul></article>",
-        f"<main><script>'</p>{NOISE}'</script><p hidden>{NOISE}</p><!-- {NOISE} -->{STORY}<aside>{NOISE}</aside></main>",
+        f"<main><script>'</p>{NOISE}'</script><p hidden>{NOISE}</p><!-- {NOISE} -->{STORY}<aside>{NOISE}</aside>",
         f"<body class=sidebar><form><div class='page has-sidebar'><main>{STORY}</main></div></form>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td>Imprint</table>",
         f"<div><section><div><p>{ONE}</div></section><div class=promo>{NOISE}</div><section><div><p>{TWO}</div>",
@@ -43,7 +44,8 @@ def test_the_story_is_found_in_any_layout(page):
 
 def test_everything_in_the_article_stays_in_page_order():
     page = """<title>Site</title><article><h1>Fish &amp;\n chips</h1><p>Un<em>believ</em>able&nbsp;&#233;&lt;p&gt;
-        <a href=x>link</a>.</p><ul><li>One<li>Two</ul><pre>a   <span class=comment># b</span></pre><h2 id=related-work>Ok"""
+        <a href=x>link</a>.</p><ul><li>One<li>Two</ul><pre>a   <span class=comment># b</span></pre>
+        <h2 id=related-work>Ok"""
     assert main_text(page) == "Fish & chips Unbelievable é<p> link. One Two a # b Ok"
 
 
@@ -59,7 +61,7 @@ def test_very_deep_and_very_long_pages_are_read_whole():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <li> <tr> <td> <a> <article> <br/> <![ <!-- <? < > & &# 9 x </html>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_can_break_the_extraction(parts):
     text = main_text("".join(parts) + "&#" + "9" * 5000)
     assert text == " ".join(text.split())

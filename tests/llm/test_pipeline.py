@@ -19,8 +19,9 @@ CLEAN, JUNK, COPIES, QUOTING = range(100), range(100, 160), range(160, 170), ran
 
 def write_corpus(spark, folder, texts: list[str | None], question: str) -> str:
     rows = [(doc, text, "hot" if doc % 4 else None) for doc, text in enumerate(texts)]
+    docs = frame(spark, rows + rows[:3], "doc_id long, text string, source string")
     tables = {
-        "documents": with_clashing_columns(frame(spark, rows + rows[:3], "doc_id long, text string, source string"), "copy"),
+        "documents": with_clashing_columns(docs, "copy"),
         "labels": frame(spark, [(doc, int(doc not in JUNK)) for doc in range(len(texts))], "doc_id long, quality int"),
         "benchmark": frame(spark, [(1, question)], "item_id long, text string"),
     }

@@ -68,7 +68,8 @@ def test_learned_formats_expose_credentials_that_nothing_announces(spark):
     rng = random.Random(4)
     letters = string.ascii_letters + string.digits
     announced = [f"{' '.join(prose(rng, 80))} token={made_up(rng, 'zz_', letters, 30)}" for _ in range(60)]
-    labelled = frame(spark, [("vendor", made_up(rng, "QX-", "PQRS7", 20)) for _ in range(40)], "kind string, value string")
+    examples = [("vendor", made_up(rng, "QX-", "PQRS7", 20)) for _ in range(40)]
+    labelled = frame(spark, examples, "kind string, value string")
     bare = [f"é {made_up(rng, 'zz_', letters, 30)}.", made_up(rng, "QX-", "PQRS7", 20), "bandolimeterupsandarum"]
     formats = learn_formats(documents(spark, announced + bare), labelled)
     found = [list(map(tuple, row.secrets)) for row in sorted(find_secrets(documents(spark, bare), formats).collect())]
