@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
@@ -97,7 +98,7 @@ def test_a_small_batch_neither_rewrites_nor_joins_the_whole_table(spark, inboxes
     written_plans.clear()
     inboxes.put(EMPLOYEE_FEED, {"seq": 2000, "nip": "7", "nama": "New"})
     inboxes.run(job)
-    [scan] = [line for plan in written_plans for line in plan.splitlines() if "FileScan" in line and "_revision" in line]
+    [scan] = re.findall("FileScan.*_revision.*", "".join(written_plans))
     assert "EqualTo(kode,7)" in scan
     versions = warehouse.versions(EMPLOYEES)
     assert versions.read_added(versions.latest()).count() == 1

@@ -64,7 +64,11 @@ EXPECTED = {
         (3, 8, 0, 0, 0, None),
         (None, None, 2, 1, 1, 0.5),
     ],
-    "course_yearly_activity": [(1, 2020, "Audit", 1, 2, 2, 2), (1, 2021, "Audit", 1, 1, 1, -1), (2, 2021, "Safety", 1, 3, 3, 3)],
+    "course_yearly_activity": [
+        (1, 2020, "Audit", 1, 2, 2, 2),
+        (1, 2021, "Audit", 1, 1, 1, -1),
+        (2, 2021, "Safety", 1, 3, 3, 3),
+    ],
     "top_courses_per_agency": [(1, 1, 1, "Audit", 2, 0), (1, 2, 2, "Safety", 2, 0), (9, 1, 2, "Safety", 1, 0)],
     "course_progressions": [(1, 1, 1, 1, 1.0, 1 / 3), (1, 2, 2, 2, 10.5, 2 / 3)],
     "headcount_tenure_rollup": [
@@ -197,5 +201,6 @@ def test_a_typed_load_commits_what_fits_and_names_what_does_not(query, run):
         ]
     )
     assert bag(run.table("typed/diklat").read().select("id", "kursus")) == bag([(1, "Audit"), (3, "Law")])
-    for shelf, value in [("left_behind/data_diklat", "2019.0"), ("left_behind/diklat", long_name), ("refused/diklat", long_name)]:
+    shelves = {"left_behind/data_diklat": "2019.0", "left_behind/diklat": long_name, "refused/diklat": long_name}
+    for shelf, value in shelves.items():
         assert bag(run.quarantine_table(shelf).read().select("refused_value")) == bag([(value,)])
