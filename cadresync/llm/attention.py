@@ -23,7 +23,7 @@ class Network:
     """The network's shape, with an even `width`. Its weights are one flat vector, which tasks can average."""
 
     inputs: int = 1024
-    width: int = 16
+    width: int = 8
     hidden: int = 16
     classes: int = 64
     stride: int = 8

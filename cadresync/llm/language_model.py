@@ -29,7 +29,7 @@ from cadresync.llm.words import sum_runs
 _CONTEXTS = 64
 _SMOOTHING = 0.01
 _CLUSTERING_PASSES = 15
-_BATCH_WINDOWS = 256
+_BATCH_WINDOWS = 240
 
 
 @dataclass(frozen=True)
