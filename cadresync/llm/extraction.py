@@ -38,11 +38,12 @@ _CLOSED_BY_SIBLING = {
 }
 
 # Words in a class, id or role that mark the page's furniture, and those that mark its content.
-_FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs"
+_HEADER_WORDS = _names("banner header masthead topbar")
+_FURNITURE_WORDS = _HEADER_WORDS | _names(
+    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog breadcrumb breadcrumbs"
     " comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr"
-    " header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
-    " reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    " menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
+    " reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget"
 )
 _CONTENT_WORDS = _names("article body content entry main post story text")
 
@@ -54,7 +55,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 # The part of a paragraph's points that its container gets, then that one's parent, and so on.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
-_SIBLING_POINTS = 10
+_SIBLING_POINTS = 5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def main_text(html: str) -> str:
     siblings that score well too or read like prose. Unclosed and misnested tags are tolerated.
     """
     page = _Page(html)
-    _set_furniture_aside(page.elements)
+    _set_furniture_aside(page)
     pieces = [piece for piece in page.pieces if not piece.element.dropped]
     _score(page.elements, pieces)
     best = max(page.elements, key=lambda element: element.score)
@@ -174,21 +175,35 @@ class _Page(HTMLParser):
         self.pieces.append(_Piece(self._current, self._paragraph, data, self._open_tags["a"] > 0))
 
 
-def _set_furniture_aside(elements: list[_Element]) -> None:
-    """Drop what is marked as furniture, unless it wraps the page's content, as a form or a layout class may."""
-    mains = [element for element in elements if element.tag == "main"]
-    headlines = _with_ancestors([element for element in elements if element.tag == "h1"])
-    articles = [element for element in elements if element.tag == "article"]
-    with_prose = _with_ancestors([element for element in elements if element.tag == "p"])
-    wrappers = _with_ancestors(mains + [article for article in articles if article in headlines])
-    wrappers |= {element for element in headlines & with_prose if element.tag == "form"}
-    for element in elements[1:]:
+def _set_furniture_aside(page: _Page) -> None:
+    """Drop what is marked as furniture, unless it heads or wraps the page's content."""
+    headlines = _with_ancestors([element for element in page.elements if element.tag == "h1"])
+    wrappers = _wrappers(page, headlines)
+    for element in page.elements[1:]:
         marked = element.tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(element.words)
         heads_article = element.tag in _HEADINGS or (element in headlines and element.parent.tag == "article")
-        exempt = element in wrappers or heads_article or element.tag in ("html", "body") or element.block.tag == "pre"
+        exempt = element in wrappers or heads_article or element.block.tag == "pre"
         element.dropped |= element.parent.dropped or (marked and not exempt)
 
 
+def _wrappers(page: _Page, headlines: set[_Element]) -> set[_Element]:
+    """The elements around the content, which may be a form, have a layout class or just never be closed."""
+    chars: Counter[_Element | None] = Counter()
+    for piece in page.pieces:
+        if not piece.linked and not piece.element.dropped:
+            chars[piece.element] += len(piece.text)
+    for element in reversed(page.elements):
+        chars[element.parent] += chars[element]
+
+    def holds_content(element: _Element) -> bool:
+        is_header = not _HEADER_WORDS.isdisjoint({element.tag, *element.words})
+        return 2 * chars[element] > chars[None] and not is_header
+
+    frames = [element for element in page.elements if element.tag in ("html", "body", "main")]
+    articles = [element for element in headlines if element.tag == "article"]
+    return _with_ancestors(frames + articles) | set(filter(holds_content, headlines))
+
+
 def _with_ancestors(elements: list[_Element]) -> set[_Element]:
     found = set()
     for element in elements:

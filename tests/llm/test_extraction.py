@@ -55,6 +55,15 @@ def test_a_heading_and_a_lead_beside_the_best_container_stay():
     )
 
 
+@pytest.mark.parametrize("wrapper", ["form", "nav", "div class='post comments-open'"])
+def test_what_holds_the_headline_and_most_text_is_no_furniture(wrapper):
+    assert main_text(f"<div class=menu>Home</div><{wrapper}><h1>Flood</h1>{STORY}") == f"Flood {ONE} {TWO}"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text(f"<div id=header><h1>Site</h1><p>{NOISE}</div><nav>{LINKS}</nav><footer>Imprint</footer>") == ""
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div><b>" * 30_000 + ONE) == ONE
     assert main_text(f"<article>{STORY * 10_000}") == " ".join([ONE, TWO] * 10_000)
