@@ -169,3 +169,17 @@ def test_groups_of_two_hundred_sectors_become_the_segments(spark, dataset):
     ]
     rows = models.segment_employees_by_training(spark, dataset(training_feed=records).folder).collect()
     assert len({(row.nip[0], row.segment) for row in rows}) == len({row.segment for row in rows}) == 6
+
+
+def test_the_classifier_is_as_wide_with_many_labels_as_with_few(spark, monkeypatch):
+    widths, hashing = [], sectors.HashingTF
+
+    def watched(**settings):
+        widths.append(settings["numFeatures"])
+        return hashing(**settings)
+
+    monkeypatch.setattr(sectors, "HashingTF", watched)
+    for labels in (5, 500):
+        courses = spark.range(labels).selectExpr("'Audit' AS kursus", "string(id) AS label", "'train' AS split")
+        sectors.predict_sectors(courses)
+    assert widths == [sectors.WORD_FEATURES] * 2
