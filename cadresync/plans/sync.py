@@ -76,6 +76,7 @@ def sync(
     Employee fields beyond the declared ones are stored as they come: all that the landed bodies hold,
     or only the `further_fields` if those are given. A warehouse gets the columns that it lacks. A
     database is never altered: a named field without a column is an error, and any other a warning.
+    The column of a field that no body holds keeps its values.
     """
     if further_fields and not isinstance(target, Warehouse):
         stored = target.read(EMPLOYEES)

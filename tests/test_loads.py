@@ -157,7 +157,7 @@ def test_a_sync_stores_every_undeclared_field_and_keeps_its_column(spark, datase
     plain = {"tempatLahir": "a", "NIK": "b", "no-hp": "c", "a.b`c": "d", "Email": "e"}
     first = stored_after("first", **plain, status="own", kode="k", Nama=" ", _matched=2)
     assert first == {**plain, "status_": "own", "kode_": "k", "Nama_": None, "field_matched": "2"}
-    assert stored_after("second", email="f", Email="g") == dict.fromkeys(first) | {"Email": "g", "email_": "f"}
+    assert stored_after("second", email="f", Email="g") == first | {"Email": "g", "email_": "f"}
 
 
 def test_further_fields_change_nothing_else(spark, data_dir):
