@@ -85,27 +85,27 @@ def crawl(
     If the client stops early, the keys not asked for are saved as the table `pending` and the crawl
     fails as unfinished. A later record may replace an earlier one, so half a crawl must not be loaded.
     """
-    responses, unasked = {}, []
+    responses, unasked, open_paths = {}, [], []
     askers = units.select("kode_unit", F.lit(1).cast("long").alias("paths"), F.array("unit_seq").alias("position"))
     for service in services:
-        requests = (
-            askers.dropna(subset=service.key)
-            .groupBy(*service.key)
-            .agg(F.sum("paths").alias("paths"), F.max("position").alias("position"))
-        )
+        askers = askers.dropna(subset=service.key)
+        requests = askers.groupBy(*service.key).agg(F.sum("paths").alias("paths"), F.max("position").alias("position"))
         landing = run.landing(service)
         landing.reopen(ask_again)
-        responses[service.name] = _answer(requests, client, landing, commit_every=commit_every, run=number)
-        missed = requests.join(responses[service.name], list(service.key), "anti")
+        answered = responses[service.name] = _answer(requests, client, landing, commit_every=commit_every, run=number)
+        # Paths that lead to a request, less those that have a response, tell without a join if any key is left.
+        open_paths += [askers.select("paths"), answered.selectExpr("-paths AS paths")]
+        missed = requests.join(answered, list(service.key), "anti")
         unasked.append(missed.select(F.lit(service.name).alias("source"), *service.key))
-        askers = _placed_records(responses[service.name])
-
-    result, pending = Crawl(units, services, responses), stack(unasked)
-    failures, missing = concurrently(run.spark, lambda: run.quarantine("requests", result.failures()), pending.count)
-    if missing or run.table("pending").exists():
-        run.save("pending", pending)
-    if missing:
-        raise UnfinishedCrawlError(f"stopped with {missing} keys pending; resume with the run folder {run.folder}")
+        askers = _placed_records(answered)
+
+    result = Crawl(units, services, responses)
+    failures, (unfinished,) = concurrently(
+        run.spark, lambda: run.quarantine("requests", result.failures()), stack(open_paths).agg(F.sum("paths")).first
+    )
+    if unfinished or run.table("pending").exists():
+        if missing := run.save("pending", stack(unasked)).count():
+            raise UnfinishedCrawlError(f"stopped with {missing} keys pending; resume with the run folder {run.folder}")
     if run.strict:
         require_none(failures.where(F.col(REASON) != outcomes.NOT_FOUND), "requests failed")
     return result
