@@ -8,7 +8,7 @@ k-th common item is among the first `size - o + k` of each (Wang, Li and Feng, 2
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cadresync.llm.tasks import bounds_of, map_groups, map_partitions, pack, portions, unpack, whole_text
 from cadresync.llm.words import Words, mix, window_hashes
 from cadresync.operators.joins import lookup
+from cadresync.session import shuffle_partitions
 
 _OVERLAP_PER_WITNESS = 4
 _TEXT_BYTES_PER_BUCKET = 16 << 20
@@ -74,10 +75,11 @@ def screened_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), whole_text().alias("text"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    deal = partial(_deal_out, similarity=similarity, buckets=math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
-    messages = map_partitions(texts.drop("doc_id"), deal, "bucket long, shingles binary, owners binary")
-    counted = map_groups(messages, ["bucket"], _count_shared, "row_hash long, shared long")
-    shared = counted.groupBy("row_hash").agg(F.sum("shared").alias("shared"))
+    buckets = math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET)
+    deal = partial(_deal_out, similarity=similarity, buckets=buckets)
+    dealt = map_partitions(texts.drop("doc_id"), deal, "bucket int, shingles binary, owners binary")
+    sharers = _per_bucket(dealt, partial(_tell_owners, buckets=buckets), "bucket int, owners binary, counts binary")
+    shared = _per_bucket(sharers, _count_per_owner, "row_hash long, shared long")
     return map_partitions(
         lookup(texts.withColumn("doc_id", F.col("doc_id").cast("long")), shared, ["row_hash"], "left"),
         partial(_describe, similarity=similarity),
@@ -85,6 +87,20 @@ def screened_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _per_bucket(messages: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    evenly = messages.repartitionById(shuffle_partitions(messages.sparkSession), "bucket")
+    return map_groups(evenly, ["bucket"], compute, schema)
+
+
+def _messages(keys: np.ndarray, buckets: int, **entries: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that `keys` lead to, with its part of the `entries` packed."""
+    routes = (keys.view(np.uint64) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(routes, kind="stable")
+    used, sizes = np.unique(routes.astype(np.int32), return_counts=True)
+    packed = {name: pack(values[order], bounds_of(sizes)) for name, values in entries.items()}
+    return pa.record_batch({"bucket": used, **packed})
+
+
 def _deal_out(batches: Iterator[pa.RecordBatch], similarity: Similarity, buckets: int) -> Iterator[pa.RecordBatch]:
     """Send each screened shingle, with its owner, to the bucket of its hash.
 
@@ -98,19 +114,26 @@ def _deal_out(batches: Iterator[pa.RecordBatch], similarity: Similarity, buckets
         owners = batch["row_hash"].to_numpy()[rows]
         repeats = pd.Index(shingles).duplicated()
         echoes = pd.unique(shingles[repeats])
-        routes = np.append(np.where(repeats, (owners + rows).view(np.uint64), shingles), echoes) % buckets
-        shingles = np.append(np.where(repeats, _KNOWN_SHARED, shingles), echoes)
-        owners = np.append(owners, np.full(len(echoes), _NOBODY))
-        order = np.argsort(routes.astype(np.min_scalar_type(buckets)), kind="stable")
-        used, sizes = np.unique(routes, return_counts=True)
-        packed = [pack(values[order], bounds_of(sizes)) for values in (shingles, owners)]
-        yield pa.record_batch([used.astype(np.int64), *packed], ["bucket", "shingles", "owners"])
+        yield _messages(
+            np.append(np.where(repeats, (owners + rows).view(np.uint64), shingles), echoes),
+            buckets,
+            shingles=np.append(np.where(repeats, _KNOWN_SHARED, shingles), echoes),
+            owners=np.append(owners, np.full(len(echoes), _NOBODY)),
+        )
 
 
-def _count_shared(messages: pa.Table) -> pa.Table:
+def _tell_owners(messages: pa.Table, buckets: int) -> pa.Table:
+    """Send each owner, with its number of shared shingles here, to the bucket of its own hash."""
     shingles, owners = (unpack(messages[name], np.int64)[0] for name in ("shingles", "owners"))
     shared = pd.Index(shingles).duplicated(keep=False) | (shingles == _KNOWN_SHARED)
-    return pa.table(list(np.unique(owners[shared], return_counts=True)), ["row_hash", "shared"])
+    owners, counts = np.unique(owners[shared], return_counts=True)
+    return pa.table(_messages(owners, buckets, owners=owners, counts=counts))
+
+
+def _count_per_owner(messages: pa.Table) -> pa.Table:
+    counts = pa.table({name: unpack(messages[name], np.int64)[0] for name in ("owners", "counts")})
+    totals = counts.group_by("owners", use_threads=False).aggregate([("counts", "sum")])
+    return pa.table({"row_hash": totals["owners"], "shared": totals["counts_sum"]})
 
 
 def _describe(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
