@@ -92,9 +92,11 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def unpack(packed: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that `pack` was given."""
-    runs = packed.to_pylist()
-    values = np.frombuffer(b"".join(runs), dtype)
-    return values, bounds_of([len(run) for run in runs]) // values.itemsize
+    bounds = bounds_of(pc.binary_length(packed).to_numpy())
+    chunks = packed.chunks if isinstance(packed, pa.ChunkedArray) else [packed]
+    joined = pa.concat_arrays([chunk.cast(pa.large_binary()) for chunk in (pa.array([b""]), *chunks)])
+    values = np.frombuffer(joined.buffers()[2][: bounds[-1]], dtype)
+    return values, bounds // values.itemsize
 
 
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
