@@ -122,7 +122,8 @@ def _links(lines: DataFrame, rows: DataFrame, matching: LineMatching, scratch: S
     members = scratch.keep(_with_hubs(scratch.keep(_shared_buckets(lines, matching))))
     near_hub = _within_bits("simhash", "hub_simhash", matching)
     spokes = members.where(near_hub).withColumns({"a": F.least("line", "hub"), "b": F.greatest("line", "hub")})
-    pairs = scratch.keep(spokes.select("a", "b").union(_pair_up(members.where(~near_hub), members, matching)).distinct())
+    without_hub = _pair_up(members.where(~near_hub), members, matching)
+    pairs = scratch.keep(spokes.select("a", "b").union(without_hub).distinct())
     paired = lookup(lines, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), ["line"], "semi")
     spelled = scratch.keep(_spell(paired, rows, matching))
     links = scratch.keep(_verify(pairs, spelled, matching))
@@ -131,12 +132,20 @@ def _links(lines: DataFrame, rows: DataFrame, matching: LineMatching, scratch: S
 
 
 def _shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line under every `bucket`, a combination of blocks with its bits, that another line is in too."""
+    """Each line under every `bucket`, a combination of blocks with its bits, that may hold two close lines.
+
+    Most shared buckets hold two or three unrelated lines. Their fingerprints follow from the lowest, the
+    highest and the exclusive or of all, so the aggregate itself can dismiss them before any join.
+    """
     masks = [int.from_bytes(mask.to_bytes(8), signed=True) for mask in matching.masks()]
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    entries = lines.select("simhash", "count", F.explode(keys).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    filed = entries.select("bucket", "simhash").join(shared.hint("shuffle_hash"), "bucket", "semi").distinct()
+    entries = lines.select("simhash", F.explode(keys).alias("bucket"))
+    summaries = entries.groupBy("bucket").agg(F.count("*"), F.min("simhash"), F.max("simhash"), F.bit_xor("simhash"))
+    small = summaries.toDF("bucket", "size", "low", "high", "all").withColumn("middle", F.expr("all ^ low ^ high"))
+    middle_is_close = _within_bits("low", "middle", matching) | _within_bits("middle", "high", matching)
+    hopeful = (F.col("size") > 3) | _within_bits("low", "high", matching) | ((F.col("size") == 3) & middle_is_close)
+    shared = small.where("size > 1").where(hopeful).select("bucket")
+    filed = entries.join(shared.hint("shuffle_hash"), "bucket", "semi").distinct()
     return lookup(lines.select("line", "simhash", "count"), filed, ["simhash"])
 
 
