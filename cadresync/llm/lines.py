@@ -20,7 +20,7 @@ from cadresync.operators.joins import lookup
 from cadresync.workspace import Scratch, materialize
 
 _DOCUMENT = ["doc_id", "digest"]
-_LANE_BITS = 32
+_BOTH_HALVES = 1 << 32 | 1
 
 
 @dataclass(frozen=True)
@@ -91,26 +91,24 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 def line_fingerprints(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Each line with words: its `doc_id`, text `digest` and `position`, the hash `line` of its words, its `simhash`.
 
-    Each distinct word votes on every bit, and the line's lowest word hash breaks ties. One sum counts
-    two bits at once, in the two halves of a long.
+    Each distinct word votes on every bit. Where their number is even, a variant of the alphabetically
+    first one has a casting vote. One sum counts two bits at once, in the two halves of a long.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").select(
         *_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("position", "content")
     )
-    worded = lines.withColumn("words", matching.words(F.col("content"))).withColumn("line", F.xxhash64("words"))
-    votes = worded.withColumn("word", F.explode(F.array_distinct("words"))).withColumn("vote", F.xxhash64("word"))
+    worded = lines.withColumn("words", matching.words(F.col("content")))
+    worded = worded.withColumns({"line": F.xxhash64("words"), "words": F.array_distinct("words")})
+    casting = F.array(F.concat(F.array_min("words"), F.lit("#")))
+    voters = F.when(F.size("words") % 2 == 1, F.col("words")).when(F.size("words") > 0, F.concat("words", casting))
+    votes = worded.withColumn("word", F.explode(voters)).withColumn("vote", F.xxhash64("word"))
+    # Adding the handicap carries a half's count into its bit 30 exactly if that count is a majority.
     tallies = votes.groupBy(*_DOCUMENT, "position", "line").agg(
-        F.count("*").alias("voters"),
-        F.xxhash64(F.min("vote")).alias("casting"),
-        *(F.expr(f"sum((vote >> {bit}) & {1 << _LANE_BITS | 1}) AS tally{bit}") for bit in range(_LANE_BITS)),
+        F.expr(f"({2**30 - 1} - count(*) DIV 2) * {_BOTH_HALVES} AS handicap"),
+        *(F.expr(f"sum((vote >> {bit}) & {_BOTH_HALVES}) AS tally{bit}") for bit in range(32)),
     )
-
-    def majority(bit: int) -> str:
-        lane, tally = divmod(bit, _LANE_BITS)
-        ones = f"((tally{tally} >> {lane * _LANE_BITS}) & {(1 << _LANE_BITS) - 1})"
-        return f"(bigint(2 * {ones} + ((casting >> {bit}) & 1) > voters) << {bit})"
-
-    return tallies.selectExpr(*_DOCUMENT, "position", "line", " | ".join(map(majority, range(64))) + " AS simhash")
+    majorities = (f"((((tally{bit} + handicap) >> 30) & {_BOTH_HALVES}) << {bit})" for bit in range(32))
+    return tallies.selectExpr(*_DOCUMENT, "position", "line", " | ".join(majorities) + " AS simhash")
 
 
 def _links(lines: DataFrame, rows: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:

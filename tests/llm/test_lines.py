@@ -16,11 +16,9 @@ SPARK_HASH_SEED = 42
 
 
 def simhash(words: tuple[str, ...]) -> int:
-    votes = [xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in set(words)]
-    lowest = min(votes, key=lambda vote: vote ^ 1 << 63)
-    casting = xxhash.xxh64_intdigest(lowest.to_bytes(8, "little"), SPARK_HASH_SEED)
-    ones = [2 * sum(vote >> bit & 1 for vote in votes) + (casting >> bit & 1) for bit in range(64)]
-    return sum((count > len(votes)) << bit for bit, count in enumerate(ones))
+    voters = {*words} if len({*words}) % 2 else {*words, min(words) + "#"}
+    votes = [xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in voters]
+    return sum((2 * sum(vote >> bit & 1 for vote in votes) > len(votes)) << bit for bit in range(64))
 
 
 def edit_distance(a: tuple, b: tuple) -> int:
