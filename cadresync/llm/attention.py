@@ -8,13 +8,14 @@ sees more than a stride of context.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
-# Weights below e to this power are lost in rounding, and would only lead to slow subnormal numbers.
-_LOWEST_LOGIT = -30.0
+# While the sum of a softmax lies within this factor of 1, single precision is safe without shifting the logits.
+_SAFE_TOTAL = 1e15
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 
 
@@ -30,15 +31,14 @@ class Network:
 
     @cached_property
     def _shapes(self) -> dict[str, tuple[int, ...]]:
-        """With a single head, the query and key matrices are only ever used as their product, `match`."""
+        """`match` is the product of the single head's query and key matrices. `output` ends in a column of biases."""
         return {
             "embedding": (self.inputs, self.width),
             "match": (self.width, self.width),
             "value": (self.width, self.width),
             "expand": (self.width, self.hidden),
             "contract": (self.hidden, self.width),
-            "output": (self.classes, self.width),
-            "output_bias": (self.classes,),
+            "output": (self.classes, self.width + 1),
             "distance_bias": (2 * self.stride,),
         }
 
@@ -66,31 +66,35 @@ class Network:
         weights = np.random.default_rng(seed).normal(0, 0.5 / math.sqrt(self.width), size).astype(np.float32)
         parts = self.parts(weights)
         parts["output"][:] = 0
-        parts["output_bias"][:] = np.log(class_shares)
+        parts["output"][:, -1] = np.log(class_shares)
         parts["distance_bias"][:] = -np.log1p(np.arange(2 * self.stride))
         return weights
 
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each class in `targets`, which has one stride for each window."""
-        predicted = self._forward(self.parts(weights), windows)[-1]
-        return np.log(predicted[targets.ravel(), np.arange(targets.size)]).reshape(targets.shape)
+        given = self.parts(weights)
+        final = self._forward(given, windows)[-1]
+        _, totals, shifts = _softmax_terms(lambda: given["output"] @ final)
+        logits = (given["output"].T.take(targets.ravel(), axis=1) * final).sum(axis=0)
+        return (logits - shifts - np.log(totals)).reshape(targets.shape)
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability. Negative targets are padding and add no loss."""
         given, gradient = self.parts(weights), np.zeros_like(weights)
         slope = self.parts(gradient)
-        context, current, queries, attention, mixed, attended, active, final, d_logits = self._forward(given, windows)
-        d_logits[targets.ravel(), np.arange(targets.size)] -= 1
-        d_logits[:, targets.ravel() < 0] = 0
-        slope["output"][:] = d_logits @ final
-        slope["output_bias"][:] = d_logits.sum(axis=1)
-
-        d_final = d_logits.T @ given["output"]
-        d_active = d_final @ given["contract"].T
+        context, current, queries, attention, mixed, attended, active, final = self._forward(given, windows)
+        errors, totals, _ = _softmax_terms(lambda: given["output"] @ final)
+        errors.reshape(-1)[targets.ravel() * np.intp(targets.size) + np.arange(targets.size)] -= totals
+        # Normalising the narrow matrices instead of the wide one gives the same products.
+        scales = (targets.ravel() >= 0) / totals
+        slope["output"][:] = errors @ (final * scales).T
+
+        d_final = (given["output"][:, :-1].T @ errors) * scales
+        d_active = given["contract"] @ d_final
         d_active *= active > 0
-        d_attended = d_final + d_active @ given["expand"].T
-        slope["contract"][:] = active.T @ d_final
-        slope["expand"][:] = attended.T @ d_active
+        d_attended = np.ascontiguousarray((d_final + given["expand"] @ d_active).T)
+        slope["contract"][:] = active @ d_final.T
+        slope["expand"][:] = (d_active @ attended).T
         slope["value"][:] = mixed.T @ d_attended
 
         d_mixed = (d_attended @ given["value"].T).reshape(queries.shape)
@@ -109,22 +113,21 @@ class Network:
         return gradient / targets.size
 
     def _forward(self, given: dict[str, np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every layer's values. The last are the probabilities, with a row per class and a column per position."""
+        """Every layer's values. The last two have a column per position, and the last ends in a row of ones."""
         context = given["embedding"].take(windows, axis=0)
         current = context[:, self.stride :].reshape(-1, self.width)
         queries = (current @ (given["match"] / math.sqrt(self.width))).reshape(-1, self.stride, self.width)
-        scores = _products(context, queries)
         causal_bias = np.where(self._distances >= 0, given["distance_bias"][self._distances], -np.inf)
-        scores += causal_bias[:, None].repeat(len(windows), axis=1)
-        attention = _softmax(scores)
+        biases = causal_bias[:, None].repeat(len(windows), axis=1)
+        attention, totals, _ = _softmax_terms(lambda: _products(context, queries) + biases)
+        attention *= 1 / totals
         mixed = (attention.transpose(1, 2, 0) @ context).reshape(current.shape)
         attended = current + mixed @ given["value"]
-        active = attended @ given["expand"]
+        active = given["expand"].T @ attended.T
         active *= active > 0
-        final = attended + active @ given["contract"]
-        logits = given["output"] @ final.T
-        logits += given["output_bias"][:, None]
-        return context, current, queries, attention, mixed, attended, active, final, _softmax(logits)
+        final = np.ones((self.width + 1, len(attended)), attended.dtype)
+        np.add(given["contract"].T @ active, attended.T, out=final[:-1])
+        return context, current, queries, attention, mixed, attended, active, final
 
 
 class Adam:
@@ -157,9 +160,16 @@ def _products(context: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return products
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """In place, and over the first axis, along which numpy reduces many short rows fastest."""
-    logits -= logits.max(axis=0)
-    np.exp(np.clip(logits, _LOWEST_LOGIT, 0, out=logits), out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+def _softmax_terms(logits: Callable[[], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
+    """The exponentials of the logits less some shifts, their sums over the first axis, and those shifts.
+
+    Shifting by the maximum costs as much as all the rest, so the logits are made anew for it only if it is needed.
+    """
+    terms, shifts = logits(), 0.0
+    with np.errstate(over="ignore"):
+        totals = np.exp(terms, out=terms).sum(axis=0)
+    if not 1 / _SAFE_TOTAL < totals.min() <= totals.max() < _SAFE_TOTAL:
+        terms = logits()
+        shifts = terms.max(axis=0)
+        totals = np.exp(terms - shifts, out=terms).sum(axis=0)
+    return terms, totals, shifts

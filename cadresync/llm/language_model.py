@@ -63,10 +63,11 @@ class LanguageModel:
         """The overlapping input windows of some texts, and their target classes. End ids precede each text."""
         stride, opening = self.network.stride, self.input_rows[-1]
         first_windows = bounds_of(-(-np.diff(bounds) // stride))
-        places = np.arange(len(ids)) + np.repeat(first_windows[:-1] * stride - bounds[:-1], np.diff(bounds))
-        inputs, targets = np.full((first_windows[-1], stride), opening), np.full((first_windows[-1], stride), -1)
-        inputs.reshape(-1)[places] = self.input_rows.take(np.roll(ids, 1))
-        targets.reshape(-1)[places] = self.classes.take(ids)
+        padding = -np.diff(bounds) % stride
+        real = np.repeat(np.tile([True, False], len(padding)), np.column_stack([np.diff(bounds), padding]).ravel())
+        inputs, targets = (np.full((first_windows[-1], stride), blank, np.int32) for blank in (opening, -1))
+        inputs.reshape(-1)[real] = self.input_rows.take(np.roll(ids, 1))
+        targets.reshape(-1)[real] = self.classes.take(ids)
         inputs[first_windows[:-1], 0] = opening
         earlier = np.roll(inputs, 1, axis=0)
         earlier[first_windows[:-1]] = opening
@@ -75,7 +76,7 @@ class LanguageModel:
     def token_scores(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of every id, given those before it in its text."""
         windows, targets = self.windows(ids, bounds)
-        scores = np.empty(targets.shape)
+        scores = np.empty(targets.shape, np.float32)
         for start in range(0, len(windows), _BATCH_WINDOWS):
             batch = slice(start, start + _BATCH_WINDOWS)
             scores[batch] = self.network.log_probabilities(self.weights, windows[batch], targets[batch])
@@ -153,7 +154,7 @@ def _untrained(counts: np.ndarray, dtype: np.dtype, training: Training) -> Langu
 
 def _cluster(counts: np.ndarray, commonest: np.ndarray, class_count: int) -> np.ndarray:
     """Move each id to the class whose contexts explain its own best. The commonest ids each found a class."""
-    classes = np.empty(len(counts), np.intp)
+    classes = np.empty(len(counts), np.int32)
     classes[commonest] = np.arange(len(counts)) % class_count
     founders, others = commonest[:class_count], commonest[class_count : np.count_nonzero(counts.any(axis=1))]
     profiles = counts[founders] + 1.0

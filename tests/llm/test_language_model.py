@@ -58,6 +58,15 @@ def test_the_gradient_equals_finite_differences():
     assert TINY.gradient(weights, windows, targets) == pytest.approx(np.array(slopes), abs=1e-6)
 
 
+def test_logits_beyond_single_precision_still_give_probabilities():
+    rng = np.random.default_rng(0)
+    weights = rng.normal(0, 3, len(TINY.initial_weights(np.ones(3), 0)))
+    windows, targets = rng.integers(0, 7, (5, 6)), rng.integers(0, 3, (5, 3))
+    exact = TINY.log_probabilities(weights, windows, targets)
+    assert exact.min() < -100
+    assert TINY.log_probabilities(weights.astype(np.float32), windows, targets) == pytest.approx(exact, 1e-3, 1e-2)
+
+
 def test_attention_carries_a_word_over_the_words_between(vocabulary, echo_model):
     ids, bounds = vocabulary.encode(pa.array([" red like a rose", " blue like a rose"]))
     scores = echo_model.token_scores(ids, bounds)
