@@ -112,14 +112,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under word counts and under the attention model. Neither sees fold 1."""
+    """Each document's log10 probability under word counts and under the attention model. Neither sees fold 1.
+
+    Both score the same thing, the lower-cased words and the end, so that they can be compared.
+    """
     keys = ["doc_id", "digest"]
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", F.xxhash64("text").alias("digest"), (fold() == 1).alias("held_out"), "text")
     baseline = unigram_scores(docs, docs.where("NOT held_out"))
     vocabulary = Vocabulary.load(spark)
     with lean_scratch(spark) as scratch:
-        encoded = scratch.keep(docs.withColumn("token_ids", vocabulary.token_ids(spark)).drop("text"))
+        encoded = scratch.keep(docs.withColumn("token_ids", vocabulary.token_ids(spark, words_only=True)).drop("text"))
         scored = score_texts(encoded, fit_language_model(encoded.where("NOT held_out"), vocabulary))
         subwords = (F.octet_length("token_ids") / vocabulary.dtype.itemsize).cast("long").alias("n_subwords")
         scores = materialize(scored.select(*keys, "score", subwords).dropDuplicates(keys))

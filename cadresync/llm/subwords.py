@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from cadresync.errors import CadresyncError
 from cadresync.files import Location
 from cadresync.llm.tasks import bounds_of, column_function, pack, unpack, whole_text
-from cadresync.llm.words import byte_class
+from cadresync.llm.words import byte_class, spaced_words
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -57,11 +57,17 @@ class Vocabulary:
         """The narrowest little-endian type that holds every id."""
         return np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
 
-    def token_ids(self, spark: SparkSession) -> Column:
-        """The ids of the column `text`, then the end id, as a binary of `dtype` numbers."""
+    def token_ids(self, spark: SparkSession, *, words_only: bool = False) -> Column:
+        """The ids of the column `text`, then the end id, as a binary of `dtype` numbers.
+
+        With `words_only`, texts that differ only in white space or in the case of A to Z get the same ids.
+        """
         shared = spark.sparkContext.broadcast(self)
-        encode = column_function(spark, lambda texts: pack(*shared.value.encode(texts)), "binary", _PORTION_BYTES)
-        return encode(whole_text())
+
+        def encode(texts: pa.Array) -> pa.Array:
+            return pack(*shared.value.encode(spaced_words(texts) if words_only else texts))
+
+        return column_function(spark, encode, "binary", _PORTION_BYTES)(whole_text())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by the end id, and the bounds between the texts."""

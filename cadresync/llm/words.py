@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cadresync.llm.tasks import bounds_of
+from cadresync.llm.tasks import bounds_of, pack
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -23,6 +23,7 @@ def byte_class(pattern: bytes) -> bytes:
 
 
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
+_PLAIN_SPACES = bytes(value if NOT_SPACE[value] else ord(" ") for value in range(256))
 
 
 class Words:
@@ -62,6 +63,14 @@ class Words:
         return hashes
 
 
+def spaced_words(texts: pa.Array) -> pa.Array:
+    """Each text as the UTF-8 of its lower-cased `Words`, with one space before every word."""
+    words = Words(texts)
+    data = np.frombuffer(b" " + words.data.translate(_PLAIN_SPACES), np.uint8)
+    inside = data != ord(" ")
+    return pack(data[:-1][inside[:-1] | inside[1:]], bounds_of(words.ends - words.starts + 1)[words.bounds])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, by the finaliser of SplitMix64."""
     values = values ^ (values >> 30)

@@ -16,6 +16,7 @@ from cadresync.llm.attention import Network
 from cadresync.llm.language_model import Training, fit_language_model, score_texts
 from cadresync.llm.queries import language_model_scores
 from cadresync.llm.unigrams import unigram_scores
+from cadresync.llm.words import spaced_words
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, sample_rows, with_clashing_columns
 from tests.support import frame
 
@@ -97,6 +98,14 @@ def test_without_training_rows_every_token_is_scored_once_and_alike(spark, vocab
     assert score_texts(frame(spark, [(None,)], "token_ids binary"), model).first().score is None
 
 
+def test_the_model_can_read_the_same_words_as_the_baseline(spark, vocabulary):
+    texts = [None, "", " \t\r\n", "One  TWO\nÉ\xa0x", "\x0bone two\x0cÉ\xa0X ", "A" * 40_000]
+    rows = documents(spark, texts).select("doc_id", vocabulary.token_ids(spark, words_only=True)).collect()
+    read = [text for _, ids in sorted(rows) for text in vocabulary.decode(np.frombuffer(ids, vocabulary.dtype))]
+    assert read == ["", "", "", " one two É\xa0x", " one two É\xa0x", " " + "a" * 40_000]
+    assert len(spaced_words(pa.array([], pa.string()))) == 0
+
+
 @pytest.mark.parametrize(("trained_on", "max_broadcast_words"), [(40, 1000), (40, 10), (0, 10)])
 def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, trained_on, max_broadcast_words):
     rng = random.Random(12)
@@ -117,6 +126,6 @@ def test_the_query_beats_subword_counts_on_held_out_documents(spark, vocabulary,
     ]
     training, held_out = ([texts[row.doc_id] for row in rows if row.held_out == side] for side in (False, True))
     assert np.allclose([row[2:6] for row in rows], baseline([texts[row.doc_id] for row in rows], training), rtol=1e-12)
-    counts = np.bincount(vocabulary.encode(pa.array(training))[0]) + 0.01
-    by_counts = np.log10(counts / counts.sum())[vocabulary.encode(pa.array(held_out))[0]].sum()
+    counts = np.bincount(vocabulary.encode(spaced_words(pa.array(training)))[0]) + 0.01
+    by_counts = np.log10(counts / counts.sum())[vocabulary.encode(spaced_words(pa.array(held_out)))[0]].sum()
     assert 0 > sum(row.score for row in rows if row.held_out) > 0.85 * by_counts
