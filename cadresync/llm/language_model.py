@@ -36,8 +36,9 @@ _BATCH_WINDOWS = 240
 class Training:
     """The settings of a fit.
 
-    The documents are dealt over `averagings` steps, so that every token is trained on. A corpus of
-    fewer than `min_tokens` is gone through several times, but no more than `max_epochs`.
+    The documents are dealt over `averagings` steps, so that every token is trained on. The mean of many
+    barely trained copies is barely trained too, so there is at most one copy for every `min_tokens`. A
+    smaller corpus is gone through several times, but no more than `max_epochs`.
     """
 
     network: Network = Network()
@@ -92,13 +93,15 @@ def fit_language_model(encoded: DataFrame, vocabulary: Vocabulary, training: Tra
     encoded = encoded.select("token_ids").dropna()
     counts = _context_counts(encoded, vocabulary)
     model = _untrained(counts, vocabulary.dtype, training)
-    epochs = min(math.ceil(training.min_tokens / max(counts.sum(), 1)), training.max_epochs)
+    tokens = max(counts.sum(), 1)
+    epochs = min(math.ceil(training.min_tokens / tokens), training.max_epochs)
+    shares = encoded.coalesce(min(math.ceil(tokens / max(training.min_tokens, 1)), 2**31 - 1))
     step_of_row = F.pmod(F.xxhash64("token_ids"), F.lit(training.averagings))
     for step in range(training.averagings):
         shared = encoded.sparkSession.sparkContext.broadcast(model)
         rate = training.learning_rate * (1 - step / training.averagings)
         train = partial(_train_copy, shared=shared, rate=rate, epochs=max(epochs, 1), seed=training.seed + step)
-        copies = map_partitions(encoded.where(step_of_row == step), train, "tokens long, weights array<float>")
+        copies = map_partitions(shares.where(step_of_row == step), train, "tokens long, weights array<float>")
         model = replace(model, weights=_average(copies, model.weights))
         shared.destroy()
     return model

@@ -38,12 +38,16 @@ def encoded(spark, vocabulary, texts):
     return documents(spark, texts).withColumn("token_ids", vocabulary.token_ids(spark))
 
 
-@pytest.fixture(scope="module")
-def echo_model(spark, vocabulary):
-    """A model of sentences whose first word decides the fourth, which no bigram could foresee."""
+def echoing_texts(count: int) -> list[str]:
+    """Sentences whose first word decides the fourth, which no bigram could foresee."""
     rng = random.Random(11)
     sentences = [" red like a rose.", " green like a leaf.", " blue like a lake.", " black like a crow."]
-    texts = ["".join(rng.choices(sentences, k=20)) for _ in range(600)]
+    return ["".join(rng.choices(sentences, k=20)) for _ in range(count)]
+
+
+@pytest.fixture(scope="module")
+def echo_model(spark, vocabulary):
+    texts = echoing_texts(600)
     return fit_language_model(encoded(spark, vocabulary, texts), vocabulary, Training(averagings=2, min_tokens=10**6))
 
 
@@ -74,6 +78,13 @@ def test_attention_carries_a_word_over_the_words_between(vocabulary, echo_model)
     assert scores[3] > math.log10(0.8) and scores[8] < math.log10(0.1)
 
 
+def test_several_copies_learn_together_however_finely_the_corpus_is_split(spark, vocabulary):
+    rows = encoded(spark, vocabulary, echoing_texts(20_000)).repartition(64)
+    model = fit_language_model(rows, vocabulary, Training(averagings=2, min_tokens=800_000))
+    scores = model.token_scores(*vocabulary.encode(pa.array([" red like a rose"])))
+    assert scores[3] > math.log10(0.8)
+
+
 def test_a_token_depends_only_on_the_tokens_before_it_in_its_own_text(vocabulary, echo_model):
     ids = np.random.default_rng(1).integers(0, vocabulary.end_id, 100)
     whole = echo_model.token_scores(ids, np.array([0, 100]))
