@@ -1,9 +1,10 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in built-in Spark functions only.
 
-Equal lines are collapsed first. Each distinct line gets a 64-bit SimHash (Charikar, 2002), which is cut
-into blocks. Fingerprints that differ in few bits must agree on most blocks, so equality joins on
-combinations of blocks find them (Manku, Jain and Das Sarma, 2007). Only the lines that those joins
-pair up are read again, to measure their edit similarity.
+Equal lines are collapsed first. Each distinct line gets a 64-bit SimHash (Charikar, 2002) and is filed
+in buckets, such that any two linked lines share one. Fingerprints that differ in few bits must agree on
+most of their blocks, so combinations of blocks serve for a small radius (Manku, Jain and Das Sarma, 2007).
+For a wider one the buckets are pairs of neighbouring words. Only the lines with a close fingerprint in
+one of their buckets are read again, to measure their edit similarity.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadresync.llm.tables import lean_scratch
+from cadresync.llm.tables import lean_scratch, sample_at_most
 from cadresync.operators.graphs import connected_components
 from cadresync.operators.joins import lookup
 from cadresync.workspace import Scratch, materialize
 
 _DOCUMENT = ["doc_id", "digest"]
 _BOTH_HALVES = 1 << 32 | 1
+_ORDER_SAMPLE = 2000
+_COMMON_TIERS = (16, 256, 4096)
 
 
 @dataclass(frozen=True)
@@ -28,13 +31,13 @@ class LineMatching:
     """When two lines are linked.
 
     A line is normalised to its lower-cased words; numbers count as words only with `keep_numbers`.
-    Two lines are candidates if their fingerprints differ in at most `free_blocks` of the `blocks`, and
-    in at most `max_bits` bits. By the pigeonhole principle that holds for all pairs within
-    `free_blocks` bits. Candidates are linked if one becomes the other by inserting, deleting or
-    replacing no more than 100 - `min_percent` percent of the longer one's words.
+    Two lines are linked if their fingerprints differ in at most `max_bits` bits, and one becomes the other
+    by inserting, deleting or replacing no more than 100 - `min_percent` percent of the longer one's words.
+    With `max_bits=64` the edits alone decide.
 
-    The joins' keys have 64 * (1 - free_blocks / blocks) bits, 26 by default. Raise `blocks` until that
-    is about log2 of the number of distinct lines: 6 for billions, 8 for a trillion.
+    `blocks` and `free_blocks` affect the cost, never the result. If `free_blocks` equals `max_bits`, the
+    pigeonhole principle lets keys of 64 * (1 - free_blocks / blocks) fingerprint bits find every link;
+    that should be about log2 of the number of distinct lines. Otherwise word pairs find every link.
     """
 
     blocks: int = 5
@@ -94,11 +97,7 @@ def line_fingerprints(docs: DataFrame, matching: LineMatching = LineMatching())
     Each distinct word votes on every bit. Where their number is even, a variant of the alphabetically
     first one has a casting vote. One sum counts two bits at once, in the two halves of a long.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").select(
-        *_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("position", "content")
-    )
-    worded = lines.withColumn("words", matching.words(F.col("content")))
-    worded = worded.withColumns({"line": F.xxhash64("words"), "words": F.array_distinct("words")})
+    worded = _worded_lines(docs, matching).withColumn("words", F.array_distinct("words"))
     casting = F.array(F.concat(F.array_min("words"), F.lit("#")))
     voters = F.when(F.size("words") % 2 == 1, F.col("words")).when(F.size("words") > 0, F.concat("words", casting))
     votes = worded.withColumn("word", F.explode(voters)).withColumn("vote", F.xxhash64("word"))
@@ -111,13 +110,24 @@ def line_fingerprints(docs: DataFrame, matching: LineMatching = LineMatching())
     return tallies.selectExpr(*_DOCUMENT, "position", "line", " | ".join(majorities) + " AS simhash")
 
 
+def _worded_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    lines = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").select(
+        *_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("position", "content")
+    )
+    return lines.withColumn("words", matching.words(F.col("content"))).withColumn("line", F.xxhash64("words"))
+
+
 def _links(lines: DataFrame, rows: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
     """Verified links (`a`, `b`) that connect the same lines as all links would.
 
     Each bucket's members are compared with its commonest line, the hub. Those that match are thereby
     connected with each other. Only the remaining ones are compared with the rest of the bucket.
     """
-    members = scratch.keep(_with_hubs(scratch.keep(_shared_buckets(lines, matching))))
+    if matching.free_blocks == matching.max_bits:
+        filed = _file_by_blocks(lines, matching)
+    else:
+        filed = scratch.keep(_file_by_word_pairs(lines, rows, matching))
+    members = scratch.keep(_with_hubs(scratch.keep(_shared_buckets(lines, filed, matching))))
     near_hub = _within_bits("simhash", "hub_simhash", matching)
     spokes = members.where(near_hub).withColumns({"a": F.least("line", "hub"), "b": F.greatest("line", "hub")})
     without_hub = _pair_up(members.where(~near_hub), members, matching)
@@ -129,22 +139,66 @@ def _links(lines: DataFrame, rows: DataFrame, matching: LineMatching, scratch: S
     return links.union(_verify(_pair_up(refused, spokes, matching).distinct(), spelled, matching))
 
 
-def _shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line under every `bucket`, a combination of blocks with its bits, that may hold two close lines.
-
-    Most shared buckets hold two or three unrelated lines. Their fingerprints follow from the lowest, the
-    highest and the exclusive or of all, so the aggregate itself can dismiss them before any join.
-    """
+def _file_by_blocks(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each `simhash` with its `buckets`: every combination of blocks with its bits."""
     masks = [int.from_bytes(mask.to_bytes(8), signed=True) for mask in matching.masks()]
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    entries = lines.select("simhash", F.explode(keys).alias("bucket"))
-    summaries = entries.groupBy("bucket").agg(F.count("*"), F.min("simhash"), F.max("simhash"), F.bit_xor("simhash"))
-    small = summaries.toDF("bucket", "size", "low", "high", "all").withColumn("middle", F.expr("all ^ low ^ high"))
-    middle_is_close = _within_bits("low", "middle", matching) | _within_bits("middle", "high", matching)
-    hopeful = (F.col("size") > 3) | _within_bits("low", "high", matching) | ((F.col("size") == 3) & middle_is_close)
-    shared = small.where("size > 1").where(hopeful).select("bucket")
-    filed = entries.join(shared.hint("shuffle_hash"), "bucket", "semi").distinct()
-    return lookup(lines.select("line", "simhash", "count"), filed, ["simhash"])
+    return lines.select("simhash").distinct().withColumn("buckets", keys)
+
+
+def _file_by_word_pairs(lines: DataFrame, rows: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's `simhash` with `buckets`, of which it shares one with every line within the allowed edits.
+
+    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With its two ends, a line of n words has
+    n + 1 pairs of neighbours. An edit spoils at most two, so a similar line, longer or shorter, lacks at
+    most 2 * n * (100 - min_percent) / 100 of them. In any fixed order, the first common pair therefore comes
+    after no more than so many others. Long words come first because they tend to be rare. Lines that are
+    less than half alike need not share a pair, so for such a threshold single words stand in.
+    """
+    width = 2 if matching.min_percent >= 50 else 1
+
+    def rank(first: Column, second: Column) -> Column:
+        weight = F.least(F.octet_length(first).cast("long") * F.octet_length(second), F.lit(2**30))
+        return F.hash(first, second) - F.shiftleft(weight, 32)
+
+    seconds = F.array_append("words", "")
+    ranks = F.zip_with(F.array_prepend("words", "") if width == 2 else seconds, seconds, rank)
+    spoiled = F.floor(F.size("words").cast("long") * width * (100 - matching.min_percent) / 100).cast("int")
+    docs = rows.select("doc_id", "row.text")
+    sample = _worded_lines(sample_at_most(docs, _ORDER_SAMPLE), matching).withColumn("ranks", ranks)
+    prefix = F.slice(F.sort_array(_common_last(sample)), 1, spoiled + 1)
+    keys = F.array_distinct(F.transform(prefix, lambda ranked: F.hash(ranked)))
+    keyed = _worded_lines(docs, matching).withColumn("ranks", ranks).select("line", keys.alias("buckets"))
+    distinct = keyed.groupBy("line").agg(F.first("buckets").alias("buckets"))
+    return distinct.join(lines, "line").select("simhash", "buckets")
+
+
+def _common_last(sample: DataFrame) -> Column:
+    """The `ranks`, with the commonest of the `sample` behind all others, so that they crowd no buckets.
+
+    Every order finds the same links. The sample affects only the cost.
+    """
+    counts = sample.select("line", F.explode("ranks").alias("rank")).distinct().groupBy("rank").count()
+    commonest = counts.where("count > 2").orderBy(F.desc("count"), "rank").take(_COMMON_TIERS[-1])
+    if not commonest:
+        return F.col("ranks")
+    tiers = [f"r IN ({', '.join(f'{rank}L' for rank, _ in commonest[:size])})" for size in _COMMON_TIERS]
+    depth = " + ".join(f"bigint({tier})" for tier in tiers)
+    return F.expr(f"transform(ranks, r -> if({tiers[-1]}, shiftleft({depth}, 32) + hash(r), r))")
+
+
+def _shared_buckets(lines: DataFrame, filed: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line under every `bucket` in which its fingerprint meets a close one.
+
+    The semi-join stops at the first close fingerprint, so it forms no pairs in a group of near copies.
+    It moves fingerprints only; lines with the same one meet in a bucket of their own.
+    """
+    entries = filed.select("simhash", F.explode("buckets").alias("bucket"))
+    others = entries.toDF("other_simhash", "other_bucket").hint("merge")
+    meets = F.expr("bucket = other_bucket AND simhash <> other_simhash")
+    close = entries.join(others, meets & _within_bits("simhash", "other_simhash", matching), "semi")
+    equal = lines.groupBy("simhash").count().where("count > 1").selectExpr("simhash", "simhash AS bucket")
+    return lookup(lines.select("line", "simhash", "count"), close.union(equal).distinct(), ["simhash"])
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:

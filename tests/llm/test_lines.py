@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -31,12 +32,11 @@ def edit_distance(a: tuple, b: tuple) -> int:
 
 
 def linked_pairs(lines: set[tuple], matching: LineMatching) -> list[tuple]:
-    prints, masks = {line: simhash(line) for line in lines}, matching.masks()
+    prints = {line: simhash(line) for line in lines}
     return [
         (a, b)
         for a, b in combinations(lines, 2)
-        if (differing := prints[a] ^ prints[b]).bit_count() <= matching.max_bits
-        and any(not differing & mask for mask in masks)
+        if (prints[a] ^ prints[b]).bit_count() <= matching.max_bits
         and 100 * edit_distance(a, b) <= (100 - matching.min_percent) * max(len(a), len(b))
     ]
 
@@ -47,6 +47,36 @@ def test_fingerprints_within_the_free_bits_always_share_a_bucket():
         assert any(not any(mask >> bit & 1 for bit in bits) for mask in masks)
 
 
+@pytest.mark.parametrize(
+    "matching",
+    [LineMatching(), LineMatching(max_bits=3), LineMatching(max_bits=64), LineMatching(max_bits=64, min_percent=40)],
+)
+def test_every_pair_within_the_bits_and_the_edits_is_linked(spark, matching):
+    # Made-up lines, each with one deliberately altered copy. Evenly spread edits spoil the most word pairs.
+    rng = random.Random(7)
+    pairs = []
+    for _ in range(600):
+        words = prose(rng, rng.randint(2, 60)) + ["frequently", "repeated"] * rng.choice([0, 0, 1, 8])
+        copy, gap = list(words), rng.choice([2, 4, 5, 5, 6, 30])
+        dropped, added = rng.choice([(1, 1), (1, 0), (0, 1)])
+        for place in reversed(range(rng.randrange(gap), len(words), gap)):
+            copy[place : place + dropped] = prose(rng, added)
+        pairs.append((tuple(words), tuple(copy)))
+    lines = [line for pair in pairs for line in pair]
+    counts = {line: Counter(line) for line in lines}
+    overlapping = (
+        {a, b}
+        for a, b in combinations(counts, 2)
+        if not counts[a].keys().isdisjoint(b)
+        and 100 * (counts[a] & counts[b]).total() >= matching.min_percent * max(len(a), len(b))
+    )
+    groups = groups_of(lines, [link for pair in overlapping for link in linked_pairs(pair, matching)])
+    staying = {min(map(lines.index, group)) for group in groups}
+    expected = [[place for place in (0, 1) if 2 * doc + place not in staying] for doc in range(len(pairs))]
+    cleaned = drop_repeated_lines(documents(spark, ["\n".join(map(" ".join, pair)) for pair in pairs]), matching)
+    assert [row.removed_lines for row in sorted(cleaned.collect())] == expected
+
+
 @pytest.mark.parametrize("matching", [LineMatching(), LineMatching(blocks=12, free_blocks=11, max_bits=12)])
 def test_the_first_line_of_each_connected_group_stays(spark, matching):
     rng = random.Random(5)
