@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,23 +34,48 @@ _RULES = {
 RULE_KINDS = tuple(_RULES)
 
 _ANY_RULE = b"|".join(pattern for pattern, _ in _RULES.values())
-_CANDIDATE_BYTES = byte_class(rb"[A-Za-z0-9+/_-]")
-_AS_SYMBOL = bytes(value if _CANDIDATE_BYTES[value] else END for value in range(256))
+_PLAIN = r"A-Za-z0-9+/_\-"
+_PLAIN_RUN = re.compile(f"[{_PLAIN}]+".encode())
+_AS_SYMBOL = bytes(value if printable else END for value, printable in enumerate(byte_class(rb"[!-~]")))
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
+@dataclass(frozen=True)
+class SecretFormat:
+    """An automaton for one kind of credential, and one for the corpus's ordinary words over the same alphabet.
+
+    `shortest` is the least length of its examples. `marks` are the characters other than letters, digits and
+    `+/_-` that they have at the start, inside and at the end.
+    """
+
+    automaton: Automaton
+    ordinary: Automaton
+    shortest: int
+    marks: tuple[str, str, str]
+
+    @cached_property
+    def pattern(self) -> re.Pattern[bytes]:
+        opening, inner, closing = (f"[{re.escape(marks)}]*+" if marks else "" for marks in self.marks)
+        return re.compile(f"{opening}(?:[{_PLAIN}]++(?:{inner}[{_PLAIN}]++)*)?{closing}".encode())
+
+
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton for each kind of credential, and one for the ordinary words of the corpus."""
+    """The format of each kind of credential, and an automaton for the corpus's ordinary words without marks."""
 
-    formats: dict[str, Automaton]
+    formats: dict[str, SecretFormat]
     ordinary: Automaton
 
-    def best(self, candidate: bytes) -> tuple[float, str | None]:
-        """By how many bits the likeliest format explains `candidate` better than ordinary text does, and its kind."""
-        scores = ((automaton.log_likelihood(candidate), kind) for kind, automaton in self.formats.items())
-        score, kind = max(scores, default=(-np.inf, None))
-        return score - self.ordinary.log_likelihood(candidate), kind
+    def matches(self, text: bytes, min_length: int, min_bits: float) -> list[tuple[str, int, int]]:
+        """The kind, start and end of the candidates that beat ordinary text, the longest and likeliest first."""
+        found, plain = [], {match.span() for match in _PLAIN_RUN.finditer(text)}
+        for kind, learned in self.formats.items():
+            for start, end in plain | {match.span() for match in learned.pattern.finditer(text) if match[0]}:
+                if end - start >= min(min_length, learned.shortest):
+                    ordinary = self.ordinary if (start, end) in plain else learned.ordinary
+                    bits = learned.automaton.log_likelihood(text[start:end]) - ordinary.log_likelihood(text[start:end])
+                    found.append((end - start, bits, kind, start, end))
+        return [(kind, start, end) for _, bits, kind, start, end in sorted(found, reverse=True) if bits >= min_bits]
 
 
 def learn_formats(
@@ -58,8 +84,8 @@ def learn_formats(
     """Learn the formats of the secrets that the rules find in `docs`, and of those `labelled` (`kind`, `value`).
 
     Ordinary text is counted over all documents. Each kind is fitted on a sample of at most
-    `max_examples` distinct ASCII credentials of at most `max_example_length` characters. A kind
-    without examples gets no format.
+    `max_examples` distinct ASCII credentials of at most `max_example_length` characters. Its least length
+    and its marks come from all of these, sampled or not. A kind without examples gets no format.
     """
     texts = docs.select(whole_text().alias("text"))
     seen = map_partitions(texts, _count_evidence, "kind string, value string, count long")
@@ -74,19 +100,20 @@ def learn_formats(
             kinds |= {kind for (kind,) in labelled.select("kind").dropna().distinct().collect()}
         usable = examples.where(F.col("value").rlike(rf"\A[!-~]{{1,{max_example_length}}}\z"))
         formats = {
-            kind: infer_automaton(row.value.encode() for row in sample)
+            kind: _learn_format(usable.where(F.col("kind") == kind), [row.value for row in sample], pair_counts)
             for kind in sorted(kinds)
             if (sample := sample_at_most(usable.where(F.col("kind") == kind), max_examples).collect())
         }
-    return SecretFormats(formats, pair_automaton(pair_counts))
+    return SecretFormats(formats, _ordinary(pair_counts, ""))
 
 
 def find_secrets(docs: DataFrame, formats: SecretFormats, *, min_length: int = 16, min_bits: float = 20.0) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and exclusive `end` of each secret, in code points and by start.
 
     The rules' finds always stay, under the `RULE_KINDS`; of an assignment, the secret is the value.
-    Every other run of `min_length` or more letters, digits and `+/_-` is a candidate. It is reported as
-    `like_KIND` if that format beats ordinary text by `min_bits`. An empty text has no secrets.
+    Every other run of `min_length` or more letters, digits and `+/_-` is a candidate for each format. So are
+    shorter runs, down to the format's shortest example, and runs with the marks that its examples have. A candidate
+    is reported as `like_KIND` if that format beats ordinary text by `min_bits`. An empty text has no secrets.
     """
     shared = docs.sparkSession.sparkContext.broadcast(formats)
     scan = column_function(
@@ -97,6 +124,29 @@ def find_secrets(docs: DataFrame, formats: SecretFormats, *, min_length: int = 1
     return docs.withColumn("secrets", scan(whole_text()))
 
 
+def _learn_format(examples: DataFrame, sample: list[str], pair_counts: np.ndarray) -> SecretFormat:
+    parts = (F.regexp_extract("value", f"^([^{_PLAIN}]*)(.*?)([^{_PLAIN}]*)$", group) for group in (1, 2, 3))
+    placed = examples.select(F.length("value").alias("length"), F.posexplode(F.array(*parts)).alias("place", "part"))
+    marked = placed.withColumn("mark", F.explode(F.split(F.regexp_replace("part", f"[{_PLAIN}]+", ""), "")))
+    seen = sorted(marked.groupBy("place", "mark").agg(F.min("length").alias("length")).collect())
+    marks = tuple("".join(row.mark for row in seen if row.place == place) for place in range(3))
+    automaton = infer_automaton(value.encode() for value in sample)
+    return SecretFormat(automaton, _ordinary(pair_counts, "".join(marks)), min(row.length for row in seen), marks)
+
+
+def _alphabet(marks: str) -> bytes:
+    return byte_class(f"[{_PLAIN}{re.escape(marks)}]".encode())
+
+
+def _ordinary(pair_counts: np.ndarray, marks: str) -> Automaton:
+    """Ordinary words that may hold the `marks`. Any other mark ends a word."""
+    symbols = np.where(np.frombuffer(_alphabet(marks), bool, SYMBOLS), np.arange(SYMBOLS), END)
+    counts = np.zeros_like(pair_counts)
+    np.add.at(counts, np.ix_(symbols, symbols), pair_counts)
+    counts[END, END] = 0
+    return pair_automaton(counts)
+
+
 def _rule_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
     """Each text's finds in bytes, rule by rule. One pass of a linear-time matcher dismisses most texts."""
     encoded = texts.cast(pa.binary())
@@ -133,17 +183,25 @@ def _evidence_batch(counts: dict[tuple[str | None, bytes], int]) -> pa.RecordBat
 
 def _scan(texts: pa.Array, formats: SecretFormats, min_length: int, min_bits: float) -> pa.Array:
     spans = _rule_spans(texts)
-    runs = Words(texts, _CANDIDATE_BYTES, keep_case=True)
+    marks = "".join(marks for learned in formats.formats.values() for marks in learned.marks)
+    runs = Words(texts, _alphabet(marks), keep_case=True)
     origins = runs.text_starts.tolist()
-    reported = bytearray(len(runs.data))
+    reported, separated = bytearray(len(runs.data)), bytearray(runs.data)
     for origin, found in zip(origins, spans):
-        for _, start, end in found:
+        for kind, start, end in found:
             reported[origin + start : origin + end] = b"\1" * (end - start)
-    candidates = np.flatnonzero(runs.ends - runs.starts >= min_length)
-    for row, start, end in zip(*(values[candidates].tolist() for values in (runs.owners(), runs.starts, runs.ends))):
-        bits, kind = formats.best(runs.data[start:end])
-        if bits >= min_bits and not all(reported[start:end]):
-            spans[row].append((f"like_{kind}", start - origins[row], end - origins[row]))
+            # The sign of an assignment must not join its name and its value into one candidate.
+            if kind == "assign":
+                separated[origin + start - 1] = ord(" ")
+    matches = cache(lambda run: formats.matches(run, min_length, min_bits))
+    shortest = min([min_length, *(learned.shortest for learned in formats.formats.values())])
+    candidates = np.flatnonzero(runs.ends - runs.starts >= shortest)
+    for row, first, last in zip(*(values[candidates].tolist() for values in (runs.owners(), runs.starts, runs.ends))):
+        for kind, *span in matches(bytes(separated[first:last])):
+            start, end = (first + offset for offset in span)
+            if not all(reported[start:end]):
+                reported[start:end] = b"\1" * (end - start)
+                spans[row].append((f"like_{kind}", start - origins[row], end - origins[row]))
     for row, found in enumerate(spans):
         if found:
             text = runs.data[origins[row] : origins[row + 1]]

@@ -76,6 +76,19 @@ def test_learned_formats_expose_credentials_that_nothing_announces(spark):
     assert found == [[("like_assign", 2, 35)], [("like_vendor", 0, 23)], []]
 
 
+def test_short_and_dotted_credentials_are_found_whole(spark):
+    # The credentials are made up for the test.
+    rng = random.Random(5)
+    *short, bare_short = (made_up(rng, "QX", "PQRS7", 8) for _ in range(41))
+    *dotted, bare_dotted = (f"{made_up(rng, 'zz.', UPPER, 9)}.{made_up(rng, '', UPPER, 20)}==" for _ in range(61))
+    announced = [f"{'. '.join(prose(rng, 80))} token={value}" for value in dotted]
+    labelled = frame(spark, [("pin", value) for value in short], "kind string, value string")
+    formats = learn_formats(documents(spark, announced), labelled)
+    texts = [f"é {bare_short}.", f"é {bare_dotted}.", f"id={bare_dotted}", f"token={bare_dotted}", "bando.meter.sand."]
+    found = [list(map(tuple, row.secrets)) for row in sorted(find_secrets(documents(spark, texts), formats).collect())]
+    assert found == [[("like_pin", 2, 12)], [("like_assign", 2, 37)], [("like_assign", 3, 38)], [("assign", 6, 41)], []]
+
+
 def test_corpora_without_secrets_or_rows_have_no_formats(spark):
     for rows in ([], list(product([None, 1, 1], [None, "x" * 40]))):
         docs = frame(spark, rows, "doc_id long, text string")
