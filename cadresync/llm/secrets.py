@@ -107,10 +107,13 @@ def learn_formats(
     return SecretFormats(formats, _ordinary(pair_counts, ""))
 
 
-def find_secrets(docs: DataFrame, formats: SecretFormats, *, min_length: int = 16, min_bits: float = 20.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, formats: SecretFormats, *, min_length: int = 16, min_bits: float = 20.0, with_names: bool = False
+) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and exclusive `end` of each secret, in code points and by start.
 
     The rules' finds always stay, under the `RULE_KINDS`; of an assignment, the secret is the value.
+    `with_names` widens that span to the rule's whole match, from the name to the end of the value.
     Every other run of `min_length` or more letters, digits and `+/_-` is a candidate for each format. So are
     shorter runs, down to the format's shortest example, and runs with the marks that its examples have. A candidate
     is reported as `like_KIND` if that format beats ordinary text by `min_bits`. An empty text has no secrets.
@@ -118,7 +121,7 @@ def find_secrets(docs: DataFrame, formats: SecretFormats, *, min_length: int = 1
     shared = docs.sparkSession.sparkContext.broadcast(formats)
     scan = column_function(
         docs.sparkSession,
-        lambda texts: _scan(texts, shared.value, min_length, min_bits),
+        lambda texts: _scan(texts, shared.value, min_length, min_bits, with_names),
         "array<struct<kind: string, start: long, end: long>>",
     )
     return docs.withColumn("secrets", scan(whole_text()))
@@ -147,14 +150,18 @@ def _ordinary(pair_counts: np.ndarray, marks: str) -> Automaton:
     return pair_automaton(counts)
 
 
-def _rule_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-    """Each text's finds in bytes, rule by rule. One pass of a linear-time matcher dismisses most texts."""
+def _rule_spans(texts: pa.Array) -> list[list[tuple[str, int, int, int]]]:
+    """Each text's finds in bytes, rule by rule: the kind, the start of the match, the start and end of its secret.
+
+    One pass of a linear-time matcher dismisses most texts.
+    """
     encoded = texts.cast(pa.binary())
     spans: list[list] = [[] for _ in range(len(texts))]
     for row in pc.indices_nonzero(pc.match_substring_regex(encoded, _ANY_RULE)).to_pylist():
         text = encoded[row].as_py()
         for kind, (pattern, shortest) in _RULES.items():
-            spans[row] += [(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= shortest]
+            matches = re.finditer(pattern, text)
+            spans[row] += [(kind, match.start(), *match.span(1)) for match in matches if len(match[1]) >= shortest]
     return spans
 
 
@@ -165,7 +172,7 @@ def _count_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         found, ordinary = Counter(), []
         for text, spans in zip(texts.cast(pa.binary()).to_pylist(), _rule_spans(texts)):
             ordinary.append(bytearray(text.translate(_AS_SYMBOL)))
-            for kind, start, end in spans:
+            for kind, _, start, end in spans:
                 found[kind, text[start:end]] += 1
                 ordinary[-1][start:end] = bytes([END]) * (end - start)
         symbols = np.frombuffer(bytes([END]).join([b"", *ordinary, b""]), np.uint8).astype(np.uint16)
@@ -181,14 +188,15 @@ def _evidence_batch(counts: dict[tuple[str | None, bytes], int]) -> pa.RecordBat
     return pa.RecordBatch.from_pylist(rows, pa.schema({"kind": pa.string(), "value": pa.string(), "count": pa.int64()}))
 
 
-def _scan(texts: pa.Array, formats: SecretFormats, min_length: int, min_bits: float) -> pa.Array:
-    spans = _rule_spans(texts)
+def _scan(texts: pa.Array, formats: SecretFormats, min_length: int, min_bits: float, with_names: bool) -> pa.Array:
+    finds = _rule_spans(texts)
+    spans = [[(kind, name if with_names else start, end) for kind, name, start, end in found] for found in finds]
     marks = "".join(marks for learned in formats.formats.values() for marks in learned.marks)
     runs = Words(texts, _alphabet(marks), keep_case=True)
     origins = runs.text_starts.tolist()
     reported, separated = bytearray(len(runs.data)), bytearray(runs.data)
-    for origin, found in zip(origins, spans):
-        for kind, start, end in found:
+    for origin, found in zip(origins, finds):
+        for kind, _, start, end in found:
             reported[origin + start : origin + end] = b"\1" * (end - start)
             # The sign of an assignment must not join its name and its value into one candidate.
             if kind == "assign":

@@ -24,10 +24,10 @@ def made_up(rng: random.Random, prefix: str, alphabet: str, length: int) -> str:
     return prefix + "".join(rng.choices(alphabet, k=length))
 
 
-def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
+def rule_spans(text: str | None, with_names: bool = False) -> list[tuple[str, int, int]]:
     rules = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -97,12 +97,21 @@ def test_corpora_without_secrets_or_rows_have_no_formats(spark):
         assert [row.secrets for row in find_secrets(docs, formats).collect()] == [[]] * len(rows)
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f'é😀 "API_Key" : "{"f" * 24}" token=short passwd=abcdef'
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = secret_scan(spark, str(tmp_path)).collect()
+    listed = "assign:4:40,hex:16:40,assign:54:67"
+    assert tuple(row) == (0, 2, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_the_query_digests_the_rules_spans_and_leaves_clean_documents_alone(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}
     rows = secret_scan(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.n_hex for row in rows)
     for row in rows:
-        spans = rule_spans(texts[row.doc_id])
+        spans = rule_spans(texts[row.doc_id], with_names=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
