@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_BITS = 64
+BITMAP_BITS = 256
+
+_BITMAP_WORDS = range(BITMAP_BITS // WORD_BITS)
 
 
 def single_bit(place: Column) -> Column:
@@ -16,3 +19,19 @@ def single_bit(place: Column) -> Column:
 def has_bit(word: Column, place: Column) -> Column:
     """Whether the word has the bit of `place` set."""
     return word.bitwiseAND(single_bit(place)) != 0
+
+
+def flipped_bits(hashed: Column) -> list[Column]:
+    """Aggregates `bits0`, `bits1`, ...: a group's bitmap, in which each of its `hashed` items flips one bit."""
+    place = hashed.bitwiseAND(BITMAP_BITS - 1)
+    flips = (F.when(place - place % WORD_BITS == at * WORD_BITS, single_bit(place)) for at in _BITMAP_WORDS)
+    return [F.bit_xor(flip.otherwise(0)).alias(f"bits{at}") for at, flip in enumerate(flips)]
+
+
+def differing_bits(left: str, right: str) -> Column:
+    """In how many bits two bitmaps of `flipped_bits` differ, whose columns have these prefixes.
+
+    Shared items flip the same bits on both sides, so every differing bit proves an unshared item
+    (the bitmap filter of Sandes, Teodoro and Melo, 2020).
+    """
+    return F.expr(" + ".join(f"bit_count({left}bits{at} ^ {right}bits{at})" for at in _BITMAP_WORDS))

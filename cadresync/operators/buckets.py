@@ -17,20 +17,23 @@ from cadresync.operators.joins import lookup, present_in
 from cadresync.workspace import Scratch
 
 # A bucket is crowded if it has this many pairs for each row that splitting it would make.
-_PAIRS_PER_ROW = 4
+PAIRS_PER_ROW = 4
 
 
-def split_crowded(entries: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+def split_crowded(
+    entries: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch, pairs_per_row: Column | int = PAIRS_PER_ROW
+) -> DataFrame:
     """The entries (`id`, `is_left`, `size`, `bucket`), with each crowded bucket replaced by smaller ones.
 
     `sets` holds each id's `items`. A left and a right set of one bucket whose Jaccard index reaches
     `threshold` still share a bucket afterwards. A split is kept only if it leaves fewer pairs;
     a bucket whose sets are really alike stays whole, because its pairs are the result.
+    `pairs_per_row` is how many pairs cost the caller as much as one more copy of an entry.
     """
     settled, rarest_first = [], None
     current = entries.withColumns({"place": F.lit(0), "slack": _slack(threshold)})
     for depth in count(1):
-        crowded = scratch.keep(_crowded(current, depth))
+        crowded = scratch.keep(_crowded(current, depth, pairs_per_row))
         if crowded.isEmpty():
             break
         members = lookup(current, crowded, ["bucket"]).withColumn("parent", F.col("bucket"))
@@ -44,10 +47,10 @@ def split_crowded(entries: DataFrame, sets: DataFrame, threshold: float, scratch
     return stack([*settled, current]).select(entries.columns)
 
 
-def _crowded(entries: DataFrame, depth: int) -> DataFrame:
+def _crowded(entries: DataFrame, depth: int, pairs_per_row: Column | int) -> DataFrame:
     """The buckets worth splitting, with their `pairs`. All their sets must have `depth` items to share."""
-    new_rows = F.sum(F.col("slack") + depth - F.col("place"))
-    worth_it = (_pairs() > _PAIRS_PER_ROW * new_rows) & (F.min(F.col("size") - F.col("slack")) >= depth)
+    cost = F.sum((F.col("slack") + depth - F.col("place")) * pairs_per_row)
+    worth_it = (_pairs() > cost) & (F.min(F.col("size") - F.col("slack")) >= depth)
     measured = entries.groupBy("bucket").agg(_pairs().alias("pairs"), worth_it.alias("worth_it"))
     return measured.where("worth_it").drop("worth_it")
 

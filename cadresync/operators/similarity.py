@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadresync.functions.bits import BITMAP_BITS, differing_bits, flipped_bits
 from cadresync.functions.text import character_grams
-from cadresync.operators.buckets import split_crowded
+from cadresync.operators.buckets import PAIRS_PER_ROW, split_crowded
 from cadresync.operators.columns import stack, with_column_once
 from cadresync.operators.joins import lookup
 from cadresync.session import shuffle_partitions
@@ -23,6 +24,9 @@ _BAND_CHANCE = 0.1
 # Bands that one aggregate computes. More would make its generated code too long to compile well.
 _BANDS_PER_SWEEP = 4
 
+# Comparisons of bitmaps that cost about as much as taking one more entry through a split.
+_COMPARISONS_PER_ROW = 256
+
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float, *, miss_rate: float = 0.005) -> DataFrame:
     """Pairs (`left`, `right`) of the two tables' `text` with a `similarity` of at least `threshold`.
@@ -30,7 +34,8 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, *, miss_r
     Similarity is the Jaccard index of the texts' character trigrams, and is exact. Candidates come
     from banded MinHash, sized so that a pair right at the threshold is missed with probability
     `miss_rate` and closer pairs far less often. Texts that follow one template crowd into the same
-    buckets without being similar enough, so such buckets are split, which loses no further pair.
+    buckets without being similar enough. Bitmaps of their trigrams dismiss such pairs inside the join,
+    so that they are never shuffled, and the largest buckets are split. Neither loses a further pair.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -38,10 +43,13 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, *, miss_r
     bands = math.ceil(math.log(miss_rate, 1 - threshold**band_size))
     with Scratch(left.sparkSession) as scratch:
         texts = scratch.keep(_gram_sets(left, right))
-        entries = split_crowded(scratch.keep(_band_buckets(texts, bands, band_size)), texts, threshold, scratch)
+        filed = scratch.keep(_band_buckets(texts, bands, band_size))
+        # The bitmaps of long texts tell little, so their pairs are shuffled and splitting pays early.
+        pairs_per_row = F.when(F.col("size") <= BITMAP_BITS // 2, _COMPARISONS_PER_ROW).otherwise(PAIRS_PER_ROW)
+        entries = split_crowded(filed, texts, threshold, scratch, pairs_per_row)
         met = lookup(_side(entries, "left", "bucket"), _side(entries, "right", "bucket"), ["bucket"])
         sizes_allow_it = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
-        candidates = met.where(sizes_allow_it).select("left_id", "right_id").distinct()
+        candidates = met.where(_bitmaps_allow(threshold) & sizes_allow_it).select("left_id", "right_id").distinct()
         return materialize(_scored(candidates, texts).where(F.col("similarity") >= threshold))
 
 
@@ -55,19 +63,26 @@ def _gram_sets(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _band_buckets(texts: DataFrame, bands: int, band_size: int) -> DataFrame:
-    """At least `bands` rows per text, each with the `bucket` that one band of minimum hashes puts it in."""
+    """At least `bands` rows per text, each with its bitmap and the `bucket` of one band of minimum hashes."""
     sweeps = F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_SWEEP)))
     # Dealing the texts out by id shares the hashing among the tasks and spares the aggregate a shuffle.
     grams = (
         texts.repartition(shuffle_partitions(texts.sparkSession), "id")
         .withColumn("sweep", F.explode(sweeps))
-        .withColumn("gram", F.explode("items"))
-        .withColumn("gram", F.xxhash64("sweep", "gram"))
+        .withColumn("item", F.explode("items"))
+        .withColumn("gram", F.xxhash64("sweep", "item"))
     )
     minima = [f"min(xxhash64(gram ^ {seed}))" for seed in range(_BANDS_PER_SWEEP * band_size)]
     buckets = [F.xxhash64(*map(F.expr, minima[band::_BANDS_PER_SWEEP])) for band in range(_BANDS_PER_SWEEP)]
-    swept = grams.groupBy("id", "is_left", "size", "sweep").agg(F.array(buckets).alias("buckets"))
-    return swept.select("id", "is_left", "size", F.explode("buckets").alias("bucket"))
+    bitmap = flipped_bits(F.col("item"))
+    swept = grams.groupBy("id", "is_left", "size", "sweep").agg(F.array(buckets).alias("buckets"), *bitmap)
+    return swept.withColumn("bucket", F.explode("buckets")).drop("sweep", "buckets")
+
+
+def _bitmaps_allow(threshold: float) -> Column:
+    """Whether a pair may reach the threshold. The margin keeps rounding from dismissing one right at it."""
+    most_unshared = (F.col("left_size") + F.col("right_size")) * ((1 - threshold) / (1 + threshold))
+    return differing_bits("left_", "right_") <= most_unshared + 1e-6
 
 
 def _scored(candidates: DataFrame, texts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadresync.errors import DataQualityError, MissingColumnsError
-from cadresync.operators import columns
+from cadresync.operators import columns, similarity
 from cadresync.operators.buckets import split_crowded
 from cadresync.operators.dedupe import commonest_per_key, first_occurrences, latest_per_key
 from cadresync.operators.edits import one_edit_links
@@ -189,6 +189,24 @@ def test_texts_of_one_template_are_still_matched(spark):
     assert len(found) >= 0.98 * len(expected) > 0
 
 
+def test_dissimilar_texts_of_one_template_do_not_leave_their_bucket(spark, monkeypatch):
+    rng = random.Random(10)
+    endings = ["".join(rng.choices("bdgklmnprstaeiou", k=9)) for _ in range(600)]
+    names = [f"Basic leadership course for pilots {ending}" for ending in endings]
+    left, right = names[:300] + [name + "s" for name in names[-50:]], names[300:]
+    scored, counts = similarity._scored, []
+
+    def counted(candidates, texts):
+        counts.append(candidates.count())
+        return scored(candidates, texts)
+
+    monkeypatch.setattr(similarity, "_scored", counted)
+    found = bag(similar_texts(*(frame(spark, zip(texts), "text string") for texts in (left, right)), 0.8))
+    expected = bag(pair for a, b in product(left, right) if (pair := (a, b, trigram_similarity(a, b)))[2] >= 0.8)
+    assert found == expected
+    assert 50 <= len(found) <= sum(counts) <= 2 * len(found)
+
+
 def test_overlaps_equal_those_of_all_pairs(spark):
     rng = random.Random(4)
     ranges = []
