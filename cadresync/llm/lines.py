@@ -10,20 +10,23 @@ one of their buckets are read again, to measure their edit similarity.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadresync.functions.bits import differing_bits, flipped_bits
 from cadresync.llm.tables import lean_scratch, sample_at_most
 from cadresync.operators.graphs import connected_components
-from cadresync.operators.joins import lookup
+from cadresync.operators.joins import lookup, substitute
 from cadresync.workspace import Scratch, materialize
 
 _DOCUMENT = ["doc_id", "digest"]
-_BOTH_HALVES = 1 << 32 | 1
 _ORDER_SAMPLE = 2000
 _COMMON_TIERS = (16, 256, 4096)
+_PIVOTS = 16
+_REMEMBERED_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -69,16 +72,21 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
     with lean_scratch(docs.sparkSession) as scratch:
-        occurrences = scratch.keep(line_fingerprints(docs, matching))
+        keys = _block_keys(matching) if matching.free_blocks == matching.max_bits else _word_pair_keys(docs, matching)
+        occurrences = scratch.keep(line_fingerprints(docs, matching, keys))
+        spellings = F.count("*").alias("count"), (F.min("line") != F.max("line")).alias("mixed")
+        copies = scratch.keep(occurrences.groupBy("simhash").agg(*spellings).where("count > 1").drop("count"))
+        shared = _shared_buckets(occurrences, copies, matching, scratch)
+        suspects = scratch.keep(shared.select("simhash").union(copies.select("simhash")).distinct())
+        occurrences = scratch.keep(lookup(occurrences.drop("buckets"), suspects, ["simhash"], "semi"))
         place = F.struct(*_DOCUMENT, "position")
         summary = F.min(place).alias("first"), F.min("simhash").alias("simhash"), F.count("*").alias("count")
         lines = scratch.keep(occurrences.groupBy("line").agg(*summary))
-        components = connected_components(_links(lines, rows, matching, scratch))
-        linked = lookup(lines, components.toDF("line", "group"), ["line"], "left")
+        linked = lookup(lines, _groups(lines, shared, rows, matching, scratch), ["line"], "left")
         repeated = linked.where("count > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "line"))
         keepers = lookup(repeated, repeated.groupBy("group").agg(F.min("first").alias("keeper")), ["group"])
         surplus = lookup(occurrences, keepers.select("line", "keeper"), ["line"]).where(place != F.col("keeper"))
-        removals = materialize(surplus.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("position")).alias("gone")))
+        removals = materialize(surplus.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("position")).alias("gone")))
     edited = lookup(rows, removals, _DOCUMENT, "left", nulls_match=_DOCUMENT).select(
         "row", F.split("row.text", "\n").alias("lines"), F.coalesce("gone", F.array().cast("array<int>")).alias("gone")
     )
@@ -91,23 +99,42 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     )
 
 
-def line_fingerprints(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+def line_fingerprints(
+    docs: DataFrame, matching: LineMatching = LineMatching(), keys: Column | None = None
+) -> DataFrame:
     """Each line with words: its `doc_id`, text `digest` and `position`, the hash `line` of its words, its `simhash`.
 
     Each distinct word votes on every bit. Where their number is even, a variant of the alphabetically
-    first one has a casting vote. One sum counts two bits at once, in the two halves of a long.
+    first one has a casting vote. `keys` is an array computed from the line's `words` or `simhash`; its
+    hashes are added as `buckets`, so that the text is split only once. Nothing is shuffled.
     """
-    worded = _worded_lines(docs, matching).withColumn("words", F.array_distinct("words"))
-    casting = F.array(F.concat(F.array_min("words"), F.lit("#")))
-    voters = F.when(F.size("words") % 2 == 1, F.col("words")).when(F.size("words") > 0, F.concat("words", casting))
-    votes = worded.withColumn("word", F.explode(voters)).withColumn("vote", F.xxhash64("word"))
-    # Adding the handicap carries a half's count into its bit 30 exactly if that count is a majority.
-    tallies = votes.groupBy(*_DOCUMENT, "position", "line").agg(
-        F.expr(f"({2**30 - 1} - count(*) DIV 2) * {_BOTH_HALVES} AS handicap"),
-        *(F.expr(f"sum((vote >> {bit}) & {_BOTH_HALVES}) AS tally{bit}") for bit in range(32)),
-    )
-    majorities = (f"((((tally{bit} + handicap) >> 30) & {_BOTH_HALVES}) << {bit})" for bit in range(32))
-    return tallies.selectExpr(*_DOCUMENT, "position", "line", " | ".join(majorities) + " AS simhash")
+    worded = _worded_lines(docs, matching).drop("content")
+    voted = worded.withColumn("votes", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
+    casting = F.xxhash64(F.concat(F.array_min("words"), F.lit("#")))
+    odd = F.when(F.size("votes") % 2 == 1, F.col("votes")).otherwise(F.array_append("votes", casting))
+    printed = voted.withColumn("votes", odd).withColumn("simhash", _majority(F.col("votes")))
+    # A generator drops the lines without words, because a filter would split every line again.
+    if_worded = F.when(F.size("words") > 0, F.array(F.array() if keys is None else keys))
+    keyed = printed.withColumn("keys", F.explode(if_worded))
+    buckets = [] if keys is None else [F.transform("keys", lambda key: F.hash(key)).alias("buckets")]
+    return keyed.select(*_DOCUMENT, "position", "line", "simhash", *buckets)
+
+
+def _majority(votes: Column) -> Column:
+    """The bits that most of an odd number of `votes` have. One sum counts several bits, in lanes that fit the count."""
+
+    def in_lanes(width: int) -> Column:
+        ones = sum(1 << bit for bit in range(0, 64, width))
+        # From this handicap on, a lane's count carries into its second highest bit exactly if it is a majority.
+        handicap = (2 ** (width - 2) - 1 - F.shiftright(F.size(votes), 1)) * ones
+
+        def majorities(bit: int) -> Column:
+            tally = F.aggregate(votes, handicap, lambda total, vote: total + F.shiftright(vote, bit).bitwiseAND(ones))
+            return F.shiftleft(F.shiftright(tally, width - 2).bitwiseAND(ones), bit)
+
+        return reduce(lambda bits, more: bits.bitwiseOR(more), map(majorities, range(width)))
+
+    return F.when(F.size(votes) < 2**7, in_lanes(8)).when(F.size(votes) < 2**15, in_lanes(16)).otherwise(in_lanes(32))
 
 
 def _worded_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -117,37 +144,41 @@ def _worded_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return lines.withColumn("words", matching.words(F.col("content"))).withColumn("line", F.xxhash64("words"))
 
 
-def _links(lines: DataFrame, rows: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
-    """Verified links (`a`, `b`) that connect the same lines as all links would.
+def _groups(
+    lines: DataFrame, shared: DataFrame, rows: DataFrame, matching: LineMatching, scratch: Scratch
+) -> DataFrame:
+    """Each `line` of the `shared` buckets with the `group` that all lines connected with it have.
 
-    Each bucket's members are compared with its commonest line, the hub. Those that match are thereby
-    connected with each other. Only the remaining ones are compared with the rest of the bucket.
+    Each bucket's members are compared with its commonest line, the hub, and those that do not match it with
+    a few pivots. That connects nearly all of a group of near copies in linear work. Every close pair that is
+    not connected by then is verified too, so hubs and pivots affect only the cost.
     """
-    if matching.free_blocks == matching.max_bits:
-        filed = _file_by_blocks(lines, matching)
-    else:
-        filed = scratch.keep(_file_by_word_pairs(lines, rows, matching))
-    members = scratch.keep(_with_hubs(scratch.keep(_shared_buckets(lines, filed, matching))))
-    near_hub = _within_bits("simhash", "hub_simhash", matching)
-    spokes = members.where(near_hub).withColumns({"a": F.least("line", "hub"), "b": F.greatest("line", "hub")})
-    without_hub = _pair_up(members.where(~near_hub), members, matching)
-    pairs = scratch.keep(spokes.select("a", "b").union(without_hub).distinct())
-    paired = lookup(lines, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), ["line"], "semi")
-    spelled = scratch.keep(_spell(paired, rows, matching))
-    links = scratch.keep(_verify(pairs, spelled, matching))
-    refused = lookup(spokes, links, ["a", "b"], "anti")
-    return links.union(_verify(_pair_up(refused, spokes, matching).distinct(), spelled, matching))
-
-
-def _file_by_blocks(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each `simhash` with its `buckets`: every combination of blocks with its bits."""
+    spelled = scratch.keep(_spell(lookup(lines, shared, ["simhash"], "semi"), rows, matching, scratch))
+    symbols = spelled.select("line", F.explode("symbols").alias("symbol"))
+    outlines = symbols.groupBy("line").agg(F.count("*").alias("length"), *flipped_bits(F.col("symbol")))
+    outlined = scratch.keep(lookup(lines.drop("first"), outlines, ["line"]))
+    members = scratch.keep(_with_hubs(lookup(outlined, shared, ["simhash"])))
+    spokes = members.where("line <> hub").withColumns({"a": F.least("line", "hub"), "b": F.greatest("line", "hub")})
+    near_hub = spokes.where(_within_bits("simhash", "hub_simhash", matching))
+    to_hubs = scratch.keep(_verify(near_hub, spelled, matching))
+    pivots = spokes.where(F.pmod(F.xxhash64("bucket", "line"), "size") < _PIVOTS)
+    to_pivots = _verify(_pair_up(lookup(spokes, to_hubs, ["a", "b"], "anti"), pivots, matching), spelled, matching)
+    components = connected_components(to_hubs.union(to_pivots))
+    # In the smaller buckets every member was a pivot.
+    crowded = scratch.keep(substitute(members.where(F.col("size") > _PIVOTS), "group", components))
+    rest = _verify(_unconnected_pairs(crowded, matching, scratch), spelled, matching)
+    merged = connected_components(substitute(substitute(rest, "a", components), "b", components))
+    return substitute(substitute(spelled.selectExpr("line", "line AS group"), "group", components), "group", merged)
+
+
+def _block_keys(matching: LineMatching) -> Column:
+    """The keys of a `simhash`: every combination of blocks with its bits."""
     masks = [int.from_bytes(mask.to_bytes(8), signed=True) for mask in matching.masks()]
-    keys = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    return lines.select("simhash").distinct().withColumn("buckets", keys)
+    return F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
 
 
-def _file_by_word_pairs(lines: DataFrame, rows: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's `simhash` with `buckets`, of which it shares one with every line within the allowed edits.
+def _word_pair_keys(docs: DataFrame, matching: LineMatching) -> Column:
+    """The keys of a line's `words`, of which it shares one with every line within the allowed edits.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With its two ends, a line of n words has
     n + 1 pairs of neighbours. An edit spoils at most two, so a similar line, longer or shorter, lacks at
@@ -156,71 +187,95 @@ def _file_by_word_pairs(lines: DataFrame, rows: DataFrame, matching: LineMatchin
     less than half alike need not share a pair, so for such a threshold single words stand in.
     """
     width = 2 if matching.min_percent >= 50 else 1
-
-    def rank(first: Column, second: Column) -> Column:
-        weight = F.least(F.octet_length(first).cast("long") * F.octet_length(second), F.lit(2**30))
-        return F.hash(first, second) - F.shiftleft(weight, 32)
-
-    seconds = F.array_append("words", "")
-    ranks = F.zip_with(F.array_prepend("words", "") if width == 2 else seconds, seconds, rank)
+    seconds = "array_append(words, '')"
+    firsts = "array_prepend(words, '')" if width == 2 else seconds
+    weight = f"least(bigint(octet_length(a)) * octet_length(b), {2**30})"
+    ranks = f"zip_with({firsts}, {seconds}, (a, b) -> hash(a, b) - shiftleft({weight}, 32))"
     spoiled = F.floor(F.size("words").cast("long") * width * (100 - matching.min_percent) / 100).cast("int")
-    docs = rows.select("doc_id", "row.text")
-    sample = _worded_lines(sample_at_most(docs, _ORDER_SAMPLE), matching).withColumn("ranks", ranks)
-    prefix = F.slice(F.sort_array(_common_last(sample)), 1, spoiled + 1)
-    keys = F.array_distinct(F.transform(prefix, lambda ranked: F.hash(ranked)))
-    keyed = _worded_lines(docs, matching).withColumn("ranks", ranks).select("line", keys.alias("buckets"))
-    distinct = keyed.groupBy("line").agg(F.first("buckets").alias("buckets"))
-    return distinct.join(lines, "line").select("simhash", "buckets")
+    sample = _worded_lines(sample_at_most(docs.select("doc_id", "text"), _ORDER_SAMPLE), matching)
+    return F.array_distinct(F.slice(F.sort_array(_common_last(ranks, sample)), 1, spoiled + 1))
 
 
-def _common_last(sample: DataFrame) -> Column:
-    """The `ranks`, with the commonest of the `sample` behind all others, so that they crowd no buckets.
+def _common_last(ranks: str, sample: DataFrame) -> Column:
+    """The SQL array `ranks`, with the commonest of the `sample` behind all others, so that they crowd no buckets.
 
     Every order finds the same links. The sample affects only the cost.
     """
-    counts = sample.select("line", F.explode("ranks").alias("rank")).distinct().groupBy("rank").count()
+    counts = sample.select("line", F.explode(F.expr(ranks)).alias("rank")).distinct().groupBy("rank").count()
     commonest = counts.where("count > 2").orderBy(F.desc("count"), "rank").take(_COMMON_TIERS[-1])
     if not commonest:
-        return F.col("ranks")
+        return F.expr(ranks)
     tiers = [f"r IN ({', '.join(f'{rank}L' for rank, _ in commonest[:size])})" for size in _COMMON_TIERS]
     depth = " + ".join(f"bigint({tier})" for tier in tiers)
-    return F.expr(f"transform(ranks, r -> if({tiers[-1]}, shiftleft({depth}, 32) + hash(r), r))")
+    return F.expr(f"transform({ranks}, r -> if({tiers[-1]}, shiftleft({depth}, 32) + hash(r), r))")
 
 
-def _shared_buckets(lines: DataFrame, filed: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line under every `bucket` in which its fingerprint meets a close one.
+def _shared_buckets(occurrences: DataFrame, copies: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """Each `simhash` under the `bucket`s in which it meets a close one. `copies` are those that occur repeatedly.
 
     The semi-join stops at the first close fingerprint, so it forms no pairs in a group of near copies.
-    It moves fingerprints only; lines with the same one meet in a bucket of their own.
+    It moves fingerprints only; lines with the same one meet in a bucket of their own. Near copies
+    share most of their buckets, so of buckets with the same members only one stays.
     """
-    entries = filed.select("simhash", F.explode("buckets").alias("bucket"))
-    others = entries.toDF("other_simhash", "other_bucket").hint("merge")
-    meets = F.expr("bucket = other_bucket AND simhash <> other_simhash")
-    close = entries.join(others, meets & _within_bits("simhash", "other_simhash", matching), "semi")
-    equal = lines.groupBy("simhash").count().where("count > 1").selectExpr("simhash", "simhash AS bucket")
-    return lookup(lines.select("line", "simhash", "count"), close.union(equal).distinct(), ["simhash"])
+    filed = occurrences.select("simhash", "buckets")
+    once = lookup(filed, copies, ["simhash"], "anti").union(lookup(filed, copies, ["simhash"], "semi").distinct())
+    entries = once.select("simhash", F.explode("buckets").alias("bucket"))
+    # Without renamed columns both sides have the same plan, so they share one shuffle.
+    own, other = entries.alias("own"), entries.alias("other").hint("merge")
+    meets = F.expr("own.bucket = other.bucket AND own.simhash <> other.simhash")
+    close = own.join(other, meets & _within_bits("own.simhash", "other.simhash", matching), "semi")
+    shared = scratch.keep(close.union(copies.where("mixed").selectExpr("simhash", "simhash AS bucket")).distinct())
+    rosters = shared.groupBy("bucket").agg(F.bit_xor(F.xxhash64("simhash")).alias("roster"))
+    different = scratch.keep(rosters.groupBy("roster").agg(F.min("bucket").alias("bucket")).drop("roster"))
+    return scratch.keep(lookup(shared, different, ["bucket"], "semi"))
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:
+    """Each member, as a `group` of its own, with its bucket's `size`, `hub` and `hub_simhash`."""
     hub = F.max(F.struct("count", F.col("line").alias("hub"), F.col("simhash").alias("hub_simhash")))
-    hubs = members.groupBy("bucket").agg(hub.alias("best")).select("bucket", "best.hub", "best.hub_simhash")
-    return lookup(members.drop("count"), hubs, ["bucket"]).where("line <> hub")
+    buckets = members.groupBy("bucket").agg(hub.alias("best"), F.count("*").alias("size"))
+    hubs = buckets.select("bucket", "size", "best.hub", "best.hub_simhash")
+    return lookup(members.drop("count"), hubs, ["bucket"]).withColumn("group", F.col("line"))
+
+
+def _unconnected_pairs(members: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """The close pairs of a bucket's members that are in different groups.
+
+    One of the two is outside the bucket's largest group, which is therefore never compared with itself.
+    Each line remembers its first few buckets, so that a pair which met in one of them is not formed again.
+    """
+    sizes = members.groupBy("bucket", "group").count()
+    summary = F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups")
+    divided = lookup(members, sizes.groupBy("bucket").agg(*summary).where("groups > 1"), ["bucket"])
+    first_few = F.slice(F.sort_array(F.collect_list("bucket")), 1, _REMEMBERED_BUCKETS)
+    listed = lookup(divided, divided.groupBy("line").agg(first_few.alias("earlier")), ["line"])
+    listed = scratch.keep(listed.withColumn("earlier", F.filter("earlier", lambda bucket: bucket < F.col("bucket"))))
+    pairs = _pair_up(listed.where("group <> largest"), listed, matching)
+    return pairs.where("(group = largest OR line < other_line) AND NOT arrays_overlap(earlier, other_earlier)")
 
 
 def _pair_up(outsiders: DataFrame, members: DataFrame, matching: LineMatching) -> DataFrame:
-    others = outsiders.selectExpr("bucket", "line AS other", "simhash AS other_simhash")
+    """The pairs (`a`, `b`) of one bucket and different groups that fingerprints, lengths and bitmaps allow.
+
+    A replacement leaves at most two words unshared. Any other edit leaves one, and changes the length by one.
+    """
+    others = outsiders.withColumnsRenamed({name: f"other_{name}" for name in outsiders.columns if name != "bucket"})
     close = lookup(members, others, ["bucket"]).where(_within_bits("simhash", "other_simhash", matching))
-    return close.where("line <> other").selectExpr("least(line, other) AS a", "greatest(line, other) AS b")
+    edits = F.expr(f"greatest(length, other_length) * {100 - matching.min_percent} DIV 100")
+    changes = differing_bits("", "other_") + F.abs(F.col("length") - F.col("other_length"))
+    hopeful = close.where("group <> other_group").where(changes <= 2 * edits)
+    return hopeful.withColumns({"a": F.least("line", "other_line"), "b": F.greatest("line", "other_line")})
 
 
 def _within_bits(left: str, right: str, matching: LineMatching) -> Column:
     return F.bit_count(F.col(left).bitwiseXOR(F.col(right))) <= matching.max_bits
 
 
-def _spell(lines: DataFrame, rows: DataFrame, matching: LineMatching) -> DataFrame:
+def _spell(lines: DataFrame, rows: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
     """Each `line` as `symbols`: one of a million code points for each word, so that edits count words."""
     wanted = lines.select("line", "first.*").groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line", "position")))
-    texts = lookup(rows.select(*_DOCUMENT, "row.text"), wanted.toDF(*_DOCUMENT, "at"), _DOCUMENT, nulls_match=_DOCUMENT)
+    wanted = scratch.keep(wanted.toDF(*_DOCUMENT, "at"))
+    texts = lookup(rows.select(*_DOCUMENT, "row.text"), wanted, _DOCUMENT, nulls_match=_DOCUMENT)
     located = texts.select("at", F.split("text", "\n").alias("contents")).select("contents", F.inline("at"))
     words = matching.words(F.get("contents", F.col("position")))
     symbols = F.transform(words, lambda word: 0x10000 + F.pmod(F.hash(word), F.lit(0x100000)))
@@ -228,14 +283,16 @@ def _spell(lines: DataFrame, rows: DataFrame, matching: LineMatching) -> DataFra
 
 
 def _verify(pairs: DataFrame, spelled: DataFrame, matching: LineMatching) -> DataFrame:
+    pairs = pairs.select("a", "b").distinct()
     both = lookup(lookup(pairs, spelled.toDF("a", "left"), ["a"]), spelled.toDF("b", "right"), ["b"])
     left, right = F.col("left"), F.col("right")
     longer, shorter = F.greatest(F.size(left), F.size(right)), F.least(F.size(left), F.size(right))
     edits = F.floor(longer.cast("long") * (100 - matching.min_percent) / 100).cast("int")
-    # Equal beginnings and ends settle most pairs in linear time, however long the lines are.
+    # Words in equal places, or equal beginnings and ends, settle most pairs in linear time, however long they are.
+    replaced = F.size(F.array_remove(F.zip_with(left, right, F.equal_null), True))
     untouched = F.least(_common_prefix(left, right) + _common_prefix(F.reverse(left), F.reverse(right)), shorter)
     distance = F.call_function("levenshtein", _as_text(left), _as_text(right), edits)
-    return both.where((longer - untouched <= edits) | (distance >= 0)).select("a", "b")
+    return both.where((replaced <= edits) | (longer - untouched <= edits) | (distance >= 0)).select("a", "b")
 
 
 def _common_prefix(left: Column, right: Column) -> Column:

@@ -9,9 +9,10 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from cadresync.llm import lines as line_removal
 from cadresync.llm.lines import LineMatching, drop_repeated_lines, line_fingerprints
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns
-from tests.support import bag, frame, groups_of
+from tests.support import bag, frame, groups_of, physical_plan
 
 SPARK_HASH_SEED = 42
 
@@ -101,6 +102,34 @@ def test_the_first_line_of_each_connected_group_stays(spark, matching):
     assert bag(cleaned.select("doc_id", "text")) == bag(enumerate(texts(staying)))
 
 
+def test_a_large_group_of_near_copies_is_connected_without_pairing_it_up(spark, monkeypatch):
+    # Made-up lines: deliberately altered copies of one line, and copies that a long ending sets apart.
+    rng = random.Random(11)
+    words = prose(rng, 30)
+    lines = [tuple(prose(rng, 1)[0] if rng.random() < 0.08 else word for word in words) for _ in range(300)]
+    lines += [(*words, *prose(rng, rng.randint(5, 12))) for _ in range(100)]
+    pair_up, formed = line_removal._pair_up, []
+
+    def counted(*arguments):
+        pairs = pair_up(*arguments)
+        formed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_removal, "_pair_up", counted)
+    cleaned = drop_repeated_lines(documents(spark, map(" ".join, lines)))
+    groups = groups_of(lines, linked_pairs(set(lines), LineMatching()))
+    assert {row.doc_id for row in cleaned.collect() if row.text} == {min(map(lines.index, group)) for group in groups}
+    assert sum(formed) < 5 * len(lines)
+
+
+def test_fingerprints_are_majorities_at_every_length_and_need_no_shuffle(spark):
+    words = list(dict.fromkeys(prose(random.Random(12), 40_000)))
+    lines = [tuple(words[:size]) for size in (1, 2, 126, 127, 128, 129, 2**15 - 1, 2**15)]
+    prints = line_fingerprints(documents(spark, map(" ".join, lines)))
+    assert [row.simhash % 2**64 for row in sorted(prints.collect())] == list(map(simhash, lines))
+    assert "Exchange" not in physical_plan(prints)
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(random.Random(6), 60_000)
     rows = [
