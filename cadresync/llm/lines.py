@@ -10,12 +10,12 @@ one of their buckets are read again, to measure their edit similarity.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadresync.functions.arrays import with_majority
 from cadresync.functions.bits import differing_bits, flipped_bits
 from cadresync.llm.tables import lean_scratch, sample_at_most
 from cadresync.operators.graphs import connected_components
@@ -27,6 +27,8 @@ _ORDER_SAMPLE = 2000
 _COMMON_TIERS = (16, 256, 4096)
 _PIVOTS = 16
 _REMEMBERED_BUCKETS = 16
+# The intermediate tables hold hashes, which neither dictionaries nor thorough compression make much smaller.
+_HASH_TABLES = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,10 @@ class LineMatching:
         return [sum(chosen) for chosen in combinations(blocks, self.blocks - self.free_blocks)]
 
     def words(self, line: Column) -> Column:
-        pattern = r"[\p{L}\p{M}\p{N}]+" if self.keep_numbers else r"[\p{L}\p{M}]+"
-        return F.regexp_extract_all(F.lower(line), F.lit(pattern), 0)
+        # Matching whole phrases and splitting them at spaces costs less than a match for each word.
+        phrase = r"[[a-z ]\p{L}\p{M}\p{N}]+" if self.keep_numbers else r"[[a-z ]\p{L}\p{M}]+"
+        phrases = F.regexp_extract_all(F.lower(line), F.lit(phrase), 0)
+        return F.array_remove(F.split(F.array_join(phrases, " "), " "), "")
 
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -71,7 +75,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     no lines. Null ids come first, and rows with the same id and text are one document, with one result.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
-    with lean_scratch(docs.sparkSession) as scratch:
+    with lean_scratch(docs.sparkSession, _HASH_TABLES) as scratch:
         keys = _block_keys(matching) if matching.free_blocks == matching.max_bits else _word_pair_keys(docs, matching)
         occurrences = scratch.keep(line_fingerprints(docs, matching, keys))
         spellings = F.count("*").alias("count"), (F.min("line") != F.max("line")).alias("mixed")
@@ -108,40 +112,22 @@ def line_fingerprints(
     first one has a casting vote. `keys` is an array computed from the line's `words` or `simhash`; its
     hashes are added as `buckets`, so that the text is split only once. Nothing is shuffled.
     """
-    worded = _worded_lines(docs, matching).drop("content")
-    voted = worded.withColumn("votes", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
-    casting = F.xxhash64(F.concat(F.array_min("words"), F.lit("#")))
-    odd = F.when(F.size("votes") % 2 == 1, F.col("votes")).otherwise(F.array_append("votes", casting))
-    printed = voted.withColumn("votes", odd).withColumn("simhash", _majority(F.col("votes")))
-    # A generator drops the lines without words, because a filter would split every line again.
-    if_worded = F.when(F.size("words") > 0, F.array(F.array() if keys is None else keys))
-    keyed = printed.withColumn("keys", F.explode(if_worded))
-    buckets = [] if keys is None else [F.transform("keys", lambda key: F.hash(key)).alias("buckets")]
-    return keyed.select(*_DOCUMENT, "position", "line", "simhash", *buckets)
-
-
-def _majority(votes: Column) -> Column:
-    """The bits that most of an odd number of `votes` have. One sum counts several bits, in lanes that fit the count."""
-
-    def in_lanes(width: int) -> Column:
-        ones = sum(1 << bit for bit in range(0, 64, width))
-        # From this handicap on, a lane's count carries into its second highest bit exactly if it is a majority.
-        handicap = (2 ** (width - 2) - 1 - F.shiftright(F.size(votes), 1)) * ones
-
-        def majorities(bit: int) -> Column:
-            tally = F.aggregate(votes, handicap, lambda total, vote: total + F.shiftright(vote, bit).bitwiseAND(ones))
-            return F.shiftleft(F.shiftright(tally, width - 2).bitwiseAND(ones), bit)
-
-        return reduce(lambda bits, more: bits.bitwiseOR(more), map(majorities, range(width)))
-
-    return F.when(F.size(votes) < 2**7, in_lanes(8)).when(F.size(votes) < 2**15, in_lanes(16)).otherwise(in_lanes(32))
+    voted = _worded_lines(docs, matching).withColumn("votes", F.array_distinct("hashes"))
+    casting = F.array(F.xxhash64(F.concat(F.array_min("words"), F.lit("#"))))
+    odd = F.when(F.size("votes") % 2 == 1, F.col("votes")).otherwise(F.concat("votes", casting))
+    printed = with_majority(_with_ranks(voted.withColumn("votes", odd), matching), "votes", "simhash")
+    buckets = [] if keys is None else [F.array_distinct(F.transform(keys, lambda key: F.hash(key))).alias("buckets")]
+    return printed.select(*_DOCUMENT, "position", "line", "simhash", *buckets)
 
 
 def _worded_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").select(
         *_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("position", "content")
     )
-    return lines.withColumn("words", matching.words(F.col("content"))).withColumn("line", F.xxhash64("words"))
+    # A generator hands on the words, because the filter would otherwise split every line again.
+    worded = lines.select(*_DOCUMENT, "position", F.explode(F.array(matching.words(F.col("content")))).alias("words"))
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    return worded.where(F.size("words") > 0).withColumns({"line": F.xxhash64("words"), "hashes": hashes})
 
 
 def _groups(
@@ -186,28 +172,38 @@ def _word_pair_keys(docs: DataFrame, matching: LineMatching) -> Column:
     after no more than so many others. Long words come first because they tend to be rare. Lines that are
     less than half alike need not share a pair, so for such a threshold single words stand in.
     """
+    sample = _worded_lines(sample_at_most(docs.select("doc_id", "text"), _ORDER_SAMPLE), matching)
+    return _common_last(_with_ranks(sample, matching))
+
+
+def _with_ranks(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add the `ranks` of each line's word pairs, and the `prefix` of the lowest that the allowed edits cannot spoil.
+
+    A pair's rank is a sum of its words' ranks, which fall with their length, so no word is hashed again.
+    """
     width = 2 if matching.min_percent >= 50 else 1
-    seconds = "array_append(words, '')"
-    firsts = "array_prepend(words, '')" if width == 2 else seconds
-    weight = f"least(bigint(octet_length(a)) * octet_length(b), {2**30})"
-    ranks = f"zip_with({firsts}, {seconds}, (a, b) -> hash(a, b) - shiftleft({weight}, 32))"
+    singles = F.expr(f"zip_with(words, hashes, (w, h) -> {2**48} DIV octet_length(w) + shiftright(h, 32))")
+    firsts, seconds = f"concat(array({2**49}), singles)", f"concat(singles, array({2**49}))"
+    # Flipping bits tells a pair from its reverse. An array that cannot hold nulls is sorted much faster.
+    pairs = f"zip_with({firsts}, {seconds}, (a, b) -> coalesce((a ^ {0x55555555}L) + b, 0L))"
     spoiled = F.floor(F.size("words").cast("long") * width * (100 - matching.min_percent) / 100).cast("int")
-    sample = _worded_lines(sample_at_most(docs.select("doc_id", "text"), _ORDER_SAMPLE), matching)
-    return F.array_distinct(F.slice(F.sort_array(_common_last(ranks, sample)), 1, spoiled + 1))
+    ranked = lines.withColumn("singles", singles).withColumn("ranks", F.expr(pairs if width == 2 else seconds))
+    return ranked.withColumn("prefix", F.slice(F.sort_array("ranks"), 1, spoiled + 1))
 
 
-def _common_last(ranks: str, sample: DataFrame) -> Column:
-    """The SQL array `ranks`, with the commonest of the `sample` behind all others, so that they crowd no buckets.
+def _common_last(sample: DataFrame) -> Column:
+    """A line's `prefix` with the commonest `ranks` of the `sample` behind all others, so that they crowd no buckets.
 
     Every order finds the same links. The sample affects only the cost.
     """
-    counts = sample.select("line", F.explode(F.expr(ranks)).alias("rank")).distinct().groupBy("rank").count()
+    counts = sample.select("line", F.explode_outer("ranks").alias("rank")).distinct().groupBy("rank").count()
     commonest = counts.where("count > 2").orderBy(F.desc("count"), "rank").take(_COMMON_TIERS[-1])
     if not commonest:
-        return F.expr(ranks)
+        return F.col("prefix")
     tiers = [f"r IN ({', '.join(f'{rank}L' for rank, _ in commonest[:size])})" for size in _COMMON_TIERS]
-    depth = " + ".join(f"bigint({tier})" for tier in tiers)
-    return F.expr(f"transform({ranks}, r -> if({tiers[-1]}, shiftleft({depth}, 32) + hash(r), r))")
+    depth = " + ".join(f"bigint({tier})" for tier in tiers[:-1])
+    moved = f"transform(ranks, r -> if({tiers[-1]}, shiftleft(1 + {depth}, 56) + r, r))"
+    return F.expr(f"if(exists(prefix, r -> {tiers[-1]}), slice(sort_array({moved}), 1, size(prefix)), prefix)")
 
 
 def _shared_buckets(occurrences: DataFrame, copies: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:

@@ -8,9 +8,12 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from cadresync.functions.arrays import with_majority
 from cadresync.llm import lines as line_removal
 from cadresync.llm.lines import LineMatching, drop_repeated_lines, line_fingerprints
+from cadresync.llm.tables import lean_scratch
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import bag, frame, groups_of, physical_plan
 
@@ -130,6 +133,38 @@ def test_fingerprints_are_majorities_at_every_length_and_need_no_shuffle(spark):
     assert "Exchange" not in physical_plan(prints)
 
 
+def test_majorities_are_exact_around_every_block_and_for_unanimous_votes(spark):
+    rng = random.Random(13)
+    ballots = [[rng.getrandbits(64) - 2**63 for _ in range(size)] for size in range(260)]
+    ballots += [[vote] * size for vote in (0, -1, -(2**63)) for size in (1, 15, 16, 120, 121, 240, 241, 70_000)]
+    found = with_majority(frame(spark, enumerate(ballots), "id long, votes array<long>"), "votes", "majority")
+    assert [row.majority % 2**64 for row in sorted(found.drop("votes").collect())] == [
+        sum((2 * sum(vote >> bit & 1 for vote in votes) > len(votes)) << bit for bit in range(64)) for votes in ballots
+    ]
+
+
+def test_each_word_is_hashed_once_for_its_vote_and_its_pairs(spark):
+    docs, matching = documents(spark, ["some made up words"]), LineMatching()
+    plan = physical_plan(line_fingerprints(docs, matching, line_removal._word_pair_keys(docs, matching)))
+    # One lambda hashes the words, and one the chosen keys.
+    assert plan.count("xxhash64(lambda") + plan.count("hash(lambda") == 2
+
+
+@pytest.mark.parametrize(("keep_numbers", "word"), [(False, r"[\p{L}\p{M}]+"), (True, r"[\p{L}\p{M}\p{N}]+")])
+def test_words_are_the_runs_of_letters_whatever_parts_them(spark, keep_numbers, word):
+    texts = [None, "", "  ", " a  B ", "it's x2y,z", "a\tb\u00a0c\u3000d\r", "E\u0301 ΟΔΟΣ İ 漢字 \U00010400😀x ٣"]
+    runs = F.regexp_extract_all(F.lower("text"), F.lit(word), 0)
+    found = documents(spark, texts).select(LineMatching(keep_numbers=keep_numbers).words(F.col("text")), runs)
+    assert all(words == expected for words, expected in found.collect())
+
+
+def test_settings_for_intermediate_tables_end_with_their_block(spark):
+    before = spark.conf.getAll
+    with lean_scratch(spark, {"parquet.enable.dictionary": "false"}):
+        assert spark.conf.get("parquet.enable.dictionary") == "false"
+    assert spark.conf.getAll == before
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(random.Random(6), 60_000)
     rows = [
