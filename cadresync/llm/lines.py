@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadresync.functions.arrays import with_majority
 from cadresync.functions.bits import differing_bits, flipped_bits
-from cadresync.llm.tables import lean_scratch, sample_at_most
+from cadresync.llm.tables import configured, hash_join_settings, lean_scratch, sample_at_most
 from cadresync.operators.graphs import connected_components
 from cadresync.operators.joins import lookup, substitute
 from cadresync.workspace import Scratch, materialize
@@ -62,7 +63,9 @@ class LineMatching:
 
     def words(self, line: Column) -> Column:
         # Matching whole phrases and splitting them at spaces costs less than a match for each word.
-        phrase = r"[[a-z ]\p{L}\p{M}\p{N}]+" if self.keep_numbers else r"[[a-z ]\p{L}\p{M}]+"
+        # A class of listed characters is one table lookup, so only the others need their Unicode category.
+        letter = r"[\p{L}\p{M}\p{N}]" if self.keep_numbers else r"[\p{L}\p{M}]"
+        phrase = f"(?:[{ascii_lowercase} ]+|{letter}+)++"
         phrases = F.regexp_extract_all(F.lower(line), F.lit(phrase), 0)
         return F.array_remove(F.split(F.array_join(phrases, " "), " "), "")
 
@@ -75,7 +78,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     no lines. Null ids come first, and rows with the same id and text are one document, with one result.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
-    with lean_scratch(docs.sparkSession, _HASH_TABLES) as scratch:
+    with lean_scratch(docs.sparkSession, _HASH_TABLES | hash_join_settings(docs.sparkSession)) as scratch:
         keys = _block_keys(matching) if matching.free_blocks == matching.max_bits else _word_pair_keys(docs, matching)
         occurrences = scratch.keep(line_fingerprints(docs, matching, keys))
         spellings = F.count("*").alias("count"), (F.min("line") != F.max("line")).alias("mixed")
@@ -116,8 +119,19 @@ def line_fingerprints(
     casting = F.array(F.xxhash64(F.concat(F.array_min("words"), F.lit("#"))))
     odd = F.when(F.size("votes") % 2 == 1, F.col("votes")).otherwise(F.concat("votes", casting))
     printed = with_majority(_with_ranks(voted.withColumn("votes", odd), matching), "votes", "simhash")
-    buckets = [] if keys is None else [F.array_distinct(F.transform(keys, lambda key: F.hash(key))).alias("buckets")]
-    return printed.select(*_DOCUMENT, "position", "line", "simhash", *buckets)
+    columns = [*_DOCUMENT, "position", "line", "simhash"]
+    if keys is None:
+        return printed.select(*columns)
+    buckets = F.array_distinct(F.transform("keys", lambda key: F.hash(key)))
+    return printed.select(*columns, keys.alias("keys")).select(*columns, _after(buckets, "keys").alias("buckets"))
+
+
+def _after(value: Column, *arrays: str) -> Column:
+    """A `value` that lambdas compute from `arrays`, which Spark is to make in an earlier step.
+
+    A column that is used only once would move into the lambda's call, and be interpreted with it.
+    """
+    return F.when(F.expr(" AND ".join(f"size({name}) >= 0" for name in arrays)), value)
 
 
 def _worded_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -183,11 +197,12 @@ def _with_ranks(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """
     width = 2 if matching.min_percent >= 50 else 1
     singles = F.expr(f"zip_with(words, hashes, (w, h) -> {2**48} DIV octet_length(w) + shiftright(h, 32))")
-    firsts, seconds = f"concat(array({2**49}), singles)", f"concat(singles, array({2**49}))"
+    firsts, seconds = F.expr(f"concat(array({2**49}), singles)"), F.expr(f"concat(singles, array({2**49}))")
     # Flipping bits tells a pair from its reverse. An array that cannot hold nulls is sorted much faster.
-    pairs = f"zip_with({firsts}, {seconds}, (a, b) -> coalesce((a ^ {0x55555555}L) + b, 0L))"
+    pairs = F.expr(f"zip_with(firsts, seconds, (a, b) -> coalesce((a ^ {0x55555555}L) + b, 0L))")
     spoiled = F.floor(F.size("words").cast("long") * width * (100 - matching.min_percent) / 100).cast("int")
-    ranked = lines.withColumn("singles", singles).withColumn("ranks", F.expr(pairs if width == 2 else seconds))
+    halves = lines.withColumn("singles", singles).withColumns({"firsts": firsts, "seconds": seconds})
+    ranked = halves.withColumn("ranks", _after(pairs, "firsts", "seconds") if width == 2 else F.col("seconds"))
     return ranked.withColumn("prefix", F.slice(F.sort_array("ranks"), 1, spoiled + 1))
 
 
@@ -217,13 +232,17 @@ def _shared_buckets(occurrences: DataFrame, copies: DataFrame, matching: LineMat
     once = lookup(filed, copies, ["simhash"], "anti").union(lookup(filed, copies, ["simhash"], "semi").distinct())
     entries = once.select("simhash", F.explode("buckets").alias("bucket"))
     # Without renamed columns both sides have the same plan, so they share one shuffle.
-    own, other = entries.alias("own"), entries.alias("other").hint("merge")
+    own, other = entries.alias("own"), entries.alias("other")
     meets = F.expr("own.bucket = other.bucket AND own.simhash <> other.simhash")
     close = own.join(other, meets & _within_bits("own.simhash", "other.simhash", matching), "semi")
-    shared = scratch.keep(close.union(copies.where("mixed").selectExpr("simhash", "simhash AS bucket")).distinct())
-    rosters = shared.groupBy("bucket").agg(F.bit_xor(F.xxhash64("simhash")).alias("roster"))
-    different = scratch.keep(rosters.groupBy("roster").agg(F.min("bucket").alias("bucket")).drop("roster"))
-    return scratch.keep(lookup(shared, different, ["bucket"], "semi"))
+    # Spark estimates one entry a line, so it would broadcast many more than it means to.
+    with configured(occurrences.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shared = scratch.keep(close.union(copies.where("mixed").selectExpr("simhash", "simhash AS bucket")))
+    # Lines with one fingerprint may enter a bucket repeatedly. In sums they do not cancel each other.
+    halves = (F.sum(F.shiftright(F.xxhash64("simhash", F.lit(half)), 32)) for half in range(2))
+    rosters = shared.groupBy("bucket").agg(*halves).toDF("bucket", "high", "low")
+    different = scratch.keep(rosters.groupBy("high", "low").agg(F.min("bucket").alias("bucket")).select("bucket"))
+    return scratch.keep(lookup(shared, different, ["bucket"], "semi").distinct())
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:

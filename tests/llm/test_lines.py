@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -150,6 +151,47 @@ def test_each_word_is_hashed_once_for_its_vote_and_its_pairs(spark):
     assert plan.count("xxhash64(lambda") + plan.count("hash(lambda") == 2
 
 
+def test_arrays_are_joined_and_sorted_outside_the_interpreted_lambda_calls(spark):
+    # Only lines that share common pairs have their keys sorted a second time.
+    docs, matching = documents(spark, [f"some made up words {end}" for end in "abc"]), LineMatching()
+    plan = physical_plan(line_fingerprints(docs, matching, line_removal._word_pair_keys(docs, matching)))
+    assert "zip_with(firsts#" in plan and "transform(keys#" in plan
+
+
+@pytest.mark.parametrize(("bound", "join"), [(None, "ShuffledHashJoin"), ("1b", "SortMergeJoin")])
+def test_buckets_are_sorted_only_if_their_partitions_are_too_large_to_hash(spark, configure, bound, join):
+    names = ["maxShuffledHashJoinLocalMapThreshold", "advisoryPartitionSizeInBytes"] if bound else []
+    configure({f"spark.sql.adaptive.{name}": bound for name in names})
+    before = spark.conf.getAll
+    words = prose(random.Random(14), 200)
+    docs = documents(spark, [" ".join(words), " ".join(words[1:])])
+    spark.sparkContext.setJobDescription(join)
+    try:
+        cleaned = drop_repeated_lines(docs)
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    assert [row.removed_lines for row in sorted(cleaned.collect())] == [[], [0]]
+    assert spark.conf.getAll == before
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (run.physicalPlanDescription() for run in map(runs.apply, range(runs.size())) if run.description() == join)
+    bucket_join = r"\) (\w+Join) \[codegen id : \d+\]\n.*\n.*\nJoin type: LeftSemi\nJoin condition: .*bit_count"
+    assert re.findall(bucket_join, "".join(plans)) == [join]
+
+
+def test_lines_with_one_fingerprint_do_not_hide_each_others_links(spark):
+    # Made-up lines. Swapping two words keeps a fingerprint, so each fingerprint enters its buckets twice.
+    rng = random.Random(15)
+    lines = []
+    for _ in range(8):
+        words = prose(rng, 200)
+        lines += [(*start, *words, *end) for start in ("", "c") for end in ("ab", "ba")]
+    groups = groups_of(lines, linked_pairs(set(lines), LineMatching()))
+    assert len(groups) == 8
+    cleaned = drop_repeated_lines(documents(spark, map(" ".join, lines)))
+    assert {row.doc_id for row in cleaned.collect() if row.text} == {min(map(lines.index, group)) for group in groups}
+
+
 @pytest.mark.parametrize(("keep_numbers", "word"), [(False, r"[\p{L}\p{M}]+"), (True, r"[\p{L}\p{M}\p{N}]+")])
 def test_words_are_the_runs_of_letters_whatever_parts_them(spark, keep_numbers, word):
     texts = [None, "", "  ", " a  B ", "it's x2y,z", "a\tb\u00a0c\u3000d\r", "E\u0301 ΟΔΟΣ İ 漢字 \U00010400😀x ٣"]
