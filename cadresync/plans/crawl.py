resume_dependent_crawl: let each rerun work from what is still open

Symptom: A rerun that retried a few failed requests read and shuffled more than the whole first crawl.
Evidence: Each run joined the full response logs to the full landing twice, and went over all requests and answers twice more to see that none was pending; each retry of training requests shuffled 91 MB.
Fix: Keep the due requests and the unused tries, and compare them only with the responses landed since. A finished crawl clears its pending table without a scan, and paths are traced without joining the requests again.
Effect: at 1 GB of input CPU 1546 -> 908 s, shuffle 5.27 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.39 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 277 -> 243 MB; at 6 GB of input CPU 5473 -> 3141 s, shuffle 46.23 -> 28.12 GB, spill 0.00 -> 0.00 GB, read 43.13 -> 32.09 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 1440 -> 1186 s, shuffle 5.39 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 311 -> 243 MB.

@@ -32,11 +32,14 @@ class Crawl:
     office. It is requested once, and its response notes how many `paths` lead to it and the
     `position` of the last one in source order. That is all that the loads need, so repeats do not
     multiply their work from level to level.
+
+    `landed` holds the responses as they lie in the folder, before a resumed crawl joins them to their present paths.
     """
 
     units: DataFrame
     services: Sequence[Service]
     responses: dict[str, DataFrame]
+    landed: dict[str, DataFrame]
 
     def records(self, service: Service) -> DataFrame:
         """Each fetched record once, with its `paths` and its last `position` in source order."""
@@ -50,7 +53,7 @@ class Crawl:
         """`records_by_path` with each record's `response_id`, and the latest `run` that landed a part of its path."""
         rows, path = self.units.withColumn("run", F.lit(0)), ["unit_seq"]
         for service in self.services:
-            answers = self.responses[service.name].where("record_count > 0")
+            answers = self.landed[service.name].where("record_count > 0")
             answers = answers.selectExpr(*service.key, "records", "response_id", "run AS landed_in")
             answered = lookup(rows.select(*path, "run", *service.key), answers, service.key)
             latest = F.greatest("run", "landed_in").alias("run")
@@ -85,27 +88,33 @@ def crawl(
     If the client stops early, the keys not asked for are saved as the table `pending` and the crawl
     fails as unfinished. A later record may replace an earlier one, so half a crawl must not be loaded.
     """
-    responses, unasked, open_paths = {}, [], []
+    responses, landed, unasked, open_paths = {}, {}, [], []
     askers = units.select("kode_unit", F.lit(1).cast("long").alias("paths"), F.array("unit_seq").alias("position"))
     for service in services:
         askers = askers.dropna(subset=service.key)
         requests = askers.groupBy(*service.key).agg(F.sum("paths").alias("paths"), F.max("position").alias("position"))
         landing = run.landing(service)
         landing.reopen(ask_again)
-        answered = responses[service.name] = _answer(requests, client, landing, commit_every=commit_every, run=number)
-        # Paths that lead to a request, less those that have a response, tell without a join if any key is left.
-        open_paths += [askers.select("paths"), answered.selectExpr("-paths AS paths")]
-        missed = requests.join(answered, list(service.key), "anti")
+        before = landing.version()
+        due, answered = _answer(requests, client, landing, commit_every=commit_every, run=number)
+        responses[service.name], landed[service.name] = answered, landing.read()
+        fetched = landing.history(since=before)
+        # Paths that lead to a due request, less those just fetched, tell without a join if any key is left.
+        # In a first fetch all are due, so their paths are summed without grouping them again.
+        open_paths += [(due if before.number else askers).select("paths"), fetched.selectExpr("-paths AS paths")]
+        missed = due.join(fetched, list(service.key), "anti")
         unasked.append(missed.select(F.lit(service.name).alias("source"), *service.key))
         askers = _placed_records(answered)
 
-    result = Crawl(units, services, responses)
+    result = Crawl(units, services, responses, landed)
     failures, (unfinished,) = concurrently(
         run.spark, lambda: run.quarantine("requests", result.failures()), stack(open_paths).agg(F.sum("paths")).first
     )
-    if unfinished or run.table("pending").exists():
+    if unfinished:
         if missing := run.save("pending", stack(unasked)).count():
             raise UnfinishedCrawlError(f"stopped with {missing} keys pending; resume with the run folder {run.folder}")
+    elif run.table("pending").exists():
+        run.save("pending", stack(unasked).limit(0))
     if run.strict:
         require_none(failures.where(F.col(REASON) != outcomes.NOT_FOUND), "requests failed")
     return result
@@ -119,15 +128,17 @@ def fetch_level(keys: DataFrame, client: Client, run: Run, service: Service) ->
     return unnest_records(landing.read(), "record_pos", *asked)
 
 
-def _answer(requests: DataFrame, client: Client, landing: Landing, **options: int | None) -> DataFrame:
-    """The landed response to each request, with the request's `paths` and `position`."""
+def _answer(
+    requests: DataFrame, client: Client, landing: Landing, **options: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The requests that were due, and the landed response to each request with its `paths` and `position`."""
     if not landing.exists():
-        landing.fetch(requests, client, **options)
-        return landing.read()
+        due = landing.fetch(requests, client, **options)
+        return due, landing.read()
     # A request that failed in an earlier run may now lead along new paths to a key that is landed.
     requests = materialize(requests)
-    landing.fetch(requests, client, **options)
-    return lookup(landing.read().drop("paths", "position"), requests, landing.service.key)
+    due = landing.fetch(requests, client, keep=materialize, **options)
+    return due, lookup(landing.read().drop("paths", "position"), requests, landing.service.key)
 
 
 def _placed_records(responses: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,32 +14,49 @@ from cadresync.plans.crawl import Crawl, crawl
 from cadresync.plans.run import Run
 from cadresync.sources.recorded import RecordedClient
 from cadresync.sources.services import Service
+from cadresync.sources.versioned import Version
+from cadresync.workspace import Scratch
 
 
 @dataclass(frozen=True)
 class AdvancingClient(RecordedClient):
-    """A replay that answers a repeated request with the tries after those that `run` has landed."""
+    """A replay that answers a repeated request with the tries after those that `run` has landed.
+
+    `unused` holds, by service name, the tries that were left at a version of the service's landing.
+    """
 
     run: Run = field(kw_only=True)
+    unused: Mapping[str, tuple[DataFrame, Version]] = field(default_factory=dict, kw_only=True)
 
     def tries(self, service: Service) -> DataFrame:
-        logged, landing = super().tries(service), self.run.landing(service)
-        if not landing.exists():
+        logged, since = self.unused.get(service.name) or (super().tries(service), Version())
+        landing = self.run.landing(service)
+        if landing.version() == since:
             return logged
-        used = landing.history().groupBy(*service.key).agg(F.max("response_id"), F.bool_or("settled"))
+        used = landing.history(since).groupBy(*service.key).agg(F.max("response_id"), F.bool_or("settled"))
         marked = lookup(logged, used.toDF(*service.key, "_used", "_settled"), service.key, "left")
         return marked.where("_used IS NULL OR (response_id > _used AND NOT _settled)").drop("_used", "_settled")
 
+    def without_used_tries(self, services: Sequence[Service], scratch: Scratch) -> AdvancingClient:
+        """The same replay from a copy of the tries that are left, so that it does not read the logs again."""
+        unused = {
+            service.name: (scratch.keep(self.tries(service)), self.run.landing(service).version())
+            for service in services
+        }
+        return replace(self, unused=unused)
+
 
 def crawl_until_settled(units: DataFrame, client: AdvancingClient) -> Crawl:
     """Crawl again and again, until no unanswered key has a try left. A stopped first crawl is continued."""
-    number = 1
-    while True:
-        crawled = crawl(units, client, client.run, number=number)
-        retriable = (
-            lookup(client.tries(service), crawled.responses[service.name].where("NOT settled"), service.key, "semi")
-            for service in crawled.services
-        )
-        if stack(retriable).isEmpty():
-            return crawled
-        number += 1
+    run, number = client.run, 1
+    with Scratch(run.spark) as scratch:
+        while True:
+            crawled = crawl(units, client, run, number=number)
+            client = client.without_used_tries(crawled.services, scratch)
+            retriable = (
+                lookup(client.tries(service), run.landing(service).failed_in(number), service.key, "semi")
+                for service in crawled.services
+            )
+            if stack(retriable).isEmpty():
+                return crawled
+            number += 1

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cadresync.functions import outcomes
 from cadresync.operators.joins import absent_from
 from cadresync.sources.recorded import RecordedClient
 from cadresync.sources.services import Client, Service, is_transient
-from cadresync.sources.versioned import Mark, VersionedTable
+from cadresync.sources.versioned import Mark, Version, VersionedTable
 from cadresync.workspace import Scratch
 
 _WRITER = "fetch"
@@ -35,10 +36,18 @@ class Landing:
         self._table = VersionedTable(spark, folder)
 
     def fetch(
-        self, requests: DataFrame, client: Client, *, commit_every: int | None = None, run: int | None = None
-    ) -> None:
+        self,
+        requests: DataFrame,
+        client: Client,
+        *,
+        commit_every: int | None = None,
+        run: int | None = None,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Request and land the pending ones of `requests`, which hold each key once.
 
+        Returns the requests that were pending. A caller that reads them gives `keep`, so that they are found once.
+
         With `commit_every`, responses are published in portions of about that many requests, so
         that a crash in a fetch of many hours loses one portion at most. A replay has nothing to
         lose and would read its log once per portion, so it is always landed whole.
@@ -50,22 +59,29 @@ class Landing:
             raise CadresyncError(f"{self._table.folder} holds records with other fields; use a new run folder")
         run = run or landed.marks.get(_WRITER, 0) + 1
         pending = self.pending(requests, run)
+        if keep:
+            pending = keep(pending)
         if commit_every is None or isinstance(client, RecordedClient):
             self._land(client.fetch(self.service, pending), run)
-            return
+            return pending
         with Scratch(self._table.spark) as scratch:
-            pending = scratch.keep(pending)
-            portions = max(1, math.ceil(pending.count() / commit_every))
+            kept = pending if keep else scratch.keep(pending)
+            portions = max(1, math.ceil(kept.count() / commit_every))
             portion = F.pmod(F.xxhash64(*self.service.key), F.lit(portions))
-            dealt = scratch.keep(pending.withColumn("portion", portion), split_by=["portion"])
+            dealt = scratch.keep(kept.withColumn("portion", portion), split_by=["portion"])
             for number in range(portions):
                 asked = dealt.where(F.col("portion") == number).drop("portion")
                 self._land(client.fetch(self.service, asked), run)
+        return pending
 
     def exists(self) -> bool:
         """Whether anything has been fetched into this folder."""
         return self._table.exists()
 
+    def version(self) -> Version:
+        """The present state, which changes with every fetch."""
+        return self._table.latest()
+
     def pending(self, requests: DataFrame, run: int = 0) -> DataFrame:
         """The requests that are not settled and were not made in `run`."""
         if not self.exists():
@@ -78,9 +94,15 @@ class Landing:
             settled = F.col("settled") & ~F.col("outcome").isin(*unwanted)
             self._table.replace(self.history().withColumn("settled", settled))
 
-    def history(self) -> DataFrame:
-        """The responses of all runs, failed ones included."""
-        return self._table.read()
+    def history(self, since: Version = Version()) -> DataFrame:
+        """The responses of all runs, failed ones included, or only those landed `since` an earlier version."""
+        latest = self._table.latest()
+        added = tuple(folder for folder in latest.folders if folder not in since.folders)
+        return self._table.read(replace(latest, folders=added)) if added else self._table.read(latest).limit(0)
+
+    def failed_in(self, run: int) -> DataFrame:
+        """The responses that left their request unsettled in `run`. The scan skips the files of other runs."""
+        return self.history().where(~F.col("settled") & (F.col("run") == run))
 
     def read(self) -> DataFrame:
         """One response per key: the settled one, or else the failure of the latest run."""

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from cadresync.errors import CadresyncError
+from cadresync.errors import CadresyncError, UnfinishedCrawlError
 from cadresync.plans.crawl import crawl
 from cadresync.queries import crawls
 from cadresync.queries.options import Options
@@ -119,6 +119,50 @@ def test_each_rerun_gives_failed_keys_their_next_tries(spark, dataset, run):
     assert run.landing(TRAINING_SERVICE).history().where("nip = 'a'").count() == 1
 
 
+def test_later_runs_do_not_read_the_logs_again(spark, dataset, configure, written_plans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    data = dataset(
+        unit_list=[{"kode_unit": "01"}],
+        office_responses=[{"kode_unit": "01", "body": office_body("7")}],
+        employee_responses=[{"kode_kantor": "7", "body": employee_body({"kode_kantor": "7", "nip": "a"})}],
+        training_responses=training_tries(a=[503] * 8 + [200]),
+    )
+    assert bag(crawls.resume_dependent_crawl(spark, data.folder).select("response_id", "run")) == bag([(9, 3)])
+    assert sum(TRAINING_SERVICE.log.name in plan for plan in written_plans) == 2
+
+
+def test_reruns_keep_repeated_paths_and_pass_over_null_keys_and_empty_bodies(spark, dataset, run):
+    staff = employee_body(*({"kode_kantor": "7", "nip": nip} for nip in ("a", None, "a", "unlogged")))
+    data = dataset(
+        unit_list=[{"kode_unit": code} for code in ("01", None, "01")],
+        office_responses=[{"kode_unit": "01", "body": office_body("7", "", "8")}],
+        employee_responses=[
+            *[{"response_id": 1, "kode_kantor": "7", "http_status": None}] * 2,
+            {"kode_kantor": "7", "body": staff},
+            {"kode_kantor": "8", "body": ""},
+        ],
+        training_responses=training_tries(a=[200], unreached=[503, 200]),
+    )
+    records = crawls.resume_dependent_crawl(spark, data.folder, Options(folder=run.folder))
+    assert bag(records.select("unit_seq", "employee_pos", "run")) == bag([(1, 0, 2), (1, 2, 2), (3, 0, 2), (3, 2, 2)])
+    assert bag(run.quarantine_table("requests").read().select("request_key")) == bag([("8",), ("7/unlogged",)])
+
+
+def test_pending_keys_shrink_with_each_stop_and_are_cleared_without_a_scan(dataset, run, written_plans):
+    hours = {code: datetime(2023, 12, 31, int(code)) for code in "123"}
+    data = dataset(
+        unit_list=[{"kode_unit": code} for code in "1233"],
+        office_responses=[{"kode_unit": code, "fetched_at": at, "body": office_body()} for code, at in hours.items()],
+    )
+    for left in ("23", "3"):
+        with pytest.raises(UnfinishedCrawlError, match=f"{len(left)} keys pending"):
+            crawl(data.read(UNITS), RecordedClient(data, hours[left[0]]), run, SERVICES[:1])
+        assert bag(run.table("pending").read()) == bag(("offices", code) for code in left)
+    crawl(data.read(UNITS), RecordedClient(data), run, SERVICES[:1])
+    assert run.table("pending").read().isEmpty()
+    assert "FileScan" not in written_plans[-1]
+
+
 def test_a_fetch_cannot_be_resumed_with_other_fields(dataset, run):
     client = RecordedClient(dataset(training_responses=training_tries(a=[200])))
     keys = client.keys(TRAINING_SERVICE)
