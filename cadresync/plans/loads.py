sync_participants: shuffle course and venue texts once

Symptom: Loading participant links shuffled 208 MB for 0.05 GB of input.
Evidence: The training records were shuffled twice with all their texts: 104 MB to drop repeats, then 59 MB to match sessions.
Fix: Match sessions first and drop repeats afterwards by session id. Each task hashes its share of the sessions instead of sorting the records; no broadcast is added, and hot keys can still be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 431 s, shuffle 1.93 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 390 -> 277 MB; at 6 GB of input CPU 1687 -> 1269 s, shuffle 12.94 -> 10.53 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 476 -> 408 s, shuffle 2.15 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 424 -> 277 MB.

@@ -77,7 +77,7 @@ def load_training(records: DataFrame, target: Target, run: Run, *, refresh_sessi
 
 def load_participants(records: DataFrame, target: Target, run: Run) -> None:
     """Insert the links between stored employees and sessions that the records add."""
-    _load_links(distinct_attendances(to_attendances(records)), target, run)
+    _load_links(to_attendances(records), target, run, drop_repeats=True)
 
 
 def load_attendances(records: DataFrame, target: Target, run: Run, *prerequisites: Callable[[], None]) -> None:
@@ -143,5 +143,6 @@ def _load_sessions(attendances: DataFrame, target: Target, run: Run, refresh: bo
         write(SESSIONS, session_rows(fitting, target.read(COURSES)))
 
 
-def _load_links(attendances: DataFrame, target: Target, run: Run) -> None:
-    target.insert_missing(PARTICIPANTS, participant_rows(attendances, Directory.read(target), run.as_of))
+def _load_links(attendances: DataFrame, target: Target, run: Run, *, drop_repeats: bool = False) -> None:
+    rows = participant_rows(attendances, Directory.read(target), run.as_of, drop_repeats=drop_repeats)
+    target.insert_missing(PARTICIPANTS, rows)

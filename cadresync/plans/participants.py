@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadresync.functions.dates import date_stamp
@@ -40,9 +41,13 @@ class Directory:
         """Each employee as `pegawai_id` and `nip`."""
         return self.employees.select(F.col("id").alias("pegawai_id"), F.col("kode").alias("nip"))
 
-    def with_session(self, attendances: DataFrame) -> DataFrame:
-        """Add `data_diklat_id`, once per matching session. Attendances without one drop out."""
-        return lookup(attendances, self.session_ids(), NAMED_SESSION, nulls_match=SESSION_DETAILS)
+    def with_session(self, attendances: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+        """Add `data_diklat_id`, once per matching session. Attendances without one drop out.
+
+        `sessions` are the `session_ids`, for a caller that adds columns or a join hint to them.
+        """
+        sessions = self.session_ids() if sessions is None else sessions
+        return lookup(attendances, sessions, NAMED_SESSION, nulls_match=SESSION_DETAILS)
 
     def with_employee(self, attendances: DataFrame) -> DataFrame:
         """Add `pegawai_id`, once per matching employee. Attendances without one drop out."""
@@ -62,17 +67,33 @@ def session_catalog(sessions: DataFrame, courses: DataFrame) -> DataFrame:
     )
 
 
-def distinct_attendances(attendances: DataFrame) -> DataFrame:
-    """Who attended which session with which remark, each once."""
-    return attendances.select("nip", *NAMED_SESSION, "sertifikat_kompetensi").distinct()
+def distinct_attendances(attendances: DataFrame, session: Sequence[str] = NAMED_SESSION) -> DataFrame:
+    """Who attended which session with which remark, each once. The `session` columns identify a session."""
+    return attendances.select("nip", *session, "sertifikat_kompetensi").distinct()
+
+
+def attended_sessions(attendances: DataFrame, directory: Directory) -> DataFrame:
+    """Each distinct attendance once per matching session, with `data_diklat_id` for its course, dates and venue.
+
+    Repeats are dropped after the match, so that the long texts are shuffled only once. A task hashes
+    its share of the sessions and streams the attendances past them, so repeats take no memory.
+    """
+    # Stored sessions that share an id are separate matches, which must not be taken for repeats.
+    copy = F.row_number().over(Window.partitionBy("data_diklat_id").orderBy(*NAMED_SESSION))
+    sessions = directory.session_ids().withColumn("_copy", copy)
+    matched = directory.with_session(attendances, sessions.hint("shuffle_hash"))
+    return distinct_attendances(matched, ["data_diklat_id", "_copy"]).drop("_copy")
 
 
-def participant_rows(attendances: DataFrame, directory: Directory, as_of: datetime) -> DataFrame:
-    """The rows for the participant table, from `distinct_attendances`.
+def participant_rows(
+    attendances: DataFrame, directory: Directory, as_of: datetime, *, drop_repeats: bool = False
+) -> DataFrame:
+    """The rows for the participant table, from `distinct_attendances`, or from any with `drop_repeats`.
 
     Each id belongs to one natural key, so distinct attendances give distinct rows.
     """
-    resolved = directory.with_employee(directory.with_session(attendances))
+    attended = attended_sessions(attendances, directory) if drop_repeats else directory.with_session(attendances)
+    resolved = directory.with_employee(attended)
     stamped = resolved.withColumns({"last_updated": date_stamp(as_of), "status": F.lit(PASSED)})
     return stamped.select(*PARTICIPANTS.schema.names)
 
