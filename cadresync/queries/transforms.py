build_participants: drop repeats after the session match

Symptom: Building participant links shuffled 192 MB for 0.04 GB of input.
Evidence: The training records were shuffled twice with all their texts: 104 MB to drop repeats, then 59 MB to match sessions.
Fix: Match sessions first and drop repeats by session id, as the participant load does, so the records' course and venue texts are shuffled once. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 348 -> 313 s, shuffle 1.76 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 390 -> 277 MB; at 6 GB of input CPU 1317 -> 998 s, shuffle 11.93 -> 9.52 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 570 -> 252 MB; with hot keys, at 1 GB of input CPU 370 -> 313 s, shuffle 2.02 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 424 -> 277 MB.

@@ -78,8 +78,9 @@ def assign_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_participants(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The distinct links between stored employees and stored sessions in the training records."""
     data = Dataset(spark, data_dir)
-    attendances = participants.distinct_attendances(training.to_attendances(data.read(TRAINING_FEED)))
-    return participants.participant_rows(attendances, participants.Directory.read(data), options.as_of)
+    attendances = training.to_attendances(data.read(TRAINING_FEED))
+    directory = participants.Directory.read(data)
+    return participants.participant_rows(attendances, directory, options.as_of, drop_repeats=True)
 
 
 def explain_unresolved_training(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from cadresync.plans.participants import Directory, attended_sessions
 from cadresync.queries.loads import sync_participants
+from cadresync.queries.transforms import build_participants
 from cadresync.schemas import PARTICIPANTS
 from tests.support import bag, physical_plan
 
@@ -55,6 +56,17 @@ def test_the_load_shuffles_by_session_texts_only_for_the_two_sides_of_the_join(s
     assert sum(map(shuffles_by_venue, written_plans)) == 2
 
 
+def test_links_are_built_once_per_match_from_repeated_odd_or_no_records(spark, dataset, odd_records):
+    assert bag(build_participants(spark, odd_records).select(*PARTICIPANTS.key)) == bag(ODD_LINKS)
+    assert build_participants(spark, dataset().folder).isEmpty()
+
+
+def test_building_links_shuffles_by_session_texts_only_for_the_two_sides_of_the_join(spark, odd_records):
+    plan = physical_plan(build_participants(spark, odd_records))
+    assert shuffles_by_venue(plan) == 2
+    assert "Broadcast" not in plan
+
+
 def test_a_crowded_session_is_split_over_tasks_and_not_sorted(spark, dataset, configure):
     configure(
         {
